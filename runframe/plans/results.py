@@ -75,7 +75,7 @@ def finish_results(fitted: DataFrame, settings: Settings) -> DataFrame:
 
 def check_staged(staged: Table) -> DataFrame:
     """The staged records, once the stored table is known to have the required columns and types."""
-    checks.check_schema(staged.spark.read.parquet(staged.location()), RECORD)
+    checks.check_schema(staged.read_as_stored(), RECORD)
     return staged.read()
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +45,16 @@ class Table:
     def read(self) -> DataFrame:
         return self._read(self.location())
 
+    def read_as_stored(self) -> DataFrame:
+        """The latest Parquet snapshot with the columns and types of its files, for checking them."""
+        try:
+            return self.spark.read.parquet(self.location())
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            # A partitioned snapshot without rows has no files.
+            return self._read(self.location())
+
     def location(self) -> str:
         """The folder of the latest complete snapshot, for handing to other tools."""
         return self._published_folders()[0]

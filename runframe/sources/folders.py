@@ -16,10 +16,9 @@ from runframe.sinks.scratch import materialise, new_folder
 WHOLE_FILE_BYTES = 16 * 2**20
 LINES_PER_PIECE = 16_384
 
-# Spark passes over names that start with "_" or ".", and Hadoop refuses colons. `unpack`
-# percent-encodes those characters, and the readers decode them again.
-_UNREADABLE = re.compile(r"[%:]|(?:^|(?<=/))[_.]")
-_FOREIGN_PERCENT = "%(?!25|3A|5F|2E)"
+# Spark passes over names that start with "_" or ".", and Hadoop refuses colons. `unpack` makes
+# these replacements in a path, and the readers undo them.
+_ESCAPES = {"%": "%25", ":": "%3A", "/_": "/%_", "/.": "/%."}
 
 
 def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
@@ -93,13 +92,12 @@ def _load(spark: SparkSession, reader: DataFrameReader, folder: str, glob: str)
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
-    def decoded(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
     depth = urlsplit(filesystem.qualified_uri(spark, folder)).path.rstrip("/").count("/")
-    root = rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/"
-    stored = decoded(F.regexp_replace("_metadata.file_path", root, ""))
-    return decoded(F.regexp_replace(stored, _FOREIGN_PERCENT, "%25"))
+    encoded = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    for plain, escaped in reversed(_ESCAPES.items()):
+        path = F.replace(path, F.lit(escaped), F.lit(plain))
+    return F.substr(path, F.lit(2))
 
 
 def unpack(files: DataFrame, purpose: str) -> str:
@@ -117,13 +115,15 @@ def unpack(files: DataFrame, purpose: str) -> str:
         storage, root = FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(*batch.columns, strict=True):
-                name = _UNREADABLE.sub(lambda match: f"%{ord(match[0]):02X}", path.as_py())
-                target = f"{root}/{name}"
+                target = root + path.as_py()
                 storage.create_dir(target.rpartition("/")[0])
                 with storage.open_output_stream(target, compression=None) as stream:
                     stream.write((content.as_py() or "\n").encode())
             yield batch.select(["file_path"])
 
-    written = files.select("file_path", "file_content").mapInArrow(write, "file_path string")
-    written.write.format("noop").mode("append").save()
+    stored = F.concat(F.lit("/"), "file_path")
+    for plain, escaped in _ESCAPES.items():
+        stored = F.replace(stored, F.lit(plain), F.lit(escaped))
+    named = files.select(stored.alias("file_path"), "file_content")
+    named.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
     return folder
