@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runframe.fitting.profiles import Points, point_columns, to_numpy, to_struct, with_fields
+from runframe.fitting.profiles import Points, point_columns, to_numpy, to_struct
 from runframe.fitting.search import Interval
 from runframe.functions.physics import CM2_PER_M2
 from runframe.operators.joins import join_details
+from runframe.operators.reshape import with_fields
 from runframe.schemas import ddl, doubles
 from runframe.settings import DEFAULT, Rod, Settings
 

@@ -70,8 +70,3 @@ def to_struct(fields: Mapping[str, np.ndarray], failed: np.ndarray) -> pa.Struct
     """Arrow structs in which NaN and all fields of failed fits are null."""
     arrays = [pa.array(values, mask=failed | np.isnan(values)) for values in fields.values()]
     return pa.StructArray.from_arrays(arrays, names=list(fields))
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add a struct's fields as columns, such that filters on them do not compute it again."""
-    return rows.select("*", F.inline(F.array(struct)))

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runframe.fitting.profiles import to_numpy, to_struct, with_fields
+from runframe.fitting.profiles import to_numpy, to_struct
 from runframe.fitting.search import Interval
 from runframe.operators.joins import join_details
+from runframe.operators.reshape import with_fields
 
 _SCAN_STEPS = 64
 _NEIGHBOURHOOD = Interval(-1.0, 1.0, n_nodes=12)

@@ -31,6 +31,14 @@ def column_span(rows: DataFrame, first: str, last: str) -> list[str]:
     return rows.columns[rows.columns.index(first) : rows.columns.index(last) + 1]
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns.
+
+    They come out of a generator, so the optimiser cannot copy the struct into later filters.
+    """
+    return rows.select("*", F.inline(F.array(struct)))
+
+
 def one_row_each(names: Iterable[str], label: str, **values: str) -> Column:
     """A generator for `select` that turns a wide row into one row per name.
 

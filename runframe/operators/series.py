@@ -47,12 +47,13 @@ class Series:
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add the helper columns, unless an earlier step has."""
-        # Were they nullable, joins would push null filters into some branches of the plan only,
-        # and the branches could no longer share one shuffle.
         absent = {name: sql for name, sql in self.cuts.items() if name not in rows.columns}
-        return rows.withColumns(
-            {name: F.expr(f"coalesce({sql}, 0)") for name, sql in absent.items()}
-        )
+        if not absent:
+            return rows
+        # Joins push null filters for their keys into some branches of a plan only, which keeps the
+        # branches from sharing one shuffle. Ruling out nulls here leaves them nothing to push.
+        keyed = rows.where(" and ".join(f"{name} is not null" for name in (*self.keys, *self.order)))
+        return keyed.selectExpr("*", *(f"coalesce({sql}, 0) {name}" for name, sql in absent.items()))
 
 
 def lines_of(*keys: str) -> Series:

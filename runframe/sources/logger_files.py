@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runframe.operators.reshape import with_fields
 from runframe.operators.series import last_rows
 from runframe.schemas import CHANGE_VERSION, READINGS
 from runframe.sources.folders import read_headed_files, unpack
@@ -90,6 +91,12 @@ def _body_lines() -> Column:
     """)
 
 
+def _number(cell: str) -> str:
+    """SQL for the finite number in a cell. A cast alone would also take "inf" or "1.5d"."""
+    parsed = f"try_cast(if({cell} rlike r'{_NUMBER}', {cell}, null) as double)"
+    return f"nullif(nullif({parsed}, double('inf')), double('-inf'))"
+
+
 def parse_lines(
     files: DataFrame, keep: Sequence[str], headers: Mapping[str, str] = HEADERS
 ) -> DataFrame:
@@ -99,9 +106,7 @@ def parse_lines(
     The first of repeated headers counts. Absent cells and cells of another form give null.
     """
     offset = "lines_before" if "lines_before" in files.columns else "0L"
-    places = {
-        f"{name}_place": F.array_position("header", header) - 1 for name, header in headers.items()
-    }
+    places = {f"{name}_place": F.array_position("header", text) for name, text in headers.items()}
     lines = (
         files.withColumn("header", header_cells())
         .withColumns(places)
@@ -110,20 +115,14 @@ def parse_lines(
     cells = lines.selectExpr(
         *keep,
         f"{offset} + index + 1 as line_no",
-        *(f"get(cells, int({name}_place)) as {name}_cell" for name in headers),
+        *(f"get(cells, int({name}_place) - 1) as {name}_cell" for name in headers),
     )
-    typed = cells.selectExpr(
-        "*",
+    values = [
         f"try_cast(if(logged_at_cell rlike r'{_TIME}', logged_at_cell, null) as timestamp_ntz)"
         " as logged_at",
-        *(
-            f"try_cast(if({name}_cell rlike r'{_NUMBER}', {name}_cell, null) as double) as {name}"
-            for name in READINGS
-        ),
-    )
-    return typed.withColumns(
-        {name: F.expr(f"if(abs({name}) < double('inf'), {name}, null)") for name in READINGS}
-    )
+        *(f"{_number(f'{name}_cell')} as {name}" for name in READINGS),
+    ]
+    return with_fields(cells, F.expr(f"struct({', '.join(values)})"))
 
 
 def parse_records(

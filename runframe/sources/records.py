@@ -30,7 +30,10 @@ def why_no_record() -> Column:
 
 def record_lines(uploads: DataFrame) -> DataFrame:
     """The uploaded lines that are records. Copies are still there."""
-    return without_nan(uploads).where(is_record())
+    # Filtering after `without_nan` would have the optimiser derive the condition once for every
+    # subset of the twelve rewritten columns, which takes seconds.
+    timed = uploads.where("logged_at is not null")
+    return without_nan(timed.dropna(how="all", subset=list(READINGS)))
 
 
 def records(uploads: DataFrame, columns: Sequence[str] = ("logged_at", *READINGS)) -> DataFrame:
