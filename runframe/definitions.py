@@ -1,8 +1,8 @@
 """What each job returns, stated in DuckDB's SQL over the input tables.
 
 The statements lie in a `sql` folder beside the jobs. They favour plainness over speed, and the
-tests hold the Spark jobs to them. A statement may select from any other by its file name, or take in
-its text as `{name}`. Names that start with an underscore are building blocks and define no job.
+tests hold the Spark jobs to them. A statement may select from any other by its file name, or take
+in its text as `{name}`. Names that start with an underscore are building blocks and define no job.
 """
 
 import re

@@ -97,7 +97,8 @@ def _fit_batch(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The free values, their standard errors and the cost, which is NaN for a failed fit."""
     start = np.array([given[name] for name in free])
-    low, high, prior_sd = np.array([(p.low, p.high, p.prior_sd) for p in free.values()]).T[..., None]
+    limits = np.array([(value.low, value.high, value.prior_sd) for value in free.values()])
+    low, high, prior_sd = limits.T[..., None]
 
     def residuals(values: np.ndarray, which: np.ndarray) -> np.ndarray:
         arguments = {name: column[which] for name, column in given.items()}

@@ -35,7 +35,7 @@ def fit_response(
         tried = rows.selectExpr("*", f"explode({steps}) as step")
         progress = tried.withColumn("progress", F.expr(f"-expm1(-seconds / ({tau_at('step')}))"))
         return progress.groupBy(*group, "step").agg(
-            F.expr("-regr_slope(value, progress) * covar_pop(value, progress) as cost"),
+            F.expr("-pow(corr(value, progress), 2) as cost"),
             F.expr("regr_intercept(value, progress) as initial"),
             F.expr("regr_slope(value, progress) as change"),
         )

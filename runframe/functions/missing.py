@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def nan_to_null(column: str) -> Column:
-    return F.expr(f"nanvl({column}, null)")
-
-
 def any_present(columns: Sequence[str]) -> Column:
     return F.expr(f"coalesce({', '.join(columns)}) is not null")
 

@@ -1,11 +1,11 @@
-"""Unit conversions and material properties."""
+"""Unit conversions and material properties.
+
+Each function takes and gives SQL text, such as a column name, for use in `F.expr` or `spark.sql`.
+"""
 
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 METRES_PER_INCH = 0.0254
 MEGAPASCALS_PER_PSI = 0.006894757293168361
 CM2_PER_M2 = 10_000.0
@@ -26,29 +26,38 @@ SATURATION_COEFFICIENTS = (
 )
 
 
-def celsius_to_kelvin(celsius: Column) -> Column:
-    return celsius + ZERO_CELSIUS
+def celsius_to_kelvin(celsius: str) -> str:
+    return f"(({celsius}) + {ZERO_CELSIUS}d)"
 
 
-def fahrenheit_to_celsius(fahrenheit: Column) -> Column:
-    return (fahrenheit - 32) / 1.8
+def fahrenheit_to_celsius(fahrenheit: str) -> str:
+    return f"((({fahrenheit}) - 32) / 1.8d)"
 
 
-def saturation_temperature(psi: Column) -> Column:
+def saturation_temperature(psi: str) -> str:
     """The boiling point of water in Celsius at an absolute pressure in psi."""
-    n1, n2, n3, n4, n5, n6, n7, n8, n9, n10 = SATURATION_COEFFICIENTS
-    beta = F.sqrt(F.sqrt(psi * MEGAPASCALS_PER_PSI))
-    e = (beta + n3) * beta + n6
-    f = (beta * n1 + n4) * beta + n7
-    g = (beta * n2 + n5) * beta + n8
-    d = g * -2.0 / (f + F.sqrt(f**2 - e * g * 4.0))
-    return (d + n10 - F.sqrt((d - n10) ** 2 - 4 * n9)) / 2.0 - ZERO_CELSIUS
+    n1, n2, n3, n4, n5, n6, n7, n8, n9, n10 = (f"({n}d)" for n in SATURATION_COEFFICIENTS)
+    beta = f"sqrt(sqrt(({psi}) * {MEGAPASCALS_PER_PSI}d))"
+
+    def quadratic(square: str, linear: str, constant: str) -> str:
+        """With the square completed, so that the pressure occurs once."""
+        vertex = f"{constant} - {linear} * {linear} / (4 * {square})"
+        return f"({square} * pow({beta} + {linear} / (2 * {square}), 2) + ({vertex}))"
+
+    e, f, g = quadratic("1d", n3, n6), quadratic(n1, n4, n7), quadratic(n2, n5, n8)
+    d = f"(2 * {g} / (-{f} - sqrt(pow({f}, 2) - 4 * {e} * {g})))"
+    return f"(({n10} + {d} - sqrt(pow({n10} - {d}, 2) - 4 * {n9})) / 2 - {ZERO_CELSIUS}d)"
 
 
-def piecewise_linear(x: Column, knots: Sequence[tuple[float, float]]) -> Column:
+def piecewise_linear(x: str, knots: Sequence[tuple[float, float]]) -> str:
     """Interpolate between (x, y) knots. The nearest end holds outside them; null stays null."""
     knots = sorted(knots)
-    value = F.when(x <= knots[0][0], knots[0][1])
-    for (left, low), (right, high) in pairwise(knots):
-        value = value.when(x < right, (x - left) * ((high - low) / (right - left)) + low)
-    return value.when(x.isNotNull(), knots[-1][1])
+    between = " ".join(
+        f"when ({x}) < {right}d then {low}d + (({x}) - {left}d) * {(high - low) / (right - left)}d"
+        for (left, low), (right, high) in pairwise(knots)
+    )
+    (first, lowest), (last, highest) = knots[0], knots[-1]
+    return (
+        f"(case when ({x}) <= {first}d then {lowest}d {between}"
+        f" when ({x}) >= {last}d then {highest}d end)"
+    )

@@ -1,18 +1,19 @@
 """Unsupervised models of the runs' temperature profiles."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from runframe.learning.regression import with_features
 from runframe.operators.aggregates import summarise
 from runframe.operators.joins import join_details
 from runframe.operators.reshape import look_up
 from runframe.schemas import METAL_SENSORS, RUN
+from runframe.session import side_by_side
 from runframe.sinks.scratch import materialise
 from runframe.sources.records import read_uploads, tails
 from runframe.sources.tables import configuration_rows, read_table
@@ -41,8 +42,9 @@ def cluster_runs(tail_records: DataFrame, n_regimes: int = REGIMES) -> DataFrame
         return runs.withColumn("regime", F.lit(0))
     # The seeding samples rows by position, so they are laid out by their keys alone.
     laid_out = runs.repartition(n_runs // RUNS_PER_PARTITION + 1, *RUN).sortWithinPartitions(*RUN)
-    model = _best_clustering(with_features(laid_out, scaled), n_regimes)
-    assigned = model.transform(with_features(runs, scaled, *runs.columns))
+    vector = array_to_vector(F.array(*map(F.expr, scaled))).alias("features")
+    model = _best_clustering(laid_out.select(vector), n_regimes)
+    assigned = model.transform(runs.select("*", vector))
     warmth = assigned.groupBy("prediction").agg(F.avg("near_temp").alias("mean")).collect()
     coolest_first = sorted(warmth, key=lambda row: (row.mean, row.prediction))
     numbers = {row.prediction: number for number, row in enumerate(coolest_first)}
@@ -57,8 +59,8 @@ def _best_clustering(points: DataFrame, n_clusters: int) -> KMeansModel:
 
     points.cache()
     try:
-        with ThreadPoolExecutor(len(CLUSTERING_SEEDS)) as pool:
-            return min(pool.map(fit, CLUSTERING_SEEDS), key=lambda model: model.summary.trainingCost)
+        models = side_by_side(points.sparkSession, *(partial(fit, s) for s in CLUSTERING_SEEDS))
+        return min(models, key=lambda model: model.summary.trainingCost)
     finally:
         points.unpersist()
 

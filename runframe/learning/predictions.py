@@ -1,19 +1,13 @@
 """Supervised models, each tested on trials that it has never seen."""
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runframe.fitting.fin import fit_fin
 from runframe.functions.missing import all_present, null_outside
-from runframe.learning.regression import (
-    HELD_OUT,
-    PREDICTION_DECIMALS,
-    indicators,
-    linear_score,
-    robust_prediction,
-    with_features,
-)
+from runframe.learning.regression import PREDICTION_DECIMALS, hardware_regression, linear_form
 from runframe.operators.joins import attach
 from runframe.operators.series import RUN_LINES
 from runframe.plans.fits import sensor_residuals, tail_profiles
@@ -26,21 +20,15 @@ from runframe.sources.records import read_uploads, records, tails
 from runframe.sources.tables import read_table
 from runframe.sources.trials import Apparatus, valid_trials
 
+# Whole trials are held out, because the runs of one trial share their faults.
+HELD_OUT = "trial_id % 5 = 0"
+
 # Superheat is the boiling surface's own, which grows with a root of the flux, plus the drop across
-# joint and coupon, which grows in proportion to it. Hardware may change either, or add an offset.
-_FLUX_TERMS = ("q_s", "sqrt(greatest(q_s, 0))")
-SUPERHEAT_FEATURES = [
-    *_FLUX_TERMS,
-    *(f"{part} * {term}" for part in indicators(*HARDWARE) for term in ("1", *_FLUX_TERMS)),
-]
+# joint and coupon, which grows in proportion to it.
+FLUX_TERMS = ("sqrt(greatest(q_s, 0))", "q_s")
 
 # The last step along the rod follows from the steps before it and the loss at that temperature.
-# Each rod's own spacing corrects what all rods have in common.
-_PROFILE_TERMS = ("t_4 - 100", "t_0 - t_4", "t_1 - t_4", "t_2 - t_4", "t_3 - t_4")
-SURFACE_SENSOR_FEATURES = [
-    *_PROFILE_TERMS,
-    *(f"{rod} * ({term})" for rod in indicators("rod") for term in ("1", *_PROFILE_TERMS)),
-]
+PROFILE_TERMS = ("t_4 - 100", "t_0 - t_4", "t_1 - t_4", "t_2 - t_4", "t_3 - t_4")
 
 # Signs of a loose sensor, an unsteady bath, soaked insulation and failing fits. Logarithms keep
 # one wild trial from setting the scale.
@@ -56,9 +44,11 @@ QUALITY_FEATURES = [
 
 def predict_superheat(results: DataFrame) -> DataFrame:
     """The good results of held-out trials, with the superheat expected of flux and hardware."""
-    rows = materialise(results.where(GOOD_AND_FITTED).select(*RUN, *HARDWARE, "q_s", "dt"), "runs")
+    rows = results.where(GOOD_AND_FITTED)
     training = rows.where(f"not {HELD_OUT}")
-    expected = robust_prediction(training, "dt", SUPERHEAT_FEATURES, usual_error=2.0, ridge=0.05)
+    expected = hardware_regression(
+        training, "dt", FLUX_TERMS, HARDWARE, usual_error=2.0, ridge=0.01
+    )
     return rows.where(HELD_OUT).select(*RUN, "q_s", "dt", expected.alias("predicted_dt"))
 
 
@@ -68,8 +58,8 @@ def predict_surface_sensor(uploads: DataFrame, trials: DataFrame) -> DataFrame:
     with_rod = attach(complete, RUN_LINES, trials.select("trial_id", "rod"), ["trial_id"])
     rows = materialise(with_rod.withColumn("held_out", F.expr(HELD_OUT)), "profiles")
     training = rows.where("not held_out and t_5 is not null")
-    last_step = robust_prediction(
-        training, "t_5 - t_4", SURFACE_SENSOR_FEATURES, usual_error=0.5, ridge=0.001
+    last_step = hardware_regression(
+        training, "t_5 - t_4", PROFILE_TERMS, ["rod"], usual_error=0.5, ridge=1e-4
     )
     return rows.where("held_out or t_5 is null").select(
         *RUN, "line_no", "held_out", "t_5", (F.col("t_4") + last_step).alias("predicted_t_5")
@@ -107,9 +97,11 @@ def score_trials(symptoms: DataFrame, trials: DataFrame) -> DataFrame:
     training = rows.where(f"not {HELD_OUT}")
     n_bad, n_good = training.selectExpr("count_if(not good)", "count_if(good)").first()
     if n_bad and n_good:
-        labelled = with_features(training, QUALITY_FEATURES, F.expr("double(not good) as label"))
+        features = array_to_vector(F.array(*map(F.expr, QUALITY_FEATURES))).alias("features")
+        labelled = training.select(features, F.expr("double(not good) as label"))
         model = LogisticRegression(regParam=0.01).fit(labelled)
-        log_odds = linear_score(QUALITY_FEATURES, model.coefficients.toArray(), model.intercept)
+        weights = [model.intercept, *model.coefficients.toArray()]
+        log_odds = F.expr(linear_form(["1", *QUALITY_FEATURES], weights))
         score = F.round(1 / (1 + F.exp(-log_odds)), PREDICTION_DECIMALS)
     else:
         score = F.lit((n_bad + 1) / (n_bad + n_good + 2))
@@ -128,7 +120,7 @@ def virtual_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trial_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the operators' verdicts from the readings, to flag doubtful trials for a second look."""
+    """Learn the operators' verdicts from the readings, so as to flag doubtful trials."""
     apparatus = Apparatus.read(spark, data_dir)
     symptoms = trial_symptoms(read_uploads(spark, data_dir), apparatus)
     return score_trials(symptoms, valid_trials(apparatus.table("trials")))

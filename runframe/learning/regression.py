@@ -1,60 +1,82 @@
-"""What the supervised models share: the held-out trials, features, and a robust linear model."""
+"""A robust linear model whose coefficients vary with the hardware."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from runframe.sources.tables import configuration_rows
 from runframe.sources.trials import ALLOWED_VALUES
 
-# Whole trials are held out, because the runs of one trial share their faults.
-HELD_OUT = "trial_id % 5 = 0"
-
 # Distributed sums differ in their last bits from run to run; predictions leave those digits out.
 PREDICTION_DECIMALS = 6
 
 
-def indicators(*fields: str) -> list[str]:
-    """SQL for one 0/1 feature per allowed code. A code unseen in training simply has no effect."""
-    return [f"double({name} = '{code}')" for name in fields for code in ALLOWED_VALUES[name]]
-
-
-def with_features(rows: DataFrame, features: Sequence[str], *keep: Column | str) -> DataFrame:
-    """The columns `keep` and the vector `features`, from SQL expressions."""
-    named = {f"feature_{index}": sql for index, sql in enumerate(features)}
-    values = rows.select(*keep, *(F.expr(f"{sql} as {name}") for name, sql in named.items()))
-    assembler = VectorAssembler(inputCols=list(named), outputCol="features")
-    return assembler.transform(values).drop(*named)
-
-
-def linear_score(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
-    """A fitted linear model as a plain expression, so that applying it needs no vectors."""
-    terms = (f"{weight}d * ({sql})" for sql, weight in zip(features, weights, strict=True))
-    return F.expr(" + ".join([f"{intercept}d", *terms]))
+def linear_form(terms: Sequence[str], weights: Sequence[float]) -> str:
+    """SQL for a weighted sum, so that applying a fitted model is a plain expression."""
+    return " + ".join(f"{weight}d * ({sql})" for sql, weight in zip(terms, weights, strict=True))
 
 
-def robust_prediction(
+def hardware_regression(
     training: DataFrame,
     label: str,
-    features: Sequence[str],
+    terms: Sequence[str],
+    hardware: Sequence[str],
+    *,
     usual_error: float,
     ridge: float,
     reweightings: int = 1,
 ) -> Column:
-    """Learn a ridge regression and give its prediction, which is null without training rows.
+    """Learn `label` from SQL `terms` and give the prediction, which is null without training rows.
 
-    Each fit is one aggregation over the rows. After the first, rows that miss by more than
-    `usual_error` get Huber's lower weight, so that spikes and loose sensors bend the model less.
+    The intercept and each term's coefficient are a common part plus a correction for each code of
+    the `hardware` fields. The ridge keeps corrections small, and zero for a code never seen. After
+    the first fit, rows that miss by more than `usual_error` get Huber's lower weight, so that
+    spikes and loose sensors bend the model less.
+
+    A fit is one aggregation: the sums of products of the terms, per combination of allowed codes.
     """
-    if training.isEmpty():
-        return F.lit(None).cast("double")
-    regression = LinearRegression(solver="normal", regParam=ridge, weightCol="weight")
-    weight = F.lit(1.0)
+    terms = ["1", *terms]
+    codes = [(field, code) for field in hardware for code in ALLOWED_VALUES[field]]
+    switches = ["1", *(f"int({field} = '{code}')" for field, code in codes)]
+    pairs = combinations_with_replacement([*terms, label], 2)
+    sums = F.expr(f"array({', '.join(f'sum(weight * ({a}) * ({b}))' for a, b in pairs)}) as sums")
+    weight = "1d"
     for _ in range(1 + reweightings):
-        columns = F.expr(label).alias("label"), weight.alias("weight")
-        model = regression.fit(with_features(training, features, *columns))
-        prediction = linear_score(features, model.coefficients.toArray(), model.intercept)
-        weight = usual_error / F.greatest(F.abs(F.expr(label) - prediction), F.lit(usual_error))
-    return F.round(prediction, PREDICTION_DECIMALS)
+        per_setup = training.withColumn("weight", F.expr(weight)).groupBy(*hardware).agg(sums)
+        setups = sorted(configuration_rows(per_setup, "the list of hardware combinations"))
+        if not setups:
+            return F.lit(None).cast("double")
+        moments = sum(_moments(setup, codes, len(terms)) for setup in setups)
+        coefficients = _ridge_solution(moments, ridge).reshape(len(switches), len(terms))
+        prediction = " + ".join(
+            f"({linear_form(switches, parts)}) * ({term})"
+            for term, parts in zip(terms, coefficients.T, strict=True)
+        )
+        weight = f"{usual_error}d / greatest(abs({label} - ({prediction})), {usual_error}d)"
+    return F.round(F.expr(prediction), PREDICTION_DECIMALS)
+
+
+def _moments(setup: Row, codes: Sequence[tuple[str, str]], n_terms: int) -> np.ndarray:
+    """One set-up's sums of products among all features and, last, the label."""
+    products = np.zeros((n_terms + 1, n_terms + 1))
+    upper = np.triu_indices_from(products)
+    products[upper] = products.T[upper] = setup.sums
+    switched_on = np.repeat([True, *(setup[field] == code for field, code in codes)], n_terms)
+    term_of = np.append(np.arange(len(switched_on)) % n_terms, n_terms)
+    present = np.append(switched_on, True)
+    return products[np.ix_(term_of, term_of)] * np.outer(present, present)
+
+
+def _ridge_solution(moments: np.ndarray, ridge: float) -> np.ndarray:
+    """Coefficients under a penalty on standardised features. The first feature is the constant."""
+    means = moments[0, 1:] / moments[0, 0]
+    covariance = moments[1:, 1:] / moments[0, 0] - np.outer(means, means)
+    among_features, with_label = covariance[:-1, :-1], covariance[:-1, -1]
+    variances = np.diag(among_features)
+    varies = variances > 1e-12 * means[:-1] ** 2
+    penalty = np.diag(np.where(varies, ridge * variances, 1.0))
+    slopes = np.linalg.solve(among_features + penalty, with_label) * varies
+    return np.append(means[-1] - slopes @ means[:-1], slopes)

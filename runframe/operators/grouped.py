@@ -1,11 +1,13 @@
 """A caller's own pandas function, applied per run or per trial."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,7 +16,7 @@ from runframe.schemas import Schema, ddl
 
 ROWS_PER_PIECE = 65_536
 
-GroupFunction = Callable[[pd.DataFrame], pd.DataFrame]
+GroupFunction = Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, ArrayLike]]
 
 TRIAL_LINES = Series(
     keys=("trial_id",),
@@ -52,10 +54,11 @@ def apply_in_order(
 ) -> DataFrame:
     """Hand each group to `function` as an ordered pandas frame and cast the output to `schema`.
 
-    Give `reach` if the function keeps its input's index and each output row depends only on rows
-    at most that many places away. Long groups are then handed over in overlapping pieces, with the
-    same result as if they had been whole. Without it the function sees whole groups and may return
-    any rows, and a group of more than `rows_per_piece` rows stops the job.
+    The function returns a frame or a mapping of columns. Give `reach` if it returns one row per
+    input row, each depending only on rows at most that many places away. Long groups are then
+    handed over in overlapping pieces, with the same result as if they had been whole. Without it
+    the function sees whole groups and may return any rows, and a group of more than
+    `rows_per_piece` rows stops the job.
     """
     if reach is None:
         refusal = f"a group has over {rows_per_piece} rows; state the reach of the function"
@@ -67,25 +70,48 @@ def apply_in_order(
         )
     columns = [column for column in rows.columns if column not in series.cuts]
     declared = StructType.fromDDL(ddl(schema))
-    own_rows = None if reach is None else rows_per_piece
+    arrow_schema = to_arrow_schema(declared)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _whole_pieces(batches):
+            frame = table.select(columns).to_pandas(use_threads=False)
+            outputs = [function(frame.iloc[a:b]) for a, b in pairwise([*starts, len(frame)])]
+            output = _stacked(outputs, arrow_schema)
+            yield from (output if reach is None else output.filter(table["_own"])).to_batches()
+
+    piece = [*series.keys, "_piece"]
     return (
         scan(rows, series, _position=position())
-        .select(*columns, "_position", F.explode(F.expr(pieces)).alias("_piece"))
-        .groupBy(*series.keys, "_piece")
-        .applyInArrow(_for_pieces(function, columns, to_arrow_schema(declared), own_rows), declared)
+        .selectExpr(*columns, "_position", f"explode({pieces}) as _piece")
+        .repartition(*piece)
+        .sortWithinPartitions(*piece, "_position")
+        .selectExpr(
+            *columns,
+            f"_position = greatest(_piece * {rows_per_piece} - {reach or 0}, 0) as _first",
+            f"_position div {rows_per_piece} = _piece as _own",
+        )
+        .mapInArrow(apply, declared)
     )
 
 
-def _for_pieces(
-    function: GroupFunction, columns: Sequence[str], schema: pa.Schema, own_rows: int | None
-) -> Callable[[pa.Table], pa.Table]:
-    def apply(piece: pa.Table) -> pa.Table:
-        piece = piece.sort_by("_position")
-        output = function(piece.select(columns).to_pandas(use_threads=False))
-        if own_rows is not None:
-            start = piece["_piece"][0].as_py() * own_rows - piece["_position"][0].as_py()
-            if start > 0 or len(piece) > own_rows:
-                output = output[(output.index >= start) & (output.index < start + own_rows)]
-        return pa.table([pa.array(output[name]) for name in schema.names], schema.names).cast(schema)
+def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Sequence[int]]]:
+    """Recut batches to end where a piece ends, and tell where their pieces start.
 
-    return apply
+    Most runs have a few dozen rows, and sending each to Python alone would cost far more than the
+    function itself.
+    """
+    unfinished = []
+    for batch in batches:
+        table = pa.Table.from_batches([*unfinished, batch])
+        *starts, last = np.flatnonzero(table["_first"].to_numpy())
+        if starts:
+            yield table.slice(0, last), starts
+        unfinished = table.slice(last).to_batches()
+    if unfinished:
+        yield pa.Table.from_batches(unfinished), [0]
+
+
+def _stacked(outputs: Sequence[Mapping[str, ArrayLike]], schema: pa.Schema) -> pa.Table:
+    """The outputs as one table of the declared types, with NaN as null."""
+    columns = (np.concatenate([output[name] for output in outputs]) for name in schema.names)
+    return pa.table([pa.array(c, from_pandas=True) for c in columns], schema.names).cast(schema)

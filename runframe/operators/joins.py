@@ -10,16 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runframe.operators.series import Series
+from runframe.operators.sizing import fits_in_broadcast
 
 STREAM_SALTS = 16
 
 
-def fits_in_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
 def join_details(
     rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

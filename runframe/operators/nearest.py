@@ -38,7 +38,7 @@ def join_nearest(
     # by at most a cell's diagonal.
     tile_bits = math.ceil(math.log2(2 * math.sqrt(2) / relative))
     thinned = materialise(
-        candidates.groupBy(F.expr(f"floor(x / {cell}d) cell_x"), F.expr(f"floor(y / {cell}d) cell_y"))
+        candidates.groupBy(*(F.expr(f"floor({axis} / {cell}d) as cell_{axis}") for axis in "xy"))
         .agg(F.min(F.struct(*candidates.columns)).alias("nearest"))
         .withColumn("candidate", F.expr("shiftleft(cell_x, 32) + cell_y")),
         "thinned-candidates",
@@ -84,7 +84,7 @@ def _pyramid(thinned: DataFrame, top: int, tile_bits: int) -> DataFrame:
 
 
 def _surrounding_tiles(homes: DataFrame, pyramid: DataFrame, top: int) -> DataFrame:
-    """For each finest tile with queries, the at most 49 tiles that can hold their nearest points."""
+    """Per finest tile with queries, the at most 49 tiles that can hold their nearest points."""
 
     def around(rows: DataFrame, reach: int) -> DataFrame:
         for axis in "xy":

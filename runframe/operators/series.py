@@ -52,8 +52,9 @@ class Series:
             return rows
         # Joins push null filters for their keys into some branches of a plan only, which keeps the
         # branches from sharing one shuffle. Ruling out nulls here leaves them nothing to push.
-        keyed = rows.where(" and ".join(f"{name} is not null" for name in (*self.keys, *self.order)))
-        return keyed.selectExpr("*", *(f"coalesce({sql}, 0) {name}" for name, sql in absent.items()))
+        keyed = " and ".join(f"{name} is not null" for name in (*self.keys, *self.order))
+        cuts = (f"coalesce({sql}, 0) as {name}" for name, sql in absent.items())
+        return rows.where(keyed).selectExpr("*", *cuts)
 
 
 def lines_of(*keys: str) -> Series:

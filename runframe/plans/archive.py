@@ -39,7 +39,9 @@ class Archive:
     def manifest(self, uploads: DataFrame) -> DataFrame:
         """Per month, where the uploaded rows went, counted from what the tables hold."""
         raw = uploads.groupBy(F.expr(MONTH_OF_ARRIVAL)).agg(F.count("*").alias("n_raw"))
-        set_aside = self.quarantine.read().groupBy("month_start").agg(F.expr("count(*) n_quarantined"))
+        set_aside = self.quarantine.read().groupBy("month_start").agg(
+            F.count("*").alias("n_quarantined")
+        )
         stored = self.records.read().groupBy("month_start").agg(
             F.count("*").alias("n_records"),
             F.count_distinct(*RUN).alias("n_runs"),
@@ -95,7 +97,7 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct runs and trials per month, per year and overall from stored sketches."""
+    """Estimate the distinct runs and trials per month, year and overall from stored sketches."""
     summaries = Table(spark, new_folder(spark, "monthly-activity"), MONTHLY_ACTIVITY)
     summaries.replace(monthly_activity(read_uploads(spark, data_dir)))
     return activity_by_span(summaries.read())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runframe.functions.labels import ascii_lower, quantity_of, unit_of
+from runframe.operators.sizing import on_all_cores
 from runframe.schemas import READINGS, RUN
 from runframe.sources.logger_files import (
     HEADERS,
@@ -23,7 +24,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     junk = " + ".join(
         f"int(({name} is null and {name}_cell not in ('', 'NaN')) is true)" for name in READINGS
     )
-    bodies = parse_lines(only_run_files(files), FILE).groupBy(*FILE).agg(
+    bodies = parse_lines(only_run_files(on_all_cores(files)), FILE).groupBy(*FILE).agg(
         F.count("*").alias("n_lines"),
         F.count_if(is_record()).alias("n_records"),
         F.expr(f"sum({junk}) as n_junk"),

@@ -65,9 +65,9 @@ def compare_surfaces(results: DataFrame, band_width: int = FLUX_BAND_WIDTH) -> D
             F.expr("try_divide(sum(weight * dt), sum(weight)) as weighted_dt"),
         )
     )
-    control = F.expr("max(if(surface = 'control', mean_dt, null))")
     like_for_like = Window.partitionBy("flux_band", "joint")
-    return cells.withColumn("ratio_to_control", F.try_divide("mean_dt", control.over(like_for_like)))
+    control = F.expr("max(if(surface = 'control', mean_dt, null))").over(like_for_like)
+    return cells.withColumn("ratio_to_control", F.try_divide("mean_dt", control))
 
 
 def superheat_at(results: DataFrame, flux: float) -> DataFrame:

@@ -59,8 +59,8 @@ def checkpoint_profiles(
         *(F.expr(f"coalesce(sum({name}), 0) as total_{name}") for name in sensors),
         *(F.expr(f"count({name}) as n_{name}") for name in sensors),
     )
-    per_sensor = one_row_each(sensors, "sensor", temperature="{0}", total="total_{0}", n="n_{0}")
-    rows = materialise(stretches.select("session_id", "row_no", "logged_at", per_sensor), "stretches")
+    long = one_row_each(sensors, "sensor", temperature="{0}", total="total_{0}", n="n_{0}")
+    rows = materialise(stretches.select("session_id", "row_no", "logged_at", long), "stretches")
     backwards = Series(
         keys=("session_id", "sensor"),
         order=("from_end",),
@@ -99,10 +99,12 @@ def setpoint_holds(log: DataFrame, band: float = SETTLED_KELVIN) -> DataFrame:
     rows = control_rows(usable, ("setpoint", "t_s_logged")).selectExpr(
         "*", f"abs(t_s_logged - setpoint) <= {band}d as close"
     )
-    before = {"old_setpoint": last_before(F.col("setpoint")), "was_close": last_before(F.col("close"))}
-    marked = scan(rows, SESSION_ROWS, **before).selectExpr(
-        "*", "setpoint is distinct from old_setpoint as opens"
-    )
+    marked = scan(
+        rows,
+        SESSION_ROWS,
+        old_setpoint=last_before(F.col("setpoint")),
+        was_close=last_before(F.col("close")),
+    ).selectExpr("*", "setpoint is distinct from old_setpoint as opens")
     numbered = scan(marked, SESSION_ROWS, opened=sum_before(F.expr("int(opens)")))
     last_entry_into_band = "max(if(close and (opens or not was_close), logged_at, null))"
     holds = numbered.groupBy("session_id", F.expr("opened + int(opens) as hold_no")).agg(

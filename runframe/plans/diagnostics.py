@@ -27,9 +27,9 @@ def find_outages(uploads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
     The bad records of one stretch are those that share the same last good record before them.
     """
-    good = {f"good_{name}": null_outside(name, *span) for name, span in settings.allowed_ranges.items()}
-    folds = {"end_line": overall("max", F.col("line_no"))}
-    for name in BATH_SENSORS:
+    good, folds = {}, {"end_line": overall("max", F.col("line_no"))}
+    for name, bounds in settings.allowed_ranges.items():
+        good[f"good_{name}"] = null_outside(name, *bounds)
         folds[f"held_{name}"] = last_before(F.col(f"good_{name}"))
         folds[f"after_{name}"] = last_before(F.expr(f"if(good_{name} is null, null, line_no)"))
     rows = records(uploads, ("logged_at", *BATH_SENSORS)).withColumns(good)
@@ -102,16 +102,18 @@ def tail_drift(tail_records: DataFrame, limit: float = STEADY_KELVIN_PER_MINUTE)
     return drifts.withColumn("steady", F.abs("drift") <= limit)
 
 
-def remove_spikes(run: pd.DataFrame) -> pd.DataFrame:
+def remove_spikes(run: pd.DataFrame) -> dict[str, np.ndarray]:
     """Put the median of five neighbouring values in place of a middle one that is far from it."""
-    values = np.array([run[sensor] for sensor in METAL_SENSORS], dtype=float)
-    padded = np.pad(values, [(0, 0), (SPIKE_REACH, SPIKE_REACH)], constant_values=np.nan)
-    # A gap or an end of the run makes the median NaN, from which no value counts as far.
-    medians = np.median(sliding_window_view(padded, 2 * SPIKE_REACH + 1, axis=1), axis=2)
-    spikes = np.abs(values - medians) > SPIKE_KELVIN
+    values = np.array([run[sensor].values for sensor in METAL_SENSORS])
+    beyond = np.full((len(values), SPIKE_REACH), np.nan)
+    padded = np.hstack([beyond, values, beyond])
+    windows = np.sort(sliding_window_view(padded, 2 * SPIKE_REACH + 1, axis=1))
+    # NaN sorts last, so a window that holds a gap or an end of the run ends in it.
+    medians, complete = windows[..., SPIKE_REACH], ~np.isnan(windows[..., -1])
+    spikes = complete & (np.abs(values - medians) > SPIKE_KELVIN)
     cleaned = dict(zip(METAL_SENSORS, np.where(spikes, medians, values), strict=True))
-    keys = {name: run[name] for name in (*RUN, "line_no")}
-    return pd.DataFrame({**keys, **cleaned, "n_replaced": spikes.sum(axis=0)})
+    keys = {name: run[name].values for name in (*RUN, "line_no")}
+    return {**keys, **cleaned, "n_replaced": spikes.sum(axis=0)}
 
 
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,10 +17,11 @@ def with_water_temperature(rows: DataFrame, settings: Settings = DEFAULT) -> Dat
     `t_w_mean` comes from the water sensors, and `t_sat` is the boiling point at a plausible
     pressure. A wide gap means that the bath was not saturated or that a sensor is off.
     """
-    estimates = rows.withColumns({
+    plausible = rows.withColumn("_psi", null_outside("pressure", *settings.pressure_range))
+    estimates = plausible.withColumns({
         "t_w_mean": mean_present(WATER_SENSORS),
-        "t_sat": saturation_temperature(null_outside("pressure", *settings.pressure_range)),
-    })
+        "t_sat": F.expr(saturation_temperature("_psi")),
+    }).drop("_psi")
     return estimates.withColumns({
         "t_w": F.expr("(t_w_mean + t_sat) / 2"),
         "t_w_diff": F.expr("abs(t_w_mean - t_sat)"),
@@ -30,8 +31,8 @@ def with_water_temperature(rows: DataFrame, settings: Settings = DEFAULT) -> Dat
 def with_conductivity(rows: DataFrame, apparatus: Apparatus, settings: Settings) -> DataFrame:
     """Add `k`, the rod's conductivity at the mean of its outermost two sensors."""
     knots = apparatus.conductivity_knots(settings.rod.material)
-    kelvin = celsius_to_kelvin(F.expr("(t_1 + t_5) / 2"))
-    return rows.withColumn("k", piecewise_linear(kelvin, knots))
+    kelvin = celsius_to_kelvin("(t_1 + t_5) / 2")
+    return rows.withColumn("k", F.expr(piecewise_linear(kelvin, knots)))
 
 
 def conductivity_of_run(settings: Settings) -> list[Column]:

@@ -28,8 +28,8 @@ LINE = [*RUN, "line_no"]
 def changed_tails(staged: DataFrame, uploads: DataFrame, length: int) -> DataFrame:
     """The whole new tail of every run whose staged tail the uploads alter."""
     unseen = materialise(tails(uploads, length), "new-lines").join(staged, LINE, "anti")
-    known = staged.join(unseen, list(RUN), "semi")
-    candidates = known.selectExpr("*", "false as new").unionByName(unseen.selectExpr("*", "true new"))
+    known = staged.join(unseen, list(RUN), "semi").withColumn("new", F.lit(False))
+    candidates = known.unionByName(unseen.withColumn("new", F.lit(True)))
     merged = last_rows(candidates, RUN, ["line_no"], length)
     flagged = merged.selectExpr("*", "max(new) over (partition by trial_id, run_start) as changed")
     return flagged.where("changed").drop("new", "changed")

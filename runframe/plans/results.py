@@ -59,11 +59,9 @@ def finish_results(fitted: DataFrame, settings: Settings) -> DataFrame:
     loss are fixed in the fit, and so have no error.
     """
     baths = fitted.groupBy("trial_id").agg(F.avg("t_w").alias("trial_t_w"))
+    widths = {sensor: settings.instrument_half_width(sensor) for sensor in ROD_SENSORS}
     derived = {
-        **{
-            f"{sensor}_err": f"if(x_{sensor} is null, null, {settings.instrument_half_width(sensor)}d)"
-            for sensor in ROD_SENSORS
-        },
+        **{f"{s}_err": f"if(x_{s} is null, null, {width}d)" for s, width in widths.items()},
         **dict.fromkeys(("k_err", "h_w", "h_w_err"), "0d"),
         "k": "k_first",
         "dt": "t_s - trial_t_w",
@@ -92,9 +90,10 @@ def publish_results(
     """Replace results and quarantine. If a check fails, both stay as they were."""
     averaged = average_runs(check_staged(staged), apparatus, settings)
     runs = materialise(fit_fin(averaged, settings), "fitted-runs")
-    results = check_results(finish_results(runs.where(ACCEPTED), settings), settings)
+    results = finish_results(runs.where(ACCEPTED), settings)
+    checks.check_schema(results, RESULT, exact=True)
+    output.results.replace(results, verify=lambda written: check_results(written, settings))
     output.quarantine.replace(runs.where(f"not ({ACCEPTED})"))
-    output.results.replace(results)
 
 
 def compute_results(

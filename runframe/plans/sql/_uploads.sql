@@ -1,5 +1,6 @@
 -- The uploaded lines with NaN as null, and how many readings each has.
-select *, list_count([volts, amps, t_0, t_1, t_2, t_3, t_4, t_5, t_w1, t_w2, t_w3, pressure]) as n_readings
+select *,
+  list_count([volts, amps, t_0, t_1, t_2, t_3, t_4, t_5, t_w1, t_w2, t_w3, pressure]) as n_readings
 from (
   select trial_id, run_start, line_no, logged_at, received_at,
     if(isnan(volts), null, volts) as volts,

@@ -9,6 +9,7 @@ from runframe.operators.reshape import look_up, one_row_each
 from runframe.operators.series import RUN_LINES, group_size, position, scan
 from runframe.schemas import READINGS, ROD_SENSORS, RUN
 from runframe.settings import DEFAULT, Settings
+from runframe.sinks.scratch import materialise
 from runframe.sources.catalogue import Catalogue, read_catalogue
 from runframe.sources.records import read_uploads, records, tails
 from runframe.sources.tables import read_table
@@ -75,7 +76,7 @@ def catalogue_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each reading of each trial, with exact quartiles and its tenth record's value."""
-    rows = records(read_uploads(spark, data_dir), READINGS)
+    rows = materialise(records(read_uploads(spark, data_dir), READINGS), "records")
     tenth = nth_row(rows, ["trial_id"], ["run_start", "line_no"], 10).select(
         "trial_id", one_row_each(READINGS, "quantity", tenth_value="{0}")
     )

@@ -1,4 +1,4 @@
-"""Checking readings, repairing those that can be repaired, and rejecting the runs that remain bad."""
+"""Checking readings, repairing what can be repaired, and rejecting the runs that remain bad."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

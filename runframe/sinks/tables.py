@@ -6,7 +6,7 @@ amendments after it. Nothing is overwritten or removed: folders before the lates
 to the storage's retention rules. A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Self
@@ -19,6 +19,8 @@ from runframe.operators.reshape import conform
 from runframe.schemas import Schema, ddl
 from runframe.sinks import exchange, filesystem
 
+Verifier = Callable[[DataFrame], object]
+
 _SNAPSHOT = "snapshot"
 _MARKER = "_COMPLETE"
 
@@ -37,16 +39,19 @@ class Table:
     partition_by: Mapping[str, str] = field(default_factory=dict)
     sort_by: Sequence[str] = ()
 
-    def replace(self, rows: DataFrame) -> Self:
-        """Publish `rows`, padded and cast to the schema, in place of all earlier content."""
-        self._publish(conform(rows, self.schema), _SNAPSHOT)
+    def replace(self, rows: DataFrame, verify: Verifier | None = None) -> Self:
+        """Publish `rows`, padded and cast to the schema, in place of all earlier content.
+
+        `verify` sees the rows as they were written. If it raises, they are not published.
+        """
+        self._publish(conform(rows, self.schema), _SNAPSHOT, verify=verify)
         return self
 
     def read(self) -> DataFrame:
         return self._read(self.location())
 
     def read_as_stored(self) -> DataFrame:
-        """The latest Parquet snapshot with the columns and types of its files, for checking them."""
+        """The latest Parquet snapshot with the columns and types that its files have."""
         try:
             return self.spark.read.parquet(self.location())
         except AnalysisException as error:
@@ -78,10 +83,14 @@ class Table:
         names = filesystem.list_names(self.spark, self.path)
         return sorted((name for name in names if name.partition("-")[0].isdigit()), key=_number)
 
-    def _publish(self, rows: DataFrame, kind: str, note: str = "") -> str:
+    def _publish(
+        self, rows: DataFrame, kind: str, note: str = "", verify: Verifier | None = None
+    ) -> str:
         number = max(map(_number, self._numbered_names()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{kind}"
         self._write(rows, folder)
+        if verify:
+            verify(self._read(folder))
         filesystem.write_note(self.spark, folder, _MARKER, note)
         return folder
 

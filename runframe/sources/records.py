@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runframe.functions.missing import any_present, nan_to_null
+from runframe.functions.missing import any_present
 from runframe.operators.series import RUN_LINES, SESSION_ROWS, distinct_rows, last_distinct_rows
-from runframe.schemas import READINGS, RECORD, RUN
+from runframe.schemas import READINGS, RECORD, RUN, quoted
 from runframe.settings import DEFAULT
 from runframe.sources.tables import read_table
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """Loggers mark a missing value as null or as NaN; make it null throughout."""
-    measured = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: nan_to_null(name) for name in measured})
+    columns = ((quoted(name), kind) for name, kind in rows.dtypes)
+    return rows.selectExpr(
+        *(f"nanvl({name}, null) as {name}" if kind == "double" else name for name, kind in columns)
+    )
 
 
 def is_record() -> Column:

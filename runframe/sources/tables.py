@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from runframe.operators.reshape import conform
 from runframe.schemas import READINGS, ROD_SENSORS, RUN_KEY, TRIAL_DETAILS, ddl, doubles, strings
 
 INPUT_SCHEMAS = {
@@ -57,6 +58,17 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_sheet(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A hand-kept table from `<name>.csv`, with its declared types.
+
+    Columns are matched by their header and may be left out. A cell of the wrong type stops the job.
+    """
+    cells = spark.read.csv(f"{folder}/{name}.csv", header=True, escape='"', multiLine=True)
+    if unknown := [column for column in cells.columns if column not in INPUT_SCHEMAS[name]]:
+        raise ValueError(f"{name}.csv has the unknown columns {unknown}")
+    return conform(cells, INPUT_SCHEMAS[name])
+
+
 def configuration_rows(table: DataFrame, name: str) -> list[Row]:
     """The rows of a table that shapes query plans, which is refused unless it is small."""
     rows = table.limit(MAX_CONFIGURATION_ROWS + 1).collect()

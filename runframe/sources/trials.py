@@ -73,7 +73,8 @@ class Apparatus:
 
         A position is null if the rod or coupon is unknown, or the rod lacks the sensor.
         """
-        coupon_inches = look_up("coupon", dict(self._configuration("coupons", "coupon", "length_in")))
+        lengths = dict(self._configuration("coupons", "coupon", "length_in"))
+        coupon_inches = look_up("coupon", lengths)
         mounted = self._configuration("rod_sensors", "rod", "sensor", "pos_in")
 
         def metres(sensor: str) -> Column:

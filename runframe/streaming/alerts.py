@@ -5,6 +5,8 @@ of lines as state, and a batch revisits only the blocks that it touches. A table
 own alarms and its few edge values, from which the alarms across block borders follow.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -36,8 +38,7 @@ def _alarms_among(points: str) -> str:
         f"get({points}, i - {back}).t_5 - get({points}, i - {back + 1}).t_5"
         for back in reversed(range(RISES_IN_A_ROW))
     ]
-    floors = [f"{MIN_RISE_KELVIN}d", *rises[:-1]]
-    quickening = " and ".join(f"{rise} > {floor}" for rise, floor in zip(rises, floors, strict=True))
+    quickening = " and ".join(f"{a} < {b}" for a, b in pairwise([f"{MIN_RISE_KELVIN}d", *rises]))
     return f"filter({points}, (point, i) -> {quickening})"
 
 

@@ -60,7 +60,7 @@ class TailMeans(StreamJob):
 
 
 class FileAverages(StreamJob):
-    """Rows and deletions carry the version of their change, so the order of batches is no matter."""
+    """Rows and deletions carry the version of their change, so batches may come in any order."""
 
     @property
     def table(self) -> KeyedTable:

@@ -51,8 +51,8 @@ class StreamJob(ABC):
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that appear below a folder, as a stream with an input table's schema."""
-    reader = spark.readStream.schema(ddl(INPUT_SCHEMAS[table]))
-    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH).parquet(inbox)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH)
+    return reader.schema(ddl(INPUT_SCHEMAS[table])).parquet(inbox)
 
 
 def first_arrivals(lines: DataFrame) -> DataFrame:

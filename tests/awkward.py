@@ -19,11 +19,11 @@ SERIES = "".join(f"2024-03-01T09:{n:02d}:00,{150 - 50 * 0.8**n:.3f},101\n" for n
 LOGGER_FILES = [
     "",
     "\n",
-    "﻿",
+    "\ufeff",
     HEADER,
     f"{HEADER}\n{SERIES}\n\n",
     f"\n{HEADER}\n{SERIES}",
-    f"﻿{HEADER}\r\n2024-03-01 09:00:00.5,1e2,-.5\r\n\r\n2024-03-01T09:00:01,,NaN",
+    f"\ufeff{HEADER}\r\n2024-03-01 09:00:00.5,1e2,-.5\r\n\r\n2024-03-01T09:00:01,,NaN",
     'note,"T0cal (C)",time,T0cal (C)\n"a, ""b"", c","1.5",2024-03-01T09:00:00,9\n"",2\n',
     f"{HEADER}\n2024-02-30T09:00:00,1,1\n2024-03-01,1,1\n2024-03-01T09:00:00Z,1,1\n",
     f"{HEADER}\n2024-03-01T09:00:00,inf,1e999\n2024-03-01T09:00:00,1.5d,7\n2024-03-01T09:00:00,7\n",
@@ -59,7 +59,7 @@ LITERATURE_FILES = {
     "paper.toml": 'year = "1"',
 }
 
-REMARKS = ["", " ", "\r", "a\r\nb\rc\n", '"', '""', "\\", "\\N", "null", "#x", "﻿é,\t", None]
+REMARKS = ["", " ", "\r", "a\r\nb\rc\n", '"', '""', "\\", "\\N", "null", "#x", "\ufeffé,\t", None]
 
 
 def _change(change_id: int, number: int, minute: int, kind: str, content: str | None) -> dict:
@@ -87,10 +87,14 @@ def _added_rows() -> dict[str, list[dict]]:
             upload(1, 1, START - timedelta(days=900), logged_at=None),
             upload(1, -(2**62), pressure=-999.0),
         ],
-        "trials": [entry(n, entry_id=-n - 1, remark=text, plot=True) for n, text in enumerate(REMARKS)],
+        "trials": [
+            entry(n, entry_id=-n - 1, remark=text, plot=True) for n, text in enumerate(REMARKS)
+        ],
         "run_files": [{"trial_id": 0, "file_name": n, "file_content": text} for n, text in files],
         "heatup_files": [{"file_name": name, "file_content": text} for name, text in files],
-        "literature_files": [{"file_path": p, "file_content": t} for p, t in LITERATURE_FILES.items()],
+        "literature_files": [
+            {"file_path": path, "file_content": text} for path, text in LITERATURE_FILES.items()
+        ],
         "run_file_changes": [
             _change(900, 4, 5, "delete", LOGGER_FILES[4]),
             _change(1, 4, 1, "put", LOGGER_FILES[6]),

@@ -46,7 +46,8 @@ def upload(line_no: int, trial_id: int = 1, run_start: datetime = START, **value
 def entry(trial_id: int, **values) -> dict:
     """A valid entry of the trial list."""
     hardware = {"surface": "control", "rod": "R", "coupon": "A0", "joint": "none"}
-    return {"entry_id": trial_id, "trial_id": trial_id, "trial_date": START.date(), **hardware} | values
+    key = {"entry_id": trial_id, "trial_id": trial_id}
+    return {**key, "trial_date": START.date(), **hardware, **values}
 
 
 def arrow_table(rows: Iterable[Mapping], schema: Schema | str) -> pa.Table:
