@@ -16,8 +16,7 @@ from runframe.sources.trials import Apparatus
 
 
 def list_jobs(_: argparse.Namespace) -> None:
-    for name, job in JOBS.items():
-        print(f"{name:26}{job.__doc__.splitlines()[0]}")
+    print("\n".join(f"{name:26}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
 
 
 def run_job(options: argparse.Namespace) -> None:
