@@ -7,10 +7,10 @@ with one row per block and joined back. That table can be cut again in the same
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runframe.schemas import RUN
@@ -82,33 +82,37 @@ def distinct_rows(rows: DataFrame, series: Series) -> DataFrame:
     aggregates need no shuffle of their own. Select the needed columns first.
     """
     values = [column for column in rows.columns if column not in series.block]
-    blocks = series.cut(rows).groupBy(*series.block)
-    packed = blocks.agg(F.collect_set(F.struct(*values)).alias("_rows"))
-    return packed.select(*series.block, F.inline("_rows"))
+    # Packed in a step of their own, rows enter the set as bytes instead of field by field.
+    packed = series.cut(rows).select(*series.block, F.struct(*values).alias("_row"))
+    blocks = packed.groupBy(*series.block).agg(F.collect_set("_row").alias("_rows"))
+    return blocks.select(*series.block, F.inline("_rows"))
 
 
 @dataclass(frozen=True)
 class Fold:
-    """A value gathered for each row from the earlier rows of its group, or from all of them.
+    """A value gathered for each row from the earlier, the later or all rows of its group.
 
     The SQL templates say how to gather it in a window, how to reduce a block to one value, and how
     to combine what comes from `outside` a block with what was gathered `inside`.
     """
 
     value: Column
+    reach: Literal["before", "after", "all"]
     in_window: str
     per_block: str
-    combined: str
-    whole_group: bool = False
+    combined: str = "coalesce({inside}, {outside})"
 
-    def over(self, column: str, window: WindowSpec) -> Column:
-        end = Window.unboundedFollowing if self.whole_group else -1
-        frame = window.rowsBetween(Window.unboundedPreceding, end)
-        return F.expr(self.in_window.format(column)).over(frame)
+    def over(self, column: str, level: Sequence[str], order: Sequence[str]) -> Column:
+        # Spark recomputes a frame that looks ahead for every row, so the order is turned instead.
+        sorting = ", ".join(f"{name} {'desc' if self.reach == 'after' else 'asc'}" for name in order)
+        groups = f"partition by {', '.join(level)}" if level else ""
+        end = "unbounded following" if self.reach == "all" else "1 preceding"
+        frame = f"{groups} order by {sorting} rows between unbounded preceding and {end}"
+        return F.expr(f"{self.in_window.format(column)} over ({frame})")
 
     def summary(self, column: str, order: Sequence[str]) -> Column:
         place = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-        return F.expr(self.per_block.format(column, place=place))
+        return F.expr(f"{self.per_block.format(column, place=place)} as {column}")
 
     def merge(self, outside: str, inside: str) -> Column:
         return F.expr(self.combined.format(outside=outside, inside=inside))
@@ -116,21 +120,29 @@ class Fold:
 
 def sum_before(value: Column) -> Fold:
     """The sum over the earlier rows, 0 if there are none."""
-    return Fold(value, "sum({})", "sum({})", "coalesce({outside}, 0) + coalesce({inside}, 0)")
+    return Fold(value, "before", "sum({})", "sum({})", "nvl({outside}, 0) + nvl({inside}, 0)")
+
+
+def sum_after(value: Column) -> Fold:
+    return replace(sum_before(value), reach="after")
 
 
 def max_before(value: Column) -> Fold:
-    return Fold(value, "max({})", "max({})", "greatest({outside}, {inside})")
+    return Fold(value, "before", "max({})", "max({})", "greatest({outside}, {inside})")
 
 
 def last_before(value: Column) -> Fold:
     """The nearest earlier value that is not null."""
-    latest = "max_by({0}, if({0} is null, null, {place}))"
-    return Fold(value, "last({}, true)", latest, "coalesce({inside}, {outside})")
+    return Fold(value, "before", "last({}, true)", "max_by({0}, if({0} is null, null, {place}))")
+
+
+def first_after(value: Column) -> Fold:
+    """The nearest later value that is not null."""
+    return Fold(value, "after", "last({}, true)", "min_by({0}, if({0} is null, null, {place}))")
 
 
 def overall(function: Literal["sum", "min", "max"], value: Column) -> Fold:
-    return Fold(value, function + "({})", function + "({})", "{outside}", whole_group=True)
+    return Fold(value, "all", function + "({})", function + "({})", "coalesce({outside}, {inside})")
 
 
 def position() -> Fold:
@@ -155,13 +167,12 @@ def _scan_levels(
     folds: Mapping[str, Fold],
 ) -> DataFrame:
     level, *above = levels
-    window = Window.partitionBy(*level).orderBy(*order)
-    inside = rows.withColumns({name: fold.over(name, window) for name, fold in folds.items()})
+    # What is gathered from a whole group needs a window on the top level only.
+    windowed = {name: fold for name, fold in folds.items() if fold.reach != "all" or not above}
+    inside = rows.withColumns({name: f.over(name, level, order) for name, f in windowed.items()})
     if not above:
         return inside
-    summaries = rows.groupBy(*level).agg(
-        *(fold.summary(name, order).alias(name) for name, fold in folds.items())
-    )
+    summaries = rows.groupBy(*level).agg(*(f.summary(name, order) for name, f in folds.items()))
     if len(above) > 1:
         # Both branches of the next level then read this shuffle instead of summarising again.
         summaries = summaries.repartition(*above[0])

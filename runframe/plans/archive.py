@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runframe.functions.missing import count_present
-from runframe.operators.series import RUN_LINES, distinct_rows
-from runframe.schemas import READINGS, RUN
+from runframe.schemas import LINE, READINGS, RUN
 from runframe.sinks.scratch import new_folder
 from runframe.sinks.tables import SlicedTable, Table
 from runframe.sources.records import read_uploads, record_lines, why_no_record, without_nan
@@ -23,7 +22,7 @@ class Archive:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = {**INPUT_SCHEMAS["run_records"], "month_start": "date"}
-        layout = {"partition_by": {"month_start": "month_start"}, "sort_by": (*RUN, "line_no")}
+        layout = {"partition_by": {"month_start": "month_start"}, "sort_by": LINE}
         self.records = SlicedTable(spark, f"{folder}/records", schema, **layout)
         self.quarantine = SlicedTable(spark, f"{folder}/quarantine", {**schema, "reason": "string"})
 
@@ -58,12 +57,13 @@ class Archive:
         )
 
     def _sorted_out(self, uploads: DataFrame) -> list[tuple[SlicedTable, DataFrame]]:
-        lines = without_nan(uploads).select(
-            "*", F.expr(MONTH_OF_ARRIVAL), why_no_record().alias("reason")
-        )
+        dated = uploads.selectExpr("*", MONTH_OF_ARRIVAL)
+        judged = without_nan(dated).withColumn("reason", why_no_record())
+        # With the month among the keys, a filter on it applies before the shuffle.
+        keys = ["month_start", *LINE]
         return [
-            (self.quarantine, distinct_rows(lines.where("reason is not null"), RUN_LINES)),
-            (self.records, distinct_rows(lines.where("reason is null").drop("reason"), RUN_LINES)),
+            (self.quarantine, judged.where("reason is not null").dropDuplicates(keys)),
+            (self.records, record_lines(dated).dropDuplicates(keys)),
         ]
 
 

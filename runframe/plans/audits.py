@@ -9,11 +9,11 @@ from runframe.schemas import READINGS, RUN
 from runframe.sources.logger_files import (
     HEADERS,
     header_cells,
+    inspect_lines,
     only_run_files,
-    parse_lines,
     run_start_of,
 )
-from runframe.sources.records import is_record, read_uploads, record_lines
+from runframe.sources.records import read_uploads, record_lines
 from runframe.sources.tables import read_table
 
 FILE = ["trial_id", "file_name"]
@@ -21,13 +21,10 @@ FILE = ["trial_id", "file_name"]
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: lines, records, junk cells, absent readings and ignored header cells."""
-    junk = " + ".join(
-        f"int(({name} is null and {name}_cell not in ('', 'NaN')) is true)" for name in READINGS
-    )
-    bodies = parse_lines(only_run_files(on_all_cores(files)), FILE).groupBy(*FILE).agg(
+    bodies = inspect_lines(only_run_files(on_all_cores(files)), FILE).groupBy(*FILE).agg(
         F.count("*").alias("n_lines"),
-        F.count_if(is_record()).alias("n_records"),
-        F.expr(f"sum({junk}) as n_junk"),
+        F.count_if("is_record").alias("n_records"),
+        F.sum("n_junk").alias("n_junk"),
     )
     absent = (F.when(~F.array_contains("header", HEADERS[name]), name) for name in READINGS)
     matched = F.array_intersect("header", F.lit(list(HEADERS.values())))

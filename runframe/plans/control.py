@@ -17,6 +17,7 @@ from runframe.operators.series import (
     last_before,
     position,
     scan,
+    sum_after,
     sum_before,
 )
 from runframe.schemas import ROD_SENSORS
@@ -61,14 +62,14 @@ def checkpoint_profiles(
     )
     long = one_row_each(sensors, "sensor", temperature="{0}", total="total_{0}", n="n_{0}")
     rows = materialise(stretches.select("session_id", "row_no", "logged_at", long), "stretches")
-    backwards = Series(
+    in_turn = Series(
         keys=("session_id", "sensor"),
-        order=("from_end",),
-        cuts={"_stretch_block": f"from_end div {spacing * BLOCKS_PER_SECTION}"},
+        order=("row_no",),
+        cuts={"_stretch_block": f"row_no div {spacing * BLOCKS_PER_SECTION}"},
     )
-    later = {"later_total": sum_before(F.col("total")), "later_n": sum_before(F.col("n"))}
+    later = {"later_total": sum_after(F.col("total")), "later_n": sum_after(F.col("n"))}
     positions = apparatus.bare_rod_positions(CONTROLLED_ROD) | {"t_s_logged": 0.0}
-    return scan(rows.withColumn("from_end", -F.col("row_no")), backwards, **later).select(
+    return scan(rows, in_turn, **later).select(
         "session_id",
         "row_no",
         "sensor",

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from runframe.functions.missing import mean_present, null_outside
 from runframe.functions.physics import celsius_to_kelvin, piecewise_linear, saturation_temperature
-from runframe.schemas import BATH_SENSORS, RUN, WATER_SENSORS
+from runframe.schemas import BATH_SENSORS, LINE, RUN, WATER_SENSORS
 from runframe.settings import DEFAULT, Settings
-from runframe.sources.records import read_uploads, records, tails
+from runframe.sources.records import each_line_once, read_uploads, record_lines, tails
 from runframe.sources.trials import Apparatus
 
 
@@ -46,8 +46,8 @@ def conductivity_of_run(settings: Settings) -> list[Column]:
 
 def water_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every record's bath temperature from the water sensors and from the pressure."""
-    estimates = with_water_temperature(records(read_uploads(spark, data_dir), BATH_SENSORS))
-    return estimates.select(*RUN, "line_no", "t_w_mean", "t_sat", "t_w", "t_w_diff")
+    rows = each_line_once(record_lines(read_uploads(spark, data_dir)).select(*LINE, *BATH_SENSORS))
+    return with_water_temperature(rows).select(*LINE, "t_w_mean", "t_sat", "t_w", "t_w_diff")
 
 
 def rod_conductivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,19 +15,17 @@ from runframe.plans.results import (
     publish_results,
     staged_tails_table,
 )
-from runframe.schemas import FIT_ERRORS, RUN
+from runframe.schemas import FIT_ERRORS, LINE, RUN
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise, new_folder
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import read_uploads, record_lines, tails
 from runframe.sources.trials import Apparatus
 
-LINE = [*RUN, "line_no"]
-
 
 def changed_tails(staged: DataFrame, uploads: DataFrame, length: int) -> DataFrame:
     """The whole new tail of every run whose staged tail the uploads alter."""
-    unseen = materialise(tails(uploads, length), "new-lines").join(staged, LINE, "anti")
+    unseen = materialise(tails(uploads, length), "new-lines").join(staged, list(LINE), "anti")
     known = staged.join(unseen, list(RUN), "semi").withColumn("new", F.lit(False))
     candidates = known.unionByName(unseen.withColumn("new", F.lit(True)))
     merged = last_rows(candidates, RUN, ["line_no"], length)
@@ -96,7 +94,7 @@ def refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
     late = uploads.where(arrived_late())
     absorb_uploads(late, staged, apparatus, output)
 
-    late_lines = staged.read().join(record_lines(late).select(*LINE).distinct(), LINE, "semi")
+    late_lines = staged.read().join(record_lines(late).select(*LINE).distinct(), list(LINE), "semi")
     return (
         output.results.read()
         .select(*RUN, "t_5", "pressure", "t_w", "t_s", "q_s", "dt")

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 Schema = Mapping[str, str]
 
 RUN = ("trial_id", "run_start")
+LINE = (*RUN, "line_no")
 ROD_SENSORS = ("t_1", "t_2", "t_3", "t_4", "t_5")
 METAL_SENSORS = ("t_0", *ROD_SENSORS)
 WATER_SENSORS = ("t_w1", "t_w2", "t_w3")

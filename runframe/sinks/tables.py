@@ -195,18 +195,25 @@ class KeyedTable(Table):
         self._publish(self._latest() if self.version else self.read(), _SNAPSHOT)
 
     def _latest(self) -> DataFrame:
+        """Only the keys that merges have touched are sorted, not the whole snapshot."""
         writes = [self._read(folder, _deleted="boolean") for folder in self.folders()]
         if not writes:
             return conform(self.spark.range(0).select(), {**self.schema, "_deleted": "boolean"})
-        if len(writes) == 1:
-            return writes[0]
+        first, *merges = writes
+        if not merges:
+            return first
+        keys = [*self.partition_by, *self.keys]
+        touched = reduce(DataFrame.union, (rows.select(*keys) for rows in merges))
+        rivals = [first.join(touched, keys, "semi")] if self.version else []
+        newest = self._newest([*rivals, *merges], keys)
+        return first.join(touched, keys, "anti").unionByName(newest).select(*first.columns)
+
+    def _newest(self, writes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
         numbered = (rows.withColumn("_write", F.lit(index)) for index, rows in enumerate(writes))
-        newest_first = Window.partitionBy(*self.partition_by, *self.keys).orderBy(
-            *map(F.desc, (*self.version, "_write")), "_deleted"
-        )
+        order = (*map(F.desc, (*self.version, "_write")), "_deleted")
         return (
             reduce(DataFrame.unionByName, numbered)
-            .withColumn("_rank", F.rank().over(newest_first))
+            .withColumn("_rank", F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
             .where("_rank = 1")
             .drop("_write", "_rank")
         )

@@ -5,16 +5,15 @@ when columns are absent or reordered. Here each file's header is matched by name
 so any number of layouts is read in one pass without a shuffle.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runframe.operators.reshape import with_fields
 from runframe.operators.series import last_rows
 from runframe.schemas import CHANGE_VERSION, READINGS
 from runframe.sources.folders import read_headed_files, unpack
-from runframe.sources.records import is_record
 
 # The header under which the rigs log each quantity.
 HEADERS = {
@@ -31,6 +30,8 @@ _TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?\z"
 _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _CELL_AND_COMMA = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 _QUOTED_CELL = r'(?s)\A"(.*)"\z'
+_TRIAL_FOLDER = r"\A(?:(-?\d+)|(\d{4})-(\d\d)-(\d\d))/[^/]+\z"
+_PARSED_LINES = "array<struct<index: int, logged_at: timestamp_ntz, values: array<double>>>"
 
 
 def run_start_of(file_name: str = "file_name") -> Column:
@@ -58,30 +59,95 @@ def unpack_run_files(files: DataFrame) -> str:
 
 
 def read_run_folders(spark: SparkSession, folder: str) -> DataFrame:
-    """The run files `<trial_id>/<run start>.csv` below a folder, ready for `parse_records`."""
+    """The run files `<trial_id>/<run start>.csv` below a folder, ready for `parse_records`.
+
+    A trial's folder may also be named after its day: `2024-03-01` holds trial 20240301.
+    """
     files = read_headed_files(spark, folder, "*.csv").withColumns({
-        "trial_id": F.regexp_extract("file_path", r"\A(-?\d+)/[^/]+\z", 1).try_cast("bigint"),
+        "trial_id": F.regexp_replace("file_path", _TRIAL_FOLDER, "$1$2$3$4").try_cast("bigint"),
         "file_name": F.substring_index("file_path", "/", -1),
     })
     return only_run_files(files.where("trial_id is not null"))
 
 
-def _cells(line: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        inner = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-        return F.when(cell.rlike(_QUOTED_CELL), inner).otherwise(cell)
-
-    line = F.rtrim(line, F.lit("\r"))
-    careful = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
-    return F.when(line.contains('"'), F.transform(careful, unquoted)).otherwise(F.split(line, ","))
-
-
 def header_cells() -> Column:
     """The cells of the first line of `file_content`; none if that line is blank."""
     line = F.regexp_replace(F.substring_index("file_content", "\n", 1), "\\A\ufeff", "")
     return F.when(line.isin("", "\r"), F.array()).otherwise(_cells(line))
 
 
+def parse_records(
+    files: DataFrame, keep: Sequence[str], headers: Mapping[str, str] = HEADERS
+) -> DataFrame:
+    """The lines that have a time and at least one reading, with their file's columns `keep`.
+
+    `line_no` counts all lines after the header. The first of repeated headers counts. Absent cells
+    and cells of another form give null.
+    """
+    lines = _lines(files, headers)
+    return _typed(lines, keep, _as_record(F.col("text"), F.col("line_index")))
+
+
+def last_records(
+    files: DataFrame, keep: Sequence[str], count: int, headers: Mapping[str, str] = HEADERS
+) -> DataFrame:
+    """The last `count` rows of `parse_records` for each file, which `keep` must tell apart.
+
+    A file's lines are walked from its end, as far back as it takes, so the cost of converting cells
+    does not grow with the length of a run.
+    """
+
+    def numbered(text: Column, index: Column) -> Column:
+        return F.struct(text.alias("text"), index.alias("index"))
+
+    def take(found: Column, line: Column) -> Column:
+        more = F.concat(found, _as_record(line["text"], line["index"]))
+        return F.when(F.size(found) < count, more).otherwise(found)
+
+    backwards = F.reverse(F.transform(_body_lines(), numbered))
+    found = F.aggregate(backwards, F.array().cast(_PARSED_LINES), take)
+    # A large file comes in several pieces, each of which has offered its own last records.
+    return last_rows(_typed(_with_layout(files, headers), keep, found), keep, ["line_no"], count)
+
+
+def inspect_lines(
+    files: DataFrame, keep: Sequence[str], headers: Mapping[str, str] = HEADERS
+) -> DataFrame:
+    """For every line after a header, blank ones too: `is_record`, and `n_junk`.
+
+    Junk is a reading's cell that is neither empty, "NaN" nor a finite number.
+    """
+
+    def is_junk(cell: Column, value: Column) -> Column:
+        return value.isNull() & ~cell.isin("", "NaN")
+
+    lines = _lines(files, headers).withColumn("cells", _cells(F.col("text")))
+    parsed = lines.withColumns(_converted(F.col("cells")))
+    junk = F.zip_with(_reading_cells(F.col("cells")), "values", is_junk)
+    return parsed.select(
+        *keep,
+        _is_record(F.struct("logged_at", "values")).alias("is_record"),
+        F.size(F.filter(junk, lambda found: found)).alias("n_junk"),
+    )
+
+
+def _with_layout(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Add where each file has its time and its readings, from 0, with -1 for an absent column."""
+
+    def place(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
+    return files.withColumn("header", header_cells()).withColumns({
+        "time_place": place(F.lit(headers["logged_at"])),
+        "places": F.transform(F.lit([headers.get(name) for name in READINGS]), place),
+    })
+
+
+def _lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    numbered = F.posexplode(_body_lines()).alias("line_index", "text")
+    return _with_layout(files, headers).select("*", numbered)
+
+
 def _body_lines() -> Column:
     return F.expr(r"""
         slice(
@@ -91,43 +157,52 @@ def _body_lines() -> Column:
     """)
 
 
-def _number(cell: str) -> str:
-    """SQL for the finite number in a cell. A cast alone would also take "inf" or "1.5d"."""
-    parsed = f"try_cast(if({cell} rlike r'{_NUMBER}', {cell}, null) as double)"
-    return f"nullif(nullif({parsed}, double('inf')), double('-inf'))"
+def _cells(line: Column) -> Column:
+    def unquoted(cell: Column) -> Column:
+        inner = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
+        return F.when(cell.rlike(_QUOTED_CELL), inner).otherwise(cell)
 
+    line = F.rtrim(line, F.lit("\r"))
+    careful = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(careful, unquoted)).otherwise(F.split(line, ","))
 
-def parse_lines(
-    files: DataFrame, keep: Sequence[str], headers: Mapping[str, str] = HEADERS
-) -> DataFrame:
-    """One row per line after a file's header, blank ones too, with the file's columns `keep`.
 
-    Gives `line_no`, `logged_at`, the readings, and as `<name>_cell` the text behind each value.
-    The first of repeated headers counts. Absent cells and cells of another form give null.
-    """
-    offset = "lines_before" if "lines_before" in files.columns else "0L"
-    places = {f"{name}_place": F.array_position("header", text) for name, text in headers.items()}
-    lines = (
-        files.withColumn("header", header_cells())
-        .withColumns(places)
-        .select("*", F.posexplode(F.transform(_body_lines(), _cells)).alias("index", "cells"))
-    )
-    cells = lines.selectExpr(
+def _reading_cells(cells: Column) -> Column:
+    return F.transform("places", lambda place: F.get(cells, place))
+
+
+def _converted(cells: Column) -> dict[str, Column]:
+    """A line's time and readings. Casts alone would also take a bare date, "inf" or "1.5d"."""
+
+    def cast(cell: Column, form: str, kind: str) -> Column:
+        return F.when(cell.rlike(form), cell).try_cast(kind)
+
+    numbers = F.transform(_reading_cells(cells), lambda cell: cast(cell, _NUMBER, "double"))
+    return {
+        "logged_at": cast(F.get(cells, "time_place"), _TIME, "timestamp_ntz"),
+        "values": F.transform(numbers, lambda value: F.when(F.abs(value) < math.inf, value)),
+    }
+
+
+def _is_record(line: Column) -> Column:
+    return line["logged_at"].isNotNull() & F.exists(line["values"], F.isnotnull)
+
+
+def _as_record(text: Column, index: Column) -> Column:
+    """An array with the parsed line if it is a record, else an empty one."""
+
+    def parsed(cells: Column) -> Column:
+        fields = (value.alias(name) for name, value in _converted(cells).items())
+        return F.struct(index.alias("index"), *fields)
+
+    return F.filter(F.transform(F.array(_cells(text)), parsed), _is_record)
+
+
+def _typed(rows: DataFrame, keep: Sequence[str], parsed_lines: Column) -> DataFrame:
+    offset = "lines_before" if "lines_before" in rows.columns else "0L"
+    return rows.select("*", F.inline(parsed_lines)).selectExpr(
         *keep,
         f"{offset} + index + 1 as line_no",
-        *(f"get(cells, int({name}_place) - 1) as {name}_cell" for name in headers),
+        "logged_at",
+        *(f"values[{place}] as {name}" for place, name in enumerate(READINGS)),
     )
-    values = [
-        f"try_cast(if(logged_at_cell rlike r'{_TIME}', logged_at_cell, null) as timestamp_ntz)"
-        " as logged_at",
-        *(f"{_number(f'{name}_cell')} as {name}" for name in READINGS),
-    ]
-    return with_fields(cells, F.expr(f"struct({', '.join(values)})"))
-
-
-def parse_records(
-    files: DataFrame, keep: Sequence[str], headers: Mapping[str, str] = HEADERS
-) -> DataFrame:
-    """The lines of logger files that have a time and at least one reading."""
-    lines = parse_lines(files, keep, headers)
-    return lines.where(is_record()).select(*keep, "line_no", "logged_at", *READINGS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runframe.functions.missing import any_present
 from runframe.operators.series import RUN_LINES, SESSION_ROWS, distinct_rows, last_distinct_rows
-from runframe.schemas import READINGS, RECORD, RUN, quoted
+from runframe.schemas import LINE, READINGS, RECORD, quoted
 from runframe.settings import DEFAULT
 from runframe.sources.tables import read_table
 
@@ -20,11 +20,6 @@ def without_nan(rows: DataFrame) -> DataFrame:
     )
 
 
-def is_record() -> Column:
-    """Whether a line has a time and at least one reading."""
-    return F.col("logged_at").isNotNull() & any_present(READINGS)
-
-
 def why_no_record() -> Column:
     """'no_time' or 'no_reading' for a line that is no record, null for a record."""
     return F.when(F.isnull("logged_at"), "no_time").when(~any_present(READINGS), "no_reading")
@@ -38,9 +33,14 @@ def record_lines(uploads: DataFrame) -> DataFrame:
     return without_nan(timed.dropna(how="all", subset=list(READINGS)))
 
 
+def each_line_once(lines: DataFrame) -> DataFrame:
+    """Drop copies, for work on single lines. A stream remembers all lines, as any may come late."""
+    return lines.dropDuplicates(list(LINE))
+
+
 def records(uploads: DataFrame, columns: Sequence[str] = ("logged_at", *READINGS)) -> DataFrame:
-    """Each record once, with its key and the given columns, partitioned by blocks of lines."""
-    return distinct_rows(record_lines(uploads).select(*RUN, "line_no", *columns), RUN_LINES)
+    """Each record once, with the given columns, partitioned by blocks for work on whole runs."""
+    return distinct_rows(record_lines(uploads).select(*LINE, *columns), RUN_LINES)
 
 
 def tails(uploads: DataFrame, length: int = DEFAULT.tail_length) -> DataFrame:

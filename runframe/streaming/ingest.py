@@ -8,9 +8,9 @@ from runframe.functions.missing import all_present
 from runframe.operators.checks import in_range
 from runframe.schemas import REQUIRED_READINGS, ddl, strings
 from runframe.sinks.scratch import new_folder
-from runframe.sources.records import why_no_record, without_nan
+from runframe.sources.records import each_line_once, why_no_record, without_nan
 from runframe.sources.tables import INPUT_SCHEMAS
-from runframe.streaming.job import StreamJob, first_arrivals, replay_uploads
+from runframe.streaming.job import StreamJob, replay_uploads
 
 STORED_LINE = {**INPUT_SCHEMAS["run_records"], **strings("outcome", "store")}
 
@@ -19,7 +19,7 @@ class Ingest(StreamJob):
     """Both tables are folders of one file sink, which commits a batch to both or to neither."""
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        lines = first_arrivals(without_nan(arrivals)).withColumn("outcome", self._outcome())
+        lines = each_line_once(without_nan(arrivals)).withColumn("outcome", self._outcome())
         routed = lines.selectExpr("*", "if(outcome = 'accepted', 'accepted', 'quarantine') store")
         writer = routed.writeStream.format("parquet").partitionBy("store")
         return writer.option("path", f"{self.folder}/lines")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from runframe.schemas import RUN, ddl
+from runframe.schemas import ddl
 from runframe.session import unless_configured
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks import filesystem
@@ -55,11 +55,6 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.schema(ddl(INPUT_SCHEMAS[table])).parquet(inbox)
 
 
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """Each line once. Lines may come any time later, so there is no watermark to forget keys by."""
-    return lines.dropDuplicates([*RUN, "line_no"])
-
-
 def upserting(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Merge the groups that each batch changes in a streaming aggregate into a table."""
     return updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))

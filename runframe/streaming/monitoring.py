@@ -13,9 +13,9 @@ from runframe.operators.series import Series, max_before, scan, sum_before
 from runframe.schemas import BATH_SENSORS, ROD_SENSORS, RUN, RUN_KEY, WATER_SENSORS, doubles
 from runframe.sinks.scratch import materialise, new_folder
 from runframe.sinks.tables import KeyedTable
-from runframe.sources.records import record_lines
+from runframe.sources.records import each_line_once, record_lines
 from runframe.sources.trials import Apparatus
-from runframe.streaming.job import StreamJob, first_arrivals, replay_uploads, upserting
+from runframe.streaming.job import StreamJob, replay_uploads, upserting
 
 WINDOW_LENGTH, WINDOW_SLIDE = "10 minutes", "5 minutes"
 LONGEST_PAUSE = "10 minutes"
@@ -58,7 +58,7 @@ class BathHealth(StreamJob):
         rows = record_lines(arrivals).select(*RUN, "line_no", "logged_at", "t_0", *allowed)
         water = F.sum(sum_present(WATER_SENSORS)), F.sum(count_present(WATER_SENSORS))
         windows = (
-            first_arrivals(rows)
+            each_line_once(rows)
             .groupBy("trial_id", F.window("logged_at", WINDOW_LENGTH, WINDOW_SLIDE))
             .agg(
                 F.count("*").alias("n_records"),
@@ -87,7 +87,7 @@ class LoggingPeriods(StreamJob):
         return KeyedTable(self.spark, path, LOGGING_SLOT, keys=(*RUN, "slot_start"))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        rows = first_arrivals(record_lines(arrivals).select(*RUN, "line_no", "logged_at"))
+        rows = each_line_once(record_lines(arrivals).select(*RUN, "line_no", "logged_at"))
         slots = rows.groupBy(*RUN, F.window("logged_at", LONGEST_PAUSE)).agg(
             F.min("logged_at").alias("began_at"),
             F.max("logged_at").alias("ended_at"),
@@ -124,7 +124,7 @@ class SurfaceEstimates(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/estimates", SURFACE_ESTIMATE, keys=RUN)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        rows = first_arrivals(record_lines(arrivals).select(*RUN, "line_no", *ROD_SENSORS))
+        rows = each_line_once(record_lines(arrivals).select(*RUN, "line_no", *ROD_SENSORS))
         profiles = join_details(rows, self.positions, ["trial_id"]).withColumns(
             {f"n_{sensor}": F.lit(1) for sensor in ROD_SENSORS}
         )

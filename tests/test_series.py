@@ -55,6 +55,9 @@ def test_scan_equals_a_walk_through_each_group(spark, table):
         "total": series.sum_before(value),
         "highest": series.max_before(value),
         "latest": series.last_before(value),
+        "rest": series.sum_after(value),
+        "coming": series.first_after(value),
+        "lowest": series.overall("min", value),
     }
     expected = []
     for key, line_no in sorted(table):
@@ -62,7 +65,10 @@ def test_scan_equals_a_walk_through_each_group(spark, table):
         before = [value for (_, line), value in group if line < line_no]
         present = [value for value in before if value is not None]
         gathered = sum(present), max(present, default=None), present[-1] if present else None
-        expected.append((key, line_no, len(before), len(group), *gathered))
+        later = [value for (_, line), value in group if line > line_no and value is not None]
+        lowest = min((value for _, value in group if value is not None), default=None)
+        ahead = sum(later), later[0] if later else None, lowest
+        expected.append((key, line_no, len(before), len(group), *gathered, *ahead))
     scanned = series.scan(series.distinct_rows(frame(spark, rows * 2, ROW), GROUPS), GROUPS, **folds)
     assert tuples(scanned, "key", "line_no", *folds) == expected
 

@@ -1,6 +1,8 @@
 import csv
 import io
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 from hypothesis import given
@@ -9,9 +11,9 @@ from pyspark.errors import PySparkException
 
 from runframe.sources.figures import toml_value
 from runframe.sources.folders import read_files, read_headed_files, unpack
-from runframe.sources.logger_files import parse_records, read_run_folders
+from runframe.sources.logger_files import last_records, parse_records, read_run_folders
 from runframe.sources.tables import MAX_CONFIGURATION_ROWS, configuration_rows, read_sheet
-from tests.awkward import LOGGER_FILES
+from tests.awkward import HEADER, LOGGER_FILES, SERIES
 from tests.support import START, configured, frame, tuples
 
 # Made-up cells, with the value that each should be read as.
@@ -51,7 +53,18 @@ def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path):
         pieces = read_headed_files(spark, str(tmp_path), "*.csv", 50, lines_per_piece=3)
         assert pieces.count() > 3 * whole.count()
         from_pieces = tuples(parse_records(pieces, ["file_path"]))
+        tails_from_pieces = tuples(last_records(pieces, ["file_path"], 5))
     assert from_pieces == tuples(parse_records(whole, ["file_path"]))
+    assert tails_from_pieces == tuples(last_records(whole, ["file_path"], 5))
+
+
+def test_the_last_records_are_found_behind_any_amount_of_junk(spark):
+    texts = [*LOGGER_FILES, f"{HEADER}\n{SERIES}" + "2024-03-01T10:00:00,OVER,\n\n,1,1\n" * 500]
+    rows = [{"file_name": str(number), "file_content": text} for number, text in enumerate(texts)]
+    files = frame(spark, rows, "heatup_files")
+    by_file = groupby(tuples(parse_records(files, ["file_name"])), key=itemgetter(0))
+    expected = [record for _, found in by_file for record in list(found)[-4:]]
+    assert tuples(last_records(files, ["file_name"], 4)) == expected
 
 
 def test_any_file_name_survives_unpacking_and_stays_inside_the_folder(spark):
@@ -70,6 +83,12 @@ def test_only_well_named_files_in_trial_folders_are_runs(spark, tmp_path):
     assert tuples(runs, "trial_id", "run_start") == [(7, datetime(2024, 3, 1, 9))]
 
 
+def test_a_trial_folder_may_be_named_after_its_day(spark, tmp_path):
+    (tmp_path / "2024-03-01").mkdir()
+    (tmp_path / "2024-03-01/2024-03-01T09-00-00.csv").write_text("time\n")
+    assert tuples(read_run_folders(spark, str(tmp_path)), "trial_id") == [(20240301,)]
+
+
 def test_toml_values(spark):
     cases = {
         'fig = "a \\"b\\" = #2" # note': 'a "b" = #2',
