@@ -10,9 +10,9 @@ import sys
 from pyspark import cloudpickle
 
 from runframe.session import build_session
-from runframe.settings import Settings
+from runframe.settings import Free, Settings
 
-__all__ = ["Settings", "build_session"]
+__all__ = ["Free", "Settings", "build_session"]
 
 # The few functions that run inside tasks travel with the task, so that executors need only numpy,
 # pandas and pyarrow and not an installation of this package.

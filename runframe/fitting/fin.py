@@ -27,6 +27,8 @@ PARAMETERS = ("t_s", "q_s", "h_a")
 FIT = doubles(*PARAMETERS, "t_s_err", "q_s_err", "h_a_err", "ts_qs_corr")
 
 _LOSS_NODES = 24
+# Stands in for an angle of zero, at which sinh(angle) / angle is 1.
+_LEAST_ANGLE = 1e-100
 
 
 class _Shape:
@@ -36,7 +38,7 @@ class _Shape:
         self.air = rod.air_temperature
         self.wet, self.dry = np.minimum(x, rod.wetted_length), np.maximum(x - rod.wetted_length, 0)
         self.slope_per_flux, self.decay_per_loss = CM2_PER_M2 / k, 2 / (rod.radius * k)
-        self.angle = np.maximum(np.sqrt(h_a * self.decay_per_loss) * self.dry, 1e-100)
+        self.angle = np.maximum(np.sqrt(h_a * self.decay_per_loss) * self.dry, _LEAST_ANGLE)
         self.sinh_ratio = np.sinh(self.angle) / self.angle
         self.held = np.cosh(self.angle)
         self.driven = self.slope_per_flux * (self.wet * self.held + self.dry * self.sinh_ratio)
@@ -150,18 +152,12 @@ def fit_shared_loss(profiles: DataFrame, key: str, settings: Settings = DEFAULT)
     return with_fields(join_details(profiles, losses, [key]), surface("h_a", *arguments))
 
 
-def fin_curve(x: str, k: str, rod: Rod = DEFAULT.rod) -> Column:
-    """The model at column `x` for a row's `t_s`, `q_s` and `h_a`, null for a failed fit.
-
-    A struct of the `temperature` and its derivatives `by_t_s`, `by_q_s` and `by_h_a`.
-    """
-    fields = doubles("temperature", *(f"by_{name}" for name in PARAMETERS))
-
-    @F.arrow_udf(ddl(fields))
-    def curve(*columns: pa.Array) -> pa.Array:
-        position, conductivity, t_s, q_s, h_a = map(to_numpy, columns)
-        shape = _Shape(position, conductivity, h_a, rod)
-        values = (shape.temperature(t_s, q_s), *shape.derivatives(t_s, q_s))
-        return to_struct(dict(zip(fields, values, strict=True)), np.isnan(t_s))
-
-    return curve(x, k, *PARAMETERS)
+def fin_temperature(x: str, rod: Rod = DEFAULT.rod) -> Column:
+    """The model at column `x` for a profile that `fit_fin` has fitted; null for a failed fit."""
+    slope, air = f"(q_s * {CM2_PER_M2}d / k_mean)", f"{rod.air_temperature}d"
+    wet, dry = f"least({x}, {rod.wetted_length}d)", f"greatest({x} - {rod.wetted_length}d, 0d)"
+    angle = f"greatest(sqrt(2 * h_a / ({rod.radius}d * k_mean)) * {dry}, {_LEAST_ANGLE}d)"
+    return F.expr(
+        f"{air} + (t_s + {slope} * {wet} - {air}) * cosh({angle})"
+        f" + {slope} * {dry} * sinh({angle}) / {angle}"
+    )

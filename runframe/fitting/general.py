@@ -1,19 +1,16 @@
 """Fits of a caller's own model, with any choice of free, bounded and fixed parameters."""
 
-import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runframe.fitting.profiles import Points, point_columns, to_numpy, to_struct
-from runframe.functions.physics import CM2_PER_M2
 from runframe.operators.reshape import with_fields
 from runframe.schemas import ddl, doubles
-from runframe.settings import DEFAULT, Rod, Settings
+from runframe.settings import DEFAULT, Free, Settings
 
 Model = Callable[..., np.ndarray]
 Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -23,40 +20,6 @@ _SETTLED = 1e-12
 _SINGULAR = 1e-12
 
 
-@dataclass(frozen=True)
-class Free:
-    """A parameter to fit. `start` is a number or the name of a column.
-
-    `prior_sd` treats the start as an independent measurement with that standard deviation. It makes
-    a parameter determinable that the temperatures alone cannot tell from the others.
-    """
-
-    start: float | str
-    low: float = -math.inf
-    high: float = math.inf
-    prior_sd: float = math.inf
-
-
-def two_zone_fin(rod: Rod = DEFAULT.rod) -> Model:
-    """The rod as two fins in series: losing heat to the water with `h_w`, then to the air."""
-
-    def model(x, t_s, q_s, k, h_a, h_w):
-        temperature, slope = t_s, q_s * CM2_PER_M2 / k
-        wet = np.minimum(x, rod.wetted_length)
-        zones = (wet, h_w, rod.water_temperature), (x - wet, h_a, rod.air_temperature)
-        for length, loss, ambient in zones:
-            # The complex root carries the solution smoothly through zero to negative losses.
-            decay = 2 * loss / (rod.radius * k)
-            angle = np.sqrt(-decay + 0j) * length
-            even, odd = np.cos(angle).real, length * np.sinc(angle / np.pi).real
-            excess = temperature - ambient
-            temperature = ambient + excess * even + slope * odd
-            slope = excess * decay * odd + slope * even
-        return temperature
-
-    return model
-
-
 def fit_model(
     profiles: DataFrame,
     model: Model,
@@ -71,8 +34,8 @@ def fit_model(
     """
     names = list(parameters)
     free = {name: value for name, value in parameters.items() if isinstance(value, Free)}
-    if not free or any(value.low >= value.high for value in free.values()):
-        raise ValueError("a fit needs a free parameter, and each needs room between its bounds")
+    if not free:
+        raise ValueError("a fit needs a free parameter")
     fields = doubles(*names, *(f"{name}_err" for name in names), "chi_squared")
     factor = settings.coverage_factor
 
@@ -92,6 +55,30 @@ def fit_model(
     return with_fields(profiles, fit(*inputs, *point_columns(settings)))
 
 
+def model_curve(model: Model, x: str, parameters: Sequence[str]) -> Column:
+    """A fitted model at column `x`, as a struct of its `temperature` and its error `band`.
+
+    Each parameter and its `<name>_err` are columns of the row. The band propagates the errors as if
+    they were independent. Both fields are null for a failed fit.
+    """
+
+    @F.arrow_udf("temperature double, band double")
+    def curve(position: pa.Array, *columns: pa.Array) -> pa.Array:
+        values, errors = np.split(np.array([to_numpy(column) for column in columns]), 2)
+
+        def at(shifted: np.ndarray) -> np.ndarray:
+            return model(to_numpy(position), **dict(zip(parameters, shifted, strict=True)))
+
+        with np.errstate(all="ignore"):
+            nudges = 1e-4 * np.maximum(np.abs(values), 1.0)
+            each_alone = np.eye(len(values))[..., None] * nudges
+            slopes = [at(values + step) - at(values - step) for step in each_alone] / (2 * nudges)
+            fields = {"temperature": at(values), "band": np.linalg.norm(slopes * errors, axis=0)}
+        return to_struct(fields, np.isnan(values).any(axis=0))
+
+    return curve(x, *parameters, *(f"{name}_err" for name in parameters))
+
+
 def _fit_batch(
     model: Model, points: Points, given: Mapping[str, np.ndarray], free: Mapping[str, Free]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

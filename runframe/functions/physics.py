@@ -3,6 +3,7 @@
 Each function takes and gives SQL text, such as a column name, for use in `F.expr` or `spark.sql`.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -25,6 +26,16 @@ SATURATION_COEFFICIENTS = (
     650.17534844798,
 )
 
+GRAVITY = 9.80665
+
+# Saturated water at one atmosphere, in SI units.
+LATENT_HEAT = 2.257e6
+HEAT_CAPACITY = 4217.0
+VISCOSITY = 2.79e-4
+PRANDTL_NUMBER = 1.76
+SURFACE_TENSION = 0.0589
+LIQUID_DENSITY, VAPOUR_DENSITY = 957.9, 0.596
+
 
 def celsius_to_kelvin(celsius: str) -> str:
     return f"(({celsius}) + {ZERO_CELSIUS}d)"
@@ -49,6 +60,14 @@ def saturation_temperature(psi: str) -> str:
     return f"(({n10} + {d} - sqrt(pow({n10} - {d}, 2) - 4 * {n9})) / 2 - {ZERO_CELSIUS}d)"
 
 
+def nucleate_superheat(flux: str, surface_constant: str = "1") -> str:
+    """The superheat in kelvin at which water boils off a flux in W/cm^2 (Rohsenow, 1952)."""
+    bubble_length = math.sqrt(SURFACE_TENSION / (GRAVITY * (LIQUID_DENSITY - VAPOUR_DENSITY)))
+    reynolds_per_flux = CM2_PER_M2 * bubble_length / (VISCOSITY * LATENT_HEAT)
+    kelvin = LATENT_HEAT * PRANDTL_NUMBER / HEAT_CAPACITY
+    return f"(({surface_constant}) * {kelvin}d * cbrt(({flux}) * {reynolds_per_flux}d))"
+
+
 def piecewise_linear(x: str, knots: Sequence[tuple[float, float]]) -> str:
     """Interpolate between (x, y) knots. The nearest end holds outside them; null stays null."""
     knots = sorted(knots)

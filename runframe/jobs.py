@@ -46,6 +46,7 @@ _ALL = (
     feeds.error_histograms,
     feeds.plot_extents,
     feeds.fit_curve_feed,
+    feeds.fit_point_feed,
     literature.literature_table,
     literature.literature_audit,
     literature.literature_envelope,
@@ -90,11 +91,14 @@ _ALL = (
     fits.sensor_bias,
     fits.fit_any_parameters,
     properties.water_temperature,
+    properties.water_sensor_offsets,
     properties.rod_conductivity,
     comparison.literature_overlay,
     comparison.runs_against_literature,
     comparison.nearest_literature_point,
     boiling.boiling_curves,
+    boiling.boiling_hysteresis,
+    boiling.surface_constants,
     boiling.surface_comparison,
     boiling.setup_repeatability,
     boiling.energy_balance,

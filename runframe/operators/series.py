@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runframe.schemas import RUN
+from runframe.sinks.scratch import materialise
 
 LINES_PER_BLOCK = 8192
 SECONDS_PER_BLOCK = 1024
@@ -104,7 +105,7 @@ class Fold:
 
     def over(self, column: str, level: Sequence[str], order: Sequence[str]) -> Column:
         # Spark recomputes a frame that looks ahead for every row, so the order is turned instead.
-        sorting = ", ".join(f"{name} {'desc' if self.reach == 'after' else 'asc'}" for name in order)
+        sorting = ", ".join(f"{name} desc" if self.reach == "after" else name for name in order)
         groups = f"partition by {', '.join(level)}" if level else ""
         end = "unbounded following" if self.reach == "all" else "1 preceding"
         frame = f"{groups} order by {sorting} rows between unbounded preceding and {end}"
@@ -160,6 +161,19 @@ def scan(rows: DataFrame, series: Series, **folds: Fold) -> DataFrame:
     return _scan_levels(values, series.levels, series.order, folds)
 
 
+def scan_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
+) -> DataFrame:
+    """`scan` along an order that offers no natural cuts, such as that of a measured value.
+
+    Spark samples the rows for blocks of even size, however the values crowd. The blocks are stored,
+    so that a task that is tried again cannot move a row to another.
+    """
+    series = Series(tuple(keys), tuple(order), {"_range": "spark_partition_id()"})
+    ranges = series.cut(rows.repartitionByRange(*keys, *order))
+    return scan(materialise(ranges, "ranges"), series, **folds).drop(*series.cuts)
+
+
 def _scan_levels(
     rows: DataFrame,
     levels: Sequence[tuple[str, ...]],

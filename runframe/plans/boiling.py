@@ -5,9 +5,18 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runframe.functions.physics import CM2_PER_M2
+from runframe.functions.physics import CM2_PER_M2, nucleate_superheat
 from runframe.operators.quantiles import exact_quantiles
-from runframe.operators.series import TRIAL_RUNS, Series, last_before, overall, position, scan
+from runframe.operators.series import (
+    TRIAL_RUNS,
+    Series,
+    first_after,
+    last_before,
+    overall,
+    position,
+    scan,
+    scan_by_range,
+)
 from runframe.plans.results import FITTED, GOOD_AND_FITTED, results_of
 from runframe.schemas import HARDWARE, RUN
 from runframe.settings import DEFAULT, Rod
@@ -17,6 +26,10 @@ from runframe.sources.trials import valid_trials
 
 FLUX_BAND_WIDTH = 10
 STANDARD_FLUX = 10.0
+MIN_RUNS_PER_CURVE = 3
+
+# Below this, a trial's fluxes are too alike to tell the surface's part from the joint's.
+_LEAST_INDEPENDENCE = 1e-6
 
 SETUP_TRIALS = Series(
     keys=HARDWARE,
@@ -48,6 +61,48 @@ def curve_points(results: DataFrame) -> DataFrame:
     )
 
 
+def branch_gaps(results: DataFrame) -> DataFrame:
+    """Each run of a falling branch beside `rising_dt`, the superheat at its flux on the way up.
+
+    That is interpolated between the rising runs of the next lower and next higher flux, and null
+    without both. Cavities that boiling has woken stay active, so `hysteresis` is usually negative.
+    """
+    points = curve_points(results).select(*RUN, "q_s", "dt", "branch")
+    rising = F.expr("if(branch = 'rising', struct(q_s, dt), null)")
+    neighbours = {"below": last_before(rising), "above": first_after(rising)}
+    return (
+        scan_by_range(points, ["trial_id"], ["q_s", "run_start"], **neighbours)
+        .where("branch = 'falling'")
+        .selectExpr(*RUN, "q_s", "dt", f"{_superheat_between_neighbours('q_s')} as rising_dt")
+        .selectExpr("*", "dt - rising_dt as hysteresis")
+    )
+
+
+def _superheat_between_neighbours(flux: str) -> str:
+    return f"below.dt + ({flux} - below.q_s) / (above.q_s - below.q_s) * (above.dt - below.dt)"
+
+
+def split_superheat(results: DataFrame) -> DataFrame:
+    """Per good trial, the least-squares split of its superheat between surface and joint.
+
+    The surface's part follows Rohsenow's correlation, scaled by its `surface_constant`. The rest
+    grows in proportion to the flux, by a `joint_resistance` in K cm^2/W. Both are null for a trial
+    of too few runs or of nearly one flux.
+    """
+    runs = results.where(f"{GOOD_AND_FITTED} and q_s > 0").selectExpr(
+        "trial_id", f"{nucleate_superheat('q_s')} as s", "q_s as q", "dt as t"
+    )
+    products = (F.expr(f"sum({a} * {b}) as {a}{b}") for a, b in ("ss", "sq", "qq", "st", "qt"))
+    sums = runs.groupBy("trial_id").agg(F.count("*").alias("n_runs"), *products)
+    defined = f"n_runs >= {MIN_RUNS_PER_CURVE} and sq * sq < {1 - _LEAST_INDEPENDENCE}d * ss * qq"
+    return sums.selectExpr("*", f"if({defined}, ss * qq - sq * sq, null) determinant").selectExpr(
+        "trial_id",
+        "n_runs",
+        "(st * qq - qt * sq) / determinant as surface_constant",
+        "(qt * ss - st * sq) / determinant as joint_resistance",
+    )
+
+
 def compare_surfaces(results: DataFrame, band_width: int = FLUX_BAND_WIDTH) -> DataFrame:
     """Superheat per flux band, surface and joint (and 'all' joints), relative to the control."""
     usable = results.where(f"{GOOD_AND_FITTED} and q_s >= 0").withColumns({
@@ -76,10 +131,9 @@ def superheat_at(results: DataFrame, flux: float) -> DataFrame:
         F.expr(f"min(if(q_s <= {flux}d, struct(-q_s, run_start, q_s, dt), null)) as below"),
         F.expr(f"min(if(q_s > {flux}d, struct(q_s, run_start, dt), null)) as above"),
     )
-    share = f"({flux}d - below.q_s) / (above.q_s - below.q_s)"
-    return neighbours.where("below is not null and above is not null").selectExpr(
-        "trial_id", f"below.dt + {share} * (above.dt - below.dt) as superheat"
-    )
+    bracketed = neighbours.where("below is not null and above is not null")
+    superheat = _superheat_between_neighbours(f"{flux}d")
+    return bracketed.selectExpr("trial_id", f"{superheat} as superheat")
 
 
 def setup_history(results: DataFrame, trials: DataFrame) -> DataFrame:
@@ -129,6 +183,16 @@ def boiling_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return curve_points(results_of(spark, data_dir))
 
 
+def boiling_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much the superheat differs between falling and rising power at equal flux."""
+    return branch_gaps(results_of(spark, data_dir))
+
+
+def surface_constants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce each good trial's curve to a Rohsenow surface constant and a joint resistance."""
+    return split_superheat(results_of(spark, data_dir))
+
+
 def surface_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the superheat of control, porous and hybrid surfaces at like heat flux."""
     return compare_surfaces(results_of(spark, data_dir))

@@ -6,17 +6,17 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runframe.fitting.fin import PARAMETERS, fin_curve, fit_fin, fit_shared_loss
-from runframe.fitting.general import Free, fit_model, two_zone_fin
+from runframe.fitting.fin import PARAMETERS, fin_temperature, fit_fin, fit_shared_loss
 from runframe.fitting.line import fit_line
 from runframe.fitting.profiles import sensor_counts, usable_count, with_point_counts
+from runframe.fitting.rod import ROD_FIT, fit_rod
 from runframe.functions.physics import CM2_PER_M2
 from runframe.operators.joins import join_details
 from runframe.operators.reshape import look_up, one_row_each
 from runframe.plans.properties import conductivity_of_run, with_conductivity
 from runframe.plans.results import FITTED
 from runframe.schemas import FIT_ERRORS, ROD_SENSORS, RUN
-from runframe.settings import DEFAULT, Settings
+from runframe.settings import DEFAULT, Free, Settings
 from runframe.sinks.scratch import materialise
 from runframe.sources.records import read_uploads, tails
 from runframe.sources.trials import Apparatus
@@ -25,11 +25,8 @@ SWEPT_TAIL_LENGTHS = (5, 9, 20)
 
 # Temperatures fix only the ratios of flux and losses to conductivity, and hardly feel the wetted
 # zone. So the tabulated conductivity counts as known to about 2%, and the seal as nearly tight.
-ALL_PARAMETERS_FREE = {
-    "t_s": Free(100.0),
-    "q_s": Free(0.0),
+ALSO_FREE = {
     "k": Free("k_mean", low=350.0, high=450.0, prior_sd=8.0),
-    "h_a": Free(0.0, low=0.0, high=DEFAULT.rod.max_side_loss),
     "h_w": Free(0.0, low=0.0, high=DEFAULT.rod.max_side_loss, prior_sd=20.0),
 }
 
@@ -92,7 +89,7 @@ def sensor_residuals(fitted: DataFrame, settings: Settings = DEFAULT) -> DataFra
         ROD_SENSORS, "sensor", n=usable_count("{0}"), x="x_{0}", mean="{0}", scatter="scatter_{0}"
     )
     rows = fitted.where(f"{FITTED} and n_sensors >= 4").select(*RUN, *PARAMETERS, "k_mean", sensors)
-    residual = F.col("mean") - fin_curve("x", "k_mean", settings.rod)["temperature"]
+    residual = F.col("mean") - fin_temperature("x", settings.rod)
     return rows.where("n > 0").select(*RUN, "sensor", "n", residual.alias("residual"), "scatter")
 
 
@@ -155,7 +152,5 @@ def sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_any_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every run with conductivity and wetted-zone loss free too, so errors include theirs."""
-    profiles = profiles_of(spark, data_dir)
-    fitted = fit_model(profiles, two_zone_fin(), ALL_PARAMETERS_FREE)
-    values = (column for name in ALL_PARAMETERS_FREE for column in (name, f"{name}_err"))
-    return fitted.select(*RUN, "n_points", "n_sensors", *values, "chi_squared")
+    fitted = fit_rod(profiles_of(spark, data_dir), replace(DEFAULT, fit=ALSO_FREE))
+    return fitted.select(*RUN, "n_points", "n_sensors", *ROD_FIT, "chi_squared")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from runframe.functions.missing import mean_present, null_outside
 from runframe.functions.physics import celsius_to_kelvin, piecewise_linear, saturation_temperature
+from runframe.operators.reshape import one_row_each
 from runframe.schemas import BATH_SENSORS, LINE, RUN, WATER_SENSORS
 from runframe.settings import DEFAULT, Settings
-from runframe.sources.records import each_line_once, read_uploads, record_lines, tails
+from runframe.sources.records import each_line_once, read_uploads, record_lines, records, tails
 from runframe.sources.trials import Apparatus
 
 
@@ -28,6 +29,22 @@ def with_water_temperature(rows: DataFrame, settings: Settings = DEFAULT) -> Dat
     })
 
 
+def offsets_from_saturation(uploads: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per trial and water sensor, the mean and spread of its distance from the boiling point.
+
+    A boiling bath is at the boiling point, so the pressure calibrates the water sensors for free.
+    Only plausible values take part.
+    """
+    rows = with_water_temperature(records(uploads, BATH_SENSORS), settings)
+    offsets = {s: null_outside(s, *settings.water_range) - F.col("t_sat") for s in WATER_SENSORS}
+    sensors = one_row_each(WATER_SENSORS, "sensor", excess="{0}")
+    return rows.withColumns(offsets).select("trial_id", sensors).groupBy("trial_id", "sensor").agg(
+        F.count("excess").alias("n_values"),
+        F.avg("excess").alias("mean_offset"),
+        F.stddev_samp("excess").alias("sd_offset"),
+    )
+
+
 def with_conductivity(rows: DataFrame, apparatus: Apparatus, settings: Settings) -> DataFrame:
     """Add `k`, the rod's conductivity at the mean of its outermost two sensors."""
     knots = apparatus.conductivity_knots(settings.rod.material)
@@ -50,6 +67,11 @@ def water_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_water_temperature(rows).select(*LINE, "t_w_mean", "t_sat", "t_w", "t_w_diff")
 
 
+def water_sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrate each trial's water sensors against the boiling point at the measured pressure."""
+    return offsets_from_saturation(read_uploads(spark, data_dir))
+
+
 def rod_conductivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the rod's conductivity over each run's tail."""
     apparatus = Apparatus.read(spark, data_dir)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runframe.fitting.fin import PARAMETERS, fit_fin
+from runframe.fitting.rod import ROD_FIT, fit_rod
+from runframe.functions.missing import all_present, null_outside
 from runframe.functions.times import arrived_late
-from runframe.operators.series import last_rows
+from runframe.operators.aggregates import aggregate
+from runframe.operators.joins import join_details
+from runframe.operators.series import last_before, last_rows, scan_by_range
 from runframe.plans.results import (
     ACCEPTED,
     ResultTables,
@@ -15,7 +18,7 @@ from runframe.plans.results import (
     publish_results,
     staged_tails_table,
 )
-from runframe.schemas import FIT_ERRORS, LINE, RUN
+from runframe.schemas import LINE, RUN
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise, new_folder
 from runframe.sinks.tables import KeyedTable
@@ -24,13 +27,40 @@ from runframe.sources.trials import Apparatus
 
 
 def changed_tails(staged: DataFrame, uploads: DataFrame, length: int) -> DataFrame:
-    """The whole new tail of every run whose staged tail the uploads alter."""
+    """The whole new tail of every run whose staged tail the uploads alter, marked `changed`."""
     unseen = materialise(tails(uploads, length), "new-lines").join(staged, list(LINE), "anti")
     known = staged.join(unseen, list(RUN), "semi").withColumn("new", F.lit(False))
     candidates = known.unionByName(unseen.withColumn("new", F.lit(True)))
     merged = last_rows(candidates, RUN, ["line_no"], length)
     flagged = merged.selectExpr("*", "max(new) over (partition by trial_id, run_start) as changed")
-    return flagged.where("changed").drop("new", "changed")
+    return flagged.where("changed").drop("new")
+
+
+def reach_of_changes(tail_records: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """The trials whose results the records marked `changed` can alter, and these trials' records.
+
+    Superheat ties the runs of a trial together, and repair carries a change on until a trial has a
+    good value of its own in every channel. The first record of each trial comes repaired from the
+    trials before it, so that the rest of the table is not needed.
+    """
+    ranges, place = settings.allowed_ranges, "struct(run_start, line_no)"
+    rows = tail_records.withColumns({name: null_outside(name, *ranges[name]) for name in ranges})
+    trials = rows.groupBy("trial_id").agg(
+        F.expr("max(changed) as changed"),
+        F.expr(f"min({place}) as first_place"),
+        *(aggregate("last", name, place).alias(name) for name in ranges),
+    )
+    passes_on = F.when(F.col("changed"), True).when(all_present(list(ranges)), False)
+    carried = {f"carried_{name}": last_before(F.col(name)) for name in ranges}
+    scanned = scan_by_range(trials, [], ["trial_id"], reached=last_before(passes_on), **carried)
+    reached = scanned.where("changed or reached").select("trial_id", "first_place", *carried)
+    reached = materialise(reached, "reached-trials")
+    repaired = {
+        name: F.expr(f"if({place} = first_place, coalesce({name}, carried_{name}), {name})")
+        for name in ranges
+    }
+    records = join_details(rows, reached, ["trial_id"]).withColumns(repaired)
+    return reached.select("trial_id"), records
 
 
 def absorb_uploads(
@@ -42,40 +72,38 @@ def absorb_uploads(
 ) -> None:
     """Merge further uploads into staged tails, results and quarantine.
 
-    Earlier uploads are not read again, and a run keeps its fit unless its tail changed. Repair and
-    superheat reach into other runs, so they are worked out anew from the staged table, and the rows
-    that differ are merged. The staged table is written last: until then a rerun sees the same
-    changes and completes the work, and afterwards it sees none.
+    Earlier uploads are not read again, only the trials within reach of a change are worked out
+    anew, and a run keeps its fit unless its tail changed. The staged table is written last: until
+    then a rerun sees the same changes and completes the work, and afterwards it sees none.
     """
     old_tails = staged.read()
     new_tails = materialise(changed_tails(old_tails, uploads, settings.tail_length), "new-tails")
     if new_tails.isEmpty():
         return
-    changed = new_tails.select(*RUN)
-    current = old_tails.join(changed, list(RUN), "anti").unionByName(new_tails)
-    kept_fits = (
-        output.results.read()
-        .join(changed, list(RUN), "anti")
-        .select(*RUN, F.struct(*PARAMETERS, *FIT_ERRORS).alias("kept_fit"))
-    )
-    averaged = average_runs(current, apparatus, settings).join(kept_fits, list(RUN), "left")
+
+    def unchanged(rows: DataFrame) -> DataFrame:
+        return rows.join(new_tails, list(RUN), "anti")
+
+    current = unchanged(old_tails).withColumn("changed", F.lit(False)).unionByName(new_tails)
+    trials, records = reach_of_changes(current, settings)
+    old_results = output.results.read().join(trials, "trial_id", "semi")
+    old_rejections = output.quarantine.read().join(trials, "trial_id", "semi")
+
+    kept_fits = unchanged(old_results).select(*RUN, F.struct(*ROD_FIT).alias("kept_fit"))
+    averaged = average_runs(records, apparatus, settings).join(kept_fits, list(RUN), "left")
     runs = materialise(averaged, "averaged-runs")
-    kept = runs.where(f"{ACCEPTED} and kept_fit is not null").select("*", "kept_fit.*")
-    refitted = fit_fin(runs.where(f"{ACCEPTED} and kept_fit is null"), settings)
-    fitted = kept.unionByName(materialise(refitted.select(*kept.columns), "refitted-runs"))
-    results = check_results(finish_results(fitted, settings), settings)
-    merge_differences(output.quarantine, runs.where(f"not ({ACCEPTED})"))
-    merge_differences(output.results, results)
+    results = finish_results(_with_fits(runs.where(ACCEPTED), settings), settings)
+
+    output.results.merge_differences(old_results, results, lambda new: check_results(new, settings))
+    output.quarantine.merge_differences(old_rejections, runs.where(f"not ({ACCEPTED})"))
     staged.merge(new_tails)
 
 
-def merge_differences(table: KeyedTable, wanted: DataFrame) -> None:
-    """Make a table with one row per key equal to `wanted`, writing only what differs."""
-    keys = list(table.keys)
-    old = table.read().select(*keys, F.struct(*table.schema).alias("old"))
-    new = wanted.select(*keys, F.struct(*table.schema).alias("new"))
-    upserts = new.join(old, keys, "left").where("new is distinct from old").select("new.*")
-    table.merge(upserts, deletes=old.join(new, keys, "anti"))
+def _with_fits(runs: DataFrame, settings: Settings) -> DataFrame:
+    """Give the runs their `kept_fit`, and fit those that have none."""
+    kept = runs.where("kept_fit is not null").select("*", "kept_fit.*")
+    refitted = fit_rod(runs.where("kept_fit is null"), settings).select(*kept.columns)
+    return kept.unionByName(materialise(refitted, "refitted-runs"))
 
 
 def refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +122,8 @@ def refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
     late = uploads.where(arrived_late())
     absorb_uploads(late, staged, apparatus, output)
 
-    late_lines = staged.read().join(record_lines(late).select(*LINE).distinct(), list(LINE), "semi")
+    late_records = record_lines(late).select(*LINE).distinct()
+    late_lines = staged.read().join(late_records, list(LINE), "semi")
     return (
         output.results.read()
         .select(*RUN, "t_5", "pressure", "t_w", "t_s", "q_s", "dt")

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runframe.fitting.fin import fit_fin
 from runframe.fitting.profiles import sensor_counts
+from runframe.fitting.rod import fit_rod
 from runframe.operators import checks
 from runframe.operators.joins import join_details
 from runframe.plans.properties import conductivity_of_run, with_conductivity
@@ -55,15 +55,12 @@ def average_runs(staged: DataFrame, apparatus: Apparatus, settings: Settings) ->
 def finish_results(fitted: DataFrame, settings: Settings) -> DataFrame:
     """Result rows from the accepted, fitted runs of whole trials, which are read twice.
 
-    Superheat is taken over the mean bath temperature of the trial. Conductivity and wetted-zone
-    loss are fixed in the fit, and so have no error.
+    Superheat is taken over the mean bath temperature of the trial.
     """
     baths = fitted.groupBy("trial_id").agg(F.avg("t_w").alias("trial_t_w"))
     widths = {sensor: settings.instrument_half_width(sensor) for sensor in ROD_SENSORS}
     derived = {
         **{f"{s}_err": f"if(x_{s} is null, null, {width}d)" for s, width in widths.items()},
-        **dict.fromkeys(("k_err", "h_w", "h_w_err"), "0d"),
-        "k": "k_first",
         "dt": "t_s - trial_t_w",
         "dt_err": "t_s_err",
     }
@@ -79,7 +76,8 @@ def check_staged(staged: Table) -> DataFrame:
 
 def check_results(results: DataFrame, settings: Settings) -> DataFrame:
     """The results, once they are known to have exactly the declared columns and valid values."""
-    required = map(checks.present, (*RUN, *HARDWARE, "good", "plot", "t_w", "t_w_diff", "k"))
+    tabulated = () if "k" in settings.fit else ("k",)
+    required = map(checks.present, (*RUN, *HARDWARE, "good", "plot", "t_w", "t_w_diff", *tabulated))
     checks.check_schema(results, RESULT, exact=True)
     return checks.require(results, [*required, *reading_checks(settings)])
 
@@ -89,7 +87,7 @@ def publish_results(
 ) -> None:
     """Replace results and quarantine. If a check fails, both stay as they were."""
     averaged = average_runs(check_staged(staged), apparatus, settings)
-    runs = materialise(fit_fin(averaged, settings), "fitted-runs")
+    runs = materialise(fit_rod(averaged, settings), "fitted-runs")
     results = finish_results(runs.where(ACCEPTED), settings)
     checks.check_schema(results, RESULT, exact=True)
     output.results.replace(results, verify=lambda written: check_results(written, settings))
@@ -102,7 +100,7 @@ def compute_results(
     """The rows that `publish_results` would write, for analyses that need no published table."""
     staged = materialise(tails(uploads, settings.tail_length), "tails")
     accepted = average_runs(staged, apparatus, settings).where(ACCEPTED)
-    return finish_results(materialise(fit_fin(accepted, settings), "fitted-runs"), settings)
+    return finish_results(materialise(fit_rod(accepted, settings), "fitted-runs"), settings)
 
 
 def results_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,6 @@
-with ordered as (
-  select trial_id, list(run_start order by run_start) as starts, count(*) as n
-  from run_results
-  where plot
-  group by trial_id
-),
-slots as (
-  select trial_id, unnest([0, 1, 2]) as slot,
-    unnest([starts[1], starts[greatest(n // 2, 1)], starts[n]]) as run_start
-  from ordered
-),
-lengths as (select trial_id, max(x) as reach from sensor_positions group by trial_id),
+with lengths as (select trial_id, max(x) as reach from sensor_positions group by trial_id),
 grid as (
-  select *, unnest(range(21))::int as step_no, h_a as h
-  from slots join run_results using (trial_id, run_start) left join lengths using (trial_id)
+  select *, unnest(range(21))::int as step_no from _plotted_runs left join lengths using (trial_id)
 ),
 shaped as (
   select *, step_no / 20 * reach as x,

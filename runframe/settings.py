@@ -11,6 +11,27 @@ from runframe.schemas import WATER_SENSORS
 # Measuring error in kelvin: type K thermocouples along the rod, type T next to the surface.
 SENSOR_SIGMA = {"t_1": 2.2, "t_2": 2.2, "t_3": 2.2, "t_4": 2.2, "t_5": 1.0}
 
+# Surface temperature, heat flux, conductivity, and the side losses to the air and to the water.
+ROD_PARAMETERS = ("t_s", "q_s", "k", "h_a", "h_w")
+
+
+@dataclass(frozen=True)
+class Free:
+    """A parameter to fit. `start` is a number or the name of a column.
+
+    `prior_sd` treats the start as an independent measurement with that standard deviation. It makes
+    a parameter determinable that the temperatures alone cannot tell from the others.
+    """
+
+    start: float | str
+    low: float = -math.inf
+    high: float = math.inf
+    prior_sd: float = math.inf
+
+    def __post_init__(self) -> None:
+        if not (self.low < self.high and self.prior_sd > 0):
+            raise ValueError(f"{self} leaves the parameter no room; give a number to fix it")
+
 
 @dataclass(frozen=True)
 class Rod:
@@ -27,7 +48,11 @@ class Rod:
 
 @dataclass(frozen=True)
 class Settings:
-    """What is averaged, what counts as a plausible reading, and how errors are stated."""
+    """What is averaged, what counts as a plausible reading, and what is fitted.
+
+    `t_s`, `q_s` and `h_a` are normally free, `k` comes from the material's table and `h_w` is 0.
+    `fit` frees or fixes any of them otherwise.
+    """
 
     tail_length: int = 9
     confidence: float = 0.95
@@ -36,12 +61,15 @@ class Settings:
     water_mismatch: float = 1.6
     sensor_sigma: Mapping[str, float] = field(default_factory=SENSOR_SIGMA.copy)
     rod: Rod = Rod()
+    fit: Mapping[str, Free | float] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.tail_length < 1:
             raise ValueError(f"tail_length must be at least 1, not {self.tail_length}")
         if not 0 < self.confidence < 1:
             raise ValueError(f"confidence must lie between 0 and 1, not {self.confidence}")
+        if unknown := [name for name in self.fit if name not in ROD_PARAMETERS]:
+            raise ValueError(f"the rod has no parameters {unknown}; use {list(ROD_PARAMETERS)}")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
@@ -49,6 +77,10 @@ class Settings:
         nested = {
             "rod": Rod(**values.get("rod", {})),
             "sensor_sigma": SENSOR_SIGMA | values.get("sensor_sigma", {}),
+            "fit": {
+                name: Free(**choice) if isinstance(choice, Mapping) else choice
+                for name, choice in values.get("fit", {}).items()
+            },
         }
         return cls(**{**values, **nested})
 

@@ -44,7 +44,10 @@ class Table:
 
         `verify` sees the rows as they were written. If it raises, they are not published.
         """
-        self._publish(conform(rows, self.schema), _SNAPSHOT, verify=verify)
+        folder = self._draft(conform(rows, self.schema), _SNAPSHOT)
+        if verify:
+            verify(self._read(folder))
+        self._complete(folder)
         return self
 
     def read(self) -> DataFrame:
@@ -83,17 +86,16 @@ class Table:
         names = filesystem.list_names(self.spark, self.path)
         return sorted((name for name in names if name.partition("-")[0].isdigit()), key=_number)
 
-    def _publish(
-        self, rows: DataFrame, kind: str, note: str = "", verify: Verifier | None = None
-    ) -> str:
+    def _draft(self, rows: DataFrame, kind: str) -> str:
+        """Write the next numbered folder, which readers pass over until it is marked complete."""
         number = max(map(_number, self._numbered_names()), default=0) + 1
         folder = f"{self.path}/{number:06d}-{kind}"
         self._write(rows, folder)
-        if verify:
-            verify(self._read(folder))
-        filesystem.write_note(self.spark, folder, _MARKER, note)
         return folder
 
+    def _complete(self, folder: str, note: str = "") -> None:
+        filesystem.write_note(self.spark, folder, _MARKER, note)
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partition_by:
             rows = rows.withColumns({name: F.expr(sql) for name, sql in self.partition_by.items()})
@@ -133,7 +135,8 @@ class SlicedTable(Table):
 
     def replace_where(self, condition: str, rows: DataFrame) -> Self:
         """Replace the rows that meet an SQL condition by those of `rows` that meet it."""
-        self._publish(conform(rows, self.schema).where(condition), "slice", note=condition)
+        folder = self._draft(conform(rows, self.schema).where(condition), "slice")
+        self._complete(folder, note=condition)
         return self
 
     def read(self) -> DataFrame:
@@ -168,11 +171,32 @@ class KeyedTable(Table):
         if deletes is not None:
             gone = conform(deletes.select(*self.keys, *self.version), self.schema)
             changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)))
-        folder = self._publish(changes, "merge")
-        if len(self.folders()) > self.merges_per_snapshot:
-            self.compact()
+        folder = self._draft(changes, "merge")
+        self._complete_merge(folder)
         return _live(self._read(folder, _deleted="boolean"))
 
+    def merge_differences(
+        self, old: DataFrame, new: DataFrame, verify: Verifier | None = None
+    ) -> None:
+        """Turn `old`, a part of a table with one row per key, into `new`, writing what differs.
+
+        `verify` sees the new and changed rows. If it raises, nothing is published.
+        """
+
+        def packed(rows: DataFrame, name: str) -> DataFrame:
+            return conform(rows, self.schema).selectExpr(*self.keys, f"struct(*) as {name}")
+
+        changes = (
+            packed(old, "old")
+            .join(packed(new, "new"), list(self.keys), "full")
+            .where("old is distinct from new")
+            .selectExpr("inline(array(coalesce(new, old)))", "new is null as _deleted")
+        )
+        folder = self._draft(changes, "merge")
+        if verify:
+            verify(_live(self._read(folder, _deleted="boolean")))
+        self._complete_merge(folder)
+
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
         return _live(self._latest())
@@ -192,7 +216,12 @@ class KeyedTable(Table):
 
     def compact(self) -> None:
         """Fold all merges into a snapshot. Versioned deletions stay, to outvote late changes."""
-        self._publish(self._latest() if self.version else self.read(), _SNAPSHOT)
+        self._complete(self._draft(self._latest() if self.version else self.read(), _SNAPSHOT))
+
+    def _complete_merge(self, folder: str) -> None:
+        self._complete(folder)
+        if len(self.folders()) > self.merges_per_snapshot:
+            self.compact()
 
     def _latest(self) -> DataFrame:
         """Only the keys that merges have touched are sorted, not the whole snapshot."""

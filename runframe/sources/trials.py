@@ -1,7 +1,7 @@
 """The hand-kept trial list and the hardware tables that say where each sensor sits."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -63,6 +63,7 @@ class Apparatus:
     """
 
     table: Callable[[str], DataFrame]
+    _fetched: dict[str, list[Row]] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Apparatus":
@@ -99,5 +100,7 @@ class Apparatus:
             return knots
         raise ValueError(f"the conductivity table has no rows for {material}")
 
-    def _configuration(self, name: str, *columns: str) -> list[Row]:
-        return configuration_rows(self.table(name).select(*columns), name)
+    def _configuration(self, name: str, *columns: str) -> list[tuple]:
+        if name not in self._fetched:
+            self._fetched[name] = configuration_rows(self.table(name), name)
+        return [tuple(row[column] for column in columns) for row in self._fetched[name]]

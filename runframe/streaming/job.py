@@ -19,6 +19,15 @@ from runframe.sources.tables import INPUT_SCHEMAS, read_table
 FILES_PER_BATCH = 10_000
 REPLAY_DELIVERIES = 3
 
+# No line is ever too late, so state grows with the data and has to live on disk, not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -41,7 +50,8 @@ class StreamJob(ABC):
         writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/progress")
         # State is never coalesced, and every one of its partitions is saved in every batch.
         partitions = str(self.spark.sparkContext.defaultParallelism)
-        with unless_configured(self.spark, {"spark.sql.shuffle.partitions": partitions}):
+        options = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}
+        with unless_configured(self.spark, options):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, arrivals: DataFrame) -> None:

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 
 from runframe.fitting.fin import fit_fin, fit_shared_loss
-from runframe.fitting.general import Free, fit_model, two_zone_fin
+from runframe.fitting.general import fit_model
 from runframe.fitting.line import fit_line
+from runframe.fitting.rod import two_zone_fin
 from runframe.fitting.search import Interval
 from runframe.plans.fits import fin_fit, fit_any_parameters
-from runframe.settings import DEFAULT
+from runframe.settings import DEFAULT, Free
 from tests import rod
 from tests.support import frame
 

@@ -84,3 +84,7 @@ def test_settings_keep_their_defaults_and_refuse_nonsense():
     assert settings.instrument_half_width("t_5") == pytest.approx(0.5 * 2.2621571628 / 3)
     with pytest.raises(ValueError, match="tail_length"):
         Settings(tail_length=0)
+    with pytest.raises(ValueError, match="no parameters"):
+        Settings(fit={"h": 1.0})
+    with pytest.raises(ValueError, match="no room"):
+        Settings.from_mapping({"fit": {"k": {"start": 400, "low": 400, "high": 400}}})

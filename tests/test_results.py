@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from runframe.operators.checks import ValidationError
 from runframe.plans import results
 from runframe.plans.exports import LabelledExport
-from runframe.plans.feeds import histogram_of_errors
+from runframe.plans.feeds import histogram_of_errors, measured_points, plotted_runs
 from runframe.plans.metrics import metrics_document, summarise_fits
-from runframe.plans.refresh import absorb_uploads
+from runframe.plans.refresh import absorb_uploads, reach_of_changes
 from runframe.plans.validation import check_records
 from runframe.schemas import RECORD, RESULT
+from runframe.settings import DEFAULT, Settings
 from runframe.sinks.tables import KeyedTable, Table
 from runframe.sources.catalogue import Catalogue
 from runframe.sources.records import tails
@@ -111,6 +112,34 @@ def test_a_refresh_fits_only_runs_whose_tail_changed(spark, published):
     assert kept == [(1, START), (2, START), (5, START)]
 
 
+def test_a_change_reaches_only_as_far_as_repair_can_carry_it(spark):
+    lines = [
+        upload(1, 1, pressure=13.1),
+        *(upload(line, trial, pressure=None) for trial in (2, 3) for line in (1, 2)),
+        upload(1, 4, pressure=-999.0),
+        upload(2, 4),
+        upload(1, 5, pressure=None),
+    ]
+    marked = frame(spark, lines, "run_records").selectExpr("*", "trial_id = 2 as changed")
+    trials, records = reach_of_changes(marked, DEFAULT)
+    assert tuples(trials) == [(2,), (3,), (4,)]
+    assert tuples(records.where("line_no = 1"), "pressure") == [(13.1,)] * 3
+
+
+def test_settings_choose_which_parameters_the_results_fit(published):
+    staged, apparatus, output = published
+    usual = output.results.read().first()
+    conductivity = {"start": 380.0, "low": 350.0, "high": 450.0, "prior_sd": 5.0}
+    settings = Settings.from_mapping({"fit": {"h_w": 500.0, "k": conductivity}})
+    results.publish_results(staged, apparatus, output, settings)
+    chosen = output.results.read().first()
+    assert (chosen.h_w, chosen.h_w_err) == (500.0, 0.0)
+    assert (chosen.k, chosen.k_err) == pytest.approx((380, 5 * settings.coverage_factor), rel=0.01)
+    assert chosen.q_s < usual.q_s and chosen.dt == pytest.approx(chosen.t_s - chosen.t_w)
+    plotted = plotted_runs(output.results.read().withColumn("plot", F.lit(True)), apparatus)
+    assert max(abs(point.residual) for point in measured_points(plotted).collect()) < 1
+
+
 def test_the_metrics_document_counts_null_and_infinite_errors_as_failures(spark, tmp_path):
     rows = [{"t_s_err": error, "q_s_err": 2.0} for error in (1.0, 2.0, 4.0, math.inf, None)]
     document = metrics_document(spark, str(tmp_path))

@@ -79,6 +79,13 @@ def test_a_long_group_is_scanned_by_many_tasks(one_long_group):
     assert largest_share_of_a_task(scanned.where("place = line_no")) < 0.3
 
 
+def test_crowded_values_are_scanned_by_many_tasks(one_long_group):
+    crowded = one_long_group.selectExpr("*", "7 + line_no * 1e-12 as level")
+    scanned = series.scan_by_range(crowded, ["key"], ["level"], place=series.position())
+    assert scanned.where("place != line_no").isEmpty()
+    assert largest_share_of_a_task(scanned.where("place = line_no")) < 0.6
+
+
 def test_a_scan_reads_and_shuffles_the_rows_once(spark, sample_dir):
     rows = records(spark.read.parquet(f"{sample_dir}/run_records.parquet"), ["pressure"])
     plan = final_plan(fill_forward(rows, series.RUN_LINES, {"pressure": (12, 15)}))

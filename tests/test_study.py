@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -85,6 +86,22 @@ def test_a_study_resumes_and_then_redoes_only_what_a_change_reaches(
     assert spark.read.parquet(str(max((project / "out/results").iterdir()))).count() == 2
 
 
+def test_raw_files_are_opened_only_if_their_listing_differs(project, computed_stages, monkeypatch):
+    summed, checksums = set(), study.checksums
+
+    def watched(sources):
+        summed.update(column for rows in sources.values() for column in rows.columns)
+        return checksums(sources)
+
+    assert computed_stages("--target=benchmark_rise_rows") == {"benchmark_rise_rows"}
+    monkeypatch.setattr(study, "checksums", watched)
+    assert computed_stages("--target=benchmark_rise_rows") == set()
+    assert "file_content" not in summed
+    os.utime(project / "benchmarks/warm up.csv", (0, 0))
+    assert computed_stages("--target=benchmark_rise_rows") == set()
+    assert "file_content" in summed
+
+
 def test_an_unknown_target_is_refused(computed_stages):
     with pytest.raises(ValueError, match="unknown stage 'plots'"):
         computed_stages("--target=plots")
