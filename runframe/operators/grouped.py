@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from runframe.operators.series import RUN_LINES, TRIAL_RUNS, Series, position, scan
 from runframe.schemas import Schema, ddl
 
-ROWS_PER_PIECE = 65_536
+ROWS_PER_PIECE = 16_384
+ROWS_PER_WHOLE_GROUP = 262_144
 
 GroupFunction = Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, ArrayLike]]
 
@@ -50,7 +51,7 @@ def apply_in_order(
     function: GroupFunction,
     schema: Schema,
     reach: int | None = None,
-    rows_per_piece: int = ROWS_PER_PIECE,
+    rows_per_piece: int | None = None,
 ) -> DataFrame:
     """Hand each group to `function` as an ordered pandas frame and cast the output to `schema`.
 
@@ -61,9 +62,11 @@ def apply_in_order(
     `rows_per_piece` rows stops the job.
     """
     if reach is None:
+        rows_per_piece = rows_per_piece or ROWS_PER_WHOLE_GROUP
         refusal = f"a group has over {rows_per_piece} rows; state the reach of the function"
         pieces = f"array(if(_position < {rows_per_piece}, 0L, raise_error('{refusal}')))"
     else:
+        rows_per_piece = rows_per_piece or ROWS_PER_PIECE
         pieces = (
             f"sequence(greatest(_position - {reach}, 0) div {rows_per_piece},"
             f" (_position + {reach}) div {rows_per_piece})"

@@ -1,7 +1,7 @@
 """Lookups that hold up when one key has most of the rows.
 
-In both, `details` has one row per key and `how` is "inner" or "left". Details are broadcast only
-if they are known to be small.
+In both, `details` has one row per key, the key columns have the same types on both sides, and `how`
+is "inner" or "left". Details are broadcast only if they are known to be small.
 """
 
 from collections.abc import Sequence
@@ -23,12 +23,14 @@ def join_details(
         return rows.join(F.broadcast(details), list(on), how)
     if rows.isStreaming:
         # Stateful streams run without adaptive execution, so hot keys are spread by a salt.
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), STREAM_SALTS))
-        copies = details.selectExpr("*", f"explode(sequence(0, {STREAM_SALTS - 1})) as _salt")
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
-    # Adaptive execution splits a hot key only if both sides come straight from a shuffle. Details
-    # that were just grouped by the key would have none of their own without the rebalance.
-    return rows.join(details.hint("rebalance"), list(on), how)
+        row_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), STREAM_SALTS)
+        detail_salt = F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))")
+    else:
+        # Adaptive execution splits a hot key only if the join shares no shuffle with the steps
+        # before and after it. A join column that no other step has makes sure of that.
+        row_salt = detail_salt = F.hash(*on)
+    left, right = rows.withColumn("_salt", row_salt), details.withColumn("_salt", detail_salt)
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def attach(
@@ -47,5 +49,5 @@ def attach(
     rows = series.cut(rows)
     if fits_in_broadcast(details):
         return rows.join(F.broadcast(details), on, how)
-    per_block = rows.select(*series.block).distinct().join(details, on)
+    per_block = join_details(rows.select(*series.block).distinct(), details, on)
     return rows.join(per_block.repartition(*series.block), list(series.block), how)

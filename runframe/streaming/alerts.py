@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from runframe.operators.series import LINES_PER_BLOCK
 from runframe.schemas import RUN, RUN_KEY
 from runframe.sinks.scratch import new_folder
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import record_lines
-from runframe.streaming.job import StreamJob, replay_uploads
+from runframe.streaming.job import StreamJob, line_block, replay_uploads
 
 RISES_IN_A_ROW = 3
 MIN_RISE_KELVIN = 1.0
@@ -56,8 +55,9 @@ class OverheatAlerts(StreamJob):
         blocks = (
             record_lines(arrivals)
             .where("t_5 is not null")
-            .groupBy(*RUN, F.expr(f"line_no div {LINES_PER_BLOCK} as block"))
-            .agg(F.expr("sort_array(collect_set(struct(line_no, logged_at, t_5))) as points"))
+            .withColumn("point", F.struct("line_no", "logged_at", "t_5"))
+            .groupBy(*RUN, line_block())
+            .agg(F.expr("sort_array(collect_set(point)) as points"))
         )
         summaries = blocks.selectExpr(
             *RUN,

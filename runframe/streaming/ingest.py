@@ -1,12 +1,15 @@
 """Storing each uploaded line once, as accepted or in quarantine."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runframe.functions.missing import all_present
 from runframe.operators.checks import in_range
-from runframe.schemas import REQUIRED_READINGS, ddl, strings
+from runframe.schemas import LINE, REQUIRED_READINGS, ddl, strings
 from runframe.sinks.scratch import new_folder
 from runframe.sources.records import each_line_once, why_no_record, without_nan
 from runframe.sources.tables import INPUT_SCHEMAS
@@ -15,11 +18,19 @@ from runframe.streaming.job import StreamJob, replay_uploads
 STORED_LINE = {**INPUT_SCHEMAS["run_records"], **strings("outcome", "store")}
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch.select(LINE).to_pandas(use_threads=False)
+        yield batch.filter(~keys.duplicated().to_numpy())
+
+
 class Ingest(StreamJob):
     """Both tables are folders of one file sink, which commits a batch to both or to neither."""
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        lines = each_line_once(without_nan(arrivals)).withColumn("outcome", self._outcome())
+        # A stream drops copies only after its shuffle, so a flood of one line would hit one task.
+        thinned = arrivals.mapInArrow(_without_nearby_copies, arrivals.schema)
+        lines = each_line_once(without_nan(thinned)).withColumn("outcome", self._outcome())
         routed = lines.selectExpr("*", "if(outcome = 'accepted', 'accepted', 'quarantine') store")
         writer = routed.writeStream.format("parquet").partitionBy("store")
         return writer.option("path", f"{self.folder}/lines")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from runframe.operators.series import LINES_PER_BLOCK
 from runframe.schemas import ddl
 from runframe.session import unless_configured
 from runframe.settings import DEFAULT, Settings
@@ -65,6 +66,11 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.schema(ddl(INPUT_SCHEMAS[table])).parquet(inbox)
 
 
+def line_block() -> Column:
+    """Cuts a run into groups small enough for a stream to keep the set of their lines."""
+    return F.expr(f"line_no div {LINES_PER_BLOCK} as block")
+
+
 def upserting(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Merge the groups that each batch changes in a streaming aggregate into a table."""
     return updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))

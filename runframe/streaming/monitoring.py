@@ -1,4 +1,9 @@
-"""Live views of the rigs: the bath, periods of logging, and the surface temperature."""
+"""Live views of the rigs: the bath, periods of logging, and the surface temperature.
+
+Each stream groups a run's lines into small blocks and uses only aggregates that a copy cannot
+change: sets, minima and maxima. Copies so vanish before the shuffle, no group ever closes to late
+lines, and a view is a roll-up of the table of block summaries.
+"""
 
 from dataclasses import dataclass
 
@@ -10,88 +15,99 @@ from runframe.fitting.line import fit_line
 from runframe.functions.missing import all_present, count_present, null_outside, sum_present
 from runframe.operators.joins import join_details
 from runframe.operators.series import Series, max_before, scan, sum_before
-from runframe.schemas import BATH_SENSORS, ROD_SENSORS, RUN, RUN_KEY, WATER_SENSORS, doubles
+from runframe.schemas import BATH_SENSORS, LINE, ROD_SENSORS, RUN, RUN_KEY, WATER_SENSORS, doubles
 from runframe.sinks.scratch import materialise, new_folder
 from runframe.sinks.tables import KeyedTable
-from runframe.sources.records import each_line_once, record_lines
+from runframe.sources.records import record_lines
 from runframe.sources.trials import Apparatus
-from runframe.streaming.job import StreamJob, replay_uploads, upserting
+from runframe.streaming.job import StreamJob, line_block, replay_uploads, upserting
 
 WINDOW_LENGTH, WINDOW_SLIDE = "10 minutes", "5 minutes"
 LONGEST_PAUSE = "10 minutes"
 
-BATH_WINDOW = {
-    "trial_id": "bigint",
-    "window_start": "timestamp_ntz",
-    "n_records": "bigint",
-    "n_bad": "bigint",
-    **doubles("mean_water", "mean_pressure", "max_t_0"),
+BLOCK = {**RUN_KEY, "block": "bigint"}
+SLOT = {**BLOCK, "slot_start": "timestamp_ntz"}
+BATH_SLOT = {
+    **SLOT,
+    **dict.fromkeys(("n_records", "n_bad", "n_water", "n_pressure"), "bigint"),
+    **doubles("sum_water", "sum_pressure", "max_t_0"),
 }
 LOGGING_SLOT = {
-    **RUN_KEY,
-    **dict.fromkeys(("slot_start", "began_at", "ended_at"), "timestamp_ntz"),
+    **SLOT,
+    **dict.fromkeys(("began_at", "ended_at"), "timestamp_ntz"),
     "n_records": "bigint",
 }
-SURFACE_ESTIMATE = {
-    **RUN_KEY,
-    "n_estimates": "bigint",
-    "latest_line": "bigint",
+SURFACE_BLOCK = {
+    **BLOCK,
+    **dict.fromkeys(("n_estimates", "latest_line"), "bigint"),
     **doubles("latest_t_s", "peak_t_s"),
 }
 
 TRIAL_SLOTS = Series(
-    ("trial_id",), ("began_at", "run_start"), {"_slot_day": "unix_date(date(began_at))"}
+    ("trial_id",), ("began_at", "run_start", "block"), {"_slot_day": "unix_date(date(began_at))"}
 )
 
 
 class BathHealth(StreamJob):
-    """Sliding windows that stay open, so that a late record still corrects its two windows."""
+    """Sliding windows, added up from slots as long as one slide."""
 
     @property
     def table(self) -> KeyedTable:
-        path = f"{self.folder}/bath_windows"
-        return KeyedTable(self.spark, path, BATH_WINDOW, keys=("trial_id", "window_start"))
+        return KeyedTable(self.spark, f"{self.folder}/bath_slots", BATH_SLOT, keys=tuple(SLOT))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         ranges = self.settings.allowed_ranges
-        allowed = (null_outside(name, *ranges[name]).alias(name) for name in BATH_SENSORS)
-        rows = record_lines(arrivals).select(*RUN, "line_no", "logged_at", "t_0", *allowed)
-        water = F.sum(sum_present(WATER_SENSORS)), F.sum(count_present(WATER_SENSORS))
-        windows = (
-            each_line_once(rows)
-            .groupBy("trial_id", F.window("logged_at", WINDOW_LENGTH, WINDOW_SLIDE))
-            .agg(
-                F.count("*").alias("n_records"),
-                F.count_if(~all_present(BATH_SENSORS)).alias("n_bad"),
-                F.try_divide(*water).alias("mean_water"),
-                F.avg("pressure").alias("mean_pressure"),
-                F.max("t_0").alias("max_t_0"),
-            )
+        terms = {
+            "n_bad": (~all_present(BATH_SENSORS)).cast("int"),
+            "n_water": count_present(WATER_SENSORS),
+            "n_pressure": count_present(["pressure"]),
+            "sum_water": sum_present(WATER_SENSORS),
+            "sum_pressure": sum_present(["pressure"]),
+        }
+        slots = (
+            record_lines(arrivals)
+            .withColumns({name: null_outside(name, *ranges[name]) for name in BATH_SENSORS})
+            .withColumn("line", F.struct("line_no", *(terms[name].alias(name) for name in terms)))
+            .groupBy(*RUN, line_block(), F.window("logged_at", WINDOW_SLIDE))
+            .agg(F.collect_set("line").alias("lines"), F.max("t_0").alias("max_t_0"))
         )
-        return upserting(windows.withColumn("window_start", F.col("window.start")), self.table)
+        totals = slots.selectExpr(
+            "*",
+            "window.start as slot_start",
+            "size(lines) as n_records",
+            *(f"aggregate(lines.{name}, 0d, (sum, term) -> sum + term) {name}" for name in terms),
+        )
+        return upserting(totals, self.table)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        window = F.window("slot_start", WINDOW_LENGTH, WINDOW_SLIDE)["start"].alias("window_start")
+        return self.table.read().select("*", window).groupBy("trial_id", "window_start").agg(
+            F.expr("sum(n_records) as n_records"),
+            F.expr("sum(n_bad) as n_bad"),
+            F.expr("try_divide(sum(sum_water), sum(n_water)) as mean_water"),
+            F.expr("try_divide(sum(sum_pressure), sum(n_pressure)) as mean_pressure"),
+            F.expr("max(max_t_0) as max_t_0"),
+        )
 
 
 class LoggingPeriods(StreamJob):
     """Periods of unbroken logging, joined from fixed slots as long as the longest pause.
 
-    No period can break inside such a slot, so the stream keeps only each slot's first and last time
-    and its count. A late record then updates one slot, however long the periods that it joins.
+    No period can break inside such a slot, so a slot's first and last time and its count are all
+    that matters. A late record then updates one slot, however long the periods that it joins.
     """
 
     @property
     def table(self) -> KeyedTable:
         path = f"{self.folder}/logging_slots"
-        return KeyedTable(self.spark, path, LOGGING_SLOT, keys=(*RUN, "slot_start"))
+        return KeyedTable(self.spark, path, LOGGING_SLOT, keys=tuple(SLOT))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        rows = each_line_once(record_lines(arrivals).select(*RUN, "line_no", "logged_at"))
-        slots = rows.groupBy(*RUN, F.window("logged_at", LONGEST_PAUSE)).agg(
+        slot = F.window("logged_at", LONGEST_PAUSE)
+        slots = record_lines(arrivals).groupBy(*RUN, line_block(), slot).agg(
             F.min("logged_at").alias("began_at"),
             F.max("logged_at").alias("ended_at"),
-            F.count("*").alias("n_records"),
+            F.size(F.collect_set("line_no")).alias("n_records"),
         )
         return upserting(slots.withColumn("slot_start", F.col("window.start")), self.table)
 
@@ -121,23 +137,29 @@ class SurfaceEstimates(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/estimates", SURFACE_ESTIMATE, keys=RUN)
+        return KeyedTable(self.spark, f"{self.folder}/estimates", SURFACE_BLOCK, keys=tuple(BLOCK))
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        rows = each_line_once(record_lines(arrivals).select(*RUN, "line_no", *ROD_SENSORS))
+        rows = record_lines(arrivals).select(*LINE, *ROD_SENSORS)
         profiles = join_details(rows, self.positions, ["trial_id"]).withColumns(
             {f"n_{sensor}": F.lit(1) for sensor in ROD_SENSORS}
         )
-        runs = fit_line(profiles, self.settings).where("n_sensors >= 2").groupBy(*RUN).agg(
-            F.count("*").alias("n_estimates"),
+        estimates = fit_line(profiles, self.settings).where("n_sensors >= 2")
+        blocks = estimates.groupBy(*RUN, line_block()).agg(
+            F.size(F.collect_set("line_no")).alias("n_estimates"),
             F.max("line_no").alias("latest_line"),
             F.max_by("intercept", "line_no").alias("latest_t_s"),
             F.max("intercept").alias("peak_t_s"),
         )
-        return upserting(runs, self.table)
+        return upserting(blocks, self.table)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().groupBy(*RUN).agg(
+            F.sum("n_estimates").alias("n_estimates"),
+            F.max("latest_line").alias("latest_line"),
+            F.max_by("latest_t_s", "latest_line").alias("latest_t_s"),
+            F.max("peak_t_s").alias("peak_t_s"),
+        )
 
 
 def stream_window_health(spark: SparkSession, data_dir: str) -> DataFrame:
