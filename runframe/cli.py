@@ -1,68 +1,125 @@
-"""The command line: list the jobs, run one, or bring a whole study up to date."""
+"""Run jobs, keep a study up to date, merge late uploads into results, and follow streams."""
 
 import argparse
+import inspect
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache, partial
 from pathlib import Path
 
-from runframe.jobs import JOBS
+from runframe.jobs import JOBS, STREAMS
+from runframe.plans.refresh import absorb_uploads
+from runframe.plans.results import ResultTables, staged_tails_table
 from runframe.plans.study import Study, StudyInputs
+from runframe.schemas import ddl
 from runframe.session import build_session
-from runframe.settings import Settings
+from runframe.settings import DEFAULT, Settings
 from runframe.sinks.tables import CsvTable, Table
-from runframe.sources.tables import read_sheet, read_table
+from runframe.sources.tables import INPUT_SCHEMAS, read_sheet, read_table
 from runframe.sources.trials import Apparatus
+from runframe.streaming.job import read_inbox
+from runframe.streaming.monitoring import SurfaceEstimates
 
 
 def list_jobs(_: argparse.Namespace) -> None:
+    """Name every job and say what it does."""
     print("\n".join(f"{name:26}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
 
 
 def run_job(options: argparse.Namespace) -> None:
-    spark = build_session()
-    rows = JOBS[options.job](spark, options.data)
-    if options.out is None:
+    """Run one job over a folder of input tables."""
+    spark, job = build_session(), JOBS[options.job]
+    taken = inspect.signature(job).parameters.keys() & {"settings", "out"}
+    rows = job(spark, options.data, **{name: getattr(options, name) for name in taken})
+    if options.out is None or "out" in taken:
         rows.show(truncate=False)
         return
-    table = (CsvTable if options.csv else Table)(spark, options.out, dict(rows.dtypes))
-    print(table.replace(rows).location())
+    kind = CsvTable if options.csv else Table
+    print(kind(spark, f"{options.out}/{options.job}", dict(rows.dtypes)).replace(rows).location())
 
 
 def run_study(options: argparse.Namespace) -> None:
-    document = options.settings.read_text(encoding="utf-8") if options.settings else ""
-    settings = Settings.from_mapping(tomllib.loads(document))
+    """Run the stages of a study whose inputs or settings changed."""
     spark = build_session()
     reader = partial(read_sheet if options.csv else read_table, spark, options.tables)
     folders = (options.runs, options.benchmarks, options.literature)
-    study = Study(spark, StudyInputs(*folders, Apparatus(cache(reader))), options.out, settings)
+    inputs = StudyInputs(*folders, Apparatus(cache(reader)))
+    study = Study(spark, inputs, options.out, options.settings)
     for name, computed in study.run(options.target).items():
         state = "computed" if computed else "up to date"
         print(f"{name:22}{state:12}{study.stages[name].output.location()}")
 
 
+def absorb(options: argparse.Namespace) -> None:
+    """Merge further uploads into the tables that run_results published."""
+    spark = build_session()
+    uploads = spark.read.schema(ddl(INPUT_SCHEMAS["run_records"])).parquet(options.uploads)
+    staged = staged_tails_table(spark, options.out)
+    output = ResultTables.in_folder(spark, options.out)
+    absorb_uploads(uploads, staged, Apparatus.read(spark, options.data), output, options.settings)
+    print("\n".join(output.results.folders()))
+
+
+def follow(options: argparse.Namespace) -> None:
+    """Keep the tables of a stream current from the files that appear in an inbox."""
+    spark, kind = build_session(), STREAMS[options.stream]
+    if kind is SurfaceEstimates:
+        if options.data is None:
+            raise SystemExit(f"{options.stream} needs --data for the positions of the sensors")
+        kind = partial(kind, positions=Apparatus.read(spark, options.data).positions())
+    job = kind(spark, f"{options.out}/{options.stream}", options.settings)
+    arrivals = read_inbox(spark, options.inbox, job.source)
+    if options.every:
+        job.start(arrivals, processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(arrivals)
+        job.result().show(truncate=False)
+
+
+def read_settings(path: str) -> Settings:
+    try:
+        return Settings.from_mapping(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="runframe", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="name every job").set_defaults(command=list_jobs)
-
-    job = commands.add_parser("run", help="run one job over a folder of input tables")
-    job.add_argument("job", choices=JOBS, metavar="JOB")
-    job.add_argument("--data", required=True, help="folder of the Parquet input tables")
-    job.add_argument("--out", help="table to publish the result in; else its first rows are shown")
-    job.add_argument("--csv", action="store_true", help="publish CSV instead of Parquet")
-    job.set_defaults(command=run_job)
-
-    study = commands.add_parser("study", help="run the stages whose inputs or settings changed")
-    study.add_argument("--runs", required=True, help="folder with a subfolder of files per trial")
-    study.add_argument("--benchmarks", required=True, help="folder of heat-up benchmark files")
-    study.add_argument("--literature", required=True, help="folder with a subfolder per paper")
-    study.add_argument("--tables", required=True, help="folder of trial list and hardware tables")
-    study.add_argument("--csv", action="store_true", help="those tables are CSV, not Parquet")
-    study.add_argument("--out", required=True, help="folder for the outputs of all stages")
-    study.add_argument("--settings", type=Path, help="TOML file of settings that differ")
-    study.add_argument("--target", help="run only this stage and those it builds on")
-    study.set_defaults(command=run_study)
+    commands.add_parser("list", help=list_jobs.__doc__).set_defaults(command=list_jobs)
+
+    def add_command(name: str, command: Callable) -> Callable:
+        own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        own.set_defaults(command=command, settings=DEFAULT)
+        own.add_argument("--settings", type=read_settings, help="TOML file of settings that differ")
+        return own.add_argument
+
+    option = add_command("run", run_job)
+    option("job", choices=JOBS, metavar="JOB")
+    option("--data", required=True, help="folder of the Parquet input tables")
+    option("--out", help="folder to publish in; without it the first rows are shown")
+    option("--csv", action="store_true", help="publish CSV, unless the job has its own formats")
+
+    option = add_command("study", run_study)
+    option("--runs", required=True, help="folder with a subfolder of files per trial")
+    option("--benchmarks", required=True, help="folder of heat-up benchmark files")
+    option("--literature", required=True, help="folder with a subfolder per paper")
+    option("--tables", required=True, help="folder of trial list and hardware tables")
+    option("--csv", action="store_true", help="those tables are CSV, not Parquet")
+    option("--out", required=True, help="folder for the outputs of all stages")
+    option("--target", help="run only this stage and those it builds on")
+
+    option = add_command("absorb", absorb)
+    option("--uploads", required=True, help="Parquet file or folder of the new logger lines")
+    option("--data", required=True, help="folder of trial list and hardware tables")
+    option("--out", required=True, help="folder that run_results published in")
+
+    option = add_command("follow", follow)
+    option("stream", choices=STREAMS)
+    option("--inbox", required=True, help="folder in which Parquet files of new rows appear")
+    option("--out", required=True, help="folder for the stream's tables and saved progress")
+    option("--data", help="folder of trial list and hardware tables")
+    option("--every", help='keep running at an interval such as "1 minute"; else catch up and stop')
     return parser
 
 

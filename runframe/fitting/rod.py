@@ -32,13 +32,15 @@ def two_zone_fin(rod: Rod = DEFAULT.rod) -> Model:
     return model
 
 
-def fit_rod(profiles: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def fit_rod(
+    profiles: DataFrame, settings: Settings = DEFAULT, model: Model | None = None
+) -> DataFrame:
     """Add the columns of `ROD_FIT`. A fixed parameter has no error.
 
     A tabulated conductivity enters the fit as the profile's `k_mean` and is reported as `k_first`.
     """
     rod = settings.rod
-    if settings.fit:
+    if settings.fit or model:
         usual = {
             "t_s": Free(rod.water_temperature),
             "q_s": Free(0.0),
@@ -46,7 +48,8 @@ def fit_rod(profiles: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
             "h_a": Free(0.0, low=0.0, high=rod.max_side_loss),
             "h_w": 0.0,
         }
-        fitted = fit_model(profiles, two_zone_fin(rod), {**usual, **settings.fit}, settings)
+        parameters = {**usual, **settings.fit}
+        fitted = fit_model(profiles, model or two_zone_fin(rod), parameters, settings)
     else:
         fitted = fit_fin(profiles, settings).selectExpr("*", "0d k_err", "0d h_w", "0d h_w_err")
     return fitted if "k" in settings.fit else fitted.withColumn("k", F.col("k_first"))

@@ -1,4 +1,4 @@
-"""Every job that runs over a data folder, by name."""
+"""Every job that runs over a data folder, and every stream, by name."""
 
 from collections.abc import Callable
 
@@ -28,6 +28,7 @@ from runframe.plans import (
     validation,
 )
 from runframe.streaming import alerts, averages, ingest, monitoring
+from runframe.streaming.job import StreamJob
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -117,3 +118,14 @@ _ALL = (
 )
 
 JOBS: dict[str, Job] = {job.__name__: job for job in _ALL}
+
+# The job `stream_<name>` backfills the stream `<name>` from stored history.
+STREAMS: dict[str, type[StreamJob]] = {
+    "ingest_records": ingest.Ingest,
+    "tail_means": averages.TailMeans,
+    "file_changes": averages.FileAverages,
+    "window_health": monitoring.BathHealth,
+    "logging_sessions": monitoring.LoggingPeriods,
+    "surface_estimates": monitoring.SurfaceEstimates,
+    "overheat_alerts": alerts.OverheatAlerts,
+}

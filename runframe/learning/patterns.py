@@ -14,8 +14,9 @@ from runframe.operators.joins import join_details
 from runframe.operators.reshape import look_up
 from runframe.schemas import METAL_SENSORS, RUN
 from runframe.session import side_by_side
+from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise
-from runframe.sources.records import read_uploads, tails
+from runframe.sources.records import tails_of
 from runframe.sources.tables import configuration_rows, read_table
 from runframe.sources.trials import valid_trials
 
@@ -98,12 +99,16 @@ def _squared_distance(moments: Row) -> Column:
     return F.expr(" + ".join(f"pow({component}, 2)" for component in whitened))
 
 
-def operating_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def operating_regimes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Group all runs into four operating regimes by their temperature profile."""
-    return cluster_runs(tails(read_uploads(spark, data_dir)))
+    return cluster_runs(tails_of(spark, data_dir, settings))
 
 
-def run_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_anomaly_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Learn each rod's usual temperature profile and score how far every run departs from it."""
     trials = valid_trials(read_table(spark, data_dir, "trials"))
-    return score_profiles(tails(read_uploads(spark, data_dir)), trials)
+    return score_profiles(tails_of(spark, data_dir, settings), trials)

@@ -108,9 +108,9 @@ def score_trials(symptoms: DataFrame, trials: DataFrame) -> DataFrame:
     return rows.where(HELD_OUT).select("trial_id", "good", score.alias("bad_score"))
 
 
-def superheat_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def superheat_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Learn superheat from heat flux and hardware, and predict it for every fifth trial."""
-    return predict_superheat(results_of(spark, data_dir))
+    return predict_superheat(results_of(spark, data_dir, settings))
 
 
 def virtual_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +119,10 @@ def virtual_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_surface_sensor(read_uploads(spark, data_dir), trials)
 
 
-def trial_quality_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_quality_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Learn the operators' verdicts from the readings, so as to flag doubtful trials."""
     apparatus = Apparatus.read(spark, data_dir)
-    symptoms = trial_symptoms(read_uploads(spark, data_dir), apparatus)
+    symptoms = trial_symptoms(read_uploads(spark, data_dir), apparatus, settings)
     return score_trials(symptoms, valid_trials(apparatus.table("trials")))

@@ -1,4 +1,4 @@
-"""A caller's own pandas function, applied per run or per trial."""
+"""A caller's own pandas or numpy function, applied per run or per trial."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
@@ -17,7 +17,8 @@ from runframe.schemas import Schema, ddl
 ROWS_PER_PIECE = 16_384
 ROWS_PER_WHOLE_GROUP = 262_144
 
-GroupFunction = Callable[[pd.DataFrame], pd.DataFrame | Mapping[str, ArrayLike]]
+Group = pd.DataFrame | Mapping[str, ArrayLike]
+GroupFunction = Callable[[Group], Group]
 
 TRIAL_LINES = Series(
     keys=("trial_id",),
@@ -31,18 +32,14 @@ TRIAL_LINES = Series(
 )
 
 
-def per_run(
-    records: DataFrame, function: GroupFunction, schema: Schema, reach: int | None = None
-) -> DataFrame:
+def per_run(records: DataFrame, function: GroupFunction, schema: Schema, **options) -> DataFrame:
     """Apply a function to each run's records in line order; see `apply_in_order`."""
-    return apply_in_order(records, RUN_LINES, function, schema, reach)
+    return apply_in_order(records, RUN_LINES, function, schema, **options)
 
 
-def per_trial(
-    records: DataFrame, function: GroupFunction, schema: Schema, reach: int | None = None
-) -> DataFrame:
+def per_trial(records: DataFrame, function: GroupFunction, schema: Schema, **options) -> DataFrame:
     """Apply a function to each trial's records in run and line order; see `apply_in_order`."""
-    return apply_in_order(records, TRIAL_LINES, function, schema, reach)
+    return apply_in_order(records, TRIAL_LINES, function, schema, **options)
 
 
 def apply_in_order(
@@ -52,6 +49,7 @@ def apply_in_order(
     schema: Schema,
     reach: int | None = None,
     rows_per_piece: int | None = None,
+    as_arrays: bool = False,
 ) -> DataFrame:
     """Hand each group to `function` as an ordered pandas frame and cast the output to `schema`.
 
@@ -59,7 +57,8 @@ def apply_in_order(
     input row, each depending only on rows at most that many places away. Long groups are then
     handed over in overlapping pieces, with the same result as if they had been whole. Without it
     the function sees whole groups and may return any rows, and a group of more than
-    `rows_per_piece` rows stops the job.
+    `rows_per_piece` rows stops the job. With `as_arrays` it gets a mapping of numpy arrays, which
+    is several times cheaper than a frame when most groups are short.
     """
     if reach is None:
         rows_per_piece = rows_per_piece or ROWS_PER_WHOLE_GROUP
@@ -77,9 +76,8 @@ def apply_in_order(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _whole_pieces(batches):
-            frame = table.select(columns).to_pandas(use_threads=False)
-            outputs = [function(frame.iloc[a:b]) for a, b in pairwise([*starts, len(frame)])]
-            output = _stacked(outputs, arrow_schema)
+            groups = _groups(table.select(columns), starts, as_arrays)
+            output = _stacked([function(group) for group in groups], arrow_schema)
             yield from (output if reach is None else output.filter(table["_own"])).to_batches()
 
     piece = [*series.keys, "_piece"]
@@ -114,7 +112,16 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
         yield pa.Table.from_batches(unfinished), [0]
 
 
-def _stacked(outputs: Sequence[Mapping[str, ArrayLike]], schema: pa.Schema) -> pa.Table:
+def _groups(table: pa.Table, starts: Sequence[int], as_arrays: bool) -> Iterator[Group]:
+    spans = pairwise([*starts, len(table)])
+    if as_arrays:
+        arrays = {name: table[name].to_numpy() for name in table.column_names}
+        return ({name: array[a:b] for name, array in arrays.items()} for a, b in spans)
+    frame = table.to_pandas(use_threads=False)
+    return (frame.iloc[a:b] for a, b in spans)
+
+
+def _stacked(outputs: Sequence[Group], schema: pa.Schema) -> pa.Table:
     """The outputs as one table of the declared types, with NaN as null."""
     columns = (np.concatenate([output[name] for output in outputs]) for name in schema.names)
     return pa.table([pa.array(c, from_pandas=True) for c in columns], schema.names).cast(schema)

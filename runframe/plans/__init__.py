@@ -1,6 +1,7 @@
 """The batch jobs.
 
 Each module has functions on DataFrames and folders, for use in other programs, and a function of
-`(spark, data_dir)` per job that runs it over the input tables in one folder. Those of the latter
-that write anything write it to a new folder in the session's shared storage.
+`(spark, data_dir)` per job that runs it over the input tables in one folder. A job also takes
+`settings` if they bear on it, and a folder `out` if it publishes tables. Jobs can share that
+folder, and running one again replaces its tables.
 """

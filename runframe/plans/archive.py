@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runframe.functions.missing import count_present
 from runframe.schemas import LINE, READINGS, RUN
-from runframe.sinks.scratch import new_folder
+from runframe.sinks.scratch import output_folder
 from runframe.sinks.tables import SlicedTable, Table
 from runframe.sources.records import read_uploads, record_lines, why_no_record, without_nan
 from runframe.sources.tables import INPUT_SCHEMAS
@@ -88,16 +88,17 @@ def activity_by_span(monthly: DataFrame) -> DataFrame:
     )
 
 
-def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Compact the uploads into a monthly archive and account for every row in a manifest."""
-    uploads = read_uploads(spark, data_dir)
-    archive = Archive(spark, new_folder(spark, "archive"))
+    uploads, folder = read_uploads(spark, data_dir), f"{output_folder(spark, out)}/archive"
+    archive = Archive(spark, folder)
     archive.replace(uploads)
-    return archive.manifest(uploads)
+    manifest = archive.manifest(uploads)
+    return Table(spark, f"{folder}/manifest", dict(manifest.dtypes)).replace(manifest).read()
 
 
-def approx_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_activity_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Estimate the distinct runs and trials per month, year and overall from stored sketches."""
-    summaries = Table(spark, new_folder(spark, "monthly-activity"), MONTHLY_ACTIVITY)
+    summaries = Table(spark, f"{output_folder(spark, out)}/monthly_activity", MONTHLY_ACTIVITY)
     summaries.replace(monthly_activity(read_uploads(spark, data_dir)))
     return activity_by_span(summaries.read())

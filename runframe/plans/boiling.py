@@ -19,7 +19,7 @@ from runframe.operators.series import (
 )
 from runframe.plans.results import FITTED, GOOD_AND_FITTED, results_of
 from runframe.schemas import HARDWARE, RUN
-from runframe.settings import DEFAULT, Rod
+from runframe.settings import DEFAULT, Rod, Settings
 from runframe.sinks.scratch import materialise
 from runframe.sources.tables import read_table
 from runframe.sources.trials import valid_trials
@@ -178,32 +178,40 @@ def balance_trials(results: DataFrame, rod: Rod = DEFAULT.rod) -> DataFrame:
     )
 
 
-def boiling_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def boiling_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Lay out each trial's boiling curve, with its rising and falling branch."""
-    return curve_points(results_of(spark, data_dir))
+    return curve_points(results_of(spark, data_dir, settings))
 
 
-def boiling_hysteresis(spark: SparkSession, data_dir: str) -> DataFrame:
+def boiling_hysteresis(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Measure how much the superheat differs between falling and rising power at equal flux."""
-    return branch_gaps(results_of(spark, data_dir))
+    return branch_gaps(results_of(spark, data_dir, settings))
 
 
-def surface_constants(spark: SparkSession, data_dir: str) -> DataFrame:
+def surface_constants(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Reduce each good trial's curve to a Rohsenow surface constant and a joint resistance."""
-    return split_superheat(results_of(spark, data_dir))
+    return split_superheat(results_of(spark, data_dir, settings))
 
 
-def surface_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def surface_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Compare the superheat of control, porous and hybrid surfaces at like heat flux."""
-    return compare_surfaces(results_of(spark, data_dir))
+    return compare_surfaces(results_of(spark, data_dir, settings))
 
 
-def setup_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+def setup_repeatability(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Follow the superheat from trial to trial on the same hardware, to show scatter and ageing."""
     trials = valid_trials(read_table(spark, data_dir, "trials"))
-    return setup_history(results_of(spark, data_dir), trials)
+    return setup_history(results_of(spark, data_dir, settings), trials)
 
 
-def energy_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def energy_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Set each trial's electrical power against the heat that reached the water."""
-    return balance_trials(results_of(spark, data_dir))
+    return balance_trials(results_of(spark, data_dir, settings), settings.rod)

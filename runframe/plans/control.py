@@ -121,9 +121,10 @@ def setpoint_holds(log: DataFrame, band: float = SETTLED_KELVIN) -> DataFrame:
     return holds.withColumn("settle_seconds", settling).drop("settled_at")
 
 
-def compare_row_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_row_fits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Set the surface temperature fitted to each controller row beside the one it logged."""
-    return fit_each_row(read_table(spark, data_dir, "control_log"), Apparatus.read(spark, data_dir))
+    log = read_table(spark, data_dir, "control_log")
+    return fit_each_row(log, Apparatus.read(spark, data_dir), settings)
 
 
 def control_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:

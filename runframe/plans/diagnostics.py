@@ -1,7 +1,8 @@
 """How well loggers and sensors worked: outages, clock faults, drift and spikes."""
 
+from collections.abc import Mapping
+
 import numpy as np
-import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from runframe.operators.series import RUN_LINES, last_before, overall, scan
 from runframe.schemas import BATH_SENSORS, METAL_SENSORS, RUN, RUN_KEY, doubles
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise
-from runframe.sources.records import read_uploads, records, tails
+from runframe.sources.records import read_uploads, records, tails_of
 
 STEADY_KELVIN_PER_MINUTE = 0.2
 SPIKE_REACH, SPIKE_KELVIN = 2, 5.0
@@ -102,9 +103,9 @@ def tail_drift(tail_records: DataFrame, limit: float = STEADY_KELVIN_PER_MINUTE)
     return drifts.withColumn("steady", F.abs("drift") <= limit)
 
 
-def remove_spikes(run: pd.DataFrame) -> dict[str, np.ndarray]:
+def remove_spikes(run: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Put the median of five neighbouring values in place of a middle one that is far from it."""
-    values = np.array([run[sensor].values for sensor in METAL_SENSORS])
+    values = np.array([run[sensor] for sensor in METAL_SENSORS])
     beyond = np.full((len(values), SPIKE_REACH), np.nan)
     padded = np.hstack([beyond, values, beyond])
     windows = np.sort(sliding_window_view(padded, 2 * SPIKE_REACH + 1, axis=1))
@@ -112,13 +113,12 @@ def remove_spikes(run: pd.DataFrame) -> dict[str, np.ndarray]:
     medians, complete = windows[..., SPIKE_REACH], ~np.isnan(windows[..., -1])
     spikes = complete & (np.abs(values - medians) > SPIKE_KELVIN)
     cleaned = dict(zip(METAL_SENSORS, np.where(spikes, medians, values), strict=True))
-    keys = {name: run[name].values for name in (*RUN, "line_no")}
-    return {**keys, **cleaned, "n_replaced": spikes.sum(axis=0)}
+    return {**run, **cleaned, "n_replaced": spikes.sum(axis=0)}
 
 
-def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Find the stretches that repair has to bridge in each water and pressure channel."""
-    return find_outages(read_uploads(spark, data_dir))
+    return find_outages(read_uploads(spark, data_dir), settings)
 
 
 def logging_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +126,14 @@ def logging_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_health(read_uploads(spark, data_dir))
 
 
-def steady_state_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def steady_state_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Check from each sensor's drift whether the rod had settled by a run's tail."""
-    return tail_drift(tails(read_uploads(spark, data_dir)))
+    return tail_drift(tails_of(spark, data_dir, settings))
 
 
 def despike_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove spikes from the metal temperatures, with a pandas function applied to each run."""
+    """Remove spikes from the metal temperatures, with a numpy function applied to each run."""
     rows = records(read_uploads(spark, data_dir), METAL_SENSORS)
-    return per_run(rows, remove_spikes, DESPIKED, reach=SPIKE_REACH)
+    return per_run(rows, remove_spikes, DESPIKED, reach=SPIKE_REACH, as_arrays=True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runframe.fitting.fin import PARAMETERS, fin_temperature, fit_fin, fit_shared_loss
+from runframe.fitting.general import Model
 from runframe.fitting.line import fit_line
 from runframe.fitting.profiles import sensor_counts, usable_count, with_point_counts
 from runframe.fitting.rod import ROD_FIT, fit_rod
@@ -18,7 +19,7 @@ from runframe.plans.results import FITTED
 from runframe.schemas import FIT_ERRORS, ROD_SENSORS, RUN
 from runframe.settings import DEFAULT, Free, Settings
 from runframe.sinks.scratch import materialise
-from runframe.sources.records import read_uploads, tails
+from runframe.sources.records import read_uploads, tails, tails_of
 from runframe.sources.trials import Apparatus
 
 SWEPT_TAIL_LENGTHS = (5, 9, 20)
@@ -48,8 +49,9 @@ def tail_profiles(
     return with_point_counts(join_details(sums, apparatus.positions(), ["trial_id"], "left"))
 
 
-def profiles_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tail_profiles(tails(read_uploads(spark, data_dir)), Apparatus.read(spark, data_dir))
+def profiles_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    apparatus = Apparatus.read(spark, data_dir)
+    return tail_profiles(tails_of(spark, data_dir, settings), apparatus, settings)
 
 
 def sweep_tail_lengths(
@@ -93,20 +95,22 @@ def sensor_residuals(fitted: DataFrame, settings: Settings = DEFAULT) -> DataFra
     return rows.where("n > 0").select(*RUN, "sensor", "n", residual.alias("residual"), "scatter")
 
 
-def fin_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def fin_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Fit every run for its surface temperature, heat flux and side-loss coefficient."""
-    return fit_fin(profiles_of(spark, data_dir)).select(*RUN, "n_points", "n_sensors", *PARAMETERS)
+    fitted = fit_fin(profiles_of(spark, data_dir, settings), settings)
+    return fitted.select(*RUN, "n_points", "n_sensors", *PARAMETERS)
 
 
-def fit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Give the three fitted values of every run their 95% errors."""
-    return fit_fin(profiles_of(spark, data_dir)).select(*RUN, *FIT_ERRORS, "ts_qs_corr")
+    fitted = fit_fin(profiles_of(spark, data_dir, settings), settings)
+    return fitted.select(*RUN, *FIT_ERRORS, "ts_qs_corr")
 
 
-def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Extrapolate each run's rod temperatures to the surface along a straight line."""
-    flux_per_slope, factor = f"k_mean / {CM2_PER_M2}d", f"{DEFAULT.coverage_factor}d"
-    return fit_line(profiles_of(spark, data_dir)).selectExpr(
+    flux_per_slope, factor = f"k_mean / {CM2_PER_M2}d", f"{settings.coverage_factor}d"
+    return fit_line(profiles_of(spark, data_dir, settings), settings).selectExpr(
         *RUN,
         "n_points",
         "intercept as t_s",
@@ -116,29 +120,36 @@ def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tail_length_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_length_sweep(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Show how surface temperature and heat flux depend on the number of records averaged."""
-    apparatus = Apparatus.read(spark, data_dir)
-    return sweep_tail_lengths(read_uploads(spark, data_dir), apparatus, SWEPT_TAIL_LENGTHS)
+    uploads, apparatus = read_uploads(spark, data_dir), Apparatus.read(spark, data_dir)
+    return sweep_tail_lengths(uploads, apparatus, SWEPT_TAIL_LENGTHS, settings)
 
 
-def trial_shared_loss_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_shared_loss_fit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Fit the runs of each trial with one side loss, as its insulation stays the same."""
-    profiles = profiles_of(spark, data_dir)
-    sound = materialise(fit_fin(profiles).where(FITTED).select(*profiles.columns), "profiles")
-    return fit_shared_loss(sound, "trial_id").select(*RUN, "n_runs", *PARAMETERS)
+    profiles = profiles_of(spark, data_dir, settings)
+    sound = fit_fin(profiles, settings).where(FITTED).select(*profiles.columns)
+    fitted = fit_shared_loss(materialise(sound, "profiles"), "trial_id", settings)
+    return fitted.select(*RUN, "n_runs", *PARAMETERS)
 
 
-def sensor_dropout_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_dropout_fits(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Refit every run without each sensor in turn, to see how much rests on a single one."""
-    fitted = fit_without_each_sensor(profiles_of(spark, data_dir))
+    fitted = fit_without_each_sensor(profiles_of(spark, data_dir, settings), settings)
     return fitted.select(*RUN, "left_out", "n_points", "t_s", "q_s")
 
 
-def sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_bias(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Find badly seated sensors from their residuals over a whole trial."""
-    residuals = sensor_residuals(fit_fin(profiles_of(spark, data_dir)))
-    sensors = residuals.groupBy("trial_id", "sensor").agg(
+    fitted = fit_fin(profiles_of(spark, data_dir, settings), settings)
+    sensors = sensor_residuals(fitted, settings).groupBy("trial_id", "sensor").agg(
         F.expr("count(*) as n_runs"),
         F.expr("sum(n) as n_points"),
         F.expr("sum(n * residual) / sum(n) as bias"),
@@ -146,11 +157,18 @@ def sensor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return sensors.withColumns({
         "rms": F.expr("greatest(rms, abs(bias))"),
-        "suspect": F.abs("bias") > look_up("sensor", DEFAULT.sensor_sigma),
+        "suspect": F.abs("bias") > look_up("sensor", settings.sensor_sigma),
     })
 
 
-def fit_any_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit every run with conductivity and wetted-zone loss free too, so errors include theirs."""
-    fitted = fit_rod(profiles_of(spark, data_dir), replace(DEFAULT, fit=ALSO_FREE))
+def fit_any_parameters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, model: Model | None = None
+) -> DataFrame:
+    """Fit every run with the free, bounded and fixed parameters that the settings choose.
+
+    Without a choice all five are free, so that the errors include those of conductivity and
+    wetted-zone loss. `model` takes the place of the two-zone fin.
+    """
+    chosen = settings if settings.fit else replace(settings, fit=ALSO_FREE)
+    fitted = fit_rod(profiles_of(spark, data_dir, settings), chosen, model)
     return fitted.select(*RUN, "n_points", "n_sensors", *ROD_FIT, "chi_squared")

@@ -8,7 +8,7 @@ from runframe.functions.physics import celsius_to_kelvin, piecewise_linear, satu
 from runframe.operators.reshape import one_row_each
 from runframe.schemas import BATH_SENSORS, LINE, RUN, WATER_SENSORS
 from runframe.settings import DEFAULT, Settings
-from runframe.sources.records import each_line_once, read_uploads, record_lines, records, tails
+from runframe.sources.records import each_line_once, read_uploads, record_lines, records, tails_of
 from runframe.sources.trials import Apparatus
 
 
@@ -61,19 +61,24 @@ def conductivity_of_run(settings: Settings) -> list[Column]:
     ]
 
 
-def water_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def water_temperature(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Estimate every record's bath temperature from the water sensors and from the pressure."""
     rows = each_line_once(record_lines(read_uploads(spark, data_dir)).select(*LINE, *BATH_SENSORS))
-    return with_water_temperature(rows).select(*LINE, "t_w_mean", "t_sat", "t_w", "t_w_diff")
+    estimates = with_water_temperature(rows, settings)
+    return estimates.select(*LINE, "t_w_mean", "t_sat", "t_w", "t_w_diff")
 
 
-def water_sensor_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def water_sensor_offsets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Calibrate each trial's water sensors against the boiling point at the measured pressure."""
-    return offsets_from_saturation(read_uploads(spark, data_dir))
+    return offsets_from_saturation(read_uploads(spark, data_dir), settings)
 
 
-def rod_conductivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def rod_conductivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Look up the rod's conductivity over each run's tail."""
     apparatus = Apparatus.read(spark, data_dir)
-    rows = with_conductivity(tails(read_uploads(spark, data_dir)), apparatus, DEFAULT)
-    return rows.groupBy(*RUN).agg(F.count("k").alias("n_values"), *conductivity_of_run(DEFAULT))
+    rows = with_conductivity(tails_of(spark, data_dir, settings), apparatus, settings)
+    return rows.groupBy(*RUN).agg(F.count("k").alias("n_values"), *conductivity_of_run(settings))

@@ -14,13 +14,14 @@ from runframe.plans.results import (
     ResultTables,
     average_runs,
     check_results,
+    check_staged,
     finish_results,
     publish_results,
     staged_tails_table,
 )
 from runframe.schemas import LINE, RUN
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import materialise, new_folder
+from runframe.sinks.scratch import materialise, output_folder
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import read_uploads, record_lines, tails
 from runframe.sources.trials import Apparatus
@@ -76,7 +77,7 @@ def absorb_uploads(
     anew, and a run keeps its fit unless its tail changed. The staged table is written last: until
     then a rerun sees the same changes and completes the work, and afterwards it sees none.
     """
-    old_tails = staged.read()
+    old_tails = check_staged(staged)
     new_tails = materialise(changed_tails(old_tails, uploads, settings.tail_length), "new-tails")
     if new_tails.isEmpty():
         return
@@ -106,21 +107,23 @@ def _with_fits(runs: DataFrame, settings: Settings) -> DataFrame:
     return kept.unionByName(materialise(refitted, "refitted-runs"))
 
 
-def refresh_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_results(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> DataFrame:
     """Publish results from the lines that came in time, then merge in those that came late.
 
     `n_late` counts the late records in a run's final tail, and `is_new` marks the runs that had no
     result before.
     """
     uploads, apparatus = read_uploads(spark, data_dir), Apparatus.read(spark, data_dir)
-    folder = new_folder(spark, "results")
-    staged = staged_tails_table(spark, folder).replace(tails(uploads.where(~arrived_late())))
+    folder, in_time = output_folder(spark, out), uploads.where(~arrived_late())
+    staged = staged_tails_table(spark, folder).replace(tails(in_time, settings.tail_length))
     output = ResultTables.in_folder(spark, folder)
-    publish_results(staged, apparatus, output)
+    publish_results(staged, apparatus, output, settings)
     published_before = output.results.read().select(*RUN, F.lit(False).alias("is_new"))
 
     late = uploads.where(arrived_late())
-    absorb_uploads(late, staged, apparatus, output)
+    absorb_uploads(late, staged, apparatus, output, settings)
 
     late_records = record_lines(late).select(*LINE).distinct()
     late_lines = staged.read().join(late_records, list(LINE), "semi")

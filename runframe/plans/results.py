@@ -13,9 +13,9 @@ from runframe.plans.properties import conductivity_of_run, with_conductivity
 from runframe.plans.validation import judge_runs, reading_checks, repair_staged
 from runframe.schemas import HARDWARE, READINGS, RECORD, RESULT, ROD_SENSORS, RUN, RUN_KEY
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import materialise, new_folder
+from runframe.sinks.scratch import materialise, output_folder
 from runframe.sinks.tables import KeyedTable, Table
-from runframe.sources.records import read_uploads, tails
+from runframe.sources.records import read_uploads, tails, tails_of
 from runframe.sources.trials import Apparatus
 
 REJECTION = {**RUN_KEY, "reason": "string", "n_records": "bigint", "n_incomplete": "bigint"}
@@ -103,14 +103,16 @@ def compute_results(
     return finish_results(materialise(fit_rod(accepted, settings), "fitted-runs"), settings)
 
 
-def results_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compute_results(read_uploads(spark, data_dir), Apparatus.read(spark, data_dir))
+def results_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    return compute_results(read_uploads(spark, data_dir), Apparatus.read(spark, data_dir), settings)
 
 
-def run_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_results(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> DataFrame:
     """Stage, repair, check and fit all uploaded runs, and publish one row for each sound one."""
-    folder = new_folder(spark, "results")
-    staged = staged_tails_table(spark, folder).replace(tails(read_uploads(spark, data_dir)))
+    folder = output_folder(spark, out)
+    staged = staged_tails_table(spark, folder).replace(tails_of(spark, data_dir, settings))
     output = ResultTables.in_folder(spark, folder)
-    publish_results(staged, Apparatus.read(spark, data_dir), output)
+    publish_results(staged, Apparatus.read(spark, data_dir), output, settings)
     return output.results.read()

@@ -11,7 +11,7 @@ from runframe.schemas import READINGS, ROD_SENSORS, RUN
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise
 from runframe.sources.catalogue import Catalogue, read_catalogue
-from runframe.sources.records import read_uploads, records, tails
+from runframe.sources.records import read_uploads, records, tails_of
 from runframe.sources.tables import read_table
 from runframe.sources.trials import valid_trials
 
@@ -59,14 +59,14 @@ def thin_trace(uploads: DataFrame, reading: str = "t_5", slices: int = 16) -> Da
     )
 
 
-def run_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_tails(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Keep the last records of every uploaded run, the part that is averaged and fitted."""
-    return tails(read_uploads(spark, data_dir))
+    return tails_of(spark, data_dir, settings)
 
 
-def tail_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_confidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Average every reading over each run's tail and say how far the average can be trusted."""
-    return tail_half_widths(tails(read_uploads(spark, data_dir)))
+    return tail_half_widths(tails_of(spark, data_dir, settings), settings)
 
 
 def catalogue_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from runframe.operators.reshape import look_up, one_row_each
 from runframe.operators.series import RUN_LINES
 from runframe.schemas import ROD_SENSORS, RUN
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import new_folder
+from runframe.sinks.scratch import output_folder
 from runframe.sinks.tables import Table
 from runframe.sources.records import read_uploads, records
 from runframe.sources.tables import INPUT_SCHEMAS, read_table
@@ -73,10 +73,10 @@ def readings_by_sensor(
     )
 
 
-def load_trials(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_trials(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish one checked row per trial, with defaults filled in."""
     entries = read_table(spark, data_dir, "trials")
-    dimension, _ = publish_trials(entries, new_folder(spark, "trial-list"))
+    dimension, _ = publish_trials(entries, f"{output_folder(spark, out)}/trial_list")
     return dimension.read()
 
 
@@ -85,17 +85,20 @@ def trial_entry_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry_violations(read_table(spark, data_dir, "trials"))
 
 
-def sensor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Give each trial's rod sensors their metres from the surface and their measuring error."""
     return (
         Apparatus.read(spark, data_dir)
         .positions()
         .select("trial_id", one_row_each(ROD_SENSORS, "sensor", x="x_{0}"))
         .where("x is not null")
-        .withColumn("sigma", look_up("sensor", DEFAULT.sensor_sigma))
+        .withColumn("sigma", look_up("sensor", settings.sensor_sigma))
     )
 
 
-def sensor_readings_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_readings_long(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Reshape all rod temperatures into one row per reading, with its position and error."""
-    return readings_by_sensor(read_uploads(spark, data_dir), Apparatus.read(spark, data_dir))
+    uploads, apparatus = read_uploads(spark, data_dir), Apparatus.read(spark, data_dir)
+    return readings_by_sensor(uploads, apparatus, settings)

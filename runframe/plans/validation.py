@@ -12,7 +12,7 @@ from runframe.plans.properties import with_water_temperature
 from runframe.schemas import BATH_SENSORS, RECORD, REQUIRED_READINGS, RUN
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise
-from runframe.sources.records import read_uploads, records, tails
+from runframe.sources.records import read_uploads, records, tails_of
 from runframe.sources.tables import read_as_stored, read_table
 from runframe.sources.trials import listed_trials
 
@@ -81,27 +81,31 @@ def check_records(uploads: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     return report.withColumnRenamed("n_groups_failed", "n_runs_failed")
 
 
-def record_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_check_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Count, for every declared check, the raw records and the runs that fail it."""
-    return check_records(read_as_stored(spark, data_dir, "run_records"))
+    return check_records(read_as_stored(spark, data_dir, "run_records"), settings)
 
 
-def repair_tails(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_tails(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """Repair the water and pressure readings of all tails, borrowing across runs if need be."""
-    staged = materialise(tails(read_uploads(spark, data_dir)), "tails")
-    return repair_staged(staged).select(*RECORD, "n_filled")
+    staged = materialise(tails_of(spark, data_dir, settings), "tails")
+    return repair_staged(staged, settings).select(*RECORD, "n_filled")
 
 
-def repair_within_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def repair_within_runs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
     """Repair the water and pressure readings of complete logs, each run from its own values."""
     rows = records(read_uploads(spark, data_dir), BATH_SENSORS)
-    repaired = fill_forward(rows, RUN_LINES, DEFAULT.allowed_ranges)
+    repaired = fill_forward(rows, RUN_LINES, settings.allowed_ranges)
     return repaired.select(*RUN, "line_no", *BATH_SENSORS, "n_filled", "n_unfilled")
 
 
-def rejected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
     """List the runs that cannot give a result even after repair, and why."""
-    staged = materialise(tails(read_uploads(spark, data_dir)), "tails")
+    staged = materialise(tails_of(spark, data_dir, settings), "tails")
     trials = listed_trials(read_table(spark, data_dir, "trials")).select("trial_id", "valid")
-    judged = judge_runs(repair_staged(staged), trials, DEFAULT)
+    judged = judge_runs(repair_staged(staged, settings), trials, settings)
     return judged.where("reason is not null").select(*RUN, "reason", "n_records", "n_incomplete")

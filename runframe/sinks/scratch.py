@@ -34,6 +34,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/runframe-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, out: str | None) -> str:
+    """Where a job publishes its tables: the caller's folder, else a new one in shared storage."""
+    return out or new_folder(spark, "output")
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage, for plans that read them several times."""
     folder = new_folder(rows.sparkSession, purpose)

@@ -41,14 +41,15 @@ def read_headed_files(
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     lines_per_piece: int = LINES_PER_PIECE,
 ) -> DataFrame:
-    """Files that start with a header line, as `file_path`, `file_content` and `lines_before`.
+    """Files that start with a header line, as `file_path` and `file_content`.
 
     Ordinary files are one row each and need no shuffle. A larger one is read in parallel and comes
-    as several rows, each with the header and a stretch that follows `lines_before` other lines.
+    as several rows, each with the header and a stretch of lines. If there is such a file, the
+    further column `lines_before` tells where each stretch lies.
     """
     files = read_files(spark, folder, glob)
     is_large = F.col("file_size") > whole_file_bytes
-    whole = files.where(~is_large).selectExpr("file_path", "file_content", "0L as lines_before")
+    whole = files.where(~is_large).select("file_path", "file_content")
     if files.where(is_large).isEmpty():
         return whole
     lines = _load(spark, spark.read.format("text").option("lineSep", "\n"), folder, glob)
@@ -58,7 +59,8 @@ def read_headed_files(
         F.monotonically_increasing_id().alias("read_order"),
         "value",
     )
-    return whole.unionByName(_headed_pieces(large, lines_per_piece))
+    pieces = _headed_pieces(large, lines_per_piece)
+    return whole.selectExpr("*", "0L as lines_before").unionByName(pieces)
 
 
 def _headed_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:

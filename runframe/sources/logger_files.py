@@ -106,8 +106,16 @@ def last_records(
 
     backwards = F.reverse(F.transform(_body_lines(), numbered))
     found = F.aggregate(backwards, F.array().cast(_PARSED_LINES), take)
-    # A large file comes in several pieces, each of which has offered its own last records.
-    return last_rows(_typed(_with_layout(files, headers), keep, found), keep, ["line_no"], count)
+    records = _typed(_with_layout(files, headers), keep, found)
+    # Where files come in pieces, each piece has offered its own last records.
+    in_pieces = "lines_before" in files.columns
+    return last_rows(records, keep, ["line_no"], count) if in_pieces else records
+
+
+def with_record_count(files: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
+    """Add `n_records` to whole files."""
+    records = F.filter(_body_lines(), lambda text, index: F.size(_as_record(text, index)) > 0)
+    return _with_layout(files, headers).select(*files.columns, F.size(records).alias("n_records"))
 
 
 def inspect_lines(

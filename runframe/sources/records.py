@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runframe.functions.missing import any_present
 from runframe.operators.series import RUN_LINES, SESSION_ROWS, distinct_rows, last_distinct_rows
 from runframe.schemas import LINE, READINGS, RECORD, quoted
-from runframe.settings import DEFAULT
+from runframe.settings import DEFAULT, Settings
 from runframe.sources.tables import read_table
 
 
@@ -52,6 +52,10 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_records")
 
 
+def tails_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    return tails(read_uploads(spark, data_dir), settings.tail_length)
+
+
 def control_rows(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each row of a controller log once, partitioned by blocks of time."""
     return distinct_rows(without_nan(log.select("session_id", "logged_at", *columns)), SESSION_ROWS)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runframe.schemas import RUN, RUN_KEY
-from runframe.sinks.scratch import new_folder
+from runframe.settings import DEFAULT, Settings
+from runframe.sinks.scratch import output_folder
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import record_lines
 from runframe.streaming.job import StreamJob, line_block, replay_uploads
@@ -95,6 +96,9 @@ def _last_few(points: str) -> str:
     return f"reverse(slice(reverse({points}), 1, {RISES_IN_A_ROW}))"
 
 
-def stream_overheat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_overheat_alerts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> DataFrame:
     """Raise an alert for each run whose temperature next to the surface starts to run away."""
-    return replay_uploads(OverheatAlerts(spark, new_folder(spark, "overheat-alerts")), data_dir)
+    job = OverheatAlerts(spark, f"{output_folder(spark, out)}/overheat_alerts", settings)
+    return replay_uploads(job, data_dir)

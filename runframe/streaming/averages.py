@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from runframe.operators.aggregates import summarise
 from runframe.operators.reshape import conform
 from runframe.schemas import CHANGE_VERSION, METAL_SENSORS, READINGS, RUN, RUN_KEY, doubles
-from runframe.sinks.scratch import new_folder
+from runframe.settings import DEFAULT, Settings
+from runframe.sinks.scratch import output_folder
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.deliveries import delivery_number
-from runframe.sources.logger_files import deciding_changes, only_run_files, parse_records
+from runframe.sources.logger_files import (
+    deciding_changes,
+    last_records,
+    only_run_files,
+    with_record_count,
+)
 from runframe.sources.records import tails
 from runframe.sources.tables import read_table
 from runframe.streaming.job import REPLAY_DELIVERIES, StreamJob, replay, replay_uploads
@@ -62,6 +69,8 @@ class TailMeans(StreamJob):
 class FileAverages(StreamJob):
     """Rows and deletions carry the version of their change, so batches may come in any order."""
 
+    source = "run_file_changes"
+
     @property
     def table(self) -> KeyedTable:
         path = f"{self.folder}/file_averages"
@@ -83,28 +92,25 @@ class FileAverages(StreamJob):
         return self.table.read().drop("changed_at")
 
     def _averages(self, files: DataFrame) -> DataFrame:
-        file = (*RUN, *CHANGE_VERSION)
-        rows = parse_records(files, file).select(*file, "line_no", *METAL_SENSORS)
-        # A file arrives as a single cell, which bounds the window over its lines.
-        ranked = rows.selectExpr(
-            "*", "row_number() over (partition by trial_id, run_start order by line_no desc) place"
-        )
-        in_tail = f"place <= {self.settings.tail_length}"
-        return ranked.groupBy(*file).agg(
-            F.count("*").alias("n_records"),
-            *(F.expr(f"avg(if({in_tail}, {name}, null)) as {name}") for name in METAL_SENSORS),
-        )
+        file = (*RUN, *CHANGE_VERSION, "n_records")
+        tail_records = last_records(with_record_count(files), file, self.settings.tail_length)
+        return summarise(tail_records, file, dict.fromkeys(METAL_SENSORS, "mean"))
 
 
-def stream_tail_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tail_means(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> DataFrame:
     """Keep the averages over every run's tail current while its lines arrive."""
-    return replay_uploads(TailMeans(spark, new_folder(spark, "tail-means")), data_dir)
+    job = TailMeans(spark, f"{output_folder(spark, out)}/tail_means", settings)
+    return replay_uploads(job, data_dir)
 
 
-def stream_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_changes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> DataFrame:
     """Keep per-run averages current while run files are uploaded, replaced and deleted."""
-    job = FileAverages(spark, new_folder(spark, "file-averages"))
+    job = FileAverages(spark, f"{output_folder(spark, out)}/file_changes", settings)
     job.load(read_table(spark, data_dir, "run_files"))
-    changes = read_table(spark, data_dir, "run_file_changes")
+    changes = read_table(spark, data_dir, job.source)
     delivery = delivery_number(changes, F.col("change_id"), REPLAY_DELIVERIES)
-    return replay(job, changes, "run_file_changes", delivery, REPLAY_DELIVERIES)
+    return replay(job, changes, delivery, REPLAY_DELIVERIES)

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from runframe.functions.missing import all_present
 from runframe.operators.checks import in_range
 from runframe.schemas import LINE, REQUIRED_READINGS, ddl, strings
-from runframe.sinks.scratch import new_folder
+from runframe.settings import DEFAULT, Settings
+from runframe.sinks.scratch import output_folder
 from runframe.sources.records import each_line_once, why_no_record, without_nan
 from runframe.sources.tables import INPUT_SCHEMAS
 from runframe.streaming.job import StreamJob, replay_uploads
@@ -61,6 +62,9 @@ class Ingest(StreamJob):
         )
 
 
-def stream_ingest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_records(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> DataFrame:
     """Take in uploads as a stream, and count per trial what was accepted and what was not."""
-    return replay_uploads(Ingest(spark, new_folder(spark, "ingest")), data_dir)
+    job = Ingest(spark, f"{output_folder(spark, out)}/ingest_records", settings)
+    return replay_uploads(job, data_dir)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,12 @@ STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
-    """A job that keeps its tables and its progress in `folder`, and resumes from there."""
+    """A job that keeps its tables and its progress in `folder`, and resumes from there.
+
+    `source` names the input table whose rows it follows.
+    """
+
+    source: ClassVar[str] = "run_records"
 
     spark: SparkSession
     folder: str
@@ -76,9 +82,7 @@ def upserting(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     return updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
 
 
-def replay(
-    job: StreamJob, rows: DataFrame, table: str, delivery: Column, deliveries: int
-) -> DataFrame:
+def replay(job: StreamJob, rows: DataFrame, delivery: Column, deliveries: int) -> DataFrame:
     """Backfill a job from stored rows, delivery by delivery, and give its result.
 
     The job stops after each delivery and resumes from its saved progress for the next.
@@ -90,13 +94,13 @@ def replay(
     for number in range(deliveries):
         if filesystem.exists(spark, f"{pending}/delivery={number}"):
             filesystem.move(spark, f"{pending}/delivery={number}", f"{inbox}/{number}")
-        job.catch_up(read_inbox(spark, inbox, table))
+        job.catch_up(read_inbox(spark, inbox, job.source))
     return job.result()
 
 
 def replay_uploads(job: StreamJob, data_dir: str) -> DataFrame:
     """Backfill a job from the stored uploads, in their order of arrival."""
-    uploads = read_table(job.spark, data_dir, "run_records")
+    uploads = read_table(job.spark, data_dir, job.source)
     arrival = F.expr("bigint(received_at - timestamp_ntz'1970-01-01')")
     delivery = delivery_number(uploads, arrival, REPLAY_DELIVERIES)
-    return replay(job, uploads, "run_records", delivery, REPLAY_DELIVERIES)
+    return replay(job, uploads, delivery, REPLAY_DELIVERIES)

@@ -16,7 +16,8 @@ from runframe.functions.missing import all_present, count_present, null_outside,
 from runframe.operators.joins import join_details
 from runframe.operators.series import Series, max_before, scan, sum_before
 from runframe.schemas import BATH_SENSORS, LINE, ROD_SENSORS, RUN, RUN_KEY, WATER_SENSORS, doubles
-from runframe.sinks.scratch import materialise, new_folder
+from runframe.settings import DEFAULT, Settings
+from runframe.sinks.scratch import materialise, output_folder
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import record_lines
 from runframe.sources.trials import Apparatus
@@ -162,18 +163,26 @@ class SurfaceEstimates(StreamJob):
         )
 
 
-def stream_window_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_health(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> DataFrame:
     """Watch each trial's bath in sliding ten-minute windows as its records arrive."""
-    return replay_uploads(BathHealth(spark, new_folder(spark, "bath-health")), data_dir)
+    job = BathHealth(spark, f"{output_folder(spark, out)}/window_health", settings)
+    return replay_uploads(job, data_dir)
 
 
-def stream_logging_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_logging_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> DataFrame:
     """Group each trial's arriving records into periods of unbroken logging."""
-    return replay_uploads(LoggingPeriods(spark, new_folder(spark, "logging-periods")), data_dir)
+    job = LoggingPeriods(spark, f"{output_folder(spark, out)}/logging_sessions", settings)
+    return replay_uploads(job, data_dir)
 
 
-def stream_surface_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_surface_estimates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> DataFrame:
     """Keep each run's latest and highest estimate of the surface temperature."""
     positions = materialise(Apparatus.read(spark, data_dir).positions(), "positions")
-    job = SurfaceEstimates(spark, new_folder(spark, "surface-estimates"), positions=positions)
-    return replay_uploads(job, data_dir)
+    folder = f"{output_folder(spark, out)}/surface_estimates"
+    return replay_uploads(SurfaceEstimates(spark, folder, settings, positions=positions), data_dir)

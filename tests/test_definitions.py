@@ -1,5 +1,6 @@
 """Every job against its SQL definition, on awkward and on empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
 import pytest
@@ -18,11 +19,22 @@ def check(spark, name: str, data_dir: str) -> None:
         assert_same_rows(rows, database(data_dir).sql(DEFINITIONS[name]).to_arrow_table())
 
 
+@pytest.fixture(scope="module")
+def awkward_checks(spark, awkward_dir, request) -> dict[str, Future]:
+    """The selected jobs, checked side by side because one alone leaves most cores idle.
+
+    Broadcasts are off, as they would be for tables of any size, and the clock has summer time.
+    """
+    cases = (item for item in request.session.items if "awkward_checks" in item.fixturenames)
+    names = [case.callspec.params["name"] for case in cases]
+    conf = {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/St_Johns"}
+    with configured(spark, conf), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check, spark, name, awkward_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, awkward_dir, name):
-    """Broadcasts are off, as they would be for tables of any size, and the clock has summer time."""
-    with configured(spark, {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/St_Johns"}):
-        check(spark, name, awkward_dir)
+def test_job_matches_its_definition(awkward_checks, name):
+    awkward_checks[name].result()
 
 
 @pytest.mark.parametrize("partitions", ["1", "13"])

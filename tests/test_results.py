@@ -112,6 +112,13 @@ def test_a_refresh_fits_only_runs_whose_tail_changed(spark, published):
     assert kept == [(1, START), (2, START), (5, START)]
 
 
+def test_a_refresh_without_staged_tails_is_refused(spark, tmp_path, published):
+    _, apparatus, output = published
+    unstaged = results.staged_tails_table(spark, f"{tmp_path}/elsewhere")
+    with pytest.raises(FileNotFoundError):
+        absorb_uploads(frame(spark, LATE, "run_records"), unstaged, apparatus, output)
+
+
 def test_a_change_reaches_only_as_far_as_repair_can_carry_it(spark):
     lines = [
         upload(1, 1, pressure=13.1),

@@ -12,7 +12,8 @@ def least_cost(values: np.ndarray) -> float:
     sums, squares = (np.append(0, np.cumsum((values - values.mean()) ** p)) for p in (1, 2))
     best = np.zeros(len(values) + 1)
     for end in range(1, len(best)):
-        scatter = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / np.arange(end, 0, -1)
+        lengths = np.arange(end, 0, -1)
+        scatter = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / lengths
         best[end] = (best[:end] + scatter).min() + SEGMENT_PENALTY
     return best[-1]
 

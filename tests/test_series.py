@@ -69,7 +69,8 @@ def test_scan_equals_a_walk_through_each_group(spark, table):
         lowest = min((value for _, value in group if value is not None), default=None)
         ahead = sum(later), later[0] if later else None, lowest
         expected.append((key, line_no, len(before), len(group), *gathered, *ahead))
-    scanned = series.scan(series.distinct_rows(frame(spark, rows * 2, ROW), GROUPS), GROUPS, **folds)
+    once_each = series.distinct_rows(frame(spark, rows * 2, ROW), GROUPS)
+    scanned = series.scan(once_each, GROUPS, **folds)
     assert tuples(scanned, "key", "line_no", *folds) == expected
 
 

@@ -1,12 +1,25 @@
+from csv import DictReader
 from datetime import date, timedelta
+from pathlib import Path
 
 from runframe.definitions import sql_definitions
 from runframe.plans.archive import Archive
+from runframe.plans.literature import LiteratureTables, literature_table
 from runframe.plans.staging import StagedRuns
+from runframe.plans.trial_list import publish_trials
 from runframe.schemas import RECORD
 from runframe.sources.logger_files import unpack_run_files
 from runframe.sources.tables import read_table
-from tests.support import START, assert_same_rows, database, frame, tuples, upload
+from tests.support import (
+    START,
+    assert_same_rows,
+    configured,
+    database,
+    entry,
+    frame,
+    tuples,
+    upload,
+)
 
 
 def test_changes_merge_in_any_order_and_one_trial_reads_alone(
@@ -46,3 +59,25 @@ def test_one_month_of_the_archive_is_replaced_alone(spark, tmp_path):
         (date(2024, 4, 1), 2),
     ]
     assert tuples(archive.quarantine.read(), "line_no", "reason") == [(3, "no_time")]
+
+
+def test_the_literature_files_are_in_order_and_skipped_figures_are_reported(
+    spark, tmp_path, awkward_dir
+):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        literature_table(spark, awkward_dir, out=str(tmp_path))
+    tables = LiteratureTables.in_folder(spark, str(tmp_path))
+    files, keys = sorted(Path(tables.points.location()).glob("*.csv")), []
+    for file in files:
+        with file.open(encoding="utf-8", newline="") as text:
+            keys += [(r["paper_dir"], r["fig_dir"], int(r["point_no"])) for r in DictReader(text)]
+    assert len(files) > 1 and keys == sorted(keys)
+    assert ("_odd%41", "cut off", "bad_json") in tuples(tables.skipped.read())
+
+
+def test_invalid_and_superseded_entries_are_quarantined(spark, tmp_path):
+    entries = [entry(1), entry(2, rod="r"), entry(2, entry_id=3), entry(1, entry_id=4)]
+    dimension, quarantine = publish_trials(frame(spark, entries, "trials"), str(tmp_path))
+    assert tuples(dimension.read(), "trial_id", "good", "plot", "remark") == [(1, True, False, "")]
+    left_out = tuples(quarantine.read(), "entry_id", "reason")
+    assert left_out == [(2, "invalid"), (3, "superseded"), (4, "superseded")]

@@ -8,56 +8,50 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from runframe.definitions import sql_definitions
+from runframe.jobs import STREAMS
 from runframe.operators.series import LINES_PER_BLOCK
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.tables import read_table
 from runframe.sources.trials import Apparatus
 from runframe.streaming.alerts import OverheatAlerts
-from runframe.streaming.averages import FileAverages, TailMeans
+from runframe.streaming.averages import FileAverages
 from runframe.streaming.ingest import Ingest
 from runframe.streaming.job import StreamJob, read_inbox
-from runframe.streaming.monitoring import BathHealth, LoggingPeriods, SurfaceEstimates
+from runframe.streaming.monitoring import LoggingPeriods, SurfaceEstimates
 from tests.support import START, assert_same_rows, database, frame, tuples, upload
 
-STREAMS = {
-    "stream_tail_means": TailMeans,
-    "stream_window_health": BathHealth,
-    "stream_logging_sessions": LoggingPeriods,
-    "stream_overheat_alerts": OverheatAlerts,
-    "stream_surface_estimates": SurfaceEstimates,
-    "stream_file_changes": FileAverages,
-}
+UPSERTING = [name for name, kind in STREAMS.items() if kind is not Ingest]
 
 
-def deliver(job: StreamJob, rows, table: str = "run_records") -> None:
+def deliver(job: StreamJob, rows) -> None:
     inbox = str(Path(job.folder) / "inbox")
-    rows = frame(job.spark, rows, table) if isinstance(rows, list) else rows
+    rows = frame(job.spark, rows, job.source) if isinstance(rows, list) else rows
     rows.write.mode("append").parquet(inbox)
-    job.catch_up(read_inbox(job.spark, inbox, table))
+    job.catch_up(read_inbox(job.spark, inbox, job.source))
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@pytest.mark.parametrize("name", UPSERTING)
 def test_order_copies_and_a_crash_do_not_matter(spark, tmp_path, awkward_dir, monkeypatch, name):
-    kind, table, extra = STREAMS[name], "run_records", {}
+    kind, extra = STREAMS[name], {}
     if kind is SurfaceEstimates:
         extra["positions"] = Apparatus.read(spark, awkward_dir).positions()
     job = kind(spark, str(tmp_path), **extra)
     if kind is FileAverages:
         job.load(read_table(spark, awkward_dir, "run_files"))
-        table = "run_file_changes"
-    rows, merge = read_table(spark, awkward_dir, table), KeyedTable.merge
+    rows, merge = read_table(spark, awkward_dir, job.source), KeyedTable.merge
     share = F.pmod(F.xxhash64(*rows.columns), 5)
 
     def crash_after_writing(*arguments, **options):
         merge(*arguments, **options)
         raise InterruptedError("lost before the progress was saved")
 
-    deliver(job, rows.where(share < 3), table)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
+    deliver(job, rows.where(share < 3))
+    with monkeypatch.context() as patch:
         patch.setattr(KeyedTable, "merge", crash_after_writing)
-        deliver(job, rows.where(share.isin(2, 3)), table)
-    deliver(job, rows.where(share.isin(0, 4)), table)
-    expected = database(awkward_dir).sql(sql_definitions()[name]).to_arrow_table()
+        with pytest.raises(StreamingQueryException, match="lost before"):
+            deliver(job, rows.where(share.isin(2, 3)))
+    deliver(job, rows.where(share.isin(0, 4)))
+    expected = database(awkward_dir).sql(sql_definitions()[f"stream_{name}"]).to_arrow_table()
     assert_same_rows(job.result(), expected)
 
 
@@ -73,7 +67,8 @@ def test_ingest_stores_each_line_once_across_restarts(spark, tmp_path):
 
 def test_a_late_record_joins_two_periods(spark, tmp_path):
     job = LoggingPeriods(spark, str(tmp_path))
-    first, middle, last = (upload(n, logged_at=START + timedelta(minutes=10 * n)) for n in (1, 2, 3))
+    pause = timedelta(minutes=10)
+    first, middle, last = (upload(n, logged_at=START + n * pause) for n in (1, 2, 3))
     deliver(job, [first, last])
     assert job.result().count() == 2
     deliver(job, [middle])
