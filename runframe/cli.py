@@ -21,9 +21,10 @@ from runframe.streaming.job import read_inbox
 from runframe.streaming.monitoring import SurfaceEstimates
 
 
-def list_jobs(_: argparse.Namespace) -> None:
-    """Name every job and say what it does."""
-    print("\n".join(f"{name:26}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
+def list_jobs(options: argparse.Namespace) -> None:
+    """Name every job, or describe one."""
+    summaries = (f"{name:26}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items())
+    print(inspect.getdoc(JOBS[options.job]) if options.job else "\n".join(summaries))
 
 
 def run_job(options: argparse.Namespace) -> None:
@@ -86,7 +87,9 @@ def read_settings(path: str) -> Settings:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="runframe", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help=list_jobs.__doc__).set_defaults(command=list_jobs)
+    listing = commands.add_parser("list", help=list_jobs.__doc__)
+    listing.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
+    listing.set_defaults(command=list_jobs)
 
     def add_command(name: str, command: Callable) -> Callable:
         own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

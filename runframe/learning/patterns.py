@@ -102,13 +102,20 @@ def _squared_distance(moments: Row) -> Column:
 def operating_regimes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Group all runs into four operating regimes by their temperature profile."""
+    """Group all runs into four operating regimes by their temperature profile.
+
+    One row per run with the three temperatures that the features need. Regime 0 is the coolest.
+    """
     return cluster_runs(tails_of(spark, data_dir, settings))
 
 
 def run_anomaly_scores(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Learn each rod's usual temperature profile and score how far every run departs from it."""
+    """Learn each rod's usual temperature profile and score how far every run departs from it.
+
+    One run in a thousand would be `unusual` by chance. A rod with too few or degenerate profiles
+    gives null scores.
+    """
     trials = valid_trials(read_table(spark, data_dir, "trials"))
     return score_profiles(tails_of(spark, data_dir, settings), trials)

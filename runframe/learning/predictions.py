@@ -18,7 +18,7 @@ from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise
 from runframe.sources.records import read_uploads, records, tails
 from runframe.sources.tables import read_table
-from runframe.sources.trials import Apparatus, valid_trials
+from runframe.sources.trials import ALLOWED_VALUES, Apparatus, valid_trials
 
 # Whole trials are held out, because the runs of one trial share their faults.
 HELD_OUT = "trial_id % 5 = 0"
@@ -30,8 +30,8 @@ FLUX_TERMS = ("sqrt(greatest(q_s, 0))", "q_s")
 # The last step along the rod follows from the steps before it and the loss at that temperature.
 PROFILE_TERMS = ("t_4 - 100", "t_0 - t_4", "t_1 - t_4", "t_2 - t_4", "t_3 - t_4")
 
-# Signs of a loose sensor, an unsteady bath, soaked insulation and failing fits. Logarithms keep
-# one wild trial from setting the scale.
+# Signs of a loose sensor, an unsteady bath, soaked insulation, failing fits, and a joint that
+# conducts worse than others of its kind. Logarithms keep one wild trial from setting the scale.
 QUALITY_FEATURES = [
     "log1p(coalesce(worst_bias, 0))",
     "bad_bath_share",
@@ -39,6 +39,8 @@ QUALITY_FEATURES = [
     "coalesce(side_loss, 0)",
     "log1p(coalesce(side_loss, 0))",
     "failed_share",
+    "log1p(greatest(peak_t_s - bath_temperature, 0) / greatest(peak_flux, 1))",
+    *(f"int(joint = '{joint}')" for joint in ALLOWED_VALUES["joint"]),
 ]
 
 
@@ -75,11 +77,15 @@ def trial_symptoms(
     baths = rows.groupBy("trial_id").agg(
         F.avg((~all_present(BATH_SENSORS)).cast("int")).alias("bad_bath_share"),
         F.avg("t_w_diff").alias("bath_mismatch"),
+        F.coalesce(F.avg("t_w"), F.lit(settings.rod.water_temperature)).alias("bath_temperature"),
     )
     profiles = tail_profiles(tails(uploads, settings.tail_length), apparatus, settings)
     fitted = materialise(fit_fin(profiles, settings), "fitted-runs")
     fits = fitted.groupBy("trial_id").agg(
-        F.expr("avg(h_a) as side_loss"), F.expr("avg(int(t_s is null)) as failed_share")
+        F.expr("avg(h_a) as side_loss"),
+        F.expr("avg(int(t_s is null)) as failed_share"),
+        F.expr("max(t_s) as peak_t_s"),
+        F.expr("max(q_s) as peak_flux"),
     )
     biases = (
         sensor_residuals(fitted, settings)
@@ -93,7 +99,8 @@ def trial_symptoms(
 
 def score_trials(symptoms: DataFrame, trials: DataFrame) -> DataFrame:
     """The held-out trials with the probability that their operator found them not good."""
-    rows = materialise(symptoms.join(trials.select("trial_id", "good"), "trial_id"), "symptoms")
+    verdicts = trials.select("trial_id", "joint", "good")
+    rows = materialise(symptoms.join(verdicts, "trial_id"), "symptoms")
     training = rows.where(f"not {HELD_OUT}")
     n_bad, n_good = training.selectExpr("count_if(not good)", "count_if(good)").first()
     if n_bad and n_good:
@@ -109,12 +116,20 @@ def score_trials(symptoms: DataFrame, trials: DataFrame) -> DataFrame:
 
 
 def superheat_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Learn superheat from heat flux and hardware, and predict it for every fifth trial."""
+    """Learn superheat from heat flux and hardware, and predict it for every fifth trial.
+
+    Those trials take no part in training, so the gap between `dt` and `predicted_dt` is an honest
+    test.
+    """
     return predict_superheat(results_of(spark, data_dir, settings))
 
 
 def virtual_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the sensor next to the surface from the others, and fill it in where it failed."""
+    """Learn the sensor next to the surface from the others, and fill it in where it failed.
+
+    Returns the records that lack `t_5`, and all those of every fifth trial, which are `held_out` to
+    test the model on.
+    """
     trials = valid_trials(read_table(spark, data_dir, "trials"))
     return predict_surface_sensor(read_uploads(spark, data_dir), trials)
 
@@ -122,7 +137,11 @@ def virtual_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
 def trial_quality_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Learn the operators' verdicts from the readings, so as to flag doubtful trials."""
+    """Learn the operators' verdicts from the readings, so as to flag doubtful trials.
+
+    One row for every fifth trial, which training has not seen. `bad_score` is the probability that
+    it is not good.
+    """
     apparatus = Apparatus.read(spark, data_dir)
     symptoms = trial_symptoms(read_uploads(spark, data_dir), apparatus, settings)
     return score_trials(symptoms, valid_trials(apparatus.table("trials")))

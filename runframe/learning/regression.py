@@ -36,16 +36,20 @@ def hardware_regression(
     the first fit, rows that miss by more than `usual_error` get Huber's lower weight, so that
     spikes and loose sensors bend the model less.
 
-    A fit is one aggregation: the sums of products of the terms, per combination of allowed codes.
+    A fit is one pass: the mean products of the terms per trial, summed per combination of allowed
+    codes. Every trial so weighs the same, however long it ran.
     """
     terms = ["1", *terms]
     codes = [(field, code) for field in hardware for code in ALLOWED_VALUES[field]]
     switches = ["1", *(f"int({field} = '{code}')" for field, code in codes)]
     pairs = combinations_with_replacement([*terms, label], 2)
-    sums = F.expr(f"array({', '.join(f'sum(weight * ({a}) * ({b}))' for a, b in pairs)}) as sums")
+    products = {f"product_{number}": f"({a}) * ({b})" for number, (a, b) in enumerate(pairs)}
+    means = [F.expr(f"avg(weight * {sql}) as {name}") for name, sql in products.items()]
+    sums = F.expr(f"array({', '.join(f'sum({name})' for name in products)}) as sums")
     weight = "1d"
     for _ in range(1 + reweightings):
-        per_setup = training.withColumn("weight", F.expr(weight)).groupBy(*hardware).agg(sums)
+        weighted = training.withColumn("weight", F.expr(weight))
+        per_setup = weighted.groupBy(*hardware, "trial_id").agg(*means).groupBy(*hardware).agg(sums)
         setups = sorted(configuration_rows(per_setup, "the list of hardware combinations"))
         if not setups:
             return F.lit(None).cast("double")

@@ -1,7 +1,7 @@
 """Lookups that hold up when one key has most of the rows.
 
-In both, `details` has one row per key, the key columns have the same types on both sides, and `how`
-is "inner" or "left". Details are broadcast only if they are known to be small.
+In both, `details` has one row per key and `how` is "inner" or "left". Details are broadcast only
+if they are known to be small.
 """
 
 from collections.abc import Sequence
@@ -28,7 +28,8 @@ def join_details(
     else:
         # Adaptive execution splits a hot key only if the join shares no shuffle with the steps
         # before and after it. A join column that no other step has makes sure of that.
-        row_salt = detail_salt = F.hash(*on)
+        kinds = dict(rows.dtypes)
+        row_salt = detail_salt = F.hash(*(F.col(key).try_cast(kinds[key]) for key in on))
     left, right = rows.withColumn("_salt", row_salt), details.withColumn("_salt", detail_salt)
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 

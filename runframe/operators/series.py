@@ -68,6 +68,8 @@ def lines_of(*keys: str) -> Series:
 
 
 RUN_LINES = lines_of(*RUN)
+
+# Blocks that are cut by time are bounded by how fast one rig can start runs and log rows.
 TRIAL_RUNS = Series(("trial_id",), ("run_start",), {"_run_day": "unix_date(date(run_start))"})
 SESSION_ROWS = Series(
     ("session_id",),

@@ -89,7 +89,11 @@ def activity_by_span(monthly: DataFrame) -> DataFrame:
 
 
 def archive_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Compact the uploads into a monthly archive and account for every row in a manifest."""
+    """Compact the uploads into a monthly archive and account for every row in a manifest.
+
+    The manifest has a row per month of arrival, in which repeats, quarantined lines and records add
+    up to `n_raw`.
+    """
     uploads, folder = read_uploads(spark, data_dir), f"{output_folder(spark, out)}/archive"
     archive = Archive(spark, folder)
     archive.replace(uploads)
@@ -98,7 +102,10 @@ def archive_records(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def approx_activity_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Estimate the distinct runs and trials per month, year and overall from stored sketches."""
+    """Estimate the distinct runs and trials per month, year and overall from stored sketches.
+
+    A run that crosses months counts once in their year. `n_rows` is exact and includes copies.
+    """
     summaries = Table(spark, f"{output_folder(spark, out)}/monthly_activity", MONTHLY_ACTIVITY)
     summaries.replace(monthly_activity(read_uploads(spark, data_dir)))
     return activity_by_span(summaries.read())

@@ -97,17 +97,28 @@ def reconcile_trials(entries: DataFrame, uploads: DataFrame, files: DataFrame) -
 
 
 def run_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every raw file which lines, cells and columns staging would not use."""
+    """Tell for every raw file which lines, cells and columns staging would not use.
+
+    `status` is 'stray' for a name that is no run's, 'no_records' or 'ok'. `absent` lists the
+    readings without a header, and `n_ignored` counts unknown or repeated headers.
+    """
     return audit_files(read_table(spark, data_dir, "run_files"))
 
 
 def header_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the channels that run files log under a wrong unit or spelling, and since when."""
+    """Find the channels that run files log under a wrong unit or spelling, and since when.
+
+    One row per distinct header, with its `verdict` against the catalogue. Staging reads only those
+    that are 'known'.
+    """
     catalogue = read_table(spark, data_dir, "column_catalogue")
     return audit_headers(read_table(spark, data_dir, "run_files"), catalogue)
 
 
 def trial_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unlisted trials, listed trials without runs, and runs that started on another day."""
+    """Find unlisted trials, listed trials without runs, and runs that started on another day.
+
+    One row per trial that the list, the uploads or the file folders know of.
+    """
     entries, files = (read_table(spark, data_dir, name) for name in ("trials", "run_files"))
     return reconcile_trials(entries, read_uploads(spark, data_dir), files)

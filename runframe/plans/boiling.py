@@ -106,7 +106,7 @@ def split_superheat(results: DataFrame) -> DataFrame:
 def compare_surfaces(results: DataFrame, band_width: int = FLUX_BAND_WIDTH) -> DataFrame:
     """Superheat per flux band, surface and joint (and 'all' joints), relative to the control."""
     usable = results.where(f"{GOOD_AND_FITTED} and q_s >= 0").withColumns({
-        "flux_band": F.expr(f"int({band_width} * floor(q_s / {band_width}))"),
+        "flux_band": F.expr(f"try_cast({band_width}d * floor(q_s / {band_width}) as int)"),
         "weight": F.expr("pow(dt_err, -2)"),
     })
     cells = (
@@ -179,39 +179,62 @@ def balance_trials(results: DataFrame, rod: Rod = DEFAULT.rod) -> DataFrame:
 
 
 def boiling_curves(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Lay out each trial's boiling curve, with its rising and falling branch."""
+    """Lay out each trial's boiling curve, with its rising and falling branch.
+
+    One row per fitted result. `htc` is in W/(m^2 K), and `reversal` marks a step in which flux and
+    superheat moved in opposite directions.
+    """
     return curve_points(results_of(spark, data_dir, settings))
 
 
 def boiling_hysteresis(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Measure how much the superheat differs between falling and rising power at equal flux."""
+    """Measure how much the superheat differs between falling and rising power at equal flux.
+
+    One row per run after its trial's highest flux, with `hysteresis` in kelvin.
+    """
     return branch_gaps(results_of(spark, data_dir, settings))
 
 
 def surface_constants(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Reduce each good trial's curve to a Rohsenow surface constant and a joint resistance."""
+    """Reduce each good trial's curve to a Rohsenow surface constant and a joint resistance.
+
+    A lower constant means a surface that boils more readily; polished copper has about 0.013.
+    """
     return split_superheat(results_of(spark, data_dir, settings))
 
 
 def surface_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Compare the superheat of control, porous and hybrid surfaces at like heat flux."""
+    """Compare the superheat of control, porous and hybrid surfaces at like heat flux.
+
+    One row per flux band, surface and joint, from good results, with the joint 'all' for totals. A
+    `ratio_to_control` below 1 is an improvement.
+    """
     return compare_surfaces(results_of(spark, data_dir, settings))
 
 
 def setup_repeatability(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Follow the superheat from trial to trial on the same hardware, to show scatter and ageing."""
+    """Follow the superheat from trial to trial on the same hardware, to show scatter and ageing.
+
+    One row per good trial that spans 10 W/cm^2, with its superheat there, that of the set-up's
+    previous use, and the set-up's median.
+    """
     trials = valid_trials(read_table(spark, data_dir, "trials"))
     return setup_history(results_of(spark, data_dir, settings), trials)
 
 
 def energy_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Set each trial's electrical power against the heat that reached the water."""
+    """Set each trial's electrical power against the heat that reached the water.
+
+    One row per trial with powered, fitted results. `leak` is in watts per kelvin of the heater
+    block above the air, and `n_impossible` counts runs that gave out less than nothing or more than
+    they took in.
+    """
     return balance_trials(results_of(spark, data_dir, settings), settings.rod)

@@ -122,22 +122,38 @@ def setpoint_holds(log: DataFrame, band: float = SETTLED_KELVIN) -> DataFrame:
 
 
 def compare_row_fits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Set the surface temperature fitted to each controller row beside the one it logged."""
+    """Set the surface temperature fitted to each controller row beside the one it logged.
+
+    This shows how good the controller's quick estimate is. `row_no` counts a session's rows from 0,
+    and the fitted columns are null where the fit fails.
+    """
     log = read_table(spark, data_dir, "control_log")
     return fit_each_row(log, Apparatus.read(spark, data_dir), settings)
 
 
 def control_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rod's temperature profile at regular row positions of each controller session."""
+    """Give the rod's temperature profile at regular row positions of each controller session.
+
+    One row per checkpoint and sensor, with the logged surface temperature as a sensor at `x` = 0.
+    `mean_onward` averages from there to the end of the session.
+    """
     log = read_table(spark, data_dir, "control_log")
     return checkpoint_profiles(log, Apparatus.read(spark, data_dir))
 
 
 def level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each controller session into plateaus, so that they can be averaged like runs."""
+    """Cut each controller session into plateaus, so that they can be averaged like runs.
+
+    One row per plateau of the logged surface temperature, numbered from 1. The setpoint plays no
+    part, so plateaus that the controller did not intend are found too.
+    """
     return surface_plateaus(read_table(spark, data_dir, "control_log"))
 
 
 def setpoint_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge how closely and how soon the controller held each setpoint."""
+    """Judge how closely and how soon the controller held each setpoint.
+
+    One row per unbroken hold of a setpoint. `settle_seconds` is how long it took to stay within
+    half a kelvin for good, and null if it never did.
+    """
     return setpoint_holds(read_table(spark, data_dir, "control_log"))

@@ -117,23 +117,39 @@ def remove_spikes(run: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def sensor_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Find the stretches that repair has to bridge in each water and pressure channel."""
+    """Find the stretches that repair has to bridge in each water and pressure channel.
+
+    One row per run, sensor and stretch. `held_value` is what repair would fill in, and `recovered`
+    tells whether the sensor came back before the run ended.
+    """
     return find_outages(read_uploads(spark, data_dir), settings)
 
 
 def logging_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per run on repeated, empty and late lines, and on faults of the logger's clock."""
+    """Report per run on repeated, empty and late lines, and on faults of the logger's clock.
+
+    A step is the seconds from one record to the next in line order. A line is late if it arrived
+    over an hour after it was logged.
+    """
     return upload_health(read_uploads(spark, data_dir))
 
 
 def steady_state_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Check from each sensor's drift whether the rod had settled by a run's tail."""
+    """Check from each sensor's drift whether the rod had settled by a run's tail.
+
+    One row per run and metal sensor. `drift` is in kelvin per minute and needs three distinct
+    times; without it `steady` is null.
+    """
     return tail_drift(tails_of(spark, data_dir, settings))
 
 
 def despike_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove spikes from the metal temperatures, with a numpy function applied to each run."""
+    """Remove spikes from the metal temperatures, with a numpy function applied to each run.
+
+    One row per record; `n_replaced` counts its spikes. The two records at either end of a run never
+    change.
+    """
     rows = records(read_uploads(spark, data_dir), METAL_SENSORS)
     return per_run(rows, remove_spikes, DESPIKED, reach=SPIKE_REACH, as_arrays=True)

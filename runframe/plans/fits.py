@@ -96,19 +96,30 @@ def sensor_residuals(fitted: DataFrame, settings: Settings = DEFAULT) -> DataFra
 
 
 def fin_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Fit every run for its surface temperature, heat flux and side-loss coefficient."""
+    """Fit every run for its surface temperature, heat flux and side-loss coefficient.
+
+    Unlike the main job this validates nothing. `t_s` is in Celsius, `q_s` in W/cm^2 and `h_a` in
+    W/(m^2 K); all are null for a failed fit.
+    """
     fitted = fit_fin(profiles_of(spark, data_dir, settings), settings)
     return fitted.select(*RUN, "n_points", "n_sensors", *PARAMETERS)
 
 
 def fit_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Give the three fitted values of every run their 95% errors."""
+    """Give the three fitted values of every run their 95% errors.
+
+    They follow from the sensors' stated errors, not from the residuals. `ts_qs_corr` tells how far
+    an error in one of the two goes with one in the other.
+    """
     fitted = fit_fin(profiles_of(spark, data_dir, settings), settings)
     return fitted.select(*RUN, *FIT_ERRORS, "ts_qs_corr")
 
 
 def linear_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Extrapolate each run's rod temperatures to the surface along a straight line."""
+    """Extrapolate each run's rod temperatures to the surface along a straight line.
+
+    This needs only two sensors. Its gap to `fin_fit` shows how much the side loss matters.
+    """
     flux_per_slope, factor = f"k_mean / {CM2_PER_M2}d", f"{settings.coverage_factor}d"
     return fit_line(profiles_of(spark, data_dir, settings), settings).selectExpr(
         *RUN,
@@ -123,7 +134,11 @@ def linear_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT)
 def tail_length_sweep(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Show how surface temperature and heat flux depend on the number of records averaged."""
+    """Show how surface temperature and heat flux depend on the number of records averaged.
+
+    One row per run and tail length. Longer tails shrink the instrument error but reach further into
+    the transient.
+    """
     uploads, apparatus = read_uploads(spark, data_dir), Apparatus.read(spark, data_dir)
     return sweep_tail_lengths(uploads, apparatus, SWEPT_TAIL_LENGTHS, settings)
 
@@ -131,7 +146,11 @@ def tail_length_sweep(
 def trial_shared_loss_fit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Fit the runs of each trial with one side loss, as its insulation stays the same."""
+    """Fit the runs of each trial with one side loss, as its insulation stays the same.
+
+    One row per run whose own fit succeeds. Runs at low power say little about the loss, and gain
+    most from sharing it.
+    """
     profiles = profiles_of(spark, data_dir, settings)
     sound = fit_fin(profiles, settings).where(FITTED).select(*profiles.columns)
     fitted = fit_shared_loss(materialise(sound, "profiles"), "trial_id", settings)
@@ -141,13 +160,19 @@ def trial_shared_loss_fit(
 def sensor_dropout_fits(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Refit every run without each sensor in turn, to see how much rests on a single one."""
+    """Refit every run without each sensor in turn, to see how much rests on a single one.
+
+    Five rows per run that has all five sensors, named by the one `left_out`.
+    """
     fitted = fit_without_each_sensor(profiles_of(spark, data_dir, settings), settings)
     return fitted.select(*RUN, "left_out", "n_points", "t_s", "q_s")
 
 
 def sensor_bias(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Find badly seated sensors from their residuals over a whole trial."""
+    """Find badly seated sensors from their residuals over a whole trial.
+
+    One row per trial and sensor. It is `suspect` if its mean residual exceeds its stated error.
+    """
     fitted = fit_fin(profiles_of(spark, data_dir, settings), settings)
     sensors = sensor_residuals(fitted, settings).groupBy("trial_id", "sensor").agg(
         F.expr("count(*) as n_runs"),

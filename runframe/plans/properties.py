@@ -64,7 +64,11 @@ def conductivity_of_run(settings: Settings) -> list[Column]:
 def water_temperature(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Estimate every record's bath temperature from the water sensors and from the pressure."""
+    """Estimate every record's bath temperature from the water sensors and from the pressure.
+
+    `t_w` is the mean of the two estimates and `t_w_diff` their gap. Nothing is repaired, so an
+    implausible pressure leaves both null.
+    """
     rows = each_line_once(record_lines(read_uploads(spark, data_dir)).select(*LINE, *BATH_SENSORS))
     estimates = with_water_temperature(rows, settings)
     return estimates.select(*LINE, "t_w_mean", "t_sat", "t_w", "t_w_diff")
@@ -73,12 +77,20 @@ def water_temperature(
 def water_sensor_offsets(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Calibrate each trial's water sensors against the boiling point at the measured pressure."""
+    """Calibrate each trial's water sensors against the boiling point at the measured pressure.
+
+    One row per trial and sensor, in kelvin. If all three are low by the same amount, the bath was
+    subcooled or the pressure gauge is off.
+    """
     return offsets_from_saturation(read_uploads(spark, data_dir), settings)
 
 
 def rod_conductivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Look up the rod's conductivity over each run's tail."""
+    """Look up the rod's conductivity over each run's tail.
+
+    One row per run. The fit uses `k_mean` and the results report `k_first`; both are the default if
+    no record has its outer two sensors.
+    """
     apparatus = Apparatus.read(spark, data_dir)
     rows = with_conductivity(tails_of(spark, data_dir, settings), apparatus, settings)
     return rows.groupBy(*RUN).agg(F.count("k").alias("n_values"), *conductivity_of_run(settings))

@@ -110,7 +110,12 @@ def results_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT)
 def run_results(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """Stage, repair, check and fit all uploaded runs, and publish one row for each sound one."""
+    """Stage, repair, check and fit all uploaded runs, and publish one row for each sound one.
+
+    A row holds the trial's details, the tail's mean readings, the bath temperature `t_w`, the
+    fitted parameters with their errors, and the superheat `dt`. A failed fit leaves nulls. Runs
+    that fail validation go to a quarantine instead.
+    """
     folder = output_folder(spark, out)
     staged = staged_tails_table(spark, folder).replace(tails_of(spark, data_dir, settings))
     output = ResultTables.in_folder(spark, folder)

@@ -1,12 +1,12 @@
 select *, row_number() over (partition by session_id order by logged_at) - 1 as row_no
 from (
   select distinct session_id, logged_at,
-    if(isnan(t_1), null, t_1) as t_1,
-    if(isnan(t_2), null, t_2) as t_2,
-    if(isnan(t_3), null, t_3) as t_3,
-    if(isnan(t_4), null, t_4) as t_4,
-    if(isnan(t_5), null, t_5) as t_5,
-    if(isnan(t_s_logged), null, t_s_logged) as t_s_logged,
-    if(isnan(setpoint), null, setpoint) as setpoint
+    if(isfinite(t_1), t_1, null) as t_1,
+    if(isfinite(t_2), t_2, null) as t_2,
+    if(isfinite(t_3), t_3, null) as t_3,
+    if(isfinite(t_4), t_4, null) as t_4,
+    if(isfinite(t_5), t_5, null) as t_5,
+    if(isfinite(t_s_logged), t_s_logged, null) as t_s_logged,
+    if(isfinite(setpoint), setpoint, null) as setpoint
   from control_log
 )

@@ -11,5 +11,6 @@ select * exclude (time_cell),
   case when regexp_full_match(time_cell, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?')
     then try_cast(time_cell as timestamp)
   end as logged_at,
-  if(isfinite(try_cast(cell as double)), try_cast(cell as double), null) as amount
+  if(isfinite(try_cast(cell as double)) and not contains(cell, '_'), try_cast(cell as double), null)
+    as amount
 from named

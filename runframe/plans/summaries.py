@@ -60,22 +60,36 @@ def thin_trace(uploads: DataFrame, reading: str = "t_5", slices: int = 16) -> Da
 
 
 def run_tails(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Keep the last records of every uploaded run, the part that is averaged and fitted."""
+    """Keep the last records of every uploaded run, the part that is averaged and fitted.
+
+    They are chosen by line number, once copies and empty lines are gone, and are not repaired.
+    """
     return tails_of(spark, data_dir, settings)
 
 
 def tail_confidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Average every reading over each run's tail and say how far the average can be trusted."""
+    """Average every reading over each run's tail and say how far the average can be trusted.
+
+    One row per run and reading. `half_width` comes from the observed scatter, and
+    `instrument_half_width` from the stated error of a rod sensor.
+    """
     return tail_half_widths(tails_of(spark, data_dir, settings), settings)
 
 
 def catalogue_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every complete run with the aggregates that the column catalogue names."""
+    """Summarise every complete run with the aggregates that the column catalogue names.
+
+    One row per run and reading, unrepaired. An aggregate that the library does not know stops the
+    job.
+    """
     return summarise_by_catalogue(read_uploads(spark, data_dir), read_catalogue(spark, data_dir))
 
 
 def channel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe each reading of each trial, with exact quartiles and its tenth record's value."""
+    """Describe each reading of each trial, with exact quartiles and its tenth record's value.
+
+    One row per trial and reading, unrepaired, so impossible values show up in the extremes.
+    """
     rows = materialise(records(read_uploads(spark, data_dir), READINGS), "records")
     tenth = nth_row(rows, ["trial_id"], ["run_start", "line_no"], 10).select(
         "trial_id", one_row_each(READINGS, "quantity", tenth_value="{0}")
@@ -84,12 +98,20 @@ def channel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plot_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin each run's trace of the sensor next to the surface for plotting, keeping its peaks."""
+    """Thin each run's trace of the sensor next to the surface for plotting, keeping its peaks.
+
+    Up to sixteen rows per run, each with the lowest and highest `t_5` of its slice and the lines at
+    which they first occur.
+    """
     return thin_trace(read_uploads(spark, data_dir))
 
 
 def approx_channel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the 1%, 50% and 99% points of every reading per rod, to review allowed ranges."""
+    """Estimate the 1%, 50% and 99% points of every reading per rod, to review allowed ranges.
+
+    Estimates are actual values within 0.1% of the wanted rank. Records of unlisted or invalid
+    trials count under the rod 'unknown'.
+    """
     rods = valid_trials(read_table(spark, data_dir, "trials")).select("trial_id", "rod")
     rows = records(read_uploads(spark, data_dir), READINGS)
     sketch = f"percentile_approx({{0}}, array(0.01d, 0.5d, 0.99d), {CHANNEL_SKETCH_ACCURACY})"

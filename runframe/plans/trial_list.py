@@ -74,19 +74,30 @@ def readings_by_sensor(
 
 
 def load_trials(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish one checked row per trial, with defaults filled in."""
+    """Publish one checked row per trial, with defaults filled in.
+
+    A trial's first entry decides. If it is invalid the trial is left out, even if a later entry is
+    sound.
+    """
     entries = read_table(spark, data_dir, "trials")
     dimension, _ = publish_trials(entries, f"{output_folder(spark, out)}/trial_list")
     return dimension.read()
 
 
 def trial_entry_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fields of the trial list that are missing, not allowed, or repeat a trial."""
+    """List the fields of the trial list that are missing, not allowed, or repeat a trial.
+
+    One row per entry and field, so that whoever keeps the list can mend it. Codes must match
+    exactly.
+    """
     return entry_violations(read_table(spark, data_dir, "trials"))
 
 
 def sensor_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Give each trial's rod sensors their metres from the surface and their measuring error."""
+    """Give each trial's rod sensors their metres from the surface and their measuring error.
+
+    The coupon's length adds to every position. A trial with an unknown rod or coupon has no rows.
+    """
     return (
         Apparatus.read(spark, data_dir)
         .positions()
@@ -99,6 +110,9 @@ def sensor_positions(spark: SparkSession, data_dir: str, settings: Settings = DE
 def sensor_readings_long(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Reshape all rod temperatures into one row per reading, with its position and error."""
+    """Reshape all rod temperatures into one row per reading, with its position and error.
+
+    This covers all records, not only tails, as input for models that the library does not have.
+    """
     uploads, apparatus = read_uploads(spark, data_dir), Apparatus.read(spark, data_dir)
     return readings_by_sensor(uploads, apparatus, settings)

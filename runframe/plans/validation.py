@@ -18,7 +18,8 @@ from runframe.sources.trials import listed_trials
 
 TRIALS_PER_SECTION = 4096
 
-# All staged records as one sequence, in blocks of one trial's runs of one day.
+# All staged records as one sequence, in blocks of one trial's runs of one day. Only the top level
+# meets in one task, with four numbers per section: a few megabytes for a billion trials.
 WHOLE_TABLE = Series(
     keys=(),
     order=(*RUN, "line_no"),
@@ -84,12 +85,20 @@ def check_records(uploads: DataFrame, settings: Settings = DEFAULT) -> DataFrame
 def record_check_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Count, for every declared check, the raw records and the runs that fail it."""
+    """Count, for every declared check, the raw records and the runs that fail it.
+
+    One row per quantity and check, before any repair. A missing value fails 'present' and is not
+    tested by the others.
+    """
     return check_records(read_as_stored(spark, data_dir, "run_records"), settings)
 
 
 def repair_tails(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Repair the water and pressure readings of all tails, borrowing across runs if need be."""
+    """Repair the water and pressure readings of all tails, borrowing across runs if need be.
+
+    The tails form one sequence by trial, run and line, as in the main job. `n_filled` counts the
+    values that a record borrowed.
+    """
     staged = materialise(tails_of(spark, data_dir, settings), "tails")
     return repair_staged(staged, settings).select(*RECORD, "n_filled")
 
@@ -97,14 +106,22 @@ def repair_tails(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def repair_within_runs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
-    """Repair the water and pressure readings of complete logs, each run from its own values."""
+    """Repair the water and pressure readings of complete logs, each run from its own values.
+
+    One row per record. `n_filled` counts its borrowed values, and `n_unfilled` the bad ones with no
+    good value before them.
+    """
     rows = records(read_uploads(spark, data_dir), BATH_SENSORS)
     repaired = fill_forward(rows, RUN_LINES, settings.allowed_ranges)
     return repaired.select(*RUN, "line_no", *BATH_SENSORS, "n_filled", "n_unfilled")
 
 
 def rejected_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """List the runs that cannot give a result even after repair, and why."""
+    """List the runs that cannot give a result even after repair, and why.
+
+    `reason` is the first of 'unknown_trial', 'invalid_trial', 'missing_reading' and
+    'water_mismatch' that applies. All other runs have a result.
+    """
     staged = materialise(tails_of(spark, data_dir, settings), "tails")
     trials = listed_trials(read_table(spark, data_dir, "trials")).select("trial_id", "valid")
     judged = judge_runs(repair_staged(staged, settings), trials, settings)

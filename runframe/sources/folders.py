@@ -27,13 +27,21 @@ def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     Also gives `file_size` and `modified_at`. A file is opened only if its content is selected.
     """
     return _load(spark, spark.read.format("binaryFile"), folder, glob).select(
-        _relative_path(spark, folder).alias("file_path"),
+        _relative_path(spark, folder, "_metadata.file_path").alias("file_path"),
         F.col("content").cast("string").alias("file_content"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("modificationTime").alias("modified_at"),
     )
 
 
+def file_states(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """What tells whether a file has changed: its content or, if it is large, its size and time."""
+    is_large = F.col("file_size") > whole_file_bytes
+    stamp = "file_size || '@' || unix_micros(modified_at)"
+    small = files.where(~is_large).selectExpr("file_path", "file_content as state")
+    return small.union(files.where(is_large).selectExpr("file_path", stamp))
+
+
 def read_headed_files(
     spark: SparkSession,
     folder: str,
@@ -54,12 +62,14 @@ def read_headed_files(
         return whole
     lines = _load(spark, spark.read.format("text").option("lineSep", "\n"), folder, glob)
     large = lines.where(F.col("_metadata.file_size") > whole_file_bytes).select(
-        _relative_path(spark, folder).alias("file_path"),
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         "value",
     )
-    pieces = _headed_pieces(large, lines_per_piece)
+    pieces = _headed_pieces(large, lines_per_piece).withColumn(
+        "file_path", _relative_path(spark, folder, "file_path")
+    )
     return whole.selectExpr("*", "0L as lines_before").unionByName(pieces)
 
 
@@ -78,7 +88,8 @@ def _headed_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
         (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("offset"),
         F.first("first_line").over(in_file).alias("header"),
     )
-    return pieces.join(places.repartition(*piece), piece).selectExpr(
+    # Stored text can look small enough to broadcast, which would leave all of it to one task.
+    return pieces.join(places.hint("shuffle_hash"), piece).selectExpr(
         "file_path",
         r"concat_ws('\n', if(offset = 0, null, header), lines, '') as file_content",
         "greatest(offset - 1, 0) as lines_before",
@@ -93,9 +104,9 @@ def _load(spark: SparkSession, reader: DataFrameReader, folder: str, glob: str)
         return reader.load(folder, recursiveFileLookup=True, pathGlobFilter=glob)
 
 
-def _relative_path(spark: SparkSession, folder: str) -> Column:
+def _relative_path(spark: SparkSession, folder: str, uri: str) -> Column:
     depth = urlsplit(filesystem.qualified_uri(spark, folder)).path.rstrip("/").count("/")
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}", "")
+    encoded = F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     for plain, escaped in reversed(_ESCAPES.items()):
         path = F.replace(path, F.lit(escaped), F.lit(plain))

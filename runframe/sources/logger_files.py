@@ -157,12 +157,8 @@ def _lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def _body_lines() -> Column:
-    return F.expr(r"""
-        slice(
-            split(if(endswith(file_content, '\n'), left(file_content, length(file_content) - 1),
-                     file_content), '\n'),
-            2, 2147483646)
-    """)
+    """The lines after the header. A final line ending stays with its line and starts no new one."""
+    return F.slice(F.split("file_content", r"\n(?!\z)"), 2, 2**31 - 2)
 
 
 def _cells(line: Column) -> Column:
@@ -170,7 +166,7 @@ def _cells(line: Column) -> Column:
         inner = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
         return F.when(cell.rlike(_QUOTED_CELL), inner).otherwise(cell)
 
-    line = F.rtrim(line, F.lit("\r"))
+    line = F.rtrim(line, F.lit("\r\n"))
     careful = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))
     return F.when(line.contains('"'), F.transform(careful, unquoted)).otherwise(F.split(line, ","))
 

@@ -99,6 +99,10 @@ def _last_few(points: str) -> str:
 def stream_overheat_alerts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """Raise an alert for each run whose temperature next to the surface starts to run away."""
+    """Raise an alert for each run whose temperature next to the surface starts to run away.
+
+    A record alarms if it ends three rises in a row, each above a kelvin and above the one before.
+    One row per run with an alarm.
+    """
     job = OverheatAlerts(spark, f"{output_folder(spark, out)}/overheat_alerts", settings)
     return replay_uploads(job, data_dir)

@@ -100,7 +100,10 @@ class FileAverages(StreamJob):
 def stream_tail_means(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """Keep the averages over every run's tail current while its lines arrive."""
+    """Keep the averages over every run's tail current while its lines arrive.
+
+    One row per run, the same as averaging `run_tails` whatever the order of arrival.
+    """
     job = TailMeans(spark, f"{output_folder(spark, out)}/tail_means", settings)
     return replay_uploads(job, data_dir)
 
@@ -108,7 +111,11 @@ def stream_tail_means(
 def stream_file_changes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """Keep per-run averages current while run files are uploaded, replaced and deleted."""
+    """Keep per-run averages current while run files are uploaded, replaced and deleted.
+
+    One row per file that has records. `n_records` counts all of them, and the temperatures are
+    means over its tail.
+    """
     job = FileAverages(spark, f"{output_folder(spark, out)}/file_changes", settings)
     job.load(read_table(spark, data_dir, "run_files"))
     changes = read_table(spark, data_dir, job.source)

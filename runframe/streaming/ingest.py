@@ -65,6 +65,10 @@ class Ingest(StreamJob):
 def stream_ingest_records(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """Take in uploads as a stream, and count per trial what was accepted and what was not."""
+    """Take in uploads as a stream, and count per trial what was accepted and what was not.
+
+    Each line is stored once under its `outcome`: 'no_time', 'no_reading', 'incomplete',
+    'out_of_range' or 'accepted'.
+    """
     job = Ingest(spark, f"{output_folder(spark, out)}/ingest_records", settings)
     return replay_uploads(job, data_dir)

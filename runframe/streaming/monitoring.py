@@ -166,7 +166,11 @@ class SurfaceEstimates(StreamJob):
 def stream_window_health(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """Watch each trial's bath in sliding ten-minute windows as its records arrive."""
+    """Watch each trial's bath in sliding ten-minute windows as its records arrive.
+
+    One row per trial and window with a record. Bath means use plausible values only, and `n_bad`
+    counts the records that lack one.
+    """
     job = BathHealth(spark, f"{output_folder(spark, out)}/window_health", settings)
     return replay_uploads(job, data_dir)
 
@@ -174,7 +178,10 @@ def stream_window_health(
 def stream_logging_sessions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """Group each trial's arriving records into periods of unbroken logging."""
+    """Group each trial's arriving records into periods of unbroken logging.
+
+    One row per period. A pause of over ten minutes ends it, unless a late record fills the gap.
+    """
     job = LoggingPeriods(spark, f"{output_folder(spark, out)}/logging_sessions", settings)
     return replay_uploads(job, data_dir)
 
@@ -182,7 +189,11 @@ def stream_logging_sessions(
 def stream_surface_estimates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
 ) -> DataFrame:
-    """Keep each run's latest and highest estimate of the surface temperature."""
+    """Keep each run's latest and highest estimate of the surface temperature.
+
+    Every record with two placed rod sensors gives one, so operators need not wait for the run to
+    end.
+    """
     positions = materialise(Apparatus.read(spark, data_dir).positions(), "positions")
     folder = f"{output_folder(spark, out)}/surface_estimates"
     return replay_uploads(SurfaceEstimates(spark, folder, settings, positions=positions), data_dir)

@@ -3,7 +3,7 @@ from datetime import timedelta
 import pytest
 
 from runframe.functions.physics import nucleate_superheat
-from runframe.plans.boiling import branch_gaps, split_superheat
+from runframe.plans.boiling import branch_gaps, compare_surfaces, split_superheat
 from runframe.plans.comparison import rank_among_curves
 from runframe.schemas import RESULT
 from runframe.sources.figures import POINT
@@ -56,3 +56,10 @@ def test_only_curves_strictly_below_a_result_count(spark):
         (4, 3),
         (0, 0),
     ]
+
+
+def test_a_result_from_overloaded_sensors_stops_nothing(spark):
+    results = frame(spark, curve(1, (9.9e37, 9.9e37)), RESULT)
+    assert tuples(compare_surfaces(results), "flux_band", "n_runs") == [(None, 1)] * 2
+    ranks = rank_among_curves(results, frame(spark, [], POINT))
+    assert tuples(ranks, "superheat", "n_curves") == [(None, 0)]

@@ -52,7 +52,7 @@ def test_groups_of_many_chunks_stay_near_the_optimum(spark):
 def test_sessions_are_covered_by_numbered_segments_the_same_way_each_time(spark, awkward_dir):
     logged = database(awkward_dir).sql("""
         select distinct session_id, logged_at, t_s_logged from control_log
-        where not isnan(t_s_logged) order by all
+        where isfinite(t_s_logged) order by all
     """).df()
     found = level_segments(spark, awkward_dir)
     segments = found.toPandas().sort_values("segment_no")

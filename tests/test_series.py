@@ -112,6 +112,15 @@ def test_a_hot_key_is_split_in_a_join_with_freshly_grouped_details(spark, one_lo
         assert "skew=true" in final_plan(join_details(one_long_group, details, ["key"]))
 
 
+def test_a_join_hands_no_hot_key_on_to_the_next_step(spark, one_long_group):
+    details = spark.range(3).selectExpr("int(id) as key", "id + 5 as detail")
+    with configured(spark, {**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_details(one_long_group, details, ["key"])
+        scanned = series.scan(joined, GROUPS, place=series.position()).where("place = line_no")
+        assert scanned.count() == 400_000
+        assert largest_share_of_a_task(scanned) < 0.3
+
+
 def test_copies_and_empty_lines_take_no_place_in_a_tail(spark):
     nothing = dict.fromkeys(list(upload(1))[5:], float("nan"))
     lines = [

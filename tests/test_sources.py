@@ -1,5 +1,6 @@
 import csv
 import io
+import os
 from datetime import datetime
 from itertools import groupby
 from operator import itemgetter
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from runframe.sources.figures import toml_value
-from runframe.sources.folders import read_files, read_headed_files, unpack
+from runframe.sources.folders import file_states, read_files, read_headed_files, unpack
 from runframe.sources.logger_files import last_records, parse_records, read_run_folders
 from runframe.sources.tables import MAX_CONFIGURATION_ROWS, configuration_rows, read_sheet
 from tests.awkward import HEADER, LOGGER_FILES, SERIES
@@ -58,6 +59,14 @@ def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path):
     assert tails_from_pieces == tuples(last_records(whole, ["file_path"], 5))
 
 
+def test_a_large_file_is_not_opened_to_tell_whether_it_changed(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("abcd")
+    (tmp_path / "small.csv").write_text("abc")
+    os.utime(tmp_path / "large.csv", (7, 7))
+    states = file_states(read_files(spark, str(tmp_path)), whole_file_bytes=3)
+    assert tuples(states) == [("large.csv", "4@7000000"), ("small.csv", "abc")]
+
+
 def test_the_last_records_are_found_behind_any_amount_of_junk(spark):
     texts = [*LOGGER_FILES, f"{HEADER}\n{SERIES}" + "2024-03-01T10:00:00,OVER,\n\n,1,1\n" * 500]
     rows = [{"file_name": str(number), "file_content": text} for number, text in enumerate(texts)]
