@@ -45,7 +45,7 @@ def run_study(options: argparse.Namespace) -> None:
     reader = partial(read_sheet if options.csv else read_table, spark, options.tables)
     folders = (options.runs, options.benchmarks, options.literature)
     inputs = StudyInputs(*folders, Apparatus(cache(reader)))
-    study = Study(spark, inputs, options.out, options.settings)
+    study = Study(spark, inputs, options.out, options.settings, options.plots)
     for name, computed in study.run(options.target).items():
         state = "computed" if computed else "up to date"
         print(f"{name:22}{state:12}{study.stages[name].output.location()}")
@@ -110,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--tables", required=True, help="folder of trial list and hardware tables")
     option("--csv", action="store_true", help="those tables are CSV, not Parquet")
     option("--out", required=True, help="folder for the outputs of all stages")
+    option("--plots", action="store_true", help="also write the data behind the plots")
     option("--target", help="run only this stage and those it builds on")
 
     option = add_command("absorb", absorb)

@@ -23,7 +23,7 @@ from runframe.sources.trials import valid_trials
 REGIMES = 4
 REGIME_FEATURES = {"near_temp": "t_5", "rod_drop": "t_1 - t_5", "block_drop": "t_0 - t_1"}
 CLUSTERING_SEEDS = (1, 2, 3)
-RUNS_PER_PARTITION = 50_000
+RUNS_PER_PARTITION, MAX_PARTITIONS = 50_000, 10_000
 
 MIN_PROFILES_PER_ROD = 20
 # The 99.9% point of chi-squared with six degrees of freedom.
@@ -42,7 +42,8 @@ def cluster_runs(tail_records: DataFrame, n_regimes: int = REGIMES) -> DataFrame
     if not scaled:
         return runs.withColumn("regime", F.lit(0))
     # The seeding samples rows by position, so they are laid out by their keys alone.
-    laid_out = runs.repartition(n_runs // RUNS_PER_PARTITION + 1, *RUN).sortWithinPartitions(*RUN)
+    partitions = min(n_runs // RUNS_PER_PARTITION + 1, MAX_PARTITIONS)
+    laid_out = runs.repartition(partitions, *RUN).sortWithinPartitions(*RUN)
     vector = array_to_vector(F.array(*map(F.expr, scaled))).alias("features")
     model = _best_clustering(laid_out.select(vector), n_regimes)
     assigned = model.transform(runs.select("*", vector))

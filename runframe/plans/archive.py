@@ -58,11 +58,11 @@ class Archive:
 
     def _sorted_out(self, uploads: DataFrame) -> list[tuple[SlicedTable, DataFrame]]:
         dated = uploads.selectExpr("*", MONTH_OF_ARRIVAL)
-        judged = without_nan(dated).withColumn("reason", why_no_record())
+        lines = without_nan(dated).withColumn("reason", why_no_record())
         # With the month among the keys, a filter on it applies before the shuffle.
         keys = ["month_start", *LINE]
         return [
-            (self.quarantine, judged.where("reason is not null").dropDuplicates(keys)),
+            (self.quarantine, lines.where("reason is not null").dropDuplicates(keys)),
             (self.records, record_lines(dated).dropDuplicates(keys)),
         ]
 

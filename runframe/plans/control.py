@@ -151,7 +151,7 @@ def level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def setpoint_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge how closely and how soon the controller held each setpoint.
+    """Measure how closely and how soon the controller held each setpoint.
 
     One row per unbroken hold of a setpoint. `settle_seconds` is how long it took to stay within
     half a kelvin for good, and null if it never did.

@@ -10,7 +10,7 @@ from runframe.fitting.rod import fit_rod
 from runframe.operators import checks
 from runframe.operators.joins import join_details
 from runframe.plans.properties import conductivity_of_run, with_conductivity
-from runframe.plans.validation import judge_runs, reading_checks, repair_staged
+from runframe.plans.validation import assess_runs, reading_checks, repair_staged
 from runframe.schemas import HARDWARE, READINGS, RECORD, RESULT, ROD_SENSORS, RUN, RUN_KEY
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise, output_folder
@@ -45,11 +45,11 @@ def staged_tails_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def average_runs(staged: DataFrame, apparatus: Apparatus, settings: Settings) -> DataFrame:
-    """Repair, average and judge the staged records. Each row is also a profile, ready to fit."""
+    """Repair, average and assess the staged records. Each row is also a profile, ready to fit."""
     repaired = with_conductivity(repair_staged(staged, settings), apparatus, settings)
     means = [F.expr(f"avg({name}) as {name}") for name in (*READINGS, "t_w")]
     aggregates = [*means, *sensor_counts(), *conductivity_of_run(settings)]
-    return judge_runs(repaired, apparatus.setups(), settings, *aggregates)
+    return assess_runs(repaired, apparatus.setups(), settings, *aggregates)
 
 
 def finish_results(fitted: DataFrame, settings: Settings) -> DataFrame:

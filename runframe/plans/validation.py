@@ -46,7 +46,7 @@ def repair_staged(staged: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     return fill_forward(staged.select(*RECORD), WHOLE_TABLE, settings.allowed_ranges)
 
 
-def judge_runs(
+def assess_runs(
     repaired: DataFrame, trials: DataFrame, settings: Settings, *aggregates: Column
 ) -> DataFrame:
     """One row per run with its trial's columns and the `reason` to reject it, if there is one.
@@ -124,5 +124,5 @@ def rejected_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """
     staged = materialise(tails_of(spark, data_dir, settings), "tails")
     trials = listed_trials(read_table(spark, data_dir, "trials")).select("trial_id", "valid")
-    judged = judge_runs(repair_staged(staged, settings), trials, settings)
-    return judged.where("reason is not null").select(*RUN, "reason", "n_records", "n_incomplete")
+    runs = assess_runs(repair_staged(staged, settings), trials, settings)
+    return runs.where("reason is not null").select(*RUN, "reason", "n_records", "n_incomplete")

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runframe.operators.reshape import conform
+from runframe.operators.sizing import estimated_bytes
 from runframe.schemas import Schema, ddl
 from runframe.sinks import exchange, filesystem
 
 Verifier = Callable[[DataFrame], object]
 
-_SNAPSHOT = "snapshot"
+_SNAPSHOT, _FOLDED = "snapshot", "folded"
 _MARKER = "_COMPLETE"
 
 
@@ -71,7 +72,8 @@ class Table:
         """The latest complete snapshot and the complete amendments after it, oldest first."""
         found = []
         for name in reversed(self._numbered_names()):
-            if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
+            superseded = found and found[0].endswith(_FOLDED) and not name.endswith(_SNAPSHOT)
+            if not superseded and filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 found.insert(0, f"{self.path}/{name}")
                 if name.endswith(_SNAPSHOT):
                     break
@@ -160,7 +162,7 @@ class KeyedTable(Table):
 
     keys: Sequence[str]
     version: Sequence[str] = ()
-    merges_per_snapshot: int = 16
+    max_merges: int = 16
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """In one atomic step, replace the keys in `upserts` and drop those only in `deletes`.
@@ -215,17 +217,28 @@ class KeyedTable(Table):
         return rows.join(wanted.select(*keys).distinct(), keys, "semi")
 
     def compact(self) -> None:
-        """Fold all merges into a snapshot. Versioned deletions stay, to outvote late changes."""
-        self._complete(self._draft(self._latest() if self.version else self.read(), _SNAPSHOT))
+        """Fold all merges into one or, once they rival the snapshot in size, into a new snapshot.
+
+        Versioned deletions stay, to outvote late changes.
+        """
+        first, *merges = self._writes()
+        snapshot_bytes = estimated_bytes(first) if self.location().endswith(_SNAPSHOT) else 0
+        if merges and sum(map(estimated_bytes, merges)) < snapshot_bytes / 4:
+            self._complete(self._draft(self._newest(merges), _FOLDED))
+        else:
+            self._complete(self._draft(self._latest() if self.version else self.read(), _SNAPSHOT))
 
     def _complete_merge(self, folder: str) -> None:
         self._complete(folder)
-        if len(self.folders()) > self.merges_per_snapshot:
+        if len(self.folders()) > self.max_merges:
             self.compact()
 
+    def _writes(self) -> list[DataFrame]:
+        return [self._read(folder, _deleted="boolean") for folder in self.folders()]
+
     def _latest(self) -> DataFrame:
         """Only the keys that merges have touched are sorted, not the whole snapshot."""
-        writes = [self._read(folder, _deleted="boolean") for folder in self.folders()]
+        writes = self._writes()
         if not writes:
             return conform(self.spark.range(0).select(), {**self.schema, "_deleted": "boolean"})
         first, *merges = writes
@@ -234,15 +247,17 @@ class KeyedTable(Table):
         keys = [*self.partition_by, *self.keys]
         touched = reduce(DataFrame.union, (rows.select(*keys) for rows in merges))
         rivals = [first.join(touched, keys, "semi")] if self.version else []
-        newest = self._newest([*rivals, *merges], keys)
+        newest = self._newest([*rivals, *merges])
         return first.join(touched, keys, "anti").unionByName(newest).select(*first.columns)
 
-    def _newest(self, writes: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    def _newest(self, writes: Sequence[DataFrame]) -> DataFrame:
         numbered = (rows.withColumn("_write", F.lit(index)) for index, rows in enumerate(writes))
-        order = (*map(F.desc, (*self.version, "_write")), "_deleted")
+        newest_first = Window.partitionBy(*self.partition_by, *self.keys).orderBy(
+            *map(F.desc, (*self.version, "_write")), "_deleted"
+        )
         return (
             reduce(DataFrame.unionByName, numbered)
-            .withColumn("_rank", F.rank().over(Window.partitionBy(*keys).orderBy(*order)))
+            .withColumn("_rank", F.rank().over(newest_first))
             .where("_rank = 1")
             .drop("_write", "_rank")
         )

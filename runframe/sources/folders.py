@@ -35,10 +35,10 @@ def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
 
 def file_states(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """What tells whether a file has changed: its content or, if it is large, its size and time."""
+    """Path and content, for telling what changed. Size and time stand in for a large content."""
     is_large = F.col("file_size") > whole_file_bytes
     stamp = "file_size || '@' || unix_micros(modified_at)"
-    small = files.where(~is_large).selectExpr("file_path", "file_content as state")
+    small = files.where(~is_large).select("file_path", "file_content")
     return small.union(files.where(is_large).selectExpr("file_path", stamp))
 
 

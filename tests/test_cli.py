@@ -22,6 +22,8 @@ def options(data_folder, tmp_path) -> list[str]:
 def test_single_jobs_are_listed_and_published(spark, sample_dir, tmp_path, capsys):
     cli.main(["list"])
     assert "sensor_positions" in capsys.readouterr().out
+    cli.main(["list", "sensor_positions"])
+    assert "coupon" in capsys.readouterr().out
     cli.main(["run", "sensor_positions", f"--data={sample_dir}", f"--out={tmp_path}", "--csv"])
     file, *_ = Path(capsys.readouterr().out.strip()).glob("*.csv")
     assert file.read_text().startswith("trial_id,sensor,x,sigma\n")

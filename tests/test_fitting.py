@@ -8,8 +8,8 @@ from runframe.fitting.general import fit_model
 from runframe.fitting.line import fit_line
 from runframe.fitting.rod import two_zone_fin
 from runframe.fitting.search import Interval
-from runframe.plans.fits import fin_fit, fit_any_parameters
-from runframe.settings import DEFAULT, Free
+from runframe.plans.fits import fin_fit, fit_any_parameters, linear_fit
+from runframe.settings import DEFAULT, Free, Settings
 from tests import rod
 from tests.support import frame
 
@@ -134,3 +134,14 @@ def test_freeing_all_parameters_fits_every_run_that_the_standard_fit_does(spark,
     assert np.isfinite(freed).all(axis=None)
     assert freed.k.between(350, 450).all() and freed.h_w.between(0, 200).all()
     assert (freed.t_s - standard.t_s).abs().median() < 0.01
+
+
+def test_every_run_is_fitted_with_a_callers_model_of_the_rod(spark, sample_dir):
+    def straight(x, t_s, q_s, k, **_):
+        return t_s + 1e4 * q_s / k * x
+
+    lossless = Settings(fit={"h_a": 0.0})
+    own = fit_any_parameters(spark, sample_dir, lossless, straight).toPandas()
+    both = own.merge(linear_fit(spark, sample_dir).toPandas(), on=["trial_id", "run_start"])
+    for name in ("t_s", "q_s", "t_s_err", "q_s_err"):
+        np.testing.assert_allclose(both[f"{name}_x"], both[f"{name}_y"], atol=1e-5)

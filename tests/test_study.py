@@ -102,6 +102,23 @@ def test_raw_files_are_opened_only_if_their_listing_differs(project, computed_st
     assert "file_content" in summed
 
 
+def test_plot_data_is_written_on_request_and_follows_its_sources(spark, project, computed_stages):
+    trial = "entry_id,trial_id,surface,rod,coupon,joint,plot\n1,1,control,R,A0,none,true\n"
+    (project / "tables/trials.csv").write_text(trial)
+    plots = computed_stages("--plots") - SIDE_STAGES - FROM_RESULTS_ON - {"stage_runs"}
+    reader = spark.read.option("header", True)
+    assert {name: reader.csv(f"{project}/out/plots/{name}/*").count() for name in plots} == {
+        "error_scatter": 3,
+        "error_histograms": 3,
+        "plot_extents": 6,
+        "fit_curves": 3 * 21,
+        "fit_points": 3 * 5,
+        "literature_overlay": 1 + 8,
+    }
+    (project / "literature/p/paper.toml").write_text('year = "2002"')
+    assert computed_stages("--plots") == {"literature_table", "literature_overlay"}
+
+
 def test_an_unknown_target_is_refused(computed_stages):
     with pytest.raises(ValueError, match="unknown stage 'plots'"):
         computed_stages("--target=plots")

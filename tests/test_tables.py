@@ -50,9 +50,7 @@ def test_a_merge_inserts_replaces_and_deletes_whole_keys(spark, tmp_path, pairs,
 
 
 def test_old_versions_neither_override_nor_revive_even_after_compaction(spark, tmp_path, pairs):
-    table = KeyedTable(
-        spark, str(tmp_path), PAIR, keys=["key"], version=["value"], merges_per_snapshot=1
-    )
+    table = KeyedTable(spark, str(tmp_path), PAIR, keys=["key"], version=["value"], max_merges=1)
     table.replace(pairs((1, None), (2, None), (3, None)))
     table.merge(pairs((1, 5)), deletes=pairs((2, 5)))
     assert len(table.folders()) == 1
@@ -60,6 +58,17 @@ def test_old_versions_neither_override_nor_revive_even_after_compaction(spark, t
     assert tuples(table.read()) == [(1, 5), (3, 4)]
 
 
+@pytest.mark.parametrize("first_write", [KeyedTable.replace, KeyedTable.merge])
+def test_small_merges_are_folded_without_rewriting_a_snapshot(spark, tmp_path, pairs, first_write):
+    table = KeyedTable(spark, str(tmp_path), PAIR, keys=["key"], max_merges=2)
+    first_write(table, spark.range(50_000).selectExpr("id as key", "xxhash64(id) as value"))
+    for value in range(4):
+        table.merge(pairs((-1, value)), deletes=pairs((value, 0)))
+    assert len(table.folders()) == 2 and len(list(tmp_path.glob("*-snapshot"))) == 1
+    assert tuples(table.read().where("key < 4")) == [(-1, 3)]
+    assert table.read().count() == 49_997
+
+
 def test_a_slice_is_replaced_alone(spark, tmp_path, pairs):
     table = SlicedTable(spark, str(tmp_path), PAIR, {"key": "key"}).replace(pairs((1, 1), (2, 1)))
     table.replace_where("key = 2", pairs((1, 7), (2, 7), (2, 8)))
