@@ -221,10 +221,9 @@ class KeyedTable(Table):
 
         Versioned deletions stay, to outvote late changes.
         """
-        first, *merges = self._writes()
-        snapshot_bytes = estimated_bytes(first) if self.location().endswith(_SNAPSHOT) else 0
-        if merges and sum(map(estimated_bytes, merges)) < snapshot_bytes / 4:
-            self._complete(self._draft(self._newest(merges), _FOLDED))
+        writes = self._writes()
+        if _first_outweighs_the_rest(writes) and self.location().endswith(_SNAPSHOT):
+            self._complete(self._draft(self._newest(writes[1:]), _FOLDED))
         else:
             self._complete(self._draft(self._latest() if self.version else self.read(), _SNAPSHOT))
 
@@ -237,13 +236,15 @@ class KeyedTable(Table):
         return [self._read(folder, _deleted="boolean") for folder in self.folders()]
 
     def _latest(self) -> DataFrame:
-        """Only the keys that merges have touched are sorted, not the whole snapshot."""
         writes = self._writes()
         if not writes:
             return conform(self.spark.range(0).select(), {**self.schema, "_deleted": "boolean"})
         first, *merges = writes
         if not merges:
             return first
+        if not _first_outweighs_the_rest(writes):
+            return self._newest(writes)
+        # Of a large snapshot, only the keys that the merges have touched need sorting.
         keys = [*self.partition_by, *self.keys]
         touched = reduce(DataFrame.union, (rows.select(*keys) for rows in merges))
         rivals = [first.join(touched, keys, "semi")] if self.version else []
@@ -263,6 +264,11 @@ class KeyedTable(Table):
         )
 
 
+def _first_outweighs_the_rest(writes: Sequence[DataFrame]) -> bool:
+    sizes = list(map(estimated_bytes, writes))
+    return len(sizes) > 1 and sizes[0] > 4 * sum(sizes[1:])
+
+
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where("_deleted is not true").drop("_deleted")
 

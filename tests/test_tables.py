@@ -69,6 +69,17 @@ def test_small_merges_are_folded_without_rewriting_a_snapshot(spark, tmp_path, p
     assert table.read().count() == 49_997
 
 
+def test_small_changes_compete_by_version_with_a_large_snapshot(spark, tmp_path, pairs):
+    layout = {"parity": "key % 2"}
+    table = KeyedTable(spark, str(tmp_path), PAIR, layout, keys=["key"], version=["value"])
+    filler = spark.range(50_000).selectExpr("abs(xxhash64(id)) as key", "id as value")
+    table.replace(pairs((1, 5), (2, 5), (3, 5), (4, 5)).union(filler))
+    table.merge(pairs((1, 4), (2, 6)), deletes=pairs((3, 4), (4, 6)))
+    assert "LeftAnti" in table.read()._jdf.queryExecution().analyzed().toString()
+    assert tuples(table.read().where("key < 9"), *PAIR) == [(1, 5), (2, 6), (3, 5)]
+    assert table.read().count() == 50_003
+
+
 def test_a_slice_is_replaced_alone(spark, tmp_path, pairs):
     table = SlicedTable(spark, str(tmp_path), PAIR, {"key": "key"}).replace(pairs((1, 1), (2, 1)))
     table.replace_where("key = 2", pairs((1, 7), (2, 7), (2, 8)))
