@@ -1,6 +1,5 @@
 """What the corpus operators share: words, row identity, folds and intermediate tables."""
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +30,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeat; equal for equal id and text."""
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(whole_text()).cast("string"))

@@ -8,7 +8,8 @@ a few bytes of each expression's SHA-256, and the full digest then confirms the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runframe.llm.corpus import ascii_lower, stored
+from runframe.functions.labels import ascii_lower
+from runframe.llm.corpus import stored
 from runframe.operators.joins import join_details
 
 VERDICTS = ("allow", "block")
