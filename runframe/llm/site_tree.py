@@ -36,7 +36,7 @@ _ATTENUATION = 0.9
 # Even constant text has some weight, so that a site of identical pages still has a main branch.
 _LEAST_IMPORTANCE = 0.05
 _FURNITURE_PRIOR = 0.02
-_LANDMARK_PRIOR = 4.0
+_LANDMARK_PRIOR, _TITLED_ARTICLE_PRIOR = 4.0, 100.0
 _TRUNK_SHARE = 0.55
 _PAGES_AT_ONCE = 500
 
@@ -192,28 +192,28 @@ class _Node:
     holds_landmark: bool = False
     holds_title: bool = False
 
-    @property
-    def variety(self) -> float:
-        return max(_LEAST_IMPORTANCE, self.content)
-
     @property
     def own_mass(self) -> float:
         """How much of the node's own text is neither a link nor the template's."""
-        return max(0.0, self.chars - self.link_chars) * self.variety
+        return max(0.0, self.chars - self.link_chars) * self.content
 
-    def own_importance(self, main_variety: float) -> float:
-        if not self.chars:
-            return 0.0
-        return min(1.0, self.variety / main_variety) * (1 - (self.link_chars / self.chars) ** 2)
+    @property
+    def own_importance(self) -> float:
+        not_links = 1 - (self.link_chars / self.chars) ** 2 if self.chars else 0.0
+        return self.prior * self.content * not_links
 
 
 def _kept(nodes: list[_Node], threshold: float) -> list[bool]:
     """For each node of a layout, parents first, whether its own text stays."""
+    for node in nodes:
+        node.content = max(_LEAST_IMPORTANCE, node.content)
     for node in nodes[1:]:
         nodes[node.parent].children.append(node)
     _apply_markup(nodes)
-    main_variety = max(nodes, key=lambda node: node.prior * node.own_mass).variety
-    own = [node.prior * node.own_importance(main_variety) for node in nodes]
+    main_content = _main_node(nodes).content
+    for node in nodes:
+        node.content = min(1.0, node.content / main_content)
+    own = [node.own_importance for node in nodes]
     for node in reversed(nodes):
         _compose(node, own[node.place], threshold)
     trunk, beside, outside = _trunk(nodes[0])
@@ -242,6 +242,17 @@ def _apply_markup(nodes: list[_Node]) -> None:
         node.prior = _FURNITURE_PRIOR if is_furniture else nodes[node.parent].prior
 
 
+def _main_node(nodes: list[_Node]) -> _Node:
+    """The node with the most important text, within an article that has a title if there is one."""
+    article = {0: None}
+    for node in nodes[1:]:
+        is_article = node.role == markup.ARTICLE and node.prior == 1
+        article[node.place] = article[node.parent] or (node.place if is_article else None)
+    titled = {article[node.place] for node in nodes if node.has_title} - {None}
+    candidates = [node for node in nodes if article[node.place] in titled] or nodes
+    return max(candidates, key=lambda node: node.prior * node.own_mass)
+
+
 def _compose(node: _Node, own: float, threshold: float) -> None:
     """Sum up a branch, and mix the importance of its presentation with that of what it holds."""
     children = [child for child in node.children if child.prior == node.prior]
@@ -255,7 +266,9 @@ def _compose(node: _Node, own: float, threshold: float) -> None:
     node.holds_title |= any(child.holds_title for child in children)
     node.mass = node.prior * node.own_mass + sum(child.mass for child in children)
     node.holds_landmark = any(child.holds_landmark for child in children)
-    if node.role in (markup.MAIN, markup.ARTICLE) and not node.holds_landmark:
+    if node.role == markup.ARTICLE and node.holds_title:
+        node.mass, node.holds_landmark = node.mass * _TITLED_ARTICLE_PRIOR, True
+    elif node.role in (markup.MAIN, markup.ARTICLE) and not node.holds_landmark:
         node.mass, node.holds_landmark = node.mass * _LANDMARK_PRIOR, True
 
 
