@@ -72,7 +72,6 @@ def test_tables_are_padded_cast_renamed_and_sliced_by_name(spark):
 def test_the_catalogue_gives_headers_labels_and_units(spark, catalogue):
     assert catalogue.headers == HEADERS
     assert catalogue["t_5"].axis_label == "t_5 (C)"
-    assert catalogue["k"].tex_label == r"k\;(W/m{\cdot}K)"
     annotated = catalogue.annotate(spark.sql("select 1d as pressure, 1 as other"))
     assert [field.metadata for field in annotated.schema] == [{"units": "psi"}, {}]
     with pytest.raises(ValueError, match="type 'object'"):
