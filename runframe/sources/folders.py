@@ -1,142 +1,184 @@
-"""Folder trees of text files as tables of (`file_path`, `file_content`), and the way back."""
+"""Folder trees of text files as tables of (`file_path`, `file_content`), and the way back.
 
+Spark's own readers list a tree in one process, and pass over empty files and over names that start
+with "_" or ".". Here the executors list and read, through pyarrow, so every entry is seen under its
+own name.
+"""
+
+import io
+import math
 import re
 from collections.abc import Iterator
-from urllib.parse import urlsplit
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runframe.session import unless_configured
+from runframe.operators.sizing import on_all_cores
 from runframe.sinks import filesystem
 from runframe.sinks.scratch import materialise, new_folder
 
-WHOLE_FILE_BYTES = 16 * 2**20
-LINES_PER_PIECE = 16_384
+PIECE_BYTES = 4 * 2**20
 
-# Spark passes over names that start with "_" or ".", and Hadoop refuses colons. `unpack` makes
-# these replacements in a path, and the readers undo them.
-_ESCAPES = {"%": "%25", ":": "%3A", "/_": "/%_", "/.": "/%."}
+_TASK_BYTES, _OPEN_COST_BYTES = 64 * 2**20, 32 * 2**10
+_ENTRY = pa.struct({"file_path": pa.string(), "file_size": pa.int64(), "modified_ns": pa.int64()})
 
 
-def read_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """One row per file below a folder. `file_path` is relative to it and separated by "/".
+@dataclass(frozen=True)
+class Tree:
+    """The `entries` below a folder: `file_path`, `file_size` and `modified_ns`.
 
-    Also gives `file_size` and `modified_at`. A file is opened only if its content is selected.
-    """
-    return _load(spark, spark.read.format("binaryFile"), folder, glob).select(
-        _relative_path(spark, folder, "_metadata.file_path").alias("file_path"),
-        F.col("content").cast("string").alias("file_content"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-
-
-def file_states(files: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Path and content, for telling what changed. Size and time stand in for a large content."""
-    is_large = F.col("file_size") > whole_file_bytes
-    stamp = "file_size || '@' || unix_micros(modified_at)"
-    small = files.where(~is_large).select("file_path", "file_content")
-    return small.union(files.where(is_large).selectExpr("file_path", stamp))
-
-
-def read_headed_files(
-    spark: SparkSession,
-    folder: str,
-    glob: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    lines_per_piece: int = LINES_PER_PIECE,
-) -> DataFrame:
-    """Files that start with a header line, as `file_path` and `file_content`.
-
-    Ordinary files are one row each and need no shuffle. A larger one is read in parallel and comes
-    as several rows, each with the header and a stretch of lines. If there is such a file, the
-    further column `lines_before` tells where each stretch lies.
+    A path is relative and separated by "/". That of a subfolder ends in "/" and has no size.
     """
-    files = read_files(spark, folder, glob)
-    is_large = F.col("file_size") > whole_file_bytes
-    whole = files.where(~is_large).select("file_path", "file_content")
-    if files.where(is_large).isEmpty():
-        return whole
-    lines = _load(spark, spark.read.format("text").option("lineSep", "\n"), folder, glob)
-    large = lines.where(F.col("_metadata.file_size") > whole_file_bytes).select(
-        "_metadata.file_path",
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("read_order"),
-        "value",
-    )
-    pieces = _headed_pieces(large, lines_per_piece).withColumn(
-        "file_path", _relative_path(spark, folder, "file_path")
-    )
-    return whole.selectExpr("*", "0L as lines_before").unionByName(pieces)
-
-
-def _headed_pieces(lines: DataFrame, lines_per_piece: int) -> DataFrame:
-    piece = ["file_path", "split_start", "piece_no"]
-    pieces = materialise(
-        lines.withColumn("piece_no", F.expr(f"read_order div {lines_per_piece}"))
-        .groupBy(*piece)
-        .agg(F.expr("sort_array(collect_list(struct(read_order, value))).value as lines"))
-        .selectExpr("*", "size(lines) as n_lines", "lines[0] as first_line"),
-        "file-pieces",
-    )
-    in_file = Window.partitionBy("file_path").orderBy("split_start", "piece_no")
-    places = pieces.select(
-        *piece,
-        (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("offset"),
-        F.first("first_line").over(in_file).alias("header"),
-    )
-    # Stored text can look small enough to broadcast, which would leave all of it to one task.
-    return pieces.join(places.hint("shuffle_hash"), piece).selectExpr(
-        "file_path",
-        r"concat_ws('\n', if(offset = 0, null, header), lines, '') as file_content",
-        "greatest(offset - 1, 0) as lines_before",
-    )
-
-
-def _load(spark: SparkSession, reader: DataFrameReader, folder: str, glob: str) -> DataFrame:
-    # By default Spark lists each subfolder in a task of its own, however few files it holds.
-    tasks = str(2 * spark.sparkContext.defaultParallelism)
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-    with unless_configured(spark, listing):
-        return reader.load(folder, recursiveFileLookup=True, pathGlobFilter=glob)
-
-
-def _relative_path(spark: SparkSession, folder: str, uri: str) -> Column:
-    depth = urlsplit(filesystem.qualified_uri(spark, folder)).path.rstrip("/").count("/")
-    encoded = F.regexp_replace(uri, rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}", "")
-    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    for plain, escaped in reversed(_ESCAPES.items()):
-        path = F.replace(path, F.lit(escaped), F.lit(plain))
-    return F.substr(path, F.lit(2))
+
+    uri: str
+    entries: DataFrame
+
+    @classmethod
+    def list(cls, spark: SparkSession, folder: str) -> "Tree":
+        """The first two levels are dealt out subfolder by subfolder, and walked from there."""
+        if not filesystem.exists(spark, folder):
+            raise FileNotFoundError(f"there is no folder {folder}")
+        uri, n_tasks = arrow_uri(spark, folder), spark.sparkContext.defaultParallelism
+        root = spark.range(1, numPartitions=1).selectExpr("'' file_path", "id size", "id modified")
+        entries = _opened(root, uri, depth=0, recursive=False)
+        for depth in (1, 2):
+            entries = _opened(entries.repartition(n_tasks, "file_path"), uri, depth, depth == 2)
+        return cls(uri, materialise(entries.where("file_path != ''"), "listing"))
+
+    def where(self, condition: Column | str) -> "Tree":
+        return replace(self, entries=self.entries.where(condition))
+
+    def read(self) -> DataFrame:
+        """One row per file, with its whole content."""
+        return self._pieces(2**62)[0].select("file_path", "file_content")
+
+    def read_pieces(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """For each `offset` in a file, in even steps, the lines that start before the next.
+
+        The rows depend on nothing but the files' paths and bytes.
+        """
+        return self._pieces(piece_bytes)[0].drop("header")
+
+    def read_headed(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """Files that start with a header line, as `file_path` and `file_content`.
+
+        Ordinary files are one row each. A larger one is read in parallel and comes as several rows,
+        each with the header and a stretch of lines. If there is such a file, the further column
+        `lines_before` tells where each stretch lies.
+        """
+        pieces, largest = self._pieces(piece_bytes)
+        if largest <= piece_bytes:
+            return pieces.select("file_path", "file_content")
+        is_large = F.col("file_size") > piece_bytes
+        pieces = materialise(self.where(is_large)._pieces(piece_bytes)[0], "file-pieces")
+        n_lines = F.regexp_count("file_content", F.lit("\n"))
+        in_file = Window.partitionBy("file_path").orderBy("offset")
+        before = F.greatest(F.sum("n_lines").over(in_file) - F.col("n_lines") - 1, F.lit(0))
+        counted = pieces.select("file_path", "offset", n_lines.alias("n_lines"))
+        places = counted.withColumn("lines_before", before)
+        # Stored text can look small enough to broadcast, which would leave all of it to one task.
+        headed = pieces.join(places.hint("shuffle_hash"), ["file_path", "offset"]).selectExpr(
+            "file_path", "header || file_content as file_content", "lines_before"
+        )
+        return self.where(~is_large).read().selectExpr("*", "0L as lines_before").union(headed)
+
+    def _pieces(self, piece_bytes: int) -> tuple[DataFrame, int]:
+        """The pieces, later ones with their file's `header` line, and the largest file's size."""
+        uri, files = self.uri, self.entries.where("file_size is not null")
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            (storage, root), rows, held = FileSystem.from_uri(uri), [], 0
+            for batch in batches:
+                for piece in batch.to_pylist():
+                    with storage.open_input_file(f"{root}/{piece['file_path']}") as file:
+                        header, lines = _lines_starting_in(file, piece["offset"], piece_bytes)
+                    rows.append(piece | {"header": header, "file_content": lines})
+                    if (held := held + len(lines)) >= PIECE_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows)
+                        rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist(rows)
+
+        size = F.col("file_size")
+        work, largest = files.agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).first()
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        offsets = f"explode(sequence(0L, greatest(file_size - 1, 0), {piece_bytes}L)) as offset"
+        pieces = (
+            files.selectExpr("file_path", offsets)
+            .repartition(max(cores, math.ceil((work or 0) / _TASK_BYTES)), "file_path", "offset")
+            .mapInArrow(read, "file_path string, offset bigint, header binary, file_content binary")
+        )
+        texts = {name: F.col(name).cast("string") for name in ("header", "file_content")}
+        return pieces.withColumns(texts), largest or 0
+
+
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """A folder's address as pyarrow takes it."""
+    return re.sub(r"\As3[an]:", "s3:", filesystem.qualified_uri(spark, folder))
+
+
+def _opened(entries: DataFrame, uri: str, depth: int, recursive: bool) -> DataFrame:
+    """The entries, and what lies in the folders among them that are at one depth."""
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            found = []
+            for path in batch["file_path"].to_pylist():
+                if path.count("/") == depth and f"/{path}".endswith("/"):
+                    inside = FileSelector(f"{root}/{path}".rstrip("/"), recursive=recursive)
+                    for entry in storage.get_file_info(inside):
+                        relative = entry.path.removeprefix(f"{root}/")
+                        if entry.type == FileType.File:
+                            found.append((relative, entry.size, entry.mtime_ns))
+                        elif entry.type == FileType.Directory:
+                            found.append((f"{relative}/", None, None))
+            yield batch.rename_columns(_ENTRY.names).cast(pa.schema(_ENTRY))
+            yield pa.RecordBatch.from_struct_array(pa.array(found, _ENTRY))
+
+    schema = "file_path string, file_size bigint, modified_ns bigint"
+    return entries.mapInArrow(open_folders, schema)
+
+
+def _lines_starting_in(file: pa.NativeFile, offset: int, length: int) -> tuple[bytes, bytes]:
+    """The file's first line unless it is among them, and the lines that start in a stretch."""
+    if offset == 0 and file.size() <= length:
+        return b"", file.read()
+    reader, header = io.BufferedReader(file), b""
+    if offset:
+        header = reader.readline()
+        reader.seek(offset - 1)
+        length -= len(reader.readline()) - 1
+    return header, reader.read(length - 1) + reader.readline() if length > 0 else b""
 
 
 def unpack(files: DataFrame, purpose: str) -> str:
     """Lay out (`file_path`, `file_content`) rows as files in a new shared folder, and name it.
 
-    The executors write the files; a task that is tried again writes the same bytes again. An empty
-    file is written as a lone line ending, because Spark does not list files of no length.
+    The executors write the files; a task that is tried again writes the same bytes again. A path
+    that would lead out of the folder stops the job.
     """
     spark = files.sparkSession
     folder = new_folder(spark, purpose)
     filesystem.make_folder(spark, folder)
-    uri = re.sub(r"\As3[an]:", "s3:", filesystem.qualified_uri(spark, folder))
+    uri = arrow_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
+        (storage, root), made = FileSystem.from_uri(uri), {""}
         for batch in batches:
-            for path, content in zip(*batch.columns, strict=True):
-                target = root + path.as_py()
-                storage.create_dir(target.rpartition("/")[0])
-                with storage.open_output_stream(target, compression=None) as stream:
-                    stream.write((content.as_py() or "\n").encode())
+            for path, content in zip(*(part.to_pylist() for part in batch.columns), strict=True):
+                if {"", ".", ".."} & set(path.split("/")):
+                    raise ValueError(f"{path!r} is not a path inside a folder")
+                if (parent := path.rpartition("/")[0]) not in made:
+                    storage.create_dir(f"{root}/{parent}")
+                    made.add(parent)
+                with storage.open_output_stream(f"{root}/{path}", compression=None) as stream:
+                    stream.write((content or "").encode())
             yield batch.select(["file_path"])
 
-    stored = F.concat(F.lit("/"), "file_path")
-    for plain, escaped in _ESCAPES.items():
-        stored = F.replace(stored, F.lit(plain), F.lit(escaped))
-    named = files.select(stored.alias("file_path"), "file_content")
-    named.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+    spread = on_all_cores(files.select("file_path", "file_content"))
+    spread.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
     return folder

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runframe.operators.series import last_rows
 from runframe.schemas import CHANGE_VERSION, READINGS
-from runframe.sources.folders import read_headed_files, unpack
+from runframe.sources.folders import Tree, unpack
 
 # The header under which the rigs log each quantity.
 HEADERS = {
@@ -63,7 +63,9 @@ def read_run_folders(spark: SparkSession, folder: str) -> DataFrame:
 
     A trial's folder may also be named after its day: `2024-03-01` holds trial 20240301.
     """
-    files = read_headed_files(spark, folder, "*.csv").withColumns({
+    path = F.col("file_path")
+    tree = Tree.list(spark, folder).where(path.endswith(".csv") & path.rlike(_TRIAL_FOLDER))
+    files = tree.read_headed().withColumns({
         "trial_id": F.regexp_replace("file_path", _TRIAL_FOLDER, "$1$2$3$4").try_cast("bigint"),
         "file_name": F.substring_index("file_path", "/", -1),
     })

@@ -1,7 +1,7 @@
 import csv
 import io
-import os
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -11,11 +11,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from runframe.sources.figures import toml_value
-from runframe.sources.folders import file_states, read_files, read_headed_files, unpack
+from runframe.sources.folders import Tree, unpack
 from runframe.sources.logger_files import last_records, parse_records, read_run_folders
 from runframe.sources.tables import MAX_CONFIGURATION_ROWS, configuration_rows, read_sheet
 from tests.awkward import HEADER, LOGGER_FILES, SERIES
-from tests.support import START, configured, frame, tuples
+from tests.support import START, frame, tuples
 
 # Made-up cells, with the value that each should be read as.
 TIMES = {"2024-03-01T09:00:00": START, "2024-03-01 09:00:00.25": START.replace(microsecond=250_000)}
@@ -46,25 +46,15 @@ def test_logger_files_are_read_by_header_whatever_their_dialect(spark, tables):
     assert tuples(parsed, "file_name", "line_no", "logged_at", "volts", "pressure") == expected
 
 
-def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [7, 64])
+def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path, piece_bytes):
     for number, content in enumerate(LOGGER_FILES):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
-    whole = read_headed_files(spark, str(tmp_path), "*.csv")
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        pieces = read_headed_files(spark, str(tmp_path), "*.csv", 50, lines_per_piece=3)
-        assert pieces.count() > 3 * whole.count()
-        from_pieces = tuples(parse_records(pieces, ["file_path"]))
-        tails_from_pieces = tuples(last_records(pieces, ["file_path"], 5))
-    assert from_pieces == tuples(parse_records(whole, ["file_path"]))
-    assert tails_from_pieces == tuples(last_records(whole, ["file_path"], 5))
-
-
-def test_a_large_file_is_not_opened_to_tell_whether_it_changed(spark, tmp_path):
-    (tmp_path / "large.csv").write_text("abcd")
-    (tmp_path / "small.csv").write_text("abc")
-    os.utime(tmp_path / "large.csv", (7, 7))
-    states = file_states(read_files(spark, str(tmp_path)), whole_file_bytes=3)
-    assert tuples(states) == [("large.csv", "4@7000000"), ("small.csv", "abc")]
+    tree = Tree.list(spark, str(tmp_path))
+    whole, pieces = tree.read_headed(), tree.read_headed(piece_bytes)
+    assert pieces.count() > 3 * whole.count() == 3 * len(LOGGER_FILES)
+    for parse in (parse_records, partial(last_records, count=5)):
+        assert tuples(parse(pieces, ["file_path"])) == tuples(parse(whole, ["file_path"]))
 
 
 def test_the_last_records_are_found_behind_any_amount_of_junk(spark):
@@ -77,10 +67,14 @@ def test_the_last_records_are_found_behind_any_amount_of_junk(spark):
 
 
 def test_any_file_name_survives_unpacking_and_stays_inside_the_folder(spark):
-    names = ["a/b.txt", "_a/.b", "../up", "x=1/50%25 + [ü]:*", "%_c", "deep/er/still.gz"]
-    files = frame(spark, [{"file_path": n, "file_content": n} for n in names], "literature_files")
-    read_back = read_files(spark, unpack(files, "odd names"))
-    assert tuples(read_back, "file_path", "file_content") == tuples(files)
+    def packed(*names: str):
+        rows = [{"file_path": name, "file_content": name[3:]} for name in names]
+        return frame(spark, rows, "literature_files")
+
+    files = packed("a/b.txt", "_a/.b", "x=1/50%25 + [ü]:*", "%_c", "deep/er/and/deeper/still.gz")
+    assert tuples(Tree.list(spark, unpack(files, "odd names")).read()) == tuples(files)
+    with pytest.raises(PySparkException, match="not a path inside"):
+        unpack(packed("../up"), "escape")
 
 
 def test_only_well_named_files_in_trial_folders_are_runs(spark, tmp_path):

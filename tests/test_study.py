@@ -122,3 +122,42 @@ def test_plot_data_is_written_on_request_and_follows_its_sources(spark, project,
 def test_an_unknown_target_is_refused(computed_stages):
     with pytest.raises(ValueError, match="unknown stage 'plots'"):
         computed_stages("--target=plots")
+
+
+def test_a_large_file_counts_as_changed_only_if_its_bytes_are(project, computed_stages):
+    large = project / "benchmarks/raw dump.txt"
+    content = bytearray(LINE.encode() * (17 * 2**20 // len(LINE)))
+    large.write_bytes(content)
+    assert computed_stages("--target=benchmark_rise_rows") == {"benchmark_rise_rows"}
+    large.write_bytes(content)
+    assert computed_stages("--target=benchmark_rise_rows") == set()
+    content[len(content) // 2] ^= 1
+    large.write_bytes(content)
+    assert computed_stages("--target=benchmark_rise_rows") == {"benchmark_rise_rows"}
+
+
+def test_every_entry_of_a_real_tree_is_used_or_reported(spark, project, computed_stages):
+    points = (project / "literature/p/f/wpd_project.json").read_text()
+    files = {
+        "benchmarks/_b.csv": LOG,
+        "literature/_under/paper.toml": "",
+        "literature/_under/a%3Ab/fig.toml": "",
+        "literature/_under/a%3Ab/wpd_project.json": points,
+        "literature/p/image only/fig.jpg": "",
+    }
+    for name, content in files.items():
+        (project / name).parent.mkdir(exist_ok=True)
+        (project / name).write_text(content)
+    (project / "literature/p/empty").mkdir()
+    computed_stages()
+
+    def found(table: str, *columns: str) -> set[tuple]:
+        rows = spark.read.csv(f"{project}/out/{table}/*", header=True)
+        return set(map(tuple, rows.select(*columns).collect()))
+
+    assert found("benchmark_rows", "file_name") == {("_b.csv",), ("warm up.csv",)}
+    assert found("literature", "paper_dir", "fig_dir", "pub_year", "fig") == {
+        ("p", "f", "2001", "1"),
+        ("_under", "a%3Ab", None, None),
+    }
+    assert found("skipped_figures", "fig_dir") == {("image only",), ("empty",)}
