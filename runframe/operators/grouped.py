@@ -1,35 +1,40 @@
 """A caller's own pandas or numpy function, applied per run or per trial."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from runframe.operators.series import RUN_LINES, TRIAL_RUNS, Series, position, scan
+from runframe.operators.joins import join_details
+from runframe.operators.series import RUN_LINES, Series, in_ranges, position, scan
 from runframe.schemas import Schema, ddl
 
 ROWS_PER_PIECE = 16_384
-ROWS_PER_WHOLE_GROUP = 262_144
 
 Group = pd.DataFrame | Mapping[str, ArrayLike]
 GroupFunction = Callable[[Group], Group]
 
-TRIAL_LINES = Series(
-    keys=("trial_id",),
-    order=("run_start", "line_no"),
-    cuts={
-        **TRIAL_RUNS.cuts,
-        "_run_microsecond": "bigint((run_start - to_timestamp_ntz(date(run_start))) * 1000000)",
-        **RUN_LINES.cuts,
-    },
-    sections=1,
-)
+
+@dataclass(frozen=True)
+class Totals:
+    """What a function needs to know of its whole group, found without gathering the group.
+
+    `partial` reduces one piece to a value for each column of `schema`. `combined` maps the names of
+    the totals to SQL aggregates over these columns.
+    """
+
+    partial: Callable[[Group], Mapping[str, Any]]
+    schema: Schema
+    combined: Mapping[str, str]
 
 
 def per_run(records: DataFrame, function: GroupFunction, schema: Schema, **options) -> DataFrame:
@@ -37,9 +42,10 @@ def per_run(records: DataFrame, function: GroupFunction, schema: Schema, **optio
     return apply_in_order(records, RUN_LINES, function, schema, **options)
 
 
-def per_trial(records: DataFrame, function: GroupFunction, schema: Schema, **options) -> DataFrame:
-    """Apply a function to each trial's records in run and line order; see `apply_in_order`."""
-    return apply_in_order(records, TRIAL_LINES, function, schema, **options)
+def per_trial(rows: DataFrame, function: GroupFunction, schema: Schema, **options) -> DataFrame:
+    """Apply a function to each trial's runs, or their records, in order; see `apply_in_order`."""
+    order = [column for column in ("run_start", "line_no") if column in rows.columns]
+    return apply_in_order(rows, in_ranges(["trial_id"], order), function, schema, **options)
 
 
 def apply_in_order(
@@ -50,49 +56,69 @@ def apply_in_order(
     reach: int | None = None,
     rows_per_piece: int | None = None,
     as_arrays: bool = False,
+    totals: Totals | None = None,
 ) -> DataFrame:
     """Hand each group to `function` as an ordered pandas frame and cast the output to `schema`.
 
-    The function returns a frame or a mapping of columns. Give `reach` if it returns one row per
-    input row, each depending only on rows at most that many places away. Long groups are then
-    handed over in overlapping pieces, with the same result as if they had been whole. Without it
-    the function sees whole groups and may return any rows, and a group of more than
-    `rows_per_piece` rows stops the job. With `as_arrays` it gets a mapping of numpy arrays, which
-    is several times cheaper than a frame when most groups are short.
+    The function returns a frame or a mapping of columns. By default it sees whole groups of any
+    length, each in one task, and may return any rows. Three options keep long groups spread out:
+
+    - `reach`, if it returns one row per input row, each depending only on rows at most that many
+      places away. It gets overlapping pieces, with the same result as from whole groups.
+    - `totals`, if it needs figures of the whole group. It gets pieces with those as columns.
+    - `rows_per_piece` alone, if consecutive pieces will do.
+
+    With `as_arrays` it gets a mapping of numpy arrays, which is several times cheaper than a frame
+    when most groups are short.
     """
-    if reach is None:
-        rows_per_piece = rows_per_piece or ROWS_PER_WHOLE_GROUP
-        refusal = f"a group has over {rows_per_piece} rows; state the reach of the function"
-        pieces = f"array(if(_position < {rows_per_piece}, 0L, raise_error('{refusal}')))"
-    else:
-        rows_per_piece = rows_per_piece or ROWS_PER_PIECE
-        pieces = (
-            f"sequence(greatest(_position - {reach}, 0) div {rows_per_piece},"
-            f" (_position + {reach}) div {rows_per_piece})"
-        )
-    columns = [column for column in rows.columns if column not in series.cuts]
-    declared = StructType.fromDDL(ddl(schema))
+    keys = list(series.keys)
+    if reach is None and rows_per_piece is None and totals is None:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*series.order))
+        whole = rows.drop(*series.cuts).withColumn("_first", place == 1)
+        return _apply(whole.sortWithinPartitions(*keys, *series.order), function, schema, as_arrays)
+
+    size = rows_per_piece or ROWS_PER_PIECE
+    placed = scan(rows, series, _position=position()).drop(*series.cuts)
+    if totals:
+
+        def partial(piece: Group) -> Group:
+            sums = {name: [value] for name, value in totals.partial(piece).items()}
+            return {key: np.asarray(piece[key])[:1] for key in keys} | sums
+
+        keyed = {**dict(rows.select(*keys).dtypes), **totals.schema}
+        partials = _apply(_pieces(placed, keys, size, None), partial, keyed, as_arrays)
+        combined = (F.expr(sql).alias(name) for name, sql in totals.combined.items())
+        placed = join_details(placed, partials.groupBy(*keys).agg(*combined), keys)
+    return _apply(_pieces(placed, keys, size, reach), function, schema, as_arrays)
+
+
+def _pieces(placed: DataFrame, keys: Sequence[str], size: int, reach: int | None) -> DataFrame:
+    """Rows in the order of their pieces, marked `_first` and, where pieces overlap, `_own`."""
+    margin = reach or 0
+    lowest, highest = f"greatest(_position - {margin}, 0)", f"(_position + {margin})"
+    marks = [f"_position = greatest(_piece * {size} - {margin}, 0) as _first"]
+    marks += [] if reach is None else [f"_position div {size} = _piece as _own"]
+    return (
+        placed.selectExpr("*", f"explode(sequence({lowest} div {size}, {highest} div {size})) _piece")
+        .repartition(*keys, "_piece")
+        .sortWithinPartitions(*keys, "_piece", "_position")
+        .selectExpr("*", *marks)
+        .drop("_piece", "_position")
+    )
+
+
+def _apply(pieces: DataFrame, function: GroupFunction, schema: Schema, as_arrays: bool) -> DataFrame:
+    columns = [column for column in pieces.columns if column not in ("_first", "_own")]
+    overlap, declared = "_own" in pieces.columns, StructType.fromDDL(ddl(schema))
     arrow_schema = to_arrow_schema(declared)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in _whole_pieces(batches):
             groups = _groups(table.select(columns), starts, as_arrays)
             output = _stacked([function(group) for group in groups], arrow_schema)
-            yield from (output if reach is None else output.filter(table["_own"])).to_batches()
+            yield from (output.filter(table["_own"]) if overlap else output).to_batches()
 
-    piece = [*series.keys, "_piece"]
-    return (
-        scan(rows, series, _position=position())
-        .selectExpr(*columns, "_position", f"explode({pieces}) as _piece")
-        .repartition(*piece)
-        .sortWithinPartitions(*piece, "_position")
-        .selectExpr(
-            *columns,
-            f"_position = greatest(_piece * {rows_per_piece} - {reach or 0}, 0) as _first",
-            f"_position div {rows_per_piece} = _piece as _own",
-        )
-        .mapInArrow(apply, declared)
-    )
+    return pieces.mapInArrow(apply, declared)
 
 
 def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, Sequence[int]]]:
@@ -103,6 +129,9 @@ def _whole_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
     """
     unfinished = []
     for batch in batches:
+        if not batch["_first"].true_count:
+            unfinished.append(batch)
+            continue
         table = pa.Table.from_batches([*unfinished, batch])
         *starts, last = np.flatnonzero(table["_first"].to_numpy())
         if starts:

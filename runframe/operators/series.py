@@ -69,20 +69,38 @@ def lines_of(*keys: str) -> Series:
 
 RUN_LINES = lines_of(*RUN)
 
-# Blocks that are cut by time are bounded by how fast one rig can start runs and log rows.
-TRIAL_RUNS = Series(("trial_id",), ("run_start",), {"_run_day": "unix_date(date(run_start))"})
-SESSION_ROWS = Series(
-    ("session_id",),
-    ("logged_at",),
-    {"_time_block": f"bigint(logged_at - timestamp_ntz'1970-01-01') div {SECONDS_PER_BLOCK}"},
-)
+
+@dataclass(frozen=True)
+class _RangedSeries(Series):
+    cut_by: tuple[str, ...] = ()
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        if self.cuts.keys() <= set(rows.columns):
+            return rows
+        return materialise(super().cut(rows.repartitionByRange(*self.cut_by)), "ranges")
+
+
+def in_ranges(keys: Sequence[str], order: Sequence[str], within: Sequence[str] = ()) -> Series:
+    """Groups along an order that offers no cuts of bounded size, such as time or a measured value.
+
+    Spark samples the rows for blocks of even size, however the values crowd. The blocks are stored,
+    so that a task that is tried again cannot move a row to another. `within` orders rows further
+    that are few and must stay in one block.
+    """
+    cuts = {"_".join(("_range", *keys, *order)): "spark_partition_id()"}
+    return _RangedSeries(tuple(keys), (*order, *within), cuts, cut_by=(*keys, *order))
+
+
+TRIAL_RUNS = in_ranges(["trial_id"], ["run_start"])
+SESSION_ROWS = in_ranges(["session_id"], ["logged_at"])
 
 
 def distinct_rows(rows: DataFrame, series: Series) -> DataFrame:
     """Drop copies of rows and leave the rest partitioned by block, in a single shuffle.
 
     Copies collapse before the shuffle, however many there are, and later windows and per-block
-    aggregates need no shuffle of their own. Select the needed columns first.
+    aggregates need no shuffle of their own. Select the needed columns first. A block is gathered as
+    one array, so the series must bound its distinct rows, as `lines_of` does.
     """
     values = [column for column in rows.columns if column not in series.block]
     # Packed in a step of their own, rows enter the set as bytes instead of field by field.
@@ -166,14 +184,9 @@ def scan(rows: DataFrame, series: Series, **folds: Fold) -> DataFrame:
 def scan_by_range(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **folds: Fold
 ) -> DataFrame:
-    """`scan` along an order that offers no natural cuts, such as that of a measured value.
-
-    Spark samples the rows for blocks of even size, however the values crowd. The blocks are stored,
-    so that a task that is tried again cannot move a row to another.
-    """
-    series = Series(tuple(keys), tuple(order), {"_range": "spark_partition_id()"})
-    ranges = series.cut(rows.repartitionByRange(*keys, *order))
-    return scan(materialise(ranges, "ranges"), series, **folds).drop(*series.cuts)
+    """`scan` along any order, leaving no helper column; see `in_ranges`."""
+    series = in_ranges(keys, order)
+    return scan(rows, series, **folds).drop(*series.cuts)
 
 
 def _scan_levels(

@@ -98,7 +98,7 @@ def compute_results(
     uploads: DataFrame, apparatus: Apparatus, settings: Settings = DEFAULT
 ) -> DataFrame:
     """The rows that `publish_results` would write, for analyses that need no published table."""
-    staged = materialise(tails(uploads, settings.tail_length), "tails")
+    staged = tails(uploads, settings.tail_length)
     accepted = average_runs(staged, apparatus, settings).where(ACCEPTED)
     return finish_results(materialise(fit_rod(accepted, settings), "fitted-runs"), settings)
 

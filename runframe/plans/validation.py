@@ -7,29 +7,17 @@ from runframe.functions.missing import all_present
 from runframe.operators import checks
 from runframe.operators.joins import join_details
 from runframe.operators.repair import fill_forward
-from runframe.operators.series import RUN_LINES, TRIAL_RUNS, Series
+from runframe.operators.series import RUN_LINES, in_ranges
 from runframe.plans.properties import with_water_temperature
 from runframe.schemas import BATH_SENSORS, RECORD, REQUIRED_READINGS, RUN
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import materialise
 from runframe.sources.records import read_uploads, records, tails_of
 from runframe.sources.tables import read_as_stored, read_table
 from runframe.sources.trials import listed_trials
 
-TRIALS_PER_SECTION = 4096
-
-# All staged records as one sequence, in blocks of one trial's runs of one day. Only the top level
-# meets in one task, with four numbers per section: a few megabytes for a billion trials.
-WHOLE_TABLE = Series(
-    keys=(),
-    order=(*RUN, "line_no"),
-    cuts={
-        "_trial_section": f"trial_id div {TRIALS_PER_SECTION}",
-        "_trial": "trial_id",
-        **TRIAL_RUNS.cuts,
-    },
-    sections=1,
-)
+# All staged records as one sequence, in which no run is cut. Only four numbers per block ever meet
+# in one task.
+WHOLE_TABLE = in_ranges([], RUN, within=["line_no"])
 
 
 def reading_checks(settings: Settings = DEFAULT) -> list[checks.Check]:
@@ -99,7 +87,7 @@ def repair_tails(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     The tails form one sequence by trial, run and line, as in the main job. `n_filled` counts the
     values that a record borrowed.
     """
-    staged = materialise(tails_of(spark, data_dir, settings), "tails")
+    staged = tails_of(spark, data_dir, settings)
     return repair_staged(staged, settings).select(*RECORD, "n_filled")
 
 
@@ -122,7 +110,7 @@ def rejected_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     `reason` is the first of 'unknown_trial', 'invalid_trial', 'missing_reading' and
     'water_mismatch' that applies. All other runs have a result.
     """
-    staged = materialise(tails_of(spark, data_dir, settings), "tails")
+    staged = tails_of(spark, data_dir, settings)
     trials = listed_trials(read_table(spark, data_dir, "trials")).select("trial_id", "valid")
     runs = assess_runs(repair_staged(staged, settings), trials, settings)
     return runs.where("reason is not null").select(*RUN, "reason", "n_records", "n_incomplete")

@@ -57,5 +57,5 @@ def tails_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -
 
 
 def control_rows(log: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row of a controller log once, partitioned by blocks of time."""
-    return distinct_rows(without_nan(log.select("session_id", "logged_at", *columns)), SESSION_ROWS)
+    """Each row of a controller log once, in blocks of even size along the sessions."""
+    return SESSION_ROWS.cut(without_nan(log.select("session_id", "logged_at", *columns)).distinct())

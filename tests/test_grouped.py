@@ -2,9 +2,8 @@ from datetime import timedelta
 
 import pandas as pd
 import pytest
-from pyspark.errors import PySparkException
 
-from runframe.operators.grouped import apply_in_order, per_run, per_trial
+from runframe.operators.grouped import Totals, apply_in_order, per_run, per_trial
 from runframe.operators.series import RUN_LINES
 from tests.support import START, configured, frame, tuples, upload
 
@@ -42,7 +41,31 @@ def test_a_trial_arrives_in_order_and_its_output_takes_the_declared_types(lines)
     assert tuples(outlines) == [(4, "true"), (32, "true")]
 
 
-def test_a_group_too_long_to_hand_over_whole_stops_the_job(lines):
-    rows = apply_in_order(lines, RUN_LINES, lambda run: run, {"t_0": "double"}, rows_per_piece=10)
-    with pytest.raises(PySparkException, match="state the reach"):
-        rows.collect()
+@pytest.fixture
+def long_run(spark):
+    key = "1L as trial_id", "timestamp_ntz'2024-03-01' as run_start"
+    return spark.range(1_000_000).selectExpr(*key, "id as line_no", "double(id) as t_0")
+
+
+def test_a_run_of_a_million_rows_is_handed_over_whole(long_run):
+    def outline(run):
+        return {"n": [len(run)], "ordered": [run.line_no.is_monotonic_increasing]}
+
+    outlines = per_run(long_run, outline, {"n": "int", "ordered": "boolean"})
+    assert tuples(outlines) == [(1_000_000, True)]
+
+
+def test_totals_of_a_long_run_reach_pieces_that_stay_small(long_run):
+    mean = Totals(
+        lambda piece: {"total": piece.t_0.sum(), "n": len(piece)},
+        {"total": "double", "n": "bigint"},
+        {"level": "sum(total) / sum(n)"},
+    )
+
+    def centre(piece):
+        return piece.assign(t_0=piece.t_0 - piece.level, piece_rows=len(piece))
+
+    schema = {"line_no": "bigint", "t_0": "double", "piece_rows": "int"}
+    centred = per_run(long_run, centre, schema, totals=mean, rows_per_piece=50_000)
+    checked = centred.selectExpr("count_if(t_0 = line_no - 499999.5)", "max(piece_rows)")
+    assert tuples(checked) == [(1_000_000, 50_000)]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from runframe.operators import series
 from runframe.operators.joins import attach, join_details
 from runframe.operators.repair import fill_forward
-from runframe.plans.validation import repair_staged
-from runframe.sources.records import records, tails
+from runframe.operators.reshape import conform
+from runframe.plans.validation import WHOLE_TABLE, repair_staged
+from runframe.schemas import RECORD
+from runframe.sources.records import control_rows, records, tails
 from tests.support import NO_BROADCASTS, START, configured, frame, tuples, upload
 
 GROUPS = series.lines_of("key")
@@ -152,3 +154,32 @@ def test_staged_repair_borrows_across_runs_and_trials_and_is_stable(spark):
     outcome = [row[-2:] for row in tuples(repaired, *columns, "n_filled")]
     assert outcome == [(None, 0), (12.0, 0), (12.0, 1), (12.0, 1), (15.0, 0)]
     assert tuples(repair_staged(repaired), *columns) == tuples(repaired, *columns)
+
+
+@pytest.mark.parametrize(
+    ("trial_id", "microsecond"),
+    [("xxhash64(id)", "0"), ("if(id % 3 = 0, 7, id)", "id")],
+    ids=["sparse trial ids", "a third of all runs on one day of one trial"],
+)
+def test_the_staged_repair_is_spread_evenly(spark, one_long_group, trial_id, microsecond):
+    lines = spark.range(60_000).selectExpr(
+        f"{trial_id} as trial_id",
+        f"timestampadd(microsecond, {microsecond}, timestamp_ntz'2024-03-01') as run_start",
+        "1L as line_no",
+        "if(id % 1000 = 0, 14d, null) as pressure",
+    )
+    repaired = repair_staged(conform(lines, RECORD))
+    blocks = [n for _, n in repaired.groupBy(*WHOLE_TABLE.block).count().collect()]
+    assert len(blocks) == 8 and max(blocks) < 0.2 * 60_000
+    in_order = [pressure for *_, pressure in tuples(repaired, "trial_id", "run_start", "pressure")]
+    assert set(in_order[in_order.index(14) :]) == {14}
+
+
+def test_a_session_logged_at_a_kilohertz_is_spread_evenly(spark, one_long_group):
+    moment = "timestampadd(millisecond, line_no, timestamp_ntz'2024-03-01') as logged_at"
+    log = one_long_group.selectExpr("key as session_id", moment, "line_no")
+    rows = control_rows(log.union(log), ["line_no"])
+    scanned = series.scan(rows, series.SESSION_ROWS, place=series.position())
+    blocks = scanned.where("place = line_no").groupBy(*series.SESSION_ROWS.block).count()
+    sizes = [row["count"] for row in blocks.collect()]
+    assert sum(sizes) == 400_000 and max(sizes) < 0.2 * 400_000
