@@ -4,12 +4,13 @@ A split costs the squared differences from each segment's mean, plus a penalty p
 are cut into chunks, and each chunk is split optimally by pruned dynamic programming (Killick,
 Fearnhead and Eckley, 2012). Every chunk boundary wastes at most one penalty, which proves most
 groups close enough to the optimum at once. The rest are long and quiet. Their chunks are condensed
-into a few runs of near-equal values, and these are split in the same way.
+into a few runs of near-equal values, and these are split in the same way. Last, segments are joined
+across chunk boundaries wherever that lowers the cost, so no cut remains for the sake of a chunk.
 """
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count, pairwise
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ ROWS_PER_CHUNK = 4096
 COST_RATIO = 1.25
 
 # Condensing with this share of the penalty raises the best attainable cost by at most this factor.
-_CONDENSING_PENALTY, _CONDENSING_LOSS = 0.005, 1.076
+# The ratio has room for that twice; a group that needs more gets longer chunks instead.
+_CONDENSING_PENALTY, _CONDENSING_LOSS, _MOST_CONDENSINGS = 0.005, 1.076, 2
 
 
 def constant_segments(
@@ -42,24 +44,46 @@ def constant_segments(
     parts = rows.selectExpr(
         "*", f"{first} as last", "1L as n_rows", f"{column} as mean", "0d as scatter"
     )
-    finished = []
-    for times_condensed in count():
-        chunks = (
-            scan(parts, series, _position=position())
-            .groupBy(*keys, F.expr(f"_position div {rows_per_chunk} as _chunk"))
-            .agg(F.expr(f"sort_array(collect_list(({first}, last, n_rows, mean, scatter))) _parts"))
-        )
+    finished, times_condensed, size = [], 0, rows_per_chunk
+    while True:
+        chunks = _chunks(parts, series, size)
         segments = materialise(_merged(chunks, keys, first, penalty), "segments")
-        ratio = max(COST_RATIO / _CONDENSING_LOSS**times_condensed, _CONDENSING_LOSS)
+        ratio = COST_RATIO / _CONDENSING_LOSS**times_condensed
         unproven = _unproven(segments, keys, penalty, ratio)
         if unproven.isEmpty():
-            finished.append(segments)
-            break
+            proven = reduce(DataFrame.unionByName, finished, segments)
+            return _joined_up(proven, series, penalty, rows_per_chunk)
         finished.append(segments.join(unproven, keys, "anti"))
-        quiet = chunks.join(unproven, keys)
-        condensed = _merged(quiet, keys, first, penalty * _CONDENSING_PENALTY)
-        parts = materialise(condensed.drop("_chunk"), "condensed-rows")
-    return reduce(DataFrame.unionByName, finished).drop("_chunk")
+        if times_condensed == _MOST_CONDENSINGS:
+            parts, size = parts.join(unproven, keys), 2 * size
+        else:
+            quiet = _merged(chunks.join(unproven, keys), keys, first, penalty * _CONDENSING_PENALTY)
+            parts = quiet.drop("_chunk")
+            times_condensed += 1
+
+
+def _chunks(parts: DataFrame, series: Series, size: int, shift: int = 0) -> DataFrame:
+    part = f"({series.order[0]}, last, n_rows, mean, scatter)"
+    return (
+        scan(parts, series, _position=position())
+        .groupBy(*series.keys, F.expr(f"(_position + {shift}) div {size} as _chunk"))
+        .agg(F.expr(f"sort_array(collect_list({part})) as _parts"))
+    )
+
+
+def _joined_up(segments: DataFrame, series: Series, penalty: float, size: int) -> DataFrame:
+    """Merge the segments of groups with several chunks, under boundaries that move to and fro."""
+    keys, (first,) = list(series.keys), series.order
+    finished, counts = [], []
+    for shift in cycle((0, size // 2)):
+        is_cut = segments.where("_chunk > 0").select(*keys).distinct()
+        rest = segments.join(is_cut, keys, "semi")
+        counts.append(rest.count())
+        if counts[-1] == 0 or counts[-3:] == [counts[-1]] * 3:
+            return reduce(DataFrame.unionByName, finished, segments).drop("_chunk")
+        finished.append(segments.join(is_cut, keys, "anti"))
+        merged = _merged(_chunks(rest.drop("_chunk"), series, size, shift), keys, first, penalty)
+        segments = materialise(merged, "segments")
 
 
 def _unproven(segments: DataFrame, keys: Sequence[str], penalty: float, ratio: float) -> DataFrame:
@@ -77,8 +101,7 @@ def _merged(chunks: DataFrame, keys: Sequence[str], first: str, penalty: float)
     def segment_labels(sizes: pa.Array, means: pa.Array) -> pa.Array:
         offsets = np.concatenate([[0], np.cumsum(sizes.value_lengths())])
         weight, value = sizes.flatten().to_numpy(), means.flatten().to_numpy()
-        labels = [_best_split(weight[a:b], value[a:b], penalty) for a, b in pairwise(offsets)]
-        return pa.ListArray.from_arrays(offsets, np.concatenate(labels))
+        return pa.ListArray.from_arrays(offsets, _best_splits(offsets, weight, value, penalty))
 
     labelled = chunks.withColumn("_label", segment_labels("_parts.n_rows", "_parts.mean"))
     parts = labelled.selectExpr(*keys, "_chunk", "inline(arrays_zip(_parts, _label))")
@@ -93,23 +116,52 @@ def _merged(chunks: DataFrame, keys: Sequence[str], first: str, penalty: float)
     return merged.drop("_label")
 
 
-def _best_split(weights: np.ndarray, values: np.ndarray, penalty: float) -> np.ndarray:
-    """For each weighted value, the index at which its segment starts in the cheapest split."""
-    size = np.concatenate([[0.0], np.cumsum(weights)])
-    total = np.concatenate([[0.0], np.cumsum(weights * (values - values.mean()))])
-    # Costs leave out the sum of squared values, which is the same for every split.
-    best = np.zeros(len(size))
-    start = np.zeros(len(size), dtype=np.int64)
-    candidates = np.zeros(1, dtype=np.int64)
-    for end in range(1, len(size)):
-        gain = (total[end] - total[candidates]) ** 2 / (size[end] - size[candidates])
-        costs = best[candidates] - gain
-        choice = costs.argmin()
-        best[end], start[end] = costs[choice] + penalty, candidates[choice]
-        candidates = np.append(candidates[costs <= best[end]], end)
-    labels = np.empty(len(values), dtype=np.int64)
-    end = len(values)
-    while end:
-        labels[start[end] : end] = start[end]
-        end = start[end]
-    return labels
+def _best_splits(
+    offsets: np.ndarray, weights: np.ndarray, values: np.ndarray, penalty: float
+) -> np.ndarray:
+    """For each weighted value, the number of its segment in the cheapest split of its chunk."""
+    starts = _best_starts(offsets, weights, values, penalty)
+    opens = np.zeros(len(values), bool)
+    firsts, ends = offsets[:-1], offsets[1:]
+    while len(ends):
+        ends = starts[ends - 1]
+        opens[ends] = True
+        firsts, ends = firsts[ends > firsts], ends[ends > firsts]
+    return np.cumsum(opens)
+
+
+def _best_starts(
+    offsets: np.ndarray, weights: np.ndarray, values: np.ndarray, penalty: float
+) -> np.ndarray:
+    """For each value, where the last segment starts in the cheapest split that ends with it.
+
+    All chunks advance together. A candidate start is dropped once there is no level at which it
+    could win (Maidstone et al., 2017): later starts beat it outside `low` to `high`, and an earlier
+    one beats it within `reach` of `rival`.
+    """
+
+    def candidates(start, end, cost, rival, reach) -> np.ndarray:
+        return np.array(np.broadcast_arrays(start, end, cost, rival, reach, 0, 0, -np.inf, np.inf))
+
+    best_start = np.empty(len(values), np.int64)
+    at, state = offsets[:-1], candidates(offsets[:-1], offsets[1:], 0, 0, 0)
+    while len(at):
+        start, end, cost, rival, reach, size, mean, low, high = state
+        gap, share = values[at] - mean, weights[at] / (size + weights[at])
+        cost += gap**2 * size * share
+        mean += gap * share
+        size += weights[at]
+
+        cheapest_first = np.lexsort((cost, at))
+        best = cheapest_first[np.diff(at[cheapest_first], prepend=-1) > 0]
+        best_start[at[best]] = start[best]
+        slack = cost[best][np.searchsorted(at[best], at)] - cost + penalty
+        radius = np.sqrt(np.maximum(slack, 0) / size)
+        low[:], high[:] = np.maximum(low, mean - radius), np.minimum(high, mean + radius)
+        beaten = (slack < 0) | (low > high) | ((low > rival - reach) & (high < rival + reach))
+
+        at = at + 1
+        stay, best = ~beaten & (at < end), best[at[best] < end[best]]
+        fresh = at[best], end[best], cost[best] + penalty, mean[best], radius[best]
+        at, state = np.append(at[stay], at[best]), np.hstack([state[:, stay], candidates(*fresh)])
+    return best_start

@@ -3,7 +3,7 @@ import pytest
 
 from runframe.operators.segmentation import COST_RATIO, constant_segments
 from runframe.operators.series import lines_of
-from runframe.plans.control import SEGMENT_PENALTY, level_segments
+from runframe.plans.control import SEGMENT_PENALTY, level_segments, surface_plateaus
 from tests.support import database, frame, tuples
 
 
@@ -64,3 +64,38 @@ def test_sessions_are_covered_by_numbered_segments_the_same_way_each_time(spark,
         assert list(own.ended_at) == list(rows.logged_at.iloc[ends - 1])
         assert_good_split(rows.t_s_logged.to_numpy(), list(own.n_rows), own.mean_value)
     assert tuples(level_segments(spark, awkward_dir)) == tuples(found)
+
+
+def test_a_single_chunk_is_split_at_the_least_cost(spark):
+    random = np.random.default_rng(3)
+    groups = [
+        random.normal(0, drift, length).cumsum() + random.normal(0, noise, length)
+        for length in (1, 2, 50, 700)
+        for drift in (0, 0.03, 1)
+        for noise in (0, 0.2, 1)
+    ]
+    rows = (
+        {"name": name, "line_no": line, "value": value}
+        for name, values in enumerate(groups)
+        for line, value in enumerate(values)
+    )
+    table = frame(spark, rows, {"name": "int", "line_no": "bigint", "value": "double"})
+    segments = constant_segments(table, lines_of("name"), "value", SEGMENT_PENALTY)
+    costs = segments.selectExpr("name", f"scatter + {SEGMENT_PENALTY} as cost").groupBy("name")
+    found = [cost for _, cost in tuples(costs.sum("cost"))]
+    assert found == pytest.approx(list(map(least_cost, groups)))
+
+
+def test_a_steady_session_is_one_plateau_however_many_chunks_it_fills(spark):
+    log = spark.range(10_000).selectExpr(
+        "1L as session_id",
+        "timestampadd(second, id, timestamp_ntz'2024-03-01') as logged_at",
+        "105 + sin(id) / 5 as t_s_logged",
+    )
+    assert tuples(surface_plateaus(log), "segment_no", "n_rows") == [(1, 10_000)]
+
+
+def test_a_group_that_two_condensings_leave_too_long_still_becomes_one_segment(spark):
+    flat = spark.range(700).selectExpr("0 as name", "id as line_no", "105d as value")
+    segments = constant_segments(flat, lines_of("name"), "value", SEGMENT_PENALTY, 8)
+    assert tuples(segments, "n_rows") == [(700,)]
