@@ -95,8 +95,10 @@ class Apparatus:
 
     def conductivity_knots(self, material: str) -> list[tuple[float, float]]:
         """A material's conductivity table as (kelvin, k) pairs."""
-        rows = self._configuration("conductivity", "material", "kelvin", "k")
-        if knots := [(kelvin, k) for name, kelvin, k in rows if name == material]:
+        if (key := f"conductivity of {material}") not in self._fetched:
+            own = self.table("conductivity").where(F.col("material") == material)
+            self._fetched[key] = configuration_rows(own, f"the {key}")
+        if knots := [(row.kelvin, row.k) for row in self._fetched[key]]:
             return knots
         raise ValueError(f"the conductivity table has no rows for {material}")
 
