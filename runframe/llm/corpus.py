@@ -15,7 +15,10 @@ from runframe.sinks.scratch import materialise
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SPARING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def whole_text(column: str = "text") -> Column:
@@ -46,8 +49,8 @@ def in_fold(fold: int) -> Column:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows into shared storage, and free the shuffle files that it took to get them."""
-    with unless_configured(rows.sparkSession, _FREE_SHUFFLES):
+    """Compute rows into shared storage in small batches, and free the shuffle files it took."""
+    with unless_configured(rows.sparkSession, _SPARING):
         return materialise(rows, purpose)
 
 

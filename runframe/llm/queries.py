@@ -1,12 +1,8 @@
 """The corpus operators with their production settings, as jobs over a folder of Parquet tables."""
 
 import os
-import zlib
-from collections.abc import Iterator
 from importlib.resources import files
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +14,7 @@ from runframe.llm.quality import judge_quality
 from runframe.llm.simhash import near_duplicate_groups
 from runframe.llm.site_tree import extract_main_text
 from runframe.llm.substrings import remove_repeats
-from runframe.llm.token_files import read_tokens, write_tokens
+from runframe.llm.token_files import read_checksums, write_tokens
 from runframe.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from runframe.llm.url_rules import judge_urls
 from runframe.sinks.scratch import new_folder
@@ -66,17 +62,7 @@ def publish_tokens(
     folder = out or new_folder(spark, "tokens")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_tokens(docs, folder, tokenizer, END_ID)
-
-    def checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["ids"].value_lengths().to_numpy().astype(np.int64)
-            ids = batch["ids"].flatten().to_numpy().astype("<u4")
-            sums = [zlib.crc32(own) for own in np.split(ids, np.cumsum(sizes))[:-1]]
-            columns = [batch["doc_id"], batch["start"], sizes, np.array(sums, np.int64)]
-            yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return read_tokens(spark, folder).mapInArrow(checksums, schema)
+    return read_checksums(spark, folder)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ Numbers are little-endian. With the two indexes, any document is read without th
 
 import math
 import uuid
-from collections.abc import Iterator
-from itertools import chain
+import zlib
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runframe.llm import pfor
-from runframe.llm.corpus import stored, utf8_text, values
+from runframe.llm.corpus import stored, whole_text
 from runframe.llm.tokenizing import text_encoder
 from runframe.sinks.filesystem import exists, make_folder, qualified_uri
 
@@ -68,9 +69,9 @@ def write_tokens(
         (filesystem, path), part = FileSystem.from_uri(location), TaskContext.get().partitionId()
         encode = text_encoder(definition.value)
         documents = (
-            (doc_id, encode(text) + end)
+            (doc_id.as_py(), ids.as_py() + end)
             for batch in batches
-            for doc_id, text in zip(values(batch["doc_id"]), values(batch["text"]), strict=True)
+            for doc_id, ids in zip(batch["doc_id"], encode(batch["text"]), strict=True)
         )
         for piece, first in enumerate(documents):
             name = f"{part:06d}-{piece:03d}-{uuid.uuid4().hex}.pfor"
@@ -79,7 +80,7 @@ def write_tokens(
             columns = [np.int32([part]), np.int32([piece]), [name], *([size] for size in sizes)]
             yield pa.record_batch(columns, ["part", "piece", "file", "n_docs", "n_tokens"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), utf8_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     cores = spark.sparkContext.defaultParallelism
     n_parts = cores * max(1, math.ceil(n_bytes / TASK_BYTES / cores))
@@ -93,17 +94,40 @@ def write_tokens(
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Per written document: `doc_id`, its `start` among all ids of the corpus, and its `ids`."""
+
+    def widened(ids: pa.ListArray) -> dict:
+        return {"ids": ids.cast(pa.list_(pa.int64()))}
+
+    return _read_documents(spark, folder, widened, "ids array<bigint>")
+
+
+def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """As `read_tokens`, with `n_tokens` and `ids_crc32` (of little-endian words) for the ids."""
+
+    def summed(ids: pa.ListArray) -> dict:
+        edges, flat = ids.offsets.to_numpy().astype(np.int64), ids.values.to_numpy()
+        sums = [zlib.crc32(flat[start:end]) for start, end in pairwise(edges)]
+        return {"n_tokens": np.diff(edges), "ids_crc32": sums}
+
+    return _read_documents(spark, folder, summed, "n_tokens bigint, ids_crc32 bigint")
+
+
+def _read_documents(
+    spark: SparkSession, folder: str, columns: Callable[[pa.ListArray], dict], schema: str
+) -> DataFrame:
     location = qualified_uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = FileSystem.from_uri(location)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with filesystem.open_input_file(f"{path}/{entry['file']}") as source:
-                yield from TokenFile(source).batches(entry["start"])
+                for doc_ids, starts, ids in TokenFile(source).batches():
+                    places = {"doc_id": doc_ids, "start": starts + entry["start"]}
+                    yield pa.record_batch(places | columns(ids))
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     files = manifest.repartition(max(1, manifest.count()))
-    return files.mapInArrow(read_files, "doc_id bigint, start bigint, ids array<bigint>")
+    return files.mapInArrow(read_files, f"doc_id bigint, start bigint, {schema}")
 
 
 class TokenFile:
@@ -129,17 +153,14 @@ class TokenFile:
         data = self._source.read_at(int(edges[-1] - edges[0]), int(edges[0]))
         return pfor.decode(data, edges[:-1] - edges[0])[skipped : skipped + end - start]
 
-    def batches(self, ids_before: int = 0) -> Iterator[pa.RecordBatch]:
-        """All documents in order, a bounded number of ids at a time."""
+    def batches(self) -> Iterator[tuple[pa.Array, np.ndarray, pa.ListArray]]:
+        """The id, the start and the ids of all documents in order, a bounded amount at a time."""
         cuts = np.flatnonzero(np.diff(self.documents["end"] // _IDS_AT_ONCE)) + 1
         start = 0
         for some in np.split(self.documents, cuts):
             edges = np.append(start, some["end"])
-            ids = self.ids(start, edges[-1]).astype(np.int64)
-            doc_ids = pa.array(some["doc_id"].copy(), mask=~some["has_id"])
-            lists = pa.ListArray.from_arrays(edges - start, ids)
-            columns = [doc_ids, edges[:-1] + ids_before, lists]
-            yield pa.record_batch(columns, ["doc_id", "start", "ids"])
+            ids = pa.ListArray.from_arrays(edges - start, self.ids(start, edges[-1]))
+            yield pa.array(some["doc_id"].copy(), mask=~some["has_id"]), edges[:-1], ids
             start = edges[-1]
 
 

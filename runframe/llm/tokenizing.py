@@ -3,54 +3,83 @@
 from array import array
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_CACHED_WORDS = 2**19 + 2**17
+_CACHED_WORDS = 750_000
+
+# Latin letters, of which none is changed by its neighbours when a text is normalised.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[.,;:!?#$%&*)]*)$"
 
 # Made-up text on which a tokenizer shows whether white space, case and closing marks change a word.
-_PROBE = "The  cat's\tHAT, unbelievably. Zq\n\nx.y, 1,234. naïve Éte,\r\nIt'S <|a|> qzxv.,. 猫 "
+_PROBE = "The  cat's\tHAT, unbelievably. Zq\n\nx.y, 1,234. naïve Éte!\r\nIt'S <|a|> qzxv.,$ 猫 "
 
 
-def text_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """From a tokenizer's JSON, a function from UTF-8 text to its ids as 32-bit integers.
+def text_encoder(definition: str) -> Callable[[pa.StringArray], pa.BinaryArray]:
+    """From a tokenizer's JSON, a function from texts to their ids as 32-bit integers.
 
     No special token is added, and nothing is cut off or padded. A tokenizer that lower-cases and
     cuts at white space and punctuation gives a text the ids of its words in a row. Those are then
     remembered, which is several times faster. Any other tokenizer is given whole texts.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known = _WordIds(tokenizer)
+    encoder, probe = _Encoder(Tokenizer.from_str(definition)), pa.array([_PROBE])
+    return encoder.by_words if encoder.by_words(probe) == encoder.whole(probe) else encoder.whole
 
-    def word_by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
 
-    probe = _PROBE.encode()
-    return word_by_word if word_by_word(probe) == known.encode(probe) else known.encode
+class _Remembered(dict):
+    """A bounded memory of the results of a function of strings."""
 
+    def __init__(self, function: Callable[[str], bytes]):
+        self.function = function
 
-class _WordIds(dict):
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.model = tokenizer, tokenizer.model
-
-    def encode(self, text: bytes) -> bytes:
-        batch = [text.decode(errors="replace")]
-        encoded = self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-        return array("I", encoded[0].ids).tobytes()
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,")
-        if stem != word and stem[-1:].isalpha():
-            ids = self[stem] + self[word[len(stem) :]]
-        elif not word.isalpha():
-            ids = self.encode(word)
-        elif not word.islower():
-            ids = self[word.lower()]
-        else:
-            # Plain letters are already normalised and one piece, so they go straight to the model.
-            ids = array("I", [token.id for token in self.model.tokenize(word.decode())]).tobytes()
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= _CACHED_WORDS:
             self.clear()
-        self[word] = ids
+        self[word] = ids = self.function(word)
         return ids
+
+    def of_all(self, words: pa.StringArray) -> pa.BinaryArray:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        return pa.array(list(map(self.__getitem__, distinct)), pa.binary()).take(coded.indices)
+
+
+class _Encoder:
+    def __init__(self, tokenizer: Tokenizer):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenize = tokenizer.model.tokenize
+        spelling = {ord(letter): _spelt(letter, tokenizer) for letter in _LETTERS}
+
+        def any_text(text: str) -> bytes:
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+        def one_piece(letters: str) -> bytes:
+            tokens = tokenize(letters.translate(spelling))
+            return array("I", [token.id for token in tokens]).tobytes()
+
+        self.any_text = any_text
+        self.letters, self.others = _Remembered(one_piece), _Remembered(any_text)
+
+    def whole(self, texts: pa.StringArray) -> pa.BinaryArray:
+        return pa.array([self.any_text(text.as_py()) for text in texts], pa.binary())
+
+    def by_words(self, texts: pa.StringArray) -> pa.BinaryArray:
+        """The letters of a plain word are one piece, and go straight to the tokenizer's model."""
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        letters, marks = pc.extract_regex(words.dictionary, _PLAIN_WORD).flatten()
+        first = self.letters.of_all(pc.ascii_lower(letters.fill_null("")))
+        rest = self.others.of_all(pc.coalesce(marks, words.dictionary))
+        ids = pc.binary_join_element_wise(first, rest, b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
+
+
+def _spelt(letter: str, tokenizer: Tokenizer) -> str:
+    """A letter as the steps before the tokenizer's model leave it."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    normal = letter if normalizer is None else normalizer.normalize_str(letter)
+    pieces = [(normal, None)] if splitter is None else splitter.pre_tokenize_str(normal)
+    return "".join(piece for piece, _ in pieces)
