@@ -24,7 +24,7 @@ from runframe.schemas import ddl, doubles
 from runframe.settings import DEFAULT, Rod, Settings
 
 PARAMETERS = ("t_s", "q_s", "h_a")
-FIT = doubles(*PARAMETERS, "t_s_err", "q_s_err", "h_a_err", "ts_qs_corr")
+FIT = doubles(*PARAMETERS, "t_s_err", "q_s_err", "h_a_err", "ts_qs_corr", "chi_squared")
 
 _LOSS_NODES = 24
 # Stands in for an angle of zero, at which sinh(angle) / angle is 1.
@@ -96,25 +96,30 @@ def _covariance(points: Points, best: _Solution) -> np.ndarray:
 
 
 def fit_fin(profiles: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Add the fitted parameters, their errors, and the correlation of `t_s` and `q_s`.
+    """Add the fitted parameters, their errors, the correlation of `t_s` and `q_s`, and the misfit.
 
     Errors are half-widths that follow from the sensors' stated errors, not from the residuals. A
     fit fails, giving nulls, with fewer than three sensors or if the side loss runs into its limit.
     """
+    settings.require_usual_fit("the fin fit")
     rod, factor = settings.rod, settings.coverage_factor
 
     @F.arrow_udf(ddl(FIT))
     def fit(conductivity: pa.Array, *columns: pa.Array) -> pa.Array:
-        points, k = Points.from_arrow(columns), to_numpy(conductivity)
+        points = Points.from_arrow(columns)
+        enough = points.n_sensors >= len(PARAMETERS)
+        points, k = Points(*(part[:, enough] for part in points)), to_numpy(conductivity)[enough]
         with np.errstate(all="ignore"):
             h_a = _loss_range(rod).minimum(_costs(points, k, rod))
             best = _solve(points, k, h_a, rod)
             covariance = _covariance(points, best)
             spread = np.sqrt(np.einsum("pii->ip", covariance))
             correlation = covariance[:, 0, 1] / (spread[0] * spread[1])
-        failed = (points.n_sensors < 3) | (h_a == rod.max_side_loss) | ~np.isfinite(best.cost)
-        values = (best.t_s, best.q_s, h_a, *(factor * spread), correlation)
-        return to_struct(dict(zip(FIT, values, strict=True)), failed)
+        failed = (h_a == rod.max_side_loss) | ~np.isfinite(best.cost)
+        values = np.full((len(FIT), len(enough)), np.nan)
+        found = (best.t_s, best.q_s, h_a, *(factor * spread), correlation, best.cost)
+        values[:, enough] = np.where(failed, np.nan, found)
+        return to_struct(dict(zip(FIT, values, strict=True)), ~enough)
 
     return with_fields(profiles, fit("k_mean", *point_columns(settings)))
 
@@ -125,6 +130,7 @@ def fit_shared_loss(profiles: DataFrame, key: str, settings: Settings = DEFAULT)
     Every profile needs at least two sensors. A group's cost is summed like any other aggregate, so
     its profiles are never brought together.
     """
+    settings.require_usual_fit("the fit with a shared loss")
     rod = settings.rod
 
     @F.arrow_udf("array<double>")

@@ -1,6 +1,8 @@
 """Fits of a caller's own model, with any choice of free, bounded and fixed parameters."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +28,12 @@ def fit_model(
     parameters: Mapping[str, Free | float | str],
     settings: Settings = DEFAULT,
 ) -> DataFrame:
-    """Add each parameter, its half-width `<name>_err`, and the fit's `chi_squared`.
+    """Add each parameter, its half-width `<name>_err`, the fit's `chi_squared`, and `at_bound`.
 
     `model(x, **parameters)` works elementwise on numpy arrays. A parameter given as a number or a
     column name is fixed and has no error. Errors are infinite where the data cannot determine the
-    free parameters, and everything is null with too few sensors or without convergence.
+    free parameters, and everything is null with too few sensors or without convergence. `at_bound`
+    tells that a free parameter ended on one of its bounds, where its error means little.
     """
     names = list(parameters)
     free = {name: value for name, value in parameters.items() if isinstance(value, Free)}
@@ -52,7 +55,9 @@ def fit_model(
 
     starts = (value.start if isinstance(value, Free) else value for value in parameters.values())
     inputs = (F.col(start) if isinstance(start, str) else F.lit(float(start)) for start in starts)
-    return with_fields(profiles, fit(*inputs, *point_columns(settings)))
+    at_bounds = (F.col(name).isin(value.low, value.high) for name, value in free.items())
+    fitted = with_fields(profiles, fit(*inputs, *point_columns(settings)))
+    return fitted.withColumn("at_bound", reduce(or_, at_bounds))
 
 
 def model_curve(model: Model, x: str, parameters: Sequence[str]) -> Column:

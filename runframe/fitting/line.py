@@ -13,6 +13,7 @@ def fit_line(profiles: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
 
     All four are null with fewer than two sensors. The profiles need no conductivity.
     """
+    settings.require_usual_fit("the straight line")
 
     def weighted_sum(term: str) -> str:
         terms = (f"coalesce({weight(s, settings)} * {term.format(s)}, 0d)" for s in ROD_SENSORS)

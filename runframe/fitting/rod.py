@@ -1,5 +1,7 @@
 """The rod with all five of its parameters, free or fixed as the settings choose."""
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,27 +34,34 @@ def two_zone_fin(rod: Rod = DEFAULT.rod) -> Model:
     return model
 
 
-def fit_rod(
-    profiles: DataFrame, settings: Settings = DEFAULT, model: Model | None = None
-) -> DataFrame:
-    """Add the columns of `ROD_FIT`. A fixed parameter has no error.
+def fit_rod(profiles: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Add the columns of `ROD_FIT` and `chi_squared`. A fixed parameter has no error.
 
-    A tabulated conductivity enters the fit as the profile's `k_mean` and is reported as `k_first`.
+    A fit fails, giving nulls, with too few sensors or if the loss to the air runs into its upper
+    limit. A tabulated conductivity enters as the profile's `k_mean` and is reported as `k_first`.
     """
-    rod = settings.rod
-    if settings.fit or model:
-        usual = {
-            "t_s": Free(rod.water_temperature),
-            "q_s": Free(0.0),
-            "k": "k_mean",
-            "h_a": Free(0.0, low=0.0, high=rod.max_side_loss),
-            "h_w": 0.0,
-        }
-        parameters = {**usual, **settings.fit}
-        fitted = fit_model(profiles, model or two_zone_fin(rod), parameters, settings)
-    else:
-        fitted = fit_fin(profiles, settings).selectExpr("*", "0d k_err", "0d h_w", "0d h_w_err")
-    return fitted if "k" in settings.fit else fitted.withColumn("k", F.col("k_first"))
+    if not settings.has_usual_fit:
+        return fit_rod_iteratively(profiles, settings)
+    fixed = "k_first as k", "0d as k_err", "0d as h_w", "0d as h_w_err"
+    return fit_fin(profiles, settings).selectExpr("*", *fixed)
+
+
+def fit_rod_iteratively(
+    profiles: DataFrame, settings: Settings = DEFAULT, model: Model | None = None
+) -> DataFrame:
+    """`fit_rod` by the general solver, which also takes a caller's model and adds `at_bound`."""
+    parameters = settings.parameters
+    fitted = fit_model(profiles, model or two_zone_fin(settings.rod), parameters, settings)
+    side_loss = parameters["h_a"]
+    is_sound = F.col("h_a") < (side_loss.high if isinstance(side_loss, Free) else math.inf)
+    columns = {"chi_squared": F.when(is_sound, F.col("chi_squared"))}
+    for name, choice in parameters.items():
+        if isinstance(choice, Free):
+            columns |= {own: F.when(is_sound, F.col(own)) for own in (name, f"{name}_err")}
+        else:
+            value = F.col("k_first") if choice == "k_mean" else F.lit(float(choice))
+            columns |= {name: value, f"{name}_err": F.lit(0.0)}
+    return fitted.withColumns(columns)
 
 
 def rod_curve(x: str, rod: Rod = DEFAULT.rod) -> Column:

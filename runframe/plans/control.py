@@ -1,13 +1,18 @@
 """Sessions in which a controller holds the boiling surface at a setpoint."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runframe.fitting.fin import fit_fin
+from runframe.fitting.fin import PARAMETERS
+from runframe.fitting.profiles import with_point_counts
+from runframe.fitting.rod import fit_rod
+from runframe.functions.student import two_sided_quantile
 from runframe.functions.times import seconds_between
-from runframe.operators.reshape import look_up, one_row_each
+from runframe.operators.reshape import column_span, look_up, one_row_each
 from runframe.operators.segmentation import constant_segments
 from runframe.operators.series import (
     BLOCKS_PER_SECTION,
@@ -20,7 +25,7 @@ from runframe.operators.series import (
     sum_after,
     sum_before,
 )
-from runframe.schemas import ROD_SENSORS
+from runframe.schemas import FIT_ERRORS, ROD_SENSORS
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise
 from runframe.sources.records import control_rows, without_nan
@@ -35,16 +40,55 @@ SETTLED_KELVIN = 0.5
 
 def fit_each_row(log: DataFrame, apparatus: Apparatus, settings: Settings = DEFAULT) -> DataFrame:
     """Fit every row of the log alone, with equal weights and the default conductivity."""
-    positions = apparatus.bare_rod_positions(CONTROLLED_ROD)
     rows = control_rows(log, (*ROD_SENSORS, "t_s_logged", "setpoint"))
-    profiles = scan(rows, SESSION_ROWS, row_no=position()).withColumns({
+    fitted = _fit_rows(scan(rows, SESSION_ROWS, row_no=position()), apparatus, settings)
+    copied = ("session_id", "logged_at", "row_no", "t_5", "t_s_logged", "setpoint")
+    return fitted.selectExpr(*copied, "t_s as t_s_fitted", "q_s as q_s_fitted")
+
+
+def fit_checkpoints(
+    log: DataFrame,
+    apparatus: Apparatus,
+    settings: Settings = DEFAULT,
+    every: int | None = CHECKPOINT_SPACING,
+    at: Sequence[int] = (-1,),
+    sensors: tuple[str, str] = (ROD_SENSORS[0], ROD_SENSORS[-1]),
+) -> DataFrame:
+    """The full fit of every `every`-th row and of the rows `at` places, negative ones from the end.
+
+    `sensors` names the first and the last of the log's columns that take part. Errors follow from
+    each row's own residuals, so they are null unless it has more points than free parameters.
+    """
+    used = column_span(log, *sensors)
+    if not used or set(used) - set(ROD_SENSORS):
+        raise ValueError(f"the columns from {sensors[0]} to {sensors[1]} are not all rod sensors")
+    rows = control_rows(log, (*used, "t_s_logged"))
+    row_no, numbered = F.col("row_no"), scan(rows, SESSION_ROWS, row_no=position(), n=group_size())
+    is_named = row_no.isin(*at) | (row_no - F.col("n")).isin(*at)
+    chosen = numbered.where(is_named | (row_no % every == 0) if every else is_named)
+    fitted = with_point_counts(_fit_rows(chosen, apparatus, settings))
+
+    freedom = F.col("n_points") - len(settings.fit_errors)
+    fitted = fitted.withColumn("freedom", freedom)
+    per_residual = {
+        n: two_sided_quantile(settings.confidence, n) / math.sqrt(n) / settings.coverage_factor
+        for n in range(1, len(ROD_SENSORS))
+    }
+    scale = look_up("freedom", per_residual) * F.sqrt("chi_squared")
+    scaled = fitted.withColumns({error: F.col(error) * scale for error in FIT_ERRORS})
+    values = (column for name in PARAMETERS for column in (name, f"{name}_err"))
+    return scaled.select("session_id", "row_no", "logged_at", "n_points", "t_s_logged", *values)
+
+
+def _fit_rows(rows: DataFrame, apparatus: Apparatus, settings: Settings) -> DataFrame:
+    positions = apparatus.bare_rod_positions(CONTROLLED_ROD)
+    profiles = rows.withColumns({
+        **{name: F.lit(None).cast("double") for name in ROD_SENSORS if name not in rows.columns},
         **{f"x_{sensor}": F.lit(positions.get(sensor)).cast("double") for sensor in ROD_SENSORS},
         **{f"n_{sensor}": F.lit(1) for sensor in ROD_SENSORS},
-        "k_mean": F.lit(settings.rod.default_conductivity),
+        **dict.fromkeys(("k_mean", "k_first"), F.lit(settings.rod.default_conductivity)),
     })
-    fitted = fit_fin(profiles, replace(settings, sensor_sigma=dict.fromkeys(ROD_SENSORS, 1.0)))
-    copied = ("session_id", "logged_at", "row_no", "t_5", "t_s_logged", "setpoint")
-    return fitted.selectExpr(*copied, "t_s as t_s_fitted", "q_s as q_s_fitted")
+    return fit_rod(profiles, replace(settings, sensor_sigma=dict.fromkeys(ROD_SENSORS, 1.0)))
 
 
 def checkpoint_profiles(
@@ -141,6 +185,18 @@ def control_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint_profiles(log, Apparatus.read(spark, data_dir))
 
 
+def control_checkpoint_fits(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Fit the rod at the checkpoints of each controller session, with 95% errors.
+
+    One row per checkpoint of `control_checkpoints`. If the controller's own `t_s_logged` lies
+    outside `t_s` and its error, its quick estimate is off by more than the sensors' scatter.
+    """
+    log = read_table(spark, data_dir, "control_log")
+    return fit_checkpoints(log, Apparatus.read(spark, data_dir), settings)
+
+
 def level_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut each controller session into plateaus, so that they can be averaged like runs.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from runframe.fitting.fin import PARAMETERS, fin_temperature, fit_fin, fit_share
 from runframe.fitting.general import Model
 from runframe.fitting.line import fit_line
 from runframe.fitting.profiles import sensor_counts, usable_count, with_point_counts
-from runframe.fitting.rod import ROD_FIT, fit_rod
+from runframe.fitting.rod import ROD_FIT, fit_rod, fit_rod_iteratively
 from runframe.functions.physics import CM2_PER_M2
 from runframe.operators.joins import join_details
 from runframe.operators.reshape import look_up, one_row_each
@@ -24,11 +25,14 @@ from runframe.sources.trials import Apparatus
 
 SWEPT_TAIL_LENGTHS = (5, 9, 20)
 
-# Temperatures fix only the ratios of flux and losses to conductivity, and hardly feel the wetted
-# zone. So the tabulated conductivity counts as known to about 2%, and the seal as nearly tight.
-ALSO_FREE = {
-    "k": Free("k_mean", low=350.0, high=450.0, prior_sd=8.0),
-    "h_w": Free(0.0, low=0.0, high=DEFAULT.rod.max_side_loss, prior_sd=20.0),
+# Choices of parameters beside the usual one.
+FIT_CASES = {
+    # The seal around the wetted length leaks about as much heat as poor insulation does.
+    "wet_loss": {"h_w": 100.0},
+    "no_loss": {"h_a": 0.0, "h_w": 0.0},
+    # Temperatures fix only the ratios of flux and loss to conductivity. So `k` stays at its prior,
+    # the table's value to about 2%, and what this case adds is that share in the other errors.
+    "free_k": {"k": Free("k_mean", low=350.0, high=450.0, prior_sd=8.0)},
 }
 
 
@@ -68,7 +72,7 @@ def sweep_tail_lengths(
     profiles = tail_profiles(nested_tails, apparatus, settings, (*RUN, "tail_length"))
     errors = {n: replace(settings, tail_length=n).instrument_half_width("t_5") for n in lengths}
     t_5_err = look_up("tail_length", errors).alias("t_5_err")
-    fitted = fit_fin(profiles, settings)
+    fitted = fit_rod(profiles, settings)
     return fitted.select(*RUN, "tail_length", "n_records", "t_s", "q_s", t_5_err)
 
 
@@ -79,7 +83,7 @@ def fit_without_each_sensor(profiles: DataFrame, settings: Settings = DEFAULT) -
         .withColumn("left_out", F.explode(F.lit(list(ROD_SENSORS))))
         .withColumns({s: F.expr(f"if(left_out = '{s}', null, {s})") for s in ROD_SENSORS})
     )
-    return fit_fin(with_point_counts(reduced), settings)
+    return fit_rod(with_point_counts(reduced), settings)
 
 
 def sensor_residuals(fitted: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -101,7 +105,7 @@ def fin_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) ->
     Unlike the main job this validates nothing. `t_s` is in Celsius, `q_s` in W/cm^2 and `h_a` in
     W/(m^2 K); all are null for a failed fit.
     """
-    fitted = fit_fin(profiles_of(spark, data_dir, settings), settings)
+    fitted = fit_rod(profiles_of(spark, data_dir, settings), settings)
     return fitted.select(*RUN, "n_points", "n_sensors", *PARAMETERS)
 
 
@@ -191,9 +195,17 @@ def fit_any_parameters(
 ) -> DataFrame:
     """Fit every run with the free, bounded and fixed parameters that the settings choose.
 
-    Without a choice all five are free, so that the errors include those of conductivity and
-    wetted-zone loss. `model` takes the place of the two-zone fin.
+    Their `fit_case` is 'own'. Without a choice each run gets a row for three cases instead:
+    'wet_loss' through the seal, 'no_loss' at all, and 'free_k', whose errors include that of the
+    conductivity. `model` takes the place of the two-zone fin. A failed fit leaves nulls, and
+    `at_bound` tells that a free parameter ended on one of its bounds.
     """
-    chosen = settings if settings.fit else replace(settings, fit=ALSO_FREE)
-    fitted = fit_rod(profiles_of(spark, data_dir, settings), chosen, model)
-    return fitted.select(*RUN, "n_points", "n_sensors", *ROD_FIT, "chi_squared")
+    cases = {"own": settings.fit} if settings.fit else FIT_CASES
+    profiles = materialise(profiles_of(spark, data_dir, settings), "profiles")
+    columns = ("n_points", "n_sensors", *ROD_FIT, "chi_squared", "at_bound")
+
+    def fitted(case: str) -> DataFrame:
+        rows = fit_rod_iteratively(profiles, replace(settings, fit=cases[case]), model)
+        return rows.select(*RUN, F.lit(case).alias("fit_case"), *columns)
+
+    return reduce(DataFrame.union, map(fitted, cases))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from runframe.functions.student import two_sided_quantile
@@ -51,7 +51,8 @@ class Settings:
     """What is averaged, what counts as a plausible reading, and what is fitted.
 
     `t_s`, `q_s` and `h_a` are normally free, `k` comes from the material's table and `h_w` is 0.
-    `fit` frees or fixes any of them otherwise.
+    `fit` frees or fixes any of them otherwise. `results_from` names a folder in which `run_results`
+    has published; analyses and exports then read those results instead of computing their own.
     """
 
     tail_length: int = 9
@@ -62,6 +63,7 @@ class Settings:
     sensor_sigma: Mapping[str, float] = field(default_factory=SENSOR_SIGMA.copy)
     rod: Rod = Rod()
     fit: Mapping[str, Free | float] = field(default_factory=dict)
+    results_from: str | None = None
 
     def __post_init__(self) -> None:
         if self.tail_length < 1:
@@ -84,6 +86,33 @@ class Settings:
         }
         return cls(**{**values, **nested})
 
+    @property
+    def parameters(self) -> dict[str, Free | float | str]:
+        """Each parameter of the rod: free, or fixed at a number or at a column of the profile."""
+        return {
+            "t_s": Free(self.rod.water_temperature),
+            "q_s": Free(0.0),
+            "k": "k_mean",
+            "h_a": Free(0.0, low=0.0, high=self.rod.max_side_loss),
+            "h_w": 0.0,
+            **self.fit,
+        }
+
+    @property
+    def fit_errors(self) -> tuple[str, ...]:
+        """The error columns of the free parameters."""
+        free = (name for name, choice in self.parameters.items() if isinstance(choice, Free))
+        return tuple(f"{name}_err" for name in free)
+
+    @property
+    def has_usual_fit(self) -> bool:
+        return self.parameters == replace(self, fit={}).parameters
+
+    def require_usual_fit(self, purpose: str) -> None:
+        """Refuse a choice of parameters where it could only be ignored."""
+        if not self.has_usual_fit:
+            raise ValueError(f"{purpose} has its own parameters and cannot take {dict(self.fit)}")
+
     @property
     def allowed_ranges(self) -> dict[str, tuple[float, float]]:
         return {**dict.fromkeys(WATER_SENSORS, self.water_range), "pressure": self.pressure_range}

@@ -12,7 +12,7 @@ VALUES_PER_SENSOR = 9
 PROFILE = {
     "id": "bigint",
     "trial_id": "bigint",
-    **doubles(*ROD_SENSORS, *(f"x_{sensor}" for sensor in ROD_SENSORS), "k_mean"),
+    **doubles(*ROD_SENSORS, *(f"x_{sensor}" for sensor in ROD_SENSORS), "k_mean", "k_first"),
     **{f"n_{sensor}": "bigint" for sensor in ROD_SENSORS},
 }
 
@@ -27,26 +27,40 @@ def temperatures(t_s: float, q_s: float, h_a: float, x: np.ndarray = X) -> np.nd
     return np.where(beyond <= 0, t_s + gradient * x, in_air)
 
 
+def stepped_temperatures(t_s: float, q_s: float, h_a: float, h_w: float) -> np.ndarray:
+    """The fin equation integrated in very many small steps, without its closed form."""
+
+    def across(length: float, loss: float, ambient: float) -> np.ndarray:
+        decay = 2 * loss / (0.0047625 * K)
+        step = np.array([[0, 1, 0], [decay, 0, -decay * ambient], [0, 0, 0]]) * length / 2**13
+        return np.linalg.matrix_power(np.eye(3) + step + step @ step / 2, 2**13)
+
+    start = np.array([t_s, 10_000 * q_s / K, 1])
+    wet = np.minimum(X, 0.0381)
+    ends = (across(x - w, h_a, 25) @ across(w, h_w, 100) @ start for x, w in zip(X, wet, strict=True))
+    return np.array([temperature for temperature, *_ in ends])
+
+
 def profile(number: int, means, trial_id: int = 1) -> dict:
-    row = {"id": number, "trial_id": trial_id, "k_mean": K}
+    row = {"id": number, "trial_id": trial_id, "k_mean": K, "k_first": K}
     for sensor, x, mean in zip(ROD_SENSORS, X, means, strict=True):
         row |= {sensor: mean, f"x_{sensor}": x, f"n_{sensor}": VALUES_PER_SENSOR}
     return row
 
 
-def best_at(h_a: float, means: np.ndarray) -> tuple[float, float, float]:
+def best_at(h_a: float, means: np.ndarray, model=temperatures) -> tuple[float, float, float]:
     """The least cost at one side loss, with its surface temperature and flux."""
-    offset = temperatures(0, 0, h_a)
-    design = np.stack([temperatures(1, 0, h_a) - offset, temperatures(0, 1, h_a) - offset], axis=1)
+    offset = model(0, 0, h_a)
+    design = np.stack([model(1, 0, h_a) - offset, model(0, 1, h_a) - offset], axis=1)
     (t_s, q_s), (cost,), *_ = np.linalg.lstsq(design / SIGMA[:, None], (means - offset) / SIGMA)
     return cost, t_s, q_s
 
 
-def best_shared_loss(runs: list[np.ndarray]) -> float:
+def best_shared_loss(runs: list[np.ndarray], model=temperatures) -> float:
     """The side loss of least total cost, by ever finer grids."""
     low, high = 0.0, 200.0
     for _ in range(6):
         grid = np.linspace(low, high, 41)
-        best = np.argmin([sum(best_at(h_a, means)[0] for means in runs) for h_a in grid])
+        best = np.argmin([sum(best_at(h_a, means, model)[0] for means in runs) for h_a in grid])
         low, high = grid[max(best - 1, 0)], grid[min(best + 1, 40)]
     return grid[best]

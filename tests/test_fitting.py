@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -6,12 +7,14 @@ import pytest
 from runframe.fitting.fin import fit_fin, fit_shared_loss
 from runframe.fitting.general import fit_model
 from runframe.fitting.line import fit_line
-from runframe.fitting.rod import two_zone_fin
+from runframe.fitting.rod import fit_rod, two_zone_fin
 from runframe.fitting.search import Interval
-from runframe.plans.fits import fin_fit, fit_any_parameters, linear_fit
+from runframe.jobs import JOBS
+from runframe.plans.fits import FIT_CASES, fin_fit, fit_any_parameters, fit_errors, linear_fit
+from runframe.schemas import RUN
 from runframe.settings import DEFAULT, Free, Settings
 from tests import rod
-from tests.support import frame
+from tests.support import entry, frame, tuples, upload
 
 RANDOM = np.random.default_rng(4)
 NOISY_RUNS = [
@@ -127,13 +130,52 @@ def test_a_fit_without_free_parameters_is_refused(spark):
         fitted(spark, fit_model, NOISY_RUNS, two_zone_fin(), {"t_s": 100})
 
 
-def test_freeing_all_parameters_fits_every_run_that_the_standard_fit_does(spark, sample_dir):
-    key = ["trial_id", "run_start"]
-    standard = fin_fit(spark, sample_dir).toPandas().set_index(key).dropna()
-    freed = fit_any_parameters(spark, sample_dir).toPandas().set_index(key).loc[standard.index]
-    assert np.isfinite(freed).all(axis=None)
-    assert freed.k.between(350, 450).all() and freed.h_w.between(0, 200).all()
-    assert (freed.t_s - standard.t_s).abs().median() < 0.01
+def test_both_solvers_fail_the_same_fits(spark, sample_dir):
+    standard = fin_fit(spark, sample_dir)
+    assert tuples(fin_fit(spark, sample_dir, Settings(fit={"h_w": 0.0}))) == tuples(standard)
+    general = fit_any_parameters(spark, sample_dir, Settings(fit={"h_w": 1e-9}))
+    failed = tuples(standard.where("t_s is null and n_sensors >= 3"), *RUN)
+    assert failed == tuples(general.where("t_s is null and at_bound and h_w > 0"), *RUN) != []
+    assert general.where("t_s is null").count() == standard.where("t_s is null").count()
+
+
+def test_a_wetted_zone_loss_is_fitted_as_by_stepping_along_the_rod(spark):
+    settings = Settings(fit=FIT_CASES["wet_loss"])
+    model = partial(rod.stepped_temperatures, h_w=settings.fit["h_w"])
+    runs = NOISY_RUNS[:4]
+    for row, means in zip(fitted(spark, fit_rod, runs, settings), runs, strict=True):
+        h_a = rod.best_shared_loss([means], model)
+        expected = (*rod.best_at(h_a, means, model)[1:], h_a)
+        assert (row.t_s, row.q_s, row.h_a) == pytest.approx(expected, abs=1e-3)
+        assert abs(row.t_s - rod.best_at(h_a, means)[1]) > 1
+
+
+def test_a_free_conductivity_widens_the_flux_error_and_moves_nothing(spark, sample_dir):
+    standard = fin_fit(spark, sample_dir).join(fit_errors(spark, sample_dir), list(RUN))
+    usual = standard.toPandas().set_index(list(RUN)).dropna()
+    cases = fit_any_parameters(spark, sample_dir).where("fit_case = 'free_k'")
+    freed = cases.toPandas().set_index(list(RUN)).loc[usual.index]
+    np.testing.assert_allclose(freed.t_s, usual.t_s, atol=0.01)
+    widened = np.hypot(usual.q_s_err, usual.q_s * freed.k_err / freed.k)
+    np.testing.assert_allclose(freed.q_s_err, widened, rtol=1e-3)
+
+
+@pytest.mark.parametrize(
+    "name", ["fin_fit", "tail_length_sweep", "sensor_dropout_fits", "compare_row_fits"]
+)
+def test_a_choice_of_parameters_is_honoured(spark, data_folder, name):
+    logged = {"session_id": 1, **upload(1)}
+    folder = data_folder(trials=[entry(1)], run_records=[upload(1)], control_log=[logged])
+    rows = JOBS[name](spark, folder, Settings(fit={"t_s": 105.0, "h_a": 0.0}))
+    assert set(tuples(rows, "t_s" if "t_s" in rows.columns else "t_s_fitted")) == {(105.0,)}
+
+
+@pytest.mark.parametrize(
+    "name", ["fit_errors", "linear_fit", "trial_shared_loss_fit", "sensor_bias"]
+)
+def test_a_choice_of_parameters_is_refused_where_it_has_no_meaning(spark, sample_dir, name):
+    with pytest.raises(ValueError, match="has its own parameters"):
+        JOBS[name](spark, sample_dir, Settings(fit={"h_w": 500.0}))
 
 
 def test_every_run_is_fitted_with_a_callers_model_of_the_rod(spark, sample_dir):
