@@ -1,6 +1,6 @@
 """The main job: from staged tails to one checked, fitted row per run."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +87,9 @@ def publish_results(
 ) -> None:
     """Replace results and quarantine. If a check fails, both stay as they were."""
     averaged = average_runs(check_staged(staged), apparatus, settings)
-    runs = materialise(fit_rod(averaged, settings), "fitted-runs")
+    # Without points, a rejected run passes through the fit untouched.
+    counts = {f"n_{sensor}": F.expr(f"if({ACCEPTED}, n_{sensor}, 0)") for sensor in ROD_SENSORS}
+    runs = materialise(fit_rod(averaged.withColumns(counts), settings), "fitted-runs")
     results = finish_results(runs.where(ACCEPTED), settings)
     checks.check_schema(results, RESULT, exact=True)
     output.results.replace(results, verify=lambda written: check_results(written, settings))
@@ -104,9 +106,27 @@ def compute_results(
 
 
 def results_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
+    """The results that an analysis starts from: published ones if the settings name them."""
+    if settings.results_from:
+        return published_results(spark, data_dir, settings).results.read()
     return compute_results(read_uploads(spark, data_dir), Apparatus.read(spark, data_dir), settings)
 
 
+def published_results(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
+) -> ResultTables:
+    """The tables that the settings name, or else new ones from all uploaded runs."""
+    if settings.results_from:
+        named = ResultTables.in_folder(spark, settings.results_from)
+        checks.check_schema(named.results.read_as_stored(), RESULT)
+        return named
+    folder = output_folder(spark, out)
+    staged = staged_tails_table(spark, folder).replace(tails_of(spark, data_dir, settings))
+    output = ResultTables.in_folder(spark, folder)
+    publish_results(staged, Apparatus.read(spark, data_dir), output, settings)
+    return output
+
+
 def run_results(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, out: str | None = None
 ) -> DataFrame:
@@ -116,8 +136,5 @@ def run_results(
     fitted parameters with their errors, and the superheat `dt`. A failed fit leaves nulls. Runs
     that fail validation go to a quarantine instead.
     """
-    folder = output_folder(spark, out)
-    staged = staged_tails_table(spark, folder).replace(tails_of(spark, data_dir, settings))
-    output = ResultTables.in_folder(spark, folder)
-    publish_results(staged, Apparatus.read(spark, data_dir), output, settings)
-    return output.results.read()
+    afresh = replace(settings, results_from=None)
+    return published_results(spark, data_dir, afresh, out).results.read()
