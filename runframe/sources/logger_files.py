@@ -6,13 +6,14 @@ so any number of layouts is read in one pass without a shuffle.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runframe.operators.series import last_rows
-from runframe.schemas import CHANGE_VERSION, READINGS
+from runframe.schemas import CHANGE_VERSION, Schema, quoted
 from runframe.sources.folders import Tree, unpack
 
 # The header under which the rigs log each quantity.
@@ -31,7 +32,32 @@ _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _CELL_AND_COMMA = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 _QUOTED_CELL = r'(?s)\A"(.*)"\z'
 _TRIAL_FOLDER = r"\A(?:(-?\d+)|(\d{4})-(\d\d)-(\d\d))/[^/]+\z"
-_PARSED_LINES = "array<struct<index: int, logged_at: timestamp_ntz, values: array<double>>>"
+_PARSED_LINES = """array<struct<
+    index: int, logged_at: timestamp_ntz, values: array<double>, others: array<string>>>"""
+
+
+@dataclass(frozen=True)
+class Channels:
+    """The header of `logged_at` and of each channel, and the types of those that are no doubles."""
+
+    headers: Mapping[str, str]
+    types: Schema = field(default_factory=dict)
+
+    @property
+    def schema(self) -> dict[str, str]:
+        names = (name for name in self.headers if name != "logged_at")
+        return {name: self.types.get(name, "double") for name in names}
+
+    @property
+    def numbers(self) -> list[str]:
+        return [name for name, kind in self.schema.items() if kind == "double"]
+
+    @property
+    def others(self) -> dict[str, str]:
+        return {name: kind for name, kind in self.schema.items() if kind != "double"}
+
+
+STANDARD = Channels(HEADERS)
 
 
 def run_start_of(file_name: str = "file_name") -> Column:
@@ -79,19 +105,19 @@ def header_cells() -> Column:
 
 
 def parse_records(
-    files: DataFrame, keep: Sequence[str], headers: Mapping[str, str] = HEADERS
+    files: DataFrame, keep: Sequence[str], channels: Channels = STANDARD
 ) -> DataFrame:
     """The lines that have a time and at least one reading, with their file's columns `keep`.
 
     `line_no` counts all lines after the header. The first of repeated headers counts. Absent cells
-    and cells of another form give null.
+    and cells of another form give null, and so does text that is empty or "NaN".
     """
-    lines = _lines(files, headers)
-    return _typed(lines, keep, _as_record(F.col("text"), F.col("line_index")))
+    lines = _lines(files, channels)
+    return _typed(lines, keep, _as_record(F.col("text"), F.col("line_index"), channels), channels)
 
 
 def last_records(
-    files: DataFrame, keep: Sequence[str], count: int, headers: Mapping[str, str] = HEADERS
+    files: DataFrame, keep: Sequence[str], count: int, channels: Channels = STANDARD
 ) -> DataFrame:
     """The last `count` rows of `parse_records` for each file, which `keep` must tell apart.
 
@@ -103,25 +129,25 @@ def last_records(
         return F.struct(text.alias("text"), index.alias("index"))
 
     def take(found: Column, line: Column) -> Column:
-        more = F.concat(found, _as_record(line["text"], line["index"]))
+        more = F.concat(found, _as_record(line["text"], line["index"], channels))
         return F.when(F.size(found) < count, more).otherwise(found)
 
     backwards = F.reverse(F.transform(_body_lines(), numbered))
     found = F.aggregate(backwards, F.array().cast(_PARSED_LINES), take)
-    records = _typed(_with_layout(files, headers), keep, found)
+    records = _typed(_with_layout(files, channels), keep, found, channels)
     # Where files come in pieces, each piece has offered its own last records.
     in_pieces = "lines_before" in files.columns
     return last_rows(records, keep, ["line_no"], count) if in_pieces else records
 
 
-def with_record_count(files: DataFrame, headers: Mapping[str, str] = HEADERS) -> DataFrame:
+def with_record_count(files: DataFrame, channels: Channels = STANDARD) -> DataFrame:
     """Add `n_records` to whole files."""
-    records = F.filter(_body_lines(), lambda text, index: F.size(_as_record(text, index)) > 0)
-    return _with_layout(files, headers).select(*files.columns, F.size(records).alias("n_records"))
+    records = F.filter(_body_lines(), lambda text, at: F.size(_as_record(text, at, channels)) > 0)
+    return _with_layout(files, channels).select(*files.columns, F.size(records).alias("n_records"))
 
 
 def inspect_lines(
-    files: DataFrame, keep: Sequence[str], headers: Mapping[str, str] = HEADERS
+    files: DataFrame, keep: Sequence[str], channels: Channels = STANDARD
 ) -> DataFrame:
     """For every line after a header, blank ones too: `is_record`, and `n_junk`.
 
@@ -131,31 +157,36 @@ def inspect_lines(
     def is_junk(cell: Column, value: Column) -> Column:
         return value.isNull() & ~cell.isin("", "NaN")
 
-    lines = _lines(files, headers).withColumn("cells", _cells(F.col("text")))
-    parsed = lines.withColumns(_converted(F.col("cells")))
+    lines = _lines(files, channels).withColumn("cells", _cells(F.col("text")))
+    parsed = lines.withColumns(_converted(F.col("cells"), channels))
     junk = F.zip_with(_reading_cells(F.col("cells")), "values", is_junk)
     return parsed.select(
         *keep,
-        _is_record(F.struct("logged_at", "values")).alias("is_record"),
+        _is_record(F.struct("logged_at", "values", "others")).alias("is_record"),
         F.size(F.filter(junk, lambda found: found)).alias("n_junk"),
     )
 
 
-def _with_layout(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def _with_layout(files: DataFrame, channels: Channels) -> DataFrame:
     """Add where each file has its time and its readings, from 0, with -1 for an absent column."""
 
     def place(name: Column) -> Column:
         return F.array_position("header", name).cast("int") - 1
 
+    def places(names: Iterable[str]) -> Column:
+        headers = F.lit([channels.headers[name] for name in names]).cast("array<string>")
+        return F.transform(headers, place)
+
     return files.withColumn("header", header_cells()).withColumns({
-        "time_place": place(F.lit(headers["logged_at"])),
-        "places": F.transform(F.lit([headers.get(name) for name in READINGS]), place),
+        "time_place": place(F.lit(channels.headers["logged_at"])),
+        "places": places(channels.numbers),
+        "other_places": places(channels.others),
     })
 
 
-def _lines(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def _lines(files: DataFrame, channels: Channels) -> DataFrame:
     numbered = F.posexplode(_body_lines()).alias("line_index", "text")
-    return _with_layout(files, headers).select("*", numbered)
+    return _with_layout(files, channels).select("*", numbered)
 
 
 def _body_lines() -> Column:
@@ -177,38 +208,47 @@ def _reading_cells(cells: Column) -> Column:
     return F.transform("places", lambda place: F.get(cells, place))
 
 
-def _converted(cells: Column) -> dict[str, Column]:
+def _converted(cells: Column, channels: Channels) -> dict[str, Column]:
     """A line's time and readings. Casts alone would also take a bare date, "inf" or "1.5d"."""
 
     def cast(cell: Column, form: str, kind: str) -> Column:
         return F.when(cell.rlike(form), cell).try_cast(kind)
 
+    def other(at: int, kind: str) -> Column:
+        cell = F.get(cells, F.col("other_places")[at])
+        return F.when(~cell.isin("", "NaN") & cell.try_cast(kind).isNotNull(), cell)
+
+    others = (other(at, kind) for at, kind in enumerate(channels.others.values()))
     numbers = F.transform(_reading_cells(cells), lambda cell: cast(cell, _NUMBER, "double"))
     return {
         "logged_at": cast(F.get(cells, "time_place"), _TIME, "timestamp_ntz"),
         "values": F.transform(numbers, lambda value: F.when(F.abs(value) < math.inf, value)),
+        "others": F.array(*others).cast("array<string>"),
     }
 
 
 def _is_record(line: Column) -> Column:
-    return line["logged_at"].isNotNull() & F.exists(line["values"], F.isnotnull)
+    has_value = F.exists(line["values"], F.isnotnull) | F.exists(line["others"], F.isnotnull)
+    return line["logged_at"].isNotNull() & has_value
 
 
-def _as_record(text: Column, index: Column) -> Column:
+def _as_record(text: Column, index: Column, channels: Channels) -> Column:
     """An array with the parsed line if it is a record, else an empty one."""
 
     def parsed(cells: Column) -> Column:
-        fields = (value.alias(name) for name, value in _converted(cells).items())
+        fields = (value.alias(name) for name, value in _converted(cells, channels).items())
         return F.struct(index.alias("index"), *fields)
 
     return F.filter(F.transform(F.array(_cells(text)), parsed), _is_record)
 
 
-def _typed(rows: DataFrame, keep: Sequence[str], parsed_lines: Column) -> DataFrame:
+def _typed(rows: DataFrame, keep: Sequence[str], lines: Column, channels: Channels) -> DataFrame:
     offset = "lines_before" if "lines_before" in rows.columns else "0L"
-    return rows.select("*", F.inline(parsed_lines)).selectExpr(
+    cells = {name: f"values[{at}]" for at, name in enumerate(channels.numbers)}
+    cells |= {name: f"others[{at}]" for at, name in enumerate(channels.others)}
+    return rows.select("*", F.inline(lines)).selectExpr(
         *keep,
         f"{offset} + index + 1 as line_no",
         "logged_at",
-        *(f"values[{place}] as {name}" for place, name in enumerate(READINGS)),
+        *(f"cast({cells[name]} as {kind}) {quoted(name)}" for name, kind in channels.schema.items()),
     )
