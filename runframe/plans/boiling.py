@@ -1,6 +1,7 @@
 """What the results say about boiling: curves, surfaces, repeatability and the energy balance."""
 
 import math
+from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,20 +87,31 @@ def split_superheat(results: DataFrame) -> DataFrame:
     """Per good trial, the least-squares split of its superheat between surface and joint.
 
     The surface's part follows Rohsenow's correlation, scaled by its `surface_constant`. The rest
-    grows in proportion to the flux, by a `joint_resistance` in K cm^2/W. Both are null for a trial
-    of too few runs or of nearly one flux.
+    grows in proportion to the flux, by a `joint_resistance` in K cm^2/W. Neither may be negative:
+    where one would be, it is 0 and the other is fitted alone. Both, and the `rms_residual` in
+    kelvin, are null for a trial of too few runs or of nearly one flux.
     """
     runs = results.where(f"{GOOD_AND_FITTED} and q_s > 0").selectExpr(
         "trial_id", f"{nucleate_superheat('q_s')} as s", "q_s as q", "dt as t"
     )
-    products = (F.expr(f"sum({a} * {b}) as {a}{b}") for a, b in ("ss", "sq", "qq", "st", "qt"))
+    pairs = combinations_with_replacement("sqt", 2)
+    products = (F.expr(f"sum({a} * {b}) as {a}{b}") for a, b in pairs)
     sums = runs.groupBy("trial_id").agg(F.count("*").alias("n_runs"), *products)
     defined = f"n_runs >= {MIN_RUNS_PER_CURVE} and sq * sq < {1 - _LEAST_INDEPENDENCE}d * ss * qq"
-    return sums.selectExpr("*", f"if({defined}, ss * qq - sq * sq, null) determinant").selectExpr(
+    surface, joint, determinant = "(st * qq - qt * sq)", "(qt * ss - st * sq)", "(ss * qq - sq * sq)"
+    terms = f"""
+        case when not ({defined}) then null
+             when {surface} >= 0 and {joint} >= 0
+                 then array({surface} / {determinant}, {joint} / {determinant})
+             when st / sqrt(ss) >= qt / sqrt(qq) then array(greatest(st / ss, 0), 0)
+             else array(0, greatest(qt / qq, 0)) end
+    """
+    return sums.withColumn("terms", F.expr(terms)).selectExpr(
         "trial_id",
         "n_runs",
-        "(st * qq - qt * sq) / determinant as surface_constant",
-        "(qt * ss - st * sq) / determinant as joint_resistance",
+        "terms[0] as surface_constant",
+        "terms[1] as joint_resistance",
+        "sqrt(abs(tt - terms[0] * st - terms[1] * qt) / n_runs) as rms_residual",
     )
 
 

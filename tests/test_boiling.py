@@ -1,5 +1,6 @@
 from datetime import timedelta
 
+import numpy as np
 import pytest
 
 from runframe.functions.physics import nucleate_superheat
@@ -39,8 +40,22 @@ def test_superheat_splits_back_into_surface_and_joint(spark):
     superheat = f"{nucleate_superheat('q_s', '0.013d')} + 0.25d * q_s as dt"
     results = frame(spark, fluxes, RESULT).drop("dt").selectExpr("*", superheat)
     varied, constant, lone = tuples(split_superheat(results))
-    assert varied == pytest.approx((1, 3, 0.013, 0.25))
-    assert (constant, lone) == ((2, 3, None, None), (3, 1, None, None))
+    assert varied[:4] == pytest.approx((1, 3, 0.013, 0.25)) and varied[4] < 1e-5
+    assert (constant, lone) == ((2, 3, None, None, None), (3, 1, None, None, None))
+
+
+def test_noisy_curves_give_the_best_split_without_a_negative_term(spark):
+    random, flux = np.random.default_rng(5), np.array([2.0, 5, 11, 23, 40])
+    noisy = [level * flux**0.5 + random.normal(0, 3, 5) for level in np.linspace(-1, 3, 40)]
+    rows = [row for n, dt in enumerate(noisy) for row in curve(n, *zip(flux, dt, strict=True))]
+    boiling = spark.sql(f"select {nucleate_superheat('1d')}").first()[0] * np.cbrt(flux)
+    grid = np.linspace(0, 0.03, 201)[:, None, None] * boiling + np.linspace(0, 1, 201)[:, None] * flux
+    splits = tuples(split_superheat(frame(spark, rows, RESULT)))
+    for (*_, surface, joint, rms), dt in zip(splits, noisy, strict=True):
+        assert min(surface, joint) >= 0
+        assert rms**2 == pytest.approx(np.mean((dt - surface * boiling - joint * flux) ** 2))
+        assert rms**2 <= ((grid - dt) ** 2).mean(axis=2).min() + 1e-9
+    assert len({(surface > 0, joint > 0) for *_, surface, joint, _ in splits}) == 4
 
 
 def test_only_curves_strictly_below_a_result_count(spark):
