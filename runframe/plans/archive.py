@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runframe.functions.missing import count_present
+from runframe.operators.checks import Check, require
 from runframe.schemas import LINE, READINGS, RUN
 from runframe.sinks.scratch import output_folder
 from runframe.sinks.tables import SlicedTable, Table
@@ -11,6 +12,7 @@ from runframe.sources.records import read_uploads, record_lines, why_no_record,
 from runframe.sources.tables import INPUT_SCHEMAS
 
 MONTH_OF_ARRIVAL = "trunc(date(received_at), 'month') as month_start"
+ACCOUNTED_FOR = Check("n_raw", "accounted_for", "n_raw = n_repeats + n_quarantined + n_records")
 
 # 2**14 registers keep a sketch within 16 KB and its standard error below 1%.
 SKETCH_BITS = 14
@@ -21,6 +23,7 @@ class Archive:
     """Each record once, in a folder per month of arrival, and each other line in a quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder = folder
         schema = {**INPUT_SCHEMAS["run_records"], "month_start": "date"}
         layout = {"partition_by": {"month_start": "month_start"}, "sort_by": LINE}
         self.records = SlicedTable(spark, f"{folder}/records", schema, **layout)
@@ -36,8 +39,14 @@ class Archive:
             table.replace_where(f"month_start = make_date({year:d}, {month:d}, 1)", rows)
 
     def manifest(self, uploads: DataFrame) -> DataFrame:
-        """Per month, where the uploaded rows went, counted from what the tables hold."""
-        raw = uploads.groupBy(F.expr(MONTH_OF_ARRIVAL)).agg(F.count("*").alias("n_raw"))
+        """Per month, where the uploaded rows went, counted from what the tables hold.
+
+        Repeats are counted in the uploads, so the figures add up only if no line was lost.
+        """
+        lines = uploads.groupBy(F.expr(MONTH_OF_ARRIVAL), *LINE).count()
+        raw = lines.groupBy("month_start").agg(
+            F.expr("sum(count) as n_raw"), F.expr("sum(count - 1) as n_repeats")
+        )
         set_aside = self.quarantine.read().groupBy("month_start").agg(
             F.count("*").alias("n_quarantined")
         )
@@ -48,13 +57,14 @@ class Archive:
             F.min("logged_at").alias("first_logged"),
             F.max("logged_at").alias("last_logged"),
         )
-        months = raw.join(set_aside, "month_start", "left").join(stored, "month_start", "left")
-        return months.fillna(0).selectExpr(
-            *raw.columns,
-            "n_raw - n_quarantined - n_records as n_repeats",
-            "n_quarantined",
-            *stored.columns[1:],
-        )
+        months = raw.join(set_aside, "month_start", "full").join(stored, "month_start", "full")
+        return months.fillna(0)
+
+    def publish_manifest(self, uploads: DataFrame) -> DataFrame:
+        """Publish the manifest, unless it fails to account for every uploaded row."""
+        manifest = self.manifest(uploads)
+        table = Table(uploads.sparkSession, f"{self.folder}/manifest", dict(manifest.dtypes))
+        return table.replace(manifest, verify=lambda rows: require(rows, [ACCOUNTED_FOR])).read()
 
     def _sorted_out(self, uploads: DataFrame) -> list[tuple[SlicedTable, DataFrame]]:
         dated = uploads.selectExpr("*", MONTH_OF_ARRIVAL)
@@ -92,13 +102,12 @@ def archive_records(spark: SparkSession, data_dir: str, out: str | None = None)
     """Compact the uploads into a monthly archive and account for every row in a manifest.
 
     The manifest has a row per month of arrival, in which repeats, quarantined lines and records add
-    up to `n_raw`.
+    up to `n_raw`. If they do not, the job stops.
     """
     uploads, folder = read_uploads(spark, data_dir), f"{output_folder(spark, out)}/archive"
     archive = Archive(spark, folder)
     archive.replace(uploads)
-    manifest = archive.manifest(uploads)
-    return Table(spark, f"{folder}/manifest", dict(manifest.dtypes)).replace(manifest).read()
+    return archive.publish_manifest(uploads)
 
 
 def approx_activity_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
