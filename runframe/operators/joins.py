@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from runframe.operators.series import Series
 from runframe.operators.sizing import fits_in_broadcast
 
-STREAM_SALTS = 16
-
 
 def join_details(
     rows: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner"
@@ -21,17 +19,12 @@ def join_details(
     """Give each row the details of its key, in one pass over the rows."""
     if fits_in_broadcast(details):
         return rows.join(F.broadcast(details), list(on), how)
-    if rows.isStreaming:
-        # Stateful streams run without adaptive execution, so hot keys are spread by a salt.
-        row_salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), STREAM_SALTS)
-        detail_salt = F.expr(f"explode(sequence(0, {STREAM_SALTS - 1}))")
-    else:
-        # Adaptive execution splits a hot key only if the join shares no shuffle with the steps
-        # before and after it. A join column that no other step has makes sure of that.
-        kinds = dict(rows.dtypes)
-        row_salt = detail_salt = F.hash(*(F.col(key).try_cast(kinds[key]) for key in on))
-    left, right = rows.withColumn("_salt", row_salt), details.withColumn("_salt", detail_salt)
-    return left.join(right, [*on, "_salt"], how).drop("_salt")
+    # Adaptive execution splits a hot key only if the join shares no shuffle with the steps before
+    # and after it. A join column that no other step has makes sure of that.
+    kinds = dict(rows.dtypes)
+    own = F.hash(*(F.col(key).try_cast(kinds[key]) for key in on))
+    left, right = rows.withColumn("_own_key", own), details.withColumn("_own_key", own)
+    return left.join(right, [*on, "_own_key"], how).drop("_own_key")
 
 
 def attach(

@@ -206,13 +206,19 @@ class KeyedTable(Table):
     def look_up(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match `wanted` in the key columns it has.
 
-        Files and row groups outside the range of those keys are skipped.
+        Partitions that `wanted` has no row for are not opened, so it needs the columns that they
+        follow from. In the others, files and row groups outside the range of its keys are skipped.
         """
-        keys = [key for key in self.keys if key in wanted.columns]
-        ranges = wanted.selectExpr(*(f"array(string(min({k})), string(max({k})))" for k in keys))
-        rows = self.read()
-        for key, ends in zip(keys, ranges.first(), strict=True):
-            low, high = (F.lit(end).cast(self.schema[key]) for end in ends)
+        keys, rows = [key for key in self.keys if key in wanted.columns], self.read()
+        if not self.folders():
+            return rows
+        touched = (f"collect_set(string({sql})) {name}" for name, sql in self.partition_by.items())
+        ranges = (f"array(string(min({key})), string(max({key}))) {key}" for key in keys)
+        bounds = wanted.selectExpr(*touched, *ranges).first()
+        for name in self.partition_by:
+            rows = rows.where(F.col(name).isin(bounds[name]))
+        for key in keys:
+            low, high = (F.lit(end).cast(self.schema[key]) for end in bounds[key])
             rows = rows.where(F.col(key).between(low, high))
         return rows.join(wanted.select(*keys).distinct(), keys, "semi")
 

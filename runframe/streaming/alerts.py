@@ -1,28 +1,29 @@
 """Alerts for a surface that is drying out: its temperature climbs faster and faster.
 
-A late record can add or withdraw an alarm anywhere in a run. The stream therefore keeps each block
-of lines as state, and a batch revisits only the blocks that it touches. A table holds each block's
-own alarms and its few edge values, from which the alarms across block borders follow.
+A late record can add or withdraw an alarm anywhere in a run, so the points of each block of lines
+are kept in a table, and a batch looks up only the blocks that it touches. The table also holds each
+block's own alarms and its few edge values, from which the alarms across block borders follow.
 """
 
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from runframe.schemas import RUN, RUN_KEY
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import output_folder
+from runframe.sinks.scratch import materialise, output_folder
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import record_lines
-from runframe.streaming.job import StreamJob, line_block, replay_uploads
+from runframe.streaming.job import StreamJob, replay_uploads
+from runframe.streaming.state import line_block, state_table
 
 RISES_IN_A_ROW = 3
 MIN_RISE_KELVIN = 1.0
 
 _POINTS = "array<struct<line_no:bigint,logged_at:timestamp_ntz,t_5:double>>"
-BLOCK_SUMMARY = {**RUN_KEY, "block": "bigint", **dict.fromkeys(("head", "tail", "alarms"), _POINTS)}
+BLOCK = {**RUN_KEY, "block": "bigint"}
+BLOCK_POINTS = {**BLOCK, **dict.fromkeys(("points", "head", "tail", "alarms"), _POINTS)}
 ALERT = {
     **RUN_KEY,
     "first_line": "bigint",
@@ -45,36 +46,38 @@ def _alarms_among(points: str) -> str:
 class OverheatAlerts(StreamJob):
     @property
     def blocks(self) -> KeyedTable:
-        path, keys = f"{self.folder}/blocks", (*RUN, "block")
-        return KeyedTable(self.spark, path, BLOCK_SUMMARY, sort_by=keys, keys=keys)
+        return state_table(self.spark, f"{self.folder}/blocks", BLOCK_POINTS, list(BLOCK))
 
     @property
     def alerts(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/alerts", ALERT, keys=RUN)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        blocks = (
-            record_lines(arrivals)
+    def absorb(self, batch: DataFrame) -> None:
+        arrived = (
+            record_lines(batch)
             .where("t_5 is not null")
             .withColumn("point", F.struct("line_no", "logged_at", "t_5"))
             .groupBy(*RUN, line_block())
-            .agg(F.expr("sort_array(collect_set(point)) as points"))
+            .agg(F.collect_set("point").alias("arrived"))
         )
-        summaries = blocks.selectExpr(
-            *RUN,
-            "block",
+        arrived = materialise(arrived, "arrived-points")
+        known = self.blocks.look_up(arrived).select(*BLOCK, F.col("points").alias("known"))
+        both = F.expr("sort_array(concat(arrived, coalesce(known, array())))")
+        points = F.expr("filter(lines, (point, i) -> not point <=> get(lines, i - 1))")
+        merged = arrived.join(known, list(BLOCK), "left").withColumn("lines", both)
+        blocks = merged.withColumn("points", points).selectExpr(
+            "*",
             f"slice(points, 1, {RISES_IN_A_ROW}) as head",
             f"{_last_few('points')} as tail",
             f"{_alarms_among('points')} as alarms",
         )
-        writer = summaries.writeStream.outputMode("update")
-        return writer.foreachBatch(lambda changed, _: self._absorb(changed))
+        self.blocks.merge(blocks)
+        self._update_alerts(arrived.select(*RUN))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _absorb(self, changed: DataFrame) -> None:
-        touched = self.blocks.merge(changed).select(*RUN)
+    def _update_alerts(self, touched: DataFrame) -> None:
         # No block is empty, so this many blocks hold at least as many earlier points.
         earlier = Window.partitionBy(*RUN).orderBy("block").rowsBetween(-RISES_IN_A_ROW, -1)
         alarms = (

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from runframe.operators.aggregates import summarise
 from runframe.operators.reshape import conform
 from runframe.schemas import CHANGE_VERSION, METAL_SENSORS, READINGS, RUN, RUN_KEY, doubles
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import output_folder
+from runframe.sinks.scratch import materialise, output_folder
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.deliveries import delivery_number
 from runframe.sources.logger_files import (
@@ -20,6 +19,7 @@ from runframe.sources.logger_files import (
 from runframe.sources.records import tails
 from runframe.sources.tables import read_table
 from runframe.streaming.job import REPLAY_DELIVERIES, StreamJob, replay, replay_uploads
+from runframe.streaming.state import state_table
 
 _LINE_FIELDS = ",".join(f"{name}:double" for name in READINGS)
 RUN_TAIL = {
@@ -36,17 +36,15 @@ class TailMeans(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/tail_means", RUN_TAIL, sort_by=RUN, keys=RUN)
+        return state_table(self.spark, f"{self.folder}/tail_means", RUN_TAIL, RUN)
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(lambda lines, _: self.absorb(lines))
-
-    def absorb(self, uploads: DataFrame) -> None:
+    def absorb(self, batch: DataFrame) -> None:
         length = self.settings.tail_length
-        arrived = tails(uploads, length).groupBy(*RUN).agg(
+        arrived = tails(batch, length).groupBy(*RUN).agg(
             F.collect_list(F.struct("line_no", *READINGS)).alias("arrived")
         )
-        known = self.table.look_up(uploads).selectExpr(*RUN, "tail as known")
+        arrived = materialise(arrived, "arrived-tails")
+        known = self.table.look_up(arrived).selectExpr(*RUN, "tail as known")
         lines = "array_union(arrived, coalesce(known, array()))"
         changed = (
             arrived.join(known, list(RUN), "left")
@@ -63,7 +61,7 @@ class TailMeans(StreamJob):
         self.table.merge(means)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("tail")
+        return self.table.read().select(*RUN_TAIL).drop("tail")
 
 
 class FileAverages(StreamJob):
@@ -81,11 +79,8 @@ class FileAverages(StreamJob):
         unchanged = {**RUN_KEY, **CHANGE_VERSION, "file_content": "string"}
         self.table.replace(self._averages(conform(only_run_files(files), unchanged)))
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(lambda changes, _: self.absorb(changes))
-
-    def absorb(self, changes: DataFrame) -> None:
-        decided = deciding_changes(only_run_files(changes))
+    def absorb(self, batch: DataFrame) -> None:
+        decided = deciding_changes(only_run_files(batch))
         self.table.merge(self._averages(decided.where("file_content is not null")), deletes=decided)
 
     def result(self) -> DataFrame:

@@ -1,40 +1,37 @@
 """Storing each uploaded line once, as accepted or in quarantine."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from runframe.functions.missing import all_present
 from runframe.operators.checks import in_range
-from runframe.schemas import LINE, REQUIRED_READINGS, ddl, strings
+from runframe.schemas import LINE, REQUIRED_READINGS, strings
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import output_folder
+from runframe.sinks.scratch import materialise, output_folder
+from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import each_line_once, why_no_record, without_nan
 from runframe.sources.tables import INPUT_SCHEMAS
 from runframe.streaming.job import StreamJob, replay_uploads
+from runframe.streaming.state import state_table
 
 STORED_LINE = {**INPUT_SCHEMAS["run_records"], **strings("outcome", "store")}
 
 
-def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = batch.select(LINE).to_pandas(use_threads=False)
-        yield batch.filter(~keys.duplicated().to_numpy())
+class Ingest(StreamJob):
+    """Both stores are folders of one table, so a batch is committed to both or to neither.
 
+    The stored lines are the only state: a batch looks up which of its own are there already.
+    """
 
-class Ingest(StreamJob):
-    """Both tables are folders of one file sink, which commits a batch to both or to neither."""
+    @property
+    def table(self) -> KeyedTable:
+        return state_table(self.spark, f"{self.folder}/lines", STORED_LINE, LINE, store="store")
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        # A stream drops copies only after its shuffle, so a flood of one line would hit one task.
-        thinned = arrivals.mapInArrow(_without_nearby_copies, arrivals.schema)
-        lines = each_line_once(without_nan(thinned)).withColumn("outcome", self._outcome())
+    def absorb(self, batch: DataFrame) -> None:
+        lines = each_line_once(without_nan(batch)).withColumn("outcome", self._outcome())
         routed = lines.selectExpr("*", "if(outcome = 'accepted', 'accepted', 'quarantine') store")
-        writer = routed.writeStream.format("parquet").partitionBy("store")
-        return writer.option("path", f"{self.folder}/lines")
+        arrived = materialise(routed, "arrived-lines")
+        self.table.merge(arrived.join(self.table.look_up(arrived), list(LINE), "anti"))
 
     def accepted(self) -> DataFrame:
         return self._stored().where("store = 'accepted'").drop("store", "outcome")
@@ -50,7 +47,7 @@ class Ingest(StreamJob):
         )
 
     def _stored(self) -> DataFrame:
-        return self.spark.read.schema(ddl(STORED_LINE)).parquet(f"{self.folder}/lines")
+        return self.table.read().select(*STORED_LINE)
 
     def _outcome(self) -> Column:
         ranges = (in_range(name, *bounds) for name, bounds in self.settings.allowed_ranges.items())

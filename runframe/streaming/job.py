@@ -6,30 +6,18 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from runframe.operators.series import LINES_PER_BLOCK
 from runframe.schemas import ddl
-from runframe.session import unless_configured
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks import filesystem
 from runframe.sinks.scratch import new_folder
-from runframe.sinks.tables import KeyedTable
 from runframe.sources.deliveries import delivery_number
 from runframe.sources.tables import INPUT_SCHEMAS, read_table
 
 FILES_PER_BATCH = 10_000
 REPLAY_DELIVERIES = 3
 
-# No line is ever too late, so state grows with the data and has to live on disk, not on the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -45,8 +33,8 @@ class StreamJob(ABC):
     settings: Settings = DEFAULT
 
     @abstractmethod
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The stream from the arriving rows to the job's tables."""
+    def absorb(self, batch: DataFrame) -> None:
+        """Bring the job's tables up to date with a batch. Doing so twice must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -54,12 +42,9 @@ class StreamJob(ABC):
 
     def start(self, arrivals: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, for example with `processingTime="1 minute"`."""
-        writer = self.writer(arrivals).option("checkpointLocation", f"{self.folder}/progress")
-        # State is never coalesced, and every one of its partitions is saved in every batch.
-        partitions = str(self.spark.sparkContext.defaultParallelism)
-        options = {**STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}
-        with unless_configured(self.spark, options):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+        writer = arrivals.writeStream.foreachBatch(lambda batch, _: self.absorb(batch))
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Process all that has arrived since the last time, then stop."""
@@ -72,16 +57,6 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return reader.schema(ddl(INPUT_SCHEMAS[table])).parquet(inbox)
 
 
-def line_block() -> Column:
-    """Cuts a run into groups small enough for a stream to keep the set of their lines."""
-    return F.expr(f"line_no div {LINES_PER_BLOCK} as block")
-
-
-def upserting(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Merge the groups that each batch changes in a streaming aggregate into a table."""
-    return updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.merge(rows))
-
-
 def replay(job: StreamJob, rows: DataFrame, delivery: Column, deliveries: int) -> DataFrame:
     """Backfill a job from stored rows, delivery by delivery, and give its result.
 

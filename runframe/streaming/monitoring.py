@@ -1,27 +1,26 @@
 """Live views of the rigs: the bath, periods of logging, and the surface temperature.
 
-Each stream groups a run's lines into small blocks and uses only aggregates that a copy cannot
-change: sets, minima and maxima. Copies so vanish before the shuffle, no group ever closes to late
-lines, and a view is a roll-up of the table of block summaries.
+Each stream keeps running totals for small blocks of a run's lines. No block ever closes to late
+lines, and a view is a roll-up of the table of blocks.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from runframe.fitting.line import fit_line
 from runframe.functions.missing import all_present, count_present, null_outside, sum_present
 from runframe.operators.joins import join_details
-from runframe.operators.series import Series, max_before, scan, sum_before
+from runframe.operators.series import in_ranges, max_before, scan, sum_before
 from runframe.schemas import BATH_SENSORS, LINE, ROD_SENSORS, RUN, RUN_KEY, WATER_SENSORS, doubles
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise, output_folder
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import record_lines
 from runframe.sources.trials import Apparatus
-from runframe.streaming.job import StreamJob, line_block, replay_uploads, upserting
+from runframe.streaming.job import StreamJob, replay_uploads
+from runframe.streaming.state import SEEN, add_new_lines, line_block, state_table
 
 WINDOW_LENGTH, WINDOW_SLIDE = "10 minutes", "5 minutes"
 LONGEST_PAUSE = "10 minutes"
@@ -44,9 +43,11 @@ SURFACE_BLOCK = {
     **doubles("latest_t_s", "peak_t_s"),
 }
 
-TRIAL_SLOTS = Series(
-    ("trial_id",), ("began_at", "run_start", "block"), {"_slot_day": "unix_date(date(began_at))"}
-)
+TRIAL_SLOTS = in_ranges(["trial_id"], ["began_at", "run_start", "block"])
+
+
+def _slot_start(length: str) -> Column:
+    return F.window("logged_at", length)["start"].alias("slot_start")
 
 
 class BathHealth(StreamJob):
@@ -54,31 +55,28 @@ class BathHealth(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/bath_slots", BATH_SLOT, keys=tuple(SLOT))
+        return state_table(self.spark, f"{self.folder}/bath_slots", BATH_SLOT | SEEN, list(SLOT))
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
+    def absorb(self, batch: DataFrame) -> None:
         ranges = self.settings.allowed_ranges
         terms = {
+            "n_records": F.lit(1),
             "n_bad": (~all_present(BATH_SENSORS)).cast("int"),
             "n_water": count_present(WATER_SENSORS),
             "n_pressure": count_present(["pressure"]),
             "sum_water": sum_present(WATER_SENSORS),
             "sum_pressure": sum_present(["pressure"]),
         }
-        slots = (
-            record_lines(arrivals)
-            .withColumns({name: null_outside(name, *ranges[name]) for name in BATH_SENSORS})
-            .withColumn("line", F.struct("line_no", *(terms[name].alias(name) for name in terms)))
-            .groupBy(*RUN, line_block(), F.window("logged_at", WINDOW_SLIDE))
-            .agg(F.collect_set("line").alias("lines"), F.max("t_0").alias("max_t_0"))
-        )
-        totals = slots.selectExpr(
-            "*",
-            "window.start as slot_start",
-            "size(lines) as n_records",
-            *(f"aggregate(lines.{name}, 0d, (sum, term) -> sum + term) {name}" for name in terms),
+        allowed = {name: null_outside(name, *ranges[name]) for name in BATH_SENSORS}
+        lines = record_lines(batch).withColumns(allowed).select(
+            *LINE,
+            line_block(),
+            _slot_start(WINDOW_SLIDE),
+            F.col("t_0").alias("max_t_0"),
+            *(term.alias(name) for name, term in terms.items()),
         )
-        return upserting(totals, self.table)
+        sums = {name: f"sum({name})" for name in terms}
+        add_new_lines(self.table, lines, sums | {"max_t_0": "max(max_t_0)"})
 
     def result(self) -> DataFrame:
         window = F.window("slot_start", WINDOW_LENGTH, WINDOW_SLIDE)["start"].alias("window_start")
@@ -101,19 +99,17 @@ class LoggingPeriods(StreamJob):
     @property
     def table(self) -> KeyedTable:
         path = f"{self.folder}/logging_slots"
-        return KeyedTable(self.spark, path, LOGGING_SLOT, keys=tuple(SLOT))
-
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        slot = F.window("logged_at", LONGEST_PAUSE)
-        slots = record_lines(arrivals).groupBy(*RUN, line_block(), slot).agg(
-            F.min("logged_at").alias("began_at"),
-            F.max("logged_at").alias("ended_at"),
-            F.size(F.collect_set("line_no")).alias("n_records"),
-        )
-        return upserting(slots.withColumn("slot_start", F.col("window.start")), self.table)
+        return state_table(self.spark, path, LOGGING_SLOT | SEEN, list(SLOT))
+
+    def absorb(self, batch: DataFrame) -> None:
+        ends = (F.col("logged_at").alias(name) for name in ("began_at", "ended_at"))
+        slot = line_block(), _slot_start(LONGEST_PAUSE)
+        lines = record_lines(batch).select(*LINE, *slot, *ends, F.lit(1).alias("n_records"))
+        totals = {"began_at": "min", "ended_at": "max", "n_records": "sum"}
+        add_new_lines(self.table, lines, {name: f"{how}({name})" for name, how in totals.items()})
 
     def result(self) -> DataFrame:
-        slots = materialise(self.table.read(), "logging-slots")
+        slots = self.table.read().select(*LOGGING_SLOT)
         marked = scan(slots, TRIAL_SLOTS, last_heard=max_before(F.col("ended_at"))).selectExpr(
             "*", f"int((began_at > last_heard + interval {LONGEST_PAUSE}) is not false) as opens"
         )
@@ -138,21 +134,28 @@ class SurfaceEstimates(StreamJob):
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/estimates", SURFACE_BLOCK, keys=tuple(BLOCK))
+        path = f"{self.folder}/estimates"
+        return state_table(self.spark, path, SURFACE_BLOCK | SEEN, list(BLOCK))
 
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        rows = record_lines(arrivals).select(*LINE, *ROD_SENSORS)
+    def absorb(self, batch: DataFrame) -> None:
+        rows = record_lines(batch).select(*LINE, *ROD_SENSORS)
         profiles = join_details(rows, self.positions, ["trial_id"]).withColumns(
             {f"n_{sensor}": F.lit(1) for sensor in ROD_SENSORS}
         )
-        estimates = fit_line(profiles, self.settings).where("n_sensors >= 2")
-        blocks = estimates.groupBy(*RUN, line_block()).agg(
-            F.size(F.collect_set("line_no")).alias("n_estimates"),
-            F.max("line_no").alias("latest_line"),
-            F.max_by("intercept", "line_no").alias("latest_t_s"),
-            F.max("intercept").alias("peak_t_s"),
+        lines = fit_line(profiles, self.settings).where("n_sensors >= 2").select(
+            *LINE,
+            line_block(),
+            F.lit(1).alias("n_estimates"),
+            F.col("line_no").alias("latest_line"),
+            *(F.col("intercept").alias(name) for name in ("latest_t_s", "peak_t_s")),
         )
-        return upserting(blocks, self.table)
+        totals = {
+            "n_estimates": "sum(n_estimates)",
+            "latest_line": "max(latest_line)",
+            "latest_t_s": "max_by(latest_t_s, latest_line)",
+            "peak_t_s": "max(peak_t_s)",
+        }
+        add_new_lines(self.table, lines, totals)
 
     def result(self) -> DataFrame:
         return self.table.read().groupBy(*RUN).agg(

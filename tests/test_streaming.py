@@ -14,14 +14,13 @@ from runframe.sinks.tables import KeyedTable
 from runframe.sources.tables import read_table
 from runframe.sources.trials import Apparatus
 from runframe.streaming.alerts import OverheatAlerts
-from runframe.streaming.averages import FileAverages
+from runframe.streaming.averages import FileAverages, TailMeans
 from runframe.streaming.ingest import Ingest
 from runframe.streaming.job import StreamJob, read_inbox
-from runframe.streaming.monitoring import LoggingPeriods, SurfaceEstimates
+from runframe.streaming.monitoring import BathHealth, LoggingPeriods, SurfaceEstimates
+from runframe.streaming.state import TRIALS_PER_BUCKET
 from tests.support import START, assert_same_rows, database, frame, tuples, upload
 
-UPSERTING = [name for name, kind in STREAMS.items() if kind is not Ingest]
-
 
 def deliver(job: StreamJob, rows) -> None:
     inbox = str(Path(job.folder) / "inbox")
@@ -30,7 +29,7 @@ def deliver(job: StreamJob, rows) -> None:
     job.catch_up(read_inbox(job.spark, inbox, job.source))
 
 
-@pytest.mark.parametrize("name", UPSERTING)
+@pytest.mark.parametrize("name", STREAMS)
 def test_order_copies_and_a_crash_do_not_matter(spark, tmp_path, awkward_dir, monkeypatch, name):
     kind, extra = STREAMS[name], {}
     if kind is SurfaceEstimates:
@@ -82,3 +81,22 @@ def test_a_late_record_withdraws_an_alarm_that_spans_blocks(spark, tmp_path):
     assert tuples(job.result(), "first_line", "peak_t_5") == [(climb[-1]["line_no"], 112.0)]
     deliver(job, [upload(3 * LINES_PER_BLOCK, t_5=103.0)])
     assert job.result().isEmpty()
+
+
+def test_state_grows_with_blocks_and_not_with_records(spark, tmp_path):
+    job = BathHealth(spark, str(tmp_path))
+    for first in (0, 6000):
+        deliver(job, [upload(line, logged_at=START) for line in range(first, first + 10_000)])
+    state = job.table.read().select("block", "n_records", F.size("seen"))
+    assert tuples(state) == [(0, LINES_PER_BLOCK, 128), (1, 16_000 - LINES_PER_BLOCK, 122)]
+
+
+@pytest.mark.parametrize("kind", [TailMeans, BathHealth, Ingest, OverheatAlerts])
+def test_a_batch_opens_only_the_buckets_of_its_own_trials(spark, tmp_path, kind):
+    job, trials = kind(spark, str(tmp_path)), [n * TRIALS_PER_BUCKET for n in range(3)]
+    deliver(job, [upload(1, trial_id) for trial_id in trials])
+    (middle,) = tmp_path.rglob("trial_bucket=1/*.parquet")
+    # Corrupted on purpose: opening this file would fail the batch.
+    middle.write_bytes(b"x" * middle.stat().st_size)
+    deliver(job, [upload(line, trial_id) for trial_id in trials[::2] for line in (1, 2)])
+    assert len(list(tmp_path.rglob("trial_bucket=*/*.parquet"))) == 5
