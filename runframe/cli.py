@@ -11,6 +11,7 @@ from runframe.jobs import JOBS, STREAMS
 from runframe.plans.refresh import absorb_uploads
 from runframe.plans.results import ResultTables, staged_tails_table
 from runframe.plans.study import Study, StudyInputs
+from runframe.plans.versions import Versions
 from runframe.schemas import ddl
 from runframe.session import build_session
 from runframe.settings import DEFAULT, Settings
@@ -49,6 +50,16 @@ def run_study(options: argparse.Namespace) -> None:
     for name, computed in study.run(options.target).items():
         state = "computed" if computed else "up to date"
         print(f"{name:22}{state:12}{study.stages[name].output.location()}")
+    if options.keep_as:
+        Versions(spark, options.out).keep(options.keep_as, study)
+
+
+def compare(options: argparse.Namespace) -> None:
+    """Show how the results and metrics of two kept versions of a study differ."""
+    comparison = Versions(build_session(), options.out).compare(options.old, options.new)
+    comparison.runs.read().groupBy("status").count().show()
+    comparison.metrics.read().show(truncate=False)
+    print("\n".join(table.location() for table in comparison))
 
 
 def absorb(options: argparse.Namespace) -> None:
@@ -112,6 +123,13 @@ def build_parser() -> argparse.ArgumentParser:
     option("--out", required=True, help="folder for the outputs of all stages")
     option("--plots", action="store_true", help="also write the data behind the plots")
     option("--target", help="run only this stage and those it builds on")
+    option("--keep-as", metavar="NAME", help="keep the results and metrics as a named version")
+
+    comparing = commands.add_parser("compare", help=compare.__doc__, description=compare.__doc__)
+    comparing.add_argument("old")
+    comparing.add_argument("new")
+    comparing.add_argument("--out", required=True, help="folder that the study published in")
+    comparing.set_defaults(command=compare)
 
     option = add_command("absorb", absorb)
     option("--uploads", required=True, help="Parquet file or folder of the new logger lines")

@@ -9,6 +9,7 @@ from runframe.plans import (
     archive,
     audits,
     boiling,
+    cases,
     comparison,
     control,
     diagnostics,
@@ -18,6 +19,7 @@ from runframe.plans import (
     heatup,
     literature,
     metrics,
+    overview,
     properties,
     refresh,
     results,
@@ -36,12 +38,15 @@ _ALL = (
     staging.stage_runs,
     staging.refresh_staged_runs,
     staging.scan_run_files,
+    staging.channel_summary,
     heatup.benchmark_rise_rows,
     heatup.run_rise_times,
     heatup.heatup_master_curve,
     heatup.heatup_time_constants,
     results.run_results,
+    overview.trial_summary,
     metrics.fit_metrics,
+    cases.free_parameter_metrics,
     metrics.approx_error_quantiles,
     feeds.error_scatter_feed,
     feeds.error_histograms,
@@ -56,6 +61,7 @@ _ALL = (
     exports.csv_round_trip,
     control.compare_row_fits,
     control.control_checkpoints,
+    control.control_checkpoint_fits,
     control.level_segments,
     control.setpoint_tracking,
     study.reproduce_study,

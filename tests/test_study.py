@@ -6,9 +6,17 @@ import pytest
 from runframe import cli
 from runframe.definitions import sql_definitions
 from runframe.plans import study
+from runframe.plans.versions import Versions
 from runframe.sources.logger_files import HEADERS
 from tests.awkward import LITERATURE_FILES
-from tests.support import CONFIGURATION_TABLES, PLAUSIBLE_READINGS, assert_same_rows, database
+from tests.support import (
+    CONFIGURATION_TABLES,
+    PLAUSIBLE_READINGS,
+    assert_same_rows,
+    database,
+    frame,
+    tuples,
+)
 
 FROM_RESULTS_ON = {"run_results", "fit_metrics", "labelled_export"}
 SIDE_STAGES = {"benchmark_rise_rows", "literature_table"}
@@ -63,7 +71,7 @@ def test_the_study_gives_the_results_of_its_staged_runs(spark, sample_dir):
 def test_a_study_resumes_and_then_redoes_only_what_a_change_reaches(
     spark, project, computed_stages, monkeypatch
 ):
-    def stop(_):
+    def stop(*_):
         raise InterruptedError
 
     assert computed_stages("--target=stage_runs") == {"stage_runs"}
@@ -161,3 +169,28 @@ def test_every_entry_of_a_real_tree_is_used_or_reported(spark, project, computed
         ("_under", "a%3Ab", None, None),
     }
     assert found("skipped_figures", "fig_dir") == {("image only",), ("empty",)}
+
+
+def test_kept_versions_stay_as_they_were_and_show_what_moved(spark, project, computed_stages):
+    def run_file(hour: int) -> Path:
+        return project / f"runs/1/2024-03-01T{hour}-00-00.csv"
+
+    run_file(10).write_text(LOG)
+    run_file(11).write_text(LOG)
+    computed_stages("--target=stage_runs", "--keep-as=before")
+    run_file(10).write_text(LOG.replace(",117.0,", ",117.5,"))
+    run_file(11).write_text("")
+    run_file(12).write_text(LOG)
+    run_file(13).write_text(LOG)
+    computed_stages("--target=stage_runs", "--keep-as=after")
+    with pytest.raises(FileExistsError):
+        computed_stages("--target=stage_runs", "--keep-as=before")
+
+    touched = [{"trial_id": 1, "file_name": run_file(10).name}] * 2
+    versions = Versions(spark, f"{project}/out")
+    runs, metrics = versions.compare("before", "after", frame(spark, touched, "run_file_changes"))
+    outcomes = [row[1:] for row in tuples(runs.read(), "run_start", "status", "file_touched")]
+    assert outcomes[:3] == [("same", False), ("changed", True), ("removed", False)]
+    assert outcomes[3:] == [("added", False)] * 2
+    assert ("n_runs", 3, 4, 1) in tuples(metrics.read()) and metrics.read().count() == 8
+    cli.main(["compare", "after", "after", f"--out={project}/out"])
