@@ -6,7 +6,6 @@ sentence explains: a noisy-or. Fitting that to document labels yields sentence s
 locate what offends. A sentence without a cue scores 0, so length alone never makes a text toxic.
 """
 
-import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
@@ -23,11 +22,15 @@ from runframe.operators.sizing import on_all_cores
 
 _SENTENCE = re.compile(r"\w[^.!?\n]*[.!?]*")
 _TERM = re.compile(r"\w+")
+_STEM_LENGTHS = range(3, 10)
 _CACHED_WORDS = 2**18
 
 # A cue needs this likelihood-ratio statistic, which chance gives to one in two hundred.
 _MIN_EVIDENCE = 7.88
-_START_BIAS, _LEARNING_RATE, _STEPS = -6.0, 0.2, 400
+_LEARNING_RATE, _STEPS = 0.2, 400
+# A document's prior odds are shared by its sentences, but by no more than a hundred, so that a
+# long text cannot hide an offence.
+_MOST_SHARERS = 100
 _OFFENCE = pa.struct({"start": pa.int64(), "sentence": pa.string(), "score": pa.float64()})
 
 
@@ -36,21 +39,22 @@ class Training:
     """Bounds on the labelled sample that a model is fitted to, and on the model.
 
     The sample is drawn by a hash of the text, and ends at `max_documents` or once it holds
-    `max_bytes`. `sparsity` is what a unit of weight costs in log-likelihood.
+    `max_bytes`. `ridge` is the precision of the prior that draws each weight to 0, and a toxic
+    example counts `toxic_weight` times, since letting one through is the costlier mistake.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 64 * 2**20
     max_cues: int = 20_000
-    sparsity: float = 0.3
+    ridge: float = 1.0
+    toxic_weight: float = 3.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights by cue, the `bias` of a sentence's logit, and the `leak` that any document scores."""
+    """Weights by cue, and the `leak` that any document scores."""
 
     weights: Mapping[str, float]
-    bias: float
     leak: float
 
     def score(self, text: Column) -> Column:
@@ -58,9 +62,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            hazard = self._sentence_hazard()
+            hazards = self._sentence_hazards()
             for texts in batches:
-                sums = [sum(map(hazard, _SENTENCE.findall(text or ""))) for text in values(texts)]
+                sums = [hazards(_SENTENCE.findall(text or "")).sum() for text in values(texts)]
                 yield pa.array(1 - (1 - self.leak) * np.exp(-np.array(sums, float)))
 
         return scores(text)
@@ -70,31 +74,33 @@ class ToxicityModel:
 
         @F.arrow_udf("array<struct<start: bigint, sentence: string, score: double>>")
         def offences(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            hazard = self._sentence_hazard()
+            hazards = self._sentence_hazards()
 
             def located(text: str) -> list[tuple]:
-                found = _SENTENCE.finditer(text)
-                scored = ((at.start(), at[0], -math.expm1(-hazard(at[0]))) for at in found)
-                return [sentence for sentence in scored if sentence[2] >= threshold]
+                found = list(_SENTENCE.finditer(text))
+                scored = zip(found, -np.expm1(-hazards([at[0] for at in found])), strict=True)
+                return [(at.start(), at[0], score) for at, score in scored if score >= threshold]
 
             for texts in batches:
                 yield pa.array([located(text) for text in values(texts)], pa.list_(_OFFENCE))
 
         return docs.select("doc_id", F.inline(offences(whole_text())))
 
-    def _sentence_hazard(self) -> Callable[[str], float]:
-        """Minus the log of the chance that a sentence is harmless, which adds up over a text."""
-        weights, bias, floor = self.weights, self.bias, np.logaddexp(0, self.bias)
+    def _sentence_hazards(self) -> Callable[[list[str]], np.ndarray]:
+        weights = self.weights
+        starts = {cue.rstrip()[: _STEM_LENGTHS[0]] for cue in weights}
 
         @lru_cache(_CACHED_WORDS)
         def weight(word: str) -> float:
+            if word[: _STEM_LENGTHS[0]] not in starts:
+                return 0.0
             return sum([weights[cue] for cue in _cues(word) if cue in weights])
 
-        def hazard(sentence: str) -> float:
-            evidence = sum(map(weight, _terms(sentence)))
-            return np.logaddexp(0, bias + evidence) - floor if evidence else 0.0
+        def hazards(sentences: list[str]) -> np.ndarray:
+            evidence = [sum(map(weight, _terms(sentence))) for sentence in sentences]
+            return _hazard(_bias(len(sentences)), np.array(evidence))
 
-        return hazard
+        return hazards
 
 
 def train_toxicity(
@@ -111,10 +117,10 @@ def train_toxicity(
     contrasts = 0 < n_toxic < n_examples
     cues = _telling_cues(examples, n_toxic, n_examples, training.max_cues) if contrasts else []
     if not cues:
-        return ToxicityModel({}, _START_BIAS, n_toxic / (n_examples + 1))
-    *weights, bias, leak = _fit(_bags(examples, cues), len(cues), training.sparsity).tolist()
+        return ToxicityModel({}, n_toxic / (n_examples + 1))
+    *weights, leak = _fit(_bags(examples, cues), len(cues), training).tolist()
     kept = {cue: weight for cue, weight in zip(cues, weights, strict=True) if weight > 0}
-    return ToxicityModel(kept, bias, float(_sigmoid(leak)))
+    return ToxicityModel(kept, float(_sigmoid(leak)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -132,10 +138,9 @@ def _terms(text: str) -> list[str]:
     return _TERM.findall(text.lower())
 
 
-def _cues(word: str) -> tuple[str, ...]:
+def _cues(word: str) -> list[str]:
     """A word and its beginnings, which its inflections share. A space marks the word's end."""
-    whole = word + " "
-    return (whole, whole[:4], whole[:5], whole[:6])[: max(1, len(whole) - 3)]
+    return [word + " ", *[word[:length] for length in _STEM_LENGTHS if length <= len(word)]]
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -192,7 +197,7 @@ def _telling_cues(examples: DataFrame, n_toxic: int, n_examples: int, limit: int
 
 
 def _bags(examples: DataFrame, cues: list[str]) -> pa.Table:
-    """Each example's label, and the numbers of the cues in each of its sentences that has any."""
+    """Each example's label, and the numbers of the cues in each of its sentences."""
     numbers = {cue: number for number, cue in enumerate(cues)}
 
     @F.arrow_udf("array<array<int>>")
@@ -203,7 +208,7 @@ def _bags(examples: DataFrame, cues: list[str]) -> pa.Table:
 
         def bag(text: str) -> list[list[int]]:
             sentences = (map(numbered, _terms(sentence)) for sentence in _SENTENCE.findall(text))
-            return [found for words in sentences if (found := [n for word in words for n in word])]
+            return [[number for word in words for number in word] for words in sentences]
 
         return pa.array([bag(text) for text in values(texts)], pa.list_(pa.list_(pa.int32())))
 
@@ -215,33 +220,41 @@ def _sigmoid(logit: np.ndarray | float) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logit))
 
 
-def _fit(bags: pa.Table, n_cues: int, sparsity: float) -> np.ndarray:
-    """Non-negative weights, the bias and the leak's logit, by projected Adam on the noisy-or."""
+def _bias(n_sentences: np.ndarray | int) -> np.ndarray:
+    return -np.log(np.minimum(np.maximum(n_sentences, 1), _MOST_SHARERS))
+
+
+def _hazard(bias: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """Minus the log of the chance that a sentence is harmless, which adds up over a text."""
+    return np.logaddexp(0, bias + evidence) - np.logaddexp(0, bias)
+
+
+def _fit(bags: pa.Table, n_cues: int, training: Training) -> np.ndarray:
+    """Non-negative weights and then the leak's logit, by projected Adam on the noisy-or."""
     documents, toxic = bags["bag"].combine_chunks(), bags["toxic"].to_numpy()
     sentences = documents.flatten()
-    document_of = documents.value_parent_indices().to_numpy()
-    sentence_of, cue = sentences.value_parent_indices().to_numpy(), sentences.flatten().to_numpy()
-
-    def gradient(parameters: np.ndarray) -> np.ndarray:
-        bias, leak = parameters[-2:]
-        logits = bias + np.bincount(sentence_of, parameters[cue], len(sentences))
-        hazards = np.logaddexp(0, logits) - np.logaddexp(0, bias)
-        total = np.bincount(document_of, hazards, len(documents)) + np.logaddexp(0, leak)
-        by_document = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
-        by_sentence = by_document[document_of] * _sigmoid(logits)
-        by_weight = np.bincount(cue, by_sentence[sentence_of], n_cues) + sparsity
-        by_bias = by_sentence.sum() - by_document[document_of].sum() * _sigmoid(bias)
-        # A prior holds the bias low, so that a cue either tells or counts for next to nothing.
-        by_bias += (bias - _START_BIAS) * toxic.sum()
-        return np.append(by_weight, [by_bias, by_document.sum() * _sigmoid(leak) - 0.5])
-
-    lowest = np.append(np.zeros(n_cues), [-np.inf, -np.inf])
-    parameters = np.append(np.zeros(n_cues), [_START_BIAS, math.log(toxic.mean())])
+    cue = sentences.flatten().to_numpy()
+    cued, sentence_of = np.unique(sentences.value_parent_indices(), return_inverse=True)
+    document_of = documents.value_parent_indices().to_numpy()[cued]
+    bias = _bias(documents.value_lengths().to_numpy())[document_of]
+
+    def gradient(weights: np.ndarray, leak: float) -> np.ndarray:
+        evidence = np.bincount(sentence_of, weights[cue])
+        total = np.bincount(document_of, _hazard(bias, evidence), len(toxic))
+        total += np.logaddexp(0, leak)
+        by_document = np.where(toxic, training.toxic_weight * np.exp(-total) / np.expm1(-total), 1)
+        by_sentence = by_document[document_of] * _sigmoid(bias + evidence)
+        by_weight = np.bincount(cue, by_sentence[sentence_of], n_cues) + training.ridge * weights
+        return np.append(by_weight, by_document.sum() * _sigmoid(leak) - 0.5)
+
+    # The leak starts low and the weights above 0, lest it explain what the cues could.
+    parameters = np.append(np.full(n_cues, 0.5), -6.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        slope = gradient(parameters)
+        slope = gradient(parameters[:-1], parameters[-1])
         mean += (slope - mean) * max(0.1, 1 / step)
         square += (slope**2 - square) * max(0.05, 1 / step)
         rate = _LEARNING_RATE * min(1, 2 * (1 - step / _STEPS))
-        parameters = np.maximum(parameters - rate * mean / (np.sqrt(square) + 1e-9), lowest)
+        parameters -= rate * mean / (np.sqrt(square) + 1e-9)
+        parameters[:-1] = np.maximum(parameters[:-1], 0)
     return parameters
