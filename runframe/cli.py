@@ -15,6 +15,7 @@ from runframe.plans.versions import Versions
 from runframe.schemas import ddl
 from runframe.session import build_session
 from runframe.settings import DEFAULT, Settings
+from runframe.sinks.scratch import freeing_intermediates
 from runframe.sinks.tables import CsvTable, Table
 from runframe.sources.tables import INPUT_SCHEMAS, read_sheet, read_table
 from runframe.sources.trials import Apparatus
@@ -147,4 +148,5 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    options.command(options)
+    with freeing_intermediates():
+        options.command(options)

@@ -41,6 +41,11 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_tree(spark: SparkSession, folder: str) -> None:
+    filesystem, location = _resolve(spark, folder)
+    filesystem.delete(location, True)
+
+
 def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a new small text file, which appears whole or not at all."""
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"

@@ -4,12 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runframe.sinks import filesystem
+
 SHARED_FOLDER_OPTION = "spark.checkpoint.dir"
 
+# The intermediate tables that this process has written and not yet freed.
+_made: list[tuple[SparkSession, str]] = []
+
 
 @cache
 def _own_temporary_folder() -> str:
@@ -41,6 +48,33 @@ def output_folder(spark: SparkSession, out: str | None) -> str:
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage, for plans that read them several times."""
+    stored, folder = _store(rows, purpose)
+    _made.append((rows.sparkSession, folder))
+    return stored
+
+
+@contextmanager
+def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialise` for the length of a block, after which the table is removed."""
+    stored, folder = _store(rows, purpose)
+    try:
+        yield stored
+    finally:
+        filesystem.remove_tree(rows.sparkSession, folder)
+
+
+@contextmanager
+def freeing_intermediates() -> Iterator[None]:
+    """Afterwards, remove what any thread has materialised in a block. Published tables stay."""
+    n_before = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > n_before:
+            filesystem.remove_tree(*_made.pop())
+
+
+def _store(rows: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     folder = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), folder

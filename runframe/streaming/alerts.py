@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runframe.schemas import RUN, RUN_KEY
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import materialise, output_folder
+from runframe.sinks.scratch import output_folder, temporary
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import record_lines
 from runframe.streaming.job import StreamJob, replay_uploads
@@ -60,7 +60,14 @@ class OverheatAlerts(StreamJob):
             .groupBy(*RUN, line_block())
             .agg(F.collect_set("point").alias("arrived"))
         )
-        arrived = materialise(arrived, "arrived-points")
+        with temporary(arrived, "arrived-points") as stored:
+            self._update_blocks(stored)
+            self._update_alerts(stored.select(*RUN))
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _update_blocks(self, arrived: DataFrame) -> None:
         known = self.blocks.look_up(arrived).select(*BLOCK, F.col("points").alias("known"))
         both = F.expr("sort_array(concat(arrived, coalesce(known, array())))")
         points = F.expr("filter(lines, (point, i) -> not point <=> get(lines, i - 1))")
@@ -72,10 +79,6 @@ class OverheatAlerts(StreamJob):
             f"{_alarms_among('points')} as alarms",
         )
         self.blocks.merge(blocks)
-        self._update_alerts(arrived.select(*RUN))
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
 
     def _update_alerts(self, touched: DataFrame) -> None:
         # No block is empty, so this many blocks hold at least as many earlier points.

@@ -7,7 +7,7 @@ from runframe.operators.aggregates import summarise
 from runframe.operators.reshape import conform
 from runframe.schemas import CHANGE_VERSION, METAL_SENSORS, READINGS, RUN, RUN_KEY, doubles
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import materialise, output_folder
+from runframe.sinks.scratch import output_folder, temporary
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.deliveries import delivery_number
 from runframe.sources.logger_files import (
@@ -39,11 +39,17 @@ class TailMeans(StreamJob):
         return state_table(self.spark, f"{self.folder}/tail_means", RUN_TAIL, RUN)
 
     def absorb(self, batch: DataFrame) -> None:
-        length = self.settings.tail_length
-        arrived = tails(batch, length).groupBy(*RUN).agg(
+        arrived = tails(batch, self.settings.tail_length).groupBy(*RUN).agg(
             F.collect_list(F.struct("line_no", *READINGS)).alias("arrived")
         )
-        arrived = materialise(arrived, "arrived-tails")
+        with temporary(arrived, "arrived-tails") as stored:
+            self.table.merge(self._changed_tails(stored))
+
+    def result(self) -> DataFrame:
+        return self.table.read().select(*RUN_TAIL).drop("tail")
+
+    def _changed_tails(self, arrived: DataFrame) -> DataFrame:
+        length = self.settings.tail_length
         known = self.table.look_up(arrived).selectExpr(*RUN, "tail as known")
         lines = "array_union(arrived, coalesce(known, array()))"
         changed = (
@@ -51,17 +57,13 @@ class TailMeans(StreamJob):
             .selectExpr(*RUN, "known", f"slice(sort_array({lines}, false), 1, {length}) as tail")
             .where("tail.line_no is distinct from known.line_no")
         )
-        means = changed.select(*RUN, F.inline("tail")).groupBy(*RUN).agg(
+        return changed.select(*RUN, F.inline("tail")).groupBy(*RUN).agg(
             F.count("*").alias("n_records"),
             F.min("line_no").alias("first_line"),
             F.max("line_no").alias("last_line"),
             *(F.expr(f"avg({name}) as {name}") for name in READINGS),
             F.sort_array(F.collect_list(F.struct("line_no", *READINGS)), False).alias("tail"),
         )
-        self.table.merge(means)
-
-    def result(self) -> DataFrame:
-        return self.table.read().select(*RUN_TAIL).drop("tail")
 
 
 class FileAverages(StreamJob):

@@ -7,7 +7,7 @@ from runframe.functions.missing import all_present
 from runframe.operators.checks import in_range
 from runframe.schemas import LINE, REQUIRED_READINGS, strings
 from runframe.settings import DEFAULT, Settings
-from runframe.sinks.scratch import materialise, output_folder
+from runframe.sinks.scratch import output_folder, temporary
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import each_line_once, why_no_record, without_nan
 from runframe.sources.tables import INPUT_SCHEMAS
@@ -30,8 +30,8 @@ class Ingest(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         lines = each_line_once(without_nan(batch)).withColumn("outcome", self._outcome())
         routed = lines.selectExpr("*", "if(outcome = 'accepted', 'accepted', 'quarantine') store")
-        arrived = materialise(routed, "arrived-lines")
-        self.table.merge(arrived.join(self.table.look_up(arrived), list(LINE), "anti"))
+        with temporary(routed, "arrived-lines") as arrived:
+            self.table.merge(arrived.join(self.table.look_up(arrived), list(LINE), "anti"))
 
     def accepted(self) -> DataFrame:
         return self._stored().where("store = 'accepted'").drop("store", "outcome")

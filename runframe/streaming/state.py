@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runframe.operators.series import LINES_PER_BLOCK
 from runframe.schemas import Schema
-from runframe.sinks.scratch import materialise
+from runframe.sinks.scratch import temporary
 from runframe.sinks.tables import KeyedTable
 from runframe.sources.records import each_line_once
 
@@ -43,9 +43,13 @@ def add_new_lines(table: KeyedTable, lines: DataFrame, totals: Mapping[str, str]
     A line has `line_no`, the table's keys, and each total as it would be for that line alone.
     `totals` gives the SQL aggregate that combines such values.
     """
-    keys = list(table.keys)
-    arrived = materialise(each_line_once(lines), "arrived-lines")
-    known = table.look_up(arrived.select(*keys))
+    with temporary(each_line_once(lines), "arrived-lines") as arrived:
+        table.merge(_changed_blocks(arrived, table.look_up(arrived), list(table.keys), totals))
+
+
+def _changed_blocks(
+    arrived: DataFrame, known: DataFrame, keys: list[str], totals: Mapping[str, str]
+) -> DataFrame:
     combined = [F.expr(sql).alias(name) for name, sql in totals.items()]
     stretch, bit = "shiftright(line_no, 6)", "shiftleft(1L, int(line_no & 63))"
     new = (
@@ -59,4 +63,4 @@ def add_new_lines(table: KeyedTable, lines: DataFrame, totals: Mapping[str, str]
     all_seen = f"aggregate(collect_list(seen), cast(map() as {SEEN['seen']}), {either}) as seen"
     parts = new.unionByName(known.selectExpr(*keys, *totals, "seen", "false as is_new"))
     blocks = parts.groupBy(*keys).agg(*combined, F.expr(all_seen), F.expr("max(is_new) as changed"))
-    table.merge(blocks.where("changed"))
+    return blocks.where("changed")

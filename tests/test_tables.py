@@ -5,7 +5,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from runframe.sinks.scratch import materialise, new_folder, shared_folder
+from runframe.sinks.filesystem import exists
+from runframe.sinks.scratch import (
+    freeing_intermediates,
+    materialise,
+    new_folder,
+    shared_folder,
+    temporary,
+)
 from runframe.sinks.tables import CsvTable, KeyedTable, SlicedTable, Table
 from tests.awkward import REMARKS
 from tests.support import frame, tuples
@@ -120,3 +127,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_block_frees_its_own_intermediate_tables_and_no_others(spark):
+    earlier = materialise(spark.range(3), "earlier").inputFiles()
+    with freeing_intermediates(), temporary(spark.range(3), "brief") as brief:
+        files = [*brief.inputFiles(), *materialise(brief, "inner").inputFiles()]
+        assert all(exists(spark, file) for file in files)
+    assert not any(exists(spark, file) for file in files)
+    assert all(exists(spark, file) for file in earlier)
