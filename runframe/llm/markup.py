@@ -57,6 +57,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _TELLING = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Digits between letters mark a generated name, which spells words only by chance.
+_GENERATED = re.compile(r"(?<![^\W_])[^\W_]*\d[a-zA-Z][^\W_]*")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW}
 
 
@@ -194,7 +196,7 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int, bo
         keys = ("class", "role", "itemprop", *(() if tag in _HEADINGS else ("id",)))
         names = " ".join(given.get(key, "") for key in keys).split()
         for name in names:
-            own = {word.lower() for word in _NAME_WORD.findall(name)}
+            own = {word.lower() for word in _NAME_WORD.findall(_GENERATED.sub("", name))}
             if own.isdisjoint(_STATE_WORDS):
                 words |= own
     is_header = "header" in words and words.isdisjoint(("article", "entry", "post", "story"))

@@ -9,6 +9,9 @@ Entropy cannot judge a host that has one page, nor rotating adverts and reader c
 like articles do. So importance is weighed by what links and markup say, and by whether a branch
 lies beside the one that carries most of the important text.
 
+Paths are made of tags and names. Where names change from page to page, so that such a path has
+hardly any pages, the path of tags alone stands in for it.
+
 The tree is a table built by aggregation, and a host's pages never meet. It is pruned once for each
 *layout*, the part of the tree that some page uses, which is no larger than that page.
 """
@@ -38,10 +41,14 @@ _LEAST_IMPORTANCE = 0.05
 _FURNITURE_PRIOR = 0.02
 _LANDMARK_PRIOR, _TITLED_ARTICLE_PRIOR = 4.0, 100.0
 _TRUNK_SHARE = 0.55
+# A title with this many blocks around it is an article, and not just the head of one.
+_ARTICLE_BLOCKS = 4
+_ENOUGH_PAGES = 3
 _PAGES_AT_ONCE = 500
 
-_VISITS = """array<struct<node: bigint, parent: int, kind: string, role: int, has_title: boolean,
-    style: bigint, n_blocks: int, chars: bigint, link_chars: bigint, texts: array<bigint>>>"""
+_VISITS = """array<struct<
+    paths: array<bigint>, parent: int, kind: string, role: int, has_title: boolean, style: bigint,
+    n_blocks: int, chars: bigint, link_chars: bigint, texts: array<bigint>>>"""
 _BLOCKS = "array<struct<place: int, text: string>>"
 
 
@@ -58,20 +65,21 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     sources = on_all_cores(named)
     visits = stored(_parsed(sources.select("site", "html"), _visits, _VISITS), "page-trees")
     visits = visits.select("layout", F.posexplode("parts").alias("place", "visit"))
-    visits = visits.select("layout", "place", "visit.*")
+    paths = F.posexplode("visit.paths").alias("is_bare", "node")
+    visits = visits.select("layout", "place", "visit.*", paths)
 
     @F.arrow_udf("array<boolean>")
     def prune(layouts: pa.Array) -> pa.Array:
-        trees = ([_Node(**node) for node in nodes] for nodes in values(layouts))
-        return pa.array([_kept(tree, threshold) for tree in trees], pa.list_(pa.bool_()))
+        kept = [_kept(list(_best_known(nodes)), threshold) for nodes in values(layouts)]
+        return pa.array(kept, pa.list_(pa.bool_()))
 
-    used = visits.select("layout", "place", "node", "parent", "kind", "role").distinct()
-    nodes = join_details(used, _style_tree(visits), ["node"])
-    facts = F.struct("place", *(c for c in nodes.columns if c not in ("layout", "place", "node")))
-    layouts = nodes.groupBy("layout").agg(F.sort_array(F.collect_list(facts)).alias("nodes"))
+    used = visits.select("layout", "node", "place", "is_bare", "parent", "kind", "role").distinct()
+    nodes = join_details(used, _style_tree(visits), ["node"]).drop("node")
+    facts = F.sort_array(F.collect_list(F.struct(*nodes.drop("layout").columns)))
+    layouts = nodes.groupBy("layout").agg(facts.alias("nodes"))
     verdicts = stored(layouts.select("layout", prune("nodes").alias("kept")), "pruned-layouts")
 
-    blocks = _parsed(sources, lambda page, nodes: page.blocks, _BLOCKS)
+    blocks = _parsed(sources, lambda site, page, nodes: page.blocks, _BLOCKS)
     important = F.filter("parts", lambda block: F.col("kept")[block["place"]])
     text = F.array_join(important["text"], "\n")
     return join_details(blocks, verdicts, ["layout"]).select("page_id", "url", text.alias("text"))
@@ -81,7 +89,7 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _parsed(pages: DataFrame, parts: Callable[[Page, list[int]], list], kind: str) -> DataFrame:
+def _parsed(pages: DataFrame, parts: Callable[[str, Page, list[int]], list], kind: str) -> DataFrame:
     """In place of `site` and `html`, each page's `layout` and the `parts` made from its nodes."""
     passed = [column for column in pages.schema if column.name not in ("site", "html")]
     added = [StructField("layout", DataType.fromDDL("bigint"))]
@@ -94,9 +102,9 @@ def _parsed(pages: DataFrame, parts: Callable[[Page, list[int]], list], kind: st
                 some, layouts, made = batch.slice(start, _PAGES_AT_ONCE), [], []
                 for site, html in zip(values(some["site"]), values(some["html"]), strict=True):
                     page = parse_page(html)
-                    nodes = _node_ids(site, page)
+                    nodes = _node_ids(site, page, [element.kind for element in page.elements])
                     layouts.append(_hash(repr(nodes)))
-                    made.append(parts(page, nodes))
+                    made.append(parts(site, page, nodes))
                 some = some.drop_columns(["site", "html"])
                 some = some.append_column("layout", pa.array(layouts, pa.int64()))
                 yield some.append_column("parts", pa.array(made, parts_type))
@@ -104,26 +112,29 @@ def _parsed(pages: DataFrame, parts: Callable[[Page, list[int]], list], kind: st
     return pages.mapInArrow(parse, StructType(passed + added))
 
 
-def _node_ids(site: str, page: Page) -> list[int]:
+def _node_ids(site: str, page: Page, kinds: list[str]) -> list[int]:
     """Hash each element's path. Siblings of one kind are told apart as the first of three, say."""
-    totals = Counter((element.parent, element.kind) for element in page.elements)
-    nodes, seen = [_hash(site)], Counter()
-    for element in page.elements[1:]:
-        key = element.parent, element.kind
-        seen[key] += 1
-        step = f"{element.kind} {element.role} {seen[key]} {totals[key]}"
-        nodes.append(_hash(f"{nodes[element.parent]} {step}"))
+    steps = [(own.parent, kind, own.role) for own, kind in zip(page.elements, kinds, strict=True)]
+    nodes, totals, seen = [_hash(site)], Counter(steps), Counter()
+    for step in steps[1:]:
+        seen[step] += 1
+        nodes.append(_hash(f"{nodes[step[0]]} {step[1:]} {seen[step]} {totals[step]}"))
     return nodes
 
 
-def _visits(page: Page, nodes: list[int]) -> list[tuple]:
-    """What one page adds to each node of the site's tree."""
-    children = [[] for _ in nodes]
-    for element in page.elements[1:]:
-        children[element.parent].append(element.kind)
+def _tag(kind: str) -> str:
+    return kind.partition(".")[0]
+
+
+def _visits(site: str, page: Page, nodes: list[int]) -> list[tuple]:
+    """What one page adds to the nodes of the site's tree, by named and by bare path."""
+    tags, children = [_tag(element.kind) for element in page.elements], [[] for _ in nodes]
+    for element, tag in zip(page.elements[1:], tags[1:], strict=True):
+        children[element.parent].append(tag)
+    both_paths = zip(nodes, _node_ids(f"{site} bare", page, tags), strict=True)
     return [
         (
-            node,
+            paths,
             element.parent,
             element.kind,
             element.role,
@@ -134,7 +145,7 @@ def _visits(page: Page, nodes: list[int]) -> list[tuple]:
             element.link_chars,
             list(map(_hash, set(element.texts))),
         )
-        for node, element, kinds in zip(nodes, page.elements, children, strict=True)
+        for paths, element, kinds in zip(both_paths, page.elements, children, strict=True)
     ]
 
 
@@ -152,7 +163,7 @@ def _style_tree(visits: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in amounts),
     )
     nodes = styles.groupBy("node").agg(
-        F.log(F.sum(n)).alias("log_pages"),
+        F.sum(n).alias("n_pages"),
         mean_log.alias("presentation"),
         F.count("*").alias("n_styles"),
         F.max("has_title").alias("has_title"),
@@ -162,10 +173,10 @@ def _style_tree(visits: DataFrame) -> DataFrame:
     spread = texts.groupBy("node", "text").agg(F.count("*").alias("n"))
     merged = nodes.join(spread.groupBy("node").agg(mean_log.alias("content")), "node", "left")
     entropies = {
-        name: F.round(1 - F.coalesce(F.try_divide(name, "log_pages"), F.lit(0.0)), 9)
+        name: F.round(1 - F.coalesce(F.try_divide(name, F.log("n_pages")), F.lit(0.0)), 9)
         for name in ("presentation", "content")
     }
-    return merged.withColumns(entropies).drop("log_pages")
+    return merged.withColumns(entropies)
 
 
 @dataclass
@@ -176,6 +187,7 @@ class _Node:
     parent: int
     kind: str
     role: int
+    n_pages: int
     presentation: float
     content: float
     n_styles: int
@@ -203,6 +215,13 @@ class _Node:
         return self.prior * self.content * not_links
 
 
+def _best_known(facts: list[dict]) -> Iterator[_Node]:
+    """From the facts of each element's named and bare path in turn, the node to judge it by."""
+    for named, bare in zip(facts[::2], facts[1::2], strict=True):
+        own = named if named["n_pages"] >= min(_ENOUGH_PAGES, bare["n_pages"]) else bare
+        yield _Node(**{name: value for name, value in own.items() if name != "is_bare"})
+
+
 def _kept(nodes: list[_Node], threshold: float) -> list[bool]:
     """For each node of a layout, parents first, whether its own text stays."""
     for node in nodes:
@@ -270,6 +289,8 @@ def _compose(node: _Node, own: float, threshold: float) -> None:
         node.mass, node.holds_landmark = node.mass * _TITLED_ARTICLE_PRIOR, True
     elif node.role in (markup.MAIN, markup.ARTICLE) and not node.holds_landmark:
         node.mass, node.holds_landmark = node.mass * _LANDMARK_PRIOR, True
+    elif node.has_title and node.holds_title and node.branch_blocks >= _ARTICLE_BLOCKS:
+        node.mass *= _LANDMARK_PRIOR
 
 
 def _trunk(node: _Node) -> tuple[set[int], set[int], set[int]]:
@@ -293,6 +314,7 @@ def _trunk(node: _Node) -> tuple[set[int], set[int], set[int]]:
                 continues = child.kind == heaviest.kind and not heaviest.holds_title
                 if is_layout and not continues:
                     beside.add(child.place)
+                    child.holds_title &= child is heaviest or not heaviest.holds_title
             if heaviest.holds_landmark and not has_title:
                 outside.add(node.place)
         node = heaviest

@@ -37,8 +37,10 @@ UNNAMED = {
     "table": """<table><tr><td colspan=2>{motto}<tr><td>{links}<td><h1>{title}</h1>{first}{rest}
         <td>{advert}<tr><td>{notice}</table>""",
     "opaque": """<div class="x1">{notice}</div><div class="x2"><h1>{title}</h1></div>
-        <div class="x3"><div class="x4">{first}</div><div class="x5">{motto}</div>
-        <div class="x4">{rest}</div></div><div class="x6"><p>{teaser}<p>{advert}</div>""",
+        <div class="x3"><div class="x4ad9">{first}</div><div class="x5">{motto}</div>
+        <div class="x4ad9">{rest}</div></div><div class="x6"><p>{teaser}<p>{advert}</div>""",
+    "shifting": """<div class="a{n}">{notice}</div><div class="b{n}"><h1>{title}</h1>{first}
+        <div class="c{n}">{motto}</div>{rest}</div><div class="d{n}">{comments}</div>""",
 }
 
 
