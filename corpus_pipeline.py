@@ -1,16 +1,22 @@
 """From raw documents to token files: clean the corpus, mix it, and encode it.
 
 Each stage takes the documents that the stage before it kept, and the folder with the side tables.
-All but the last return rows with the columns of the documents.
+All but the last return rows with the columns of the documents, whatever further ones they have. An
+empty table passes through every stage, and `runframe.llm` tells what holds for other odd rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from runframe import build_session
 from runframe.llm import queries
 from runframe.llm.corpus import stored
 from runframe.llm.decontamination import drop_contaminated
 from runframe.llm.simhash import drop_near_duplicates
 from runframe.llm.toxicity import drop_toxic
+from runframe.sinks.scratch import freeing_intermediates
 from runframe.sources.tables import read_as_stored
 
 
@@ -34,9 +40,14 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.standard_mix(docs).documents()
 
 
-def as_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row's ids to shared storage, and report its place and checksum as read back."""
-    return queries.publish_tokens(docs)
+def as_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None
+) -> DataFrame:
+    """Write every row's ids, and report its place and checksum as read back.
+
+    A null or empty text is the end id alone. Without `out` the files go to shared scratch space.
+    """
+    return queries.publish_tokens(docs, out)
 
 
 STAGES = [
@@ -48,9 +59,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, each written as Parquet and read by the next."""
     docs = read_as_stored(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *preparing, (_, encode) = STAGES
+    for name, stage in preparing:
         docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return encode(spark, docs, sf_dir, out) if out else encode(spark, docs, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new shared folder for the token files")
+    options = parser.parse_args(arguments)
+    with freeing_intermediates():
+        written = run(build_session(), options.data, options.out)
+        written.selectExpr("count(*) as documents", "sum(n_tokens) as tokens").show()
+
+
+if __name__ == "__main__":
+    main()

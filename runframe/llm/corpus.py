@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from runframe.session import unless_configured
 from runframe.sinks.scratch import materialise
 
 # A word is a run of anything but ASCII white space, which is also how `bytes.split` cuts.
@@ -49,9 +48,19 @@ def in_fold(fold: int) -> Column:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows into shared storage in small batches, and free the shuffle files it took."""
-    with unless_configured(rows.sparkSession, _SPARING):
+    """Compute rows into shared storage in small batches, and free the shuffle files it took.
+
+    Both options hold only meanwhile, and only where the user has not set them.
+    """
+    conf = rows.sparkSession.conf
+    unset = [option for option in _SPARING if conf.get(option, None) is None]
+    for option in unset:
+        conf.set(option, _SPARING[option])
+    try:
         return materialise(rows, purpose)
+    finally:
+        for option in unset:
+            conf.unset(option)
 
 
 def values(column: pa.Array | pa.ChunkedArray) -> Iterator:

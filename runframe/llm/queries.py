@@ -95,9 +95,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_as_stored(spark, data_dir, "pages"), rules).drop("url")
 
 
-def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def token_ids(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """All documents written as token files, with the place and checksum of each as read back."""
-    return publish_tokens(read_as_stored(spark, data_dir, "documents"))
+    return publish_tokens(read_as_stored(spark, data_dir, "documents"), out)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

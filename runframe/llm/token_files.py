@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from runframe.llm import pfor
 from runframe.llm.corpus import stored, whole_text
 from runframe.llm.tokenizing import text_encoder
-from runframe.sinks.filesystem import exists, make_folder, qualified_uri
+from runframe.sinks.filesystem import exists, make_folder
+from runframe.sources.folders import arrow_uri
 
 MARK = b"PFORTOK1"
 TASK_BYTES = 80 * 2**20
@@ -62,7 +63,7 @@ def write_tokens(
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds a corpus")
     make_folder(spark, folder)
-    location, end = qualified_uri(spark, folder), np.uint32(end_id).tobytes()
+    location, end = arrow_uri(spark, folder), np.uint32(end_id).tobytes()
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +116,7 @@ def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
 def _read_documents(
     spark: SparkSession, folder: str, columns: Callable[[pa.ListArray], dict], schema: str
 ) -> DataFrame:
-    location = qualified_uri(spark, folder)
+    location = arrow_uri(spark, folder)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = FileSystem.from_uri(location)

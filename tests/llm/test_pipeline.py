@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from runframe.llm import queries
 from runframe.llm.corpus import stored
+from runframe.llm.token_files import read_checksums
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, prose, table
 from tests.support import assert_same_rows
 
@@ -53,7 +54,8 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected[doc_id, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))] += 1
     assert bag(tables[-1], "doc_id", "n_tokens", "ids_crc32") == expected
-    assert bag(corpus_pipeline.run(spark, folder)) == bag(tables[-1])
+    corpus_pipeline.main([f"--data={folder}", f"--out={folder}/tokens"])
+    assert bag(read_checksums(spark, f"{folder}/tokens")) == bag(tables[-1])
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
