@@ -1,9 +1,7 @@
 """Spark session defaults, and helpers for running jobs on a session."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,14 +14,12 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Raw folders hold many small files, of which the default would give only 32 to a task.
+    # Inboxes hold many small files, of which the default would give only 32 to a task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_OPTIONS_LOCK = threading.RLock()
-
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session tuned for the jobs. They give the same results on any other."""
@@ -31,20 +27,6 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def unless_configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply options for the length of a block, except those that the user has set."""
-    with _OPTIONS_LOCK:
-        unset = [key for key in conf if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, conf[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps at once, so that one's Spark jobs fill the gaps in another's."""
     with ThreadPoolExecutor() as pool:
