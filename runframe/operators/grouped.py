@@ -95,11 +95,12 @@ def apply_in_order(
 def _pieces(placed: DataFrame, keys: Sequence[str], size: int, reach: int | None) -> DataFrame:
     """Rows in the order of their pieces, marked `_first` and, where pieces overlap, `_own`."""
     margin = reach or 0
-    lowest, highest = f"greatest(_position - {margin}, 0)", f"(_position + {margin})"
+    lowest = f"greatest(_position - {margin}, 0) div {size}"
+    highest = f"(_position + {margin}) div {size}"
     marks = [f"_position = greatest(_piece * {size} - {margin}, 0) as _first"]
     marks += [] if reach is None else [f"_position div {size} = _piece as _own"]
     return (
-        placed.selectExpr("*", f"explode(sequence({lowest} div {size}, {highest} div {size})) _piece")
+        placed.selectExpr("*", f"explode(sequence({lowest}, {highest})) as _piece")
         .repartition(*keys, "_piece")
         .sortWithinPartitions(*keys, "_piece", "_position")
         .selectExpr("*", *marks)
@@ -107,7 +108,9 @@ def _pieces(placed: DataFrame, keys: Sequence[str], size: int, reach: int | None
     )
 
 
-def _apply(pieces: DataFrame, function: GroupFunction, schema: Schema, as_arrays: bool) -> DataFrame:
+def _apply(
+    pieces: DataFrame, function: GroupFunction, schema: Schema, as_arrays: bool
+) -> DataFrame:
     columns = [column for column in pieces.columns if column not in ("_first", "_own")]
     overlap, declared = "_own" in pieces.columns, StructType.fromDDL(ddl(schema))
     arrow_schema = to_arrow_schema(declared)

@@ -98,7 +98,8 @@ def split_superheat(results: DataFrame) -> DataFrame:
     products = (F.expr(f"sum({a} * {b}) as {a}{b}") for a, b in pairs)
     sums = runs.groupBy("trial_id").agg(F.count("*").alias("n_runs"), *products)
     defined = f"n_runs >= {MIN_RUNS_PER_CURVE} and sq * sq < {1 - _LEAST_INDEPENDENCE}d * ss * qq"
-    surface, joint, determinant = "(st * qq - qt * sq)", "(qt * ss - st * sq)", "(ss * qq - sq * sq)"
+    surface, joint = "(st * qq - qt * sq)", "(qt * ss - st * sq)"
+    determinant = "(ss * qq - sq * sq)"
     terms = f"""
         case when not ({defined}) then null
              when {surface} >= 0 and {joint} >= 0

@@ -72,7 +72,9 @@ class Versions:
         return f"{self.folder}/versions/{name}"
 
 
-def compare_runs(old: DataFrame, new: DataFrame, file_changes: DataFrame | None = None) -> DataFrame:
+def compare_runs(
+    old: DataFrame, new: DataFrame, file_changes: DataFrame | None = None
+) -> DataFrame:
     """Each run of either version, as 'added', 'removed', 'changed' or the 'same'.
 
     Given the changes to the run files, `file_touched` tells whether any named the run's file. An
@@ -100,7 +102,7 @@ def compare_runs(old: DataFrame, new: DataFrame, file_changes: DataFrame | None
 
 def compare_metrics(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each metric that either document has, with both values and their difference."""
-    names = [*(f"{error}.{part}" for error in _ERRORS for part in ("med", "max"))]
+    names = [f"{error}.{part}" for error in _ERRORS for part in ("med", "max")]
     entries = ", ".join(f"'{n}', double({n})" for n in (*names, "n_runs", "fit_failure_rate"))
 
     def side(document: DataFrame, name: str) -> DataFrame:

@@ -246,9 +246,6 @@ def _typed(rows: DataFrame, keep: Sequence[str], lines: Column, channels: Channe
     offset = "lines_before" if "lines_before" in rows.columns else "0L"
     cells = {name: f"values[{at}]" for at, name in enumerate(channels.numbers)}
     cells |= {name: f"others[{at}]" for at, name in enumerate(channels.others)}
-    return rows.select("*", F.inline(lines)).selectExpr(
-        *keep,
-        f"{offset} + index + 1 as line_no",
-        "logged_at",
-        *(f"cast({cells[name]} as {kind}) {quoted(name)}" for name, kind in channels.schema.items()),
-    )
+    typed = (f"cast({cells[n]} as {kind}) as {quoted(n)}" for n, kind in channels.schema.items())
+    line_no = f"{offset} + index + 1 as line_no"
+    return rows.select("*", F.inline(lines)).selectExpr(*keep, line_no, "logged_at", *typed)

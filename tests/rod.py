@@ -36,8 +36,8 @@ def stepped_temperatures(t_s: float, q_s: float, h_a: float, h_w: float) -> np.n
         return np.linalg.matrix_power(np.eye(3) + step + step @ step / 2, 2**13)
 
     start = np.array([t_s, 10_000 * q_s / K, 1])
-    wet = np.minimum(X, 0.0381)
-    ends = (across(x - w, h_a, 25) @ across(w, h_w, 100) @ start for x, w in zip(X, wet, strict=True))
+    zones = ((min(x, 0.0381), max(x - 0.0381, 0)) for x in X)
+    ends = (across(dry, h_a, 25) @ across(wet, h_w, 100) @ start for wet, dry in zones)
     return np.array([temperature for temperature, *_ in ends])
 
 

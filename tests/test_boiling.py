@@ -49,7 +49,8 @@ def test_noisy_curves_give_the_best_split_without_a_negative_term(spark):
     noisy = [level * flux**0.5 + random.normal(0, 3, 5) for level in np.linspace(-1, 3, 40)]
     rows = [row for n, dt in enumerate(noisy) for row in curve(n, *zip(flux, dt, strict=True))]
     boiling = spark.sql(f"select {nucleate_superheat('1d')}").first()[0] * np.cbrt(flux)
-    grid = np.linspace(0, 0.03, 201)[:, None, None] * boiling + np.linspace(0, 1, 201)[:, None] * flux
+    steps = np.linspace(0, 1, 201)[:, None]
+    grid = 0.03 * steps[:, None] * boiling + steps * flux
     splits = tuples(split_superheat(frame(spark, rows, RESULT)))
     for (*_, surface, joint, rms), dt in zip(splits, noisy, strict=True):
         assert min(surface, joint) >= 0

@@ -76,8 +76,8 @@ def test_compare_row_fits(job):
 def test_control_checkpoints(job):
     log = [*(logged(n, t_1=float(n)) for n in range(2002)), logged(0, 2, t_1=NAN)]
     rows = job("control_checkpoints", control_log=log).where("sensor = 't_1'")
-    expected = [(1, 0, 0, 1000.5), (1, 2000, 2000, 2000.5), (1, 2001, 2001, 2001), (2, 0, None, None)]
-    assert_rows(rows, "session_id row_no temperature mean_onward", expected)
+    counting = [(1, 0, 0, 1000.5), (1, 2000, 2000, 2000.5), (1, 2001, 2001, 2001)]
+    assert_rows(rows, "session_id row_no temperature mean_onward", [*counting, (2, 0, None, None)])
 
 
 def test_setpoint_tracking(job):
@@ -86,7 +86,11 @@ def test_setpoint_tracking(job):
     assert_rows(
         job("setpoint_tracking", control_log=log),
         "hold_no n_rows rms_error lowest highest settle_seconds",
-        [(1, 4, math.sqrt(4.5 / 4), 99.5, 102, 4.5), (2, 1, 3, 113, 113, None), (3, 1, 0, 100, 100, 0)],
+        [
+            (1, 4, math.sqrt(4.5 / 4), 99.5, 102, 4.5),
+            (2, 1, 3, 113, 113, None),
+            (3, 1, 0, 100, 100, 0),
+        ],
     )
 
 
@@ -197,7 +201,11 @@ def test_plot_extents(spark):
     assert_rows(
         axis_extents(frame(spark, results, RESULT)).where("quantity > 'q'"),
         "quantity data_low data_high axis_low axis_high n_outside",
-        [("q_s_err", None, None, 0, 5, 0), ("t_5", 49, 301, 49, 301, 2), ("t_s_err", 2, 10, 0, 10, 0)],
+        [
+            ("q_s_err", None, None, 0, 5, 0),
+            ("t_5", 49, 301, 49, 301, 2),
+            ("t_s_err", 2, 10, 0, 10, 0),
+        ],
     )
 
 
@@ -235,7 +243,8 @@ def test_fit_curve_feed(spark, data_folder):
     fixed = dict.fromkeys(("h_a", "h_w", "h_a_err", "h_w_err", "k_err"), 0.0)
     # With this conductivity, a unit of flux adds one kelvin at the farthest sensor.
     fit = {"q_s": 20, "k": 10_000 * rod.X[0], "t_s_err": 3, "q_s_err": 4, "plot": True, **fixed}
-    results = [*(result(1, n, t_s=100 + n, **fit) for n in range(5)), result(2, t_s=None, plot=True)]
+    results = [result(1, n, t_s=100 + n, **fit) for n in range(5)]
+    results.append(result(2, t_s=None, plot=True))
     apparatus = Apparatus.read(spark, data_folder(**PLAIN_RIG))
     curves = fitted_curves(plotted_runs(frame(spark, results, RESULT), apparatus))
     far = [(1, 0, 120, 5), (1, 1, 121, 5), (1, 2, 124, 5), *((2, n, None, None) for n in range(3))]
@@ -322,7 +331,7 @@ def test_run_file_audit(job):
 
 def test_header_unit_audit(job):
     headers = ["\ufeffV (V),V (V),v (V),,a (b) (c)\r\n1", "V (V),V (mV)"]
-    files = [{"trial_id": n, "file_name": RUN_FILE, "file_content": h} for n, h in enumerate(headers)]
+    files = [{"trial_id": n, "file_name": RUN_FILE, "file_content": headers[n]} for n in (0, 1)]
     assert_rows(
         job("header_unit_audit", run_files=files),
         "header source_name unit quantity verdict n_files",
@@ -342,7 +351,11 @@ def test_water_sensor_offsets(job):
     assert_rows(
         job("water_sensor_offsets", run_records=[*lines, upload(9, pressure=-999)]),
         "sensor n_values mean_offset sd_offset",
-        [("t_w1", 2, 0.894081, math.sqrt(0.5)), ("t_w2", 1, 1.394081, None), ("t_w3", 0, None, None)],
+        [
+            ("t_w1", 2, 0.894081, math.sqrt(0.5)),
+            ("t_w2", 1, 1.394081, None),
+            ("t_w3", 0, None, None),
+        ],
     )
 
 
@@ -352,7 +365,11 @@ def test_stream_window_health(job):
     assert_rows(
         job("stream_window_health", run_records=[good, bad, bad]),
         "window_start n_records n_bad mean_water mean_pressure max_t_0",
-        [(at(-300), 1, 0, 98, 15, 150), (at(0), 2, 1, 98.5, 15, 150), (at(300), 1, 1, 100, None, None)],
+        [
+            (at(-300), 1, 0, 98, 15, 150),
+            (at(0), 2, 1, 98.5, 15, 150),
+            (at(300), 1, 1, 100, None, None),
+        ],
     )
 
 

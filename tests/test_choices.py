@@ -39,7 +39,7 @@ def test_further_channels_are_staged_in_their_types_and_summarised(
         {
             "trial_id": trial_id,
             "file_name": "2024-03-01T09-00-00.csv",
-            "file_content": "\n".join(["time,T6cal (C),note,step", *(f"{START},{c}" for c in cells)]),
+            "file_content": "time,T6cal (C),note,step" + "".join(f"\n{START},{c}" for c in cells),
         }
         for trial_id, cells in lines.items()
     ]
@@ -98,14 +98,14 @@ def test_checkpoint_errors_follow_from_each_rows_residuals(spark, sample_dir):
     apparatus = Apparatus.read(spark, sample_dir)
     x = np.array([apparatus.bare_rod_positions("R")[sensor] for sensor in ROD_SENSORS])
     measured = rod.temperatures(105, 20, 30, x) + [0.1, -0.2, 0.1, 0.05, -0.1]
-    values = dict(zip(ROD_SENSORS, measured, strict=True))
-    log = frame(spark, [{"session_id": 1, "logged_at": at, **values} for at in HOURS], "control_log")
+    values = dict(zip(ROD_SENSORS, measured, strict=True), session_id=1)
+    log = frame(spark, [{"logged_at": at, **values} for at in HOURS], "control_log")
     settings = Settings(rod=Rod(default_conductivity=rod.K))
 
     for first, quantile in [(0, 4.3026527297), (1, 12.7062047362), (2, None)]:
         span = (ROD_SENSORS[first], "t_5")
         rows = fit_checkpoints(log.union(log), apparatus, settings, None, (1, -2), span).collect()
-        assert sorted((row.row_no, row.n_points) for row in rows) == [(1, 5 - first), (3, 5 - first)]
+        assert sorted((r.row_no, r.n_points) for r in rows) == [(1, 5 - first), (3, 5 - first)]
         best = np.array([rows[0].t_s, rows[0].q_s, rows[0].h_a])
         errors = [rows[0].t_s_err, rows[0].q_s_err, rows[0].h_a_err]
         if quantile is None:
