@@ -41,7 +41,7 @@ def sql_definition(job: str) -> str:
 
 
 def standard_mix(docs: DataFrame) -> Mix:
-    """The mix in which sources, in the order of their names and null last, take turns at weights."""
+    """The mix in which sources, ordered by name and null last, take turns at weights."""
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.lit(list(SOURCE_WEIGHTS))[turn % len(SOURCE_WEIGHTS)]
     weights = docs.select("source").distinct().withColumn("weight", weight)

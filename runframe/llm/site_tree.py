@@ -89,7 +89,9 @@ def _hash(text: str) -> int:
     return xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _parsed(pages: DataFrame, parts: Callable[[str, Page, list[int]], list], kind: str) -> DataFrame:
+def _parsed(
+    pages: DataFrame, parts: Callable[[str, Page, list[int]], list], kind: str
+) -> DataFrame:
     """In place of `site` and `html`, each page's `layout` and the `parts` made from its nodes."""
     passed = [column for column in pages.schema if column.name not in ("site", "html")]
     added = [StructField("layout", DataType.fromDDL("bigint"))]
@@ -248,7 +250,7 @@ def _kept(nodes: list[_Node], threshold: float) -> list[bool]:
 
 
 def _apply_markup(nodes: list[_Node]) -> None:
-    """Lower the prior of furniture, but not of a suspect element that wraps the page's substance."""
+    """Lower the prior of furniture, but not of a suspect element that wraps the article."""
     mass = [node.own_mass for node in nodes]
     is_marked = [node.has_title or node.role in (markup.MAIN, markup.ARTICLE) for node in nodes]
     for node in reversed(nodes[1:]):

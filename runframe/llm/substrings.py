@@ -44,8 +44,8 @@ def repeat_levels(
 ) -> Iterator[tuple[int, DataFrame]]:
     """For windows of `min_words`, twice that and so on: the length, and the passages that survive.
 
-    A passage has its document's `key`, the `start` among its words, `n_words` and `text`. Each level
-    is computed when it is asked for, and the last one is empty.
+    A passage has its document's `key`, the `start` among its words, `n_words` and `text`. Each
+    level is computed when it is asked for, and the last one is empty.
     """
     if min(min_words, first_window) < 1:
         raise ValueError("a window has at least one word")

@@ -1,9 +1,11 @@
 """The rude word of these tests is made up."""
 
 import os
+import re
 import struct
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -69,3 +71,11 @@ def test_jobs_agree_with_their_sql(spark, sample_dir, job):
         database.sql(f"create view {name} as select * from '{sample_dir}/{name}.parquet'")
     expected = database.sql(queries.sql_definition(job.__name__)).to_arrow_table()
     assert_same_rows(job(spark, sample_dir), expected)
+
+
+def test_the_example_in_the_readme_runs(spark, sample_dir, capsys):
+    readme = Path(corpus_pipeline.__file__).with_name("README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```py\n(.*?)```", readme, re.DOTALL)
+    exec(example, {"spark": spark, "data_dir": sample_dir})
+    shown = capsys.readouterr().out
+    assert "sentence" in shown and "n_removed" in shown
