@@ -3,7 +3,7 @@
 import os
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runframe.llm.context_tree import score_texts
@@ -17,6 +17,7 @@ from runframe.llm.substrings import remove_repeats
 from runframe.llm.token_files import read_checksums, write_tokens
 from runframe.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from runframe.llm.url_rules import judge_urls
+from runframe.operators.series import position, scan_by_range
 from runframe.sinks.scratch import new_folder
 from runframe.sources.tables import read_as_stored
 
@@ -42,9 +43,11 @@ def sql_definition(job: str) -> str:
 
 def standard_mix(docs: DataFrame) -> Mix:
     """The mix in which sources, ordered by name and null last, take turns at weights."""
-    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    weight = F.lit(list(SOURCE_WEIGHTS))[turn % len(SOURCE_WEIGHTS)]
-    weights = docs.select("source").distinct().withColumn("weight", weight)
+    sources = docs.select("source").distinct()
+    named = sources.selectExpr("*", "source is null as unnamed", "coalesce(source, '') as name")
+    ranked = scan_by_range(named, [], ["unnamed", "name"], turn=position())
+    weight = F.lit(list(SOURCE_WEIGHTS))[F.col("turn") % len(SOURCE_WEIGHTS)]
+    weights = ranked.select("source", weight.alias("weight"))
     return mix_sources(docs, weights, MIX_BUDGET, MAX_EPOCHS)
 
 
