@@ -16,7 +16,7 @@ LAYOUT, PROSE, MAIN, ARTICLE, SUSPECT, FURNITURE = range(6)
 # HTML elements by how they behave.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("iframe noembed noframes noscript script style textarea title".split())
-_UNSEEN = set("audio button canvas datalist label math object select svg template video".split())
+_UNSEEN = set("audio button canvas datalist label object select svg template video".split())
 _FURNITURE_TAGS = set("aside dialog footer header menu nav search".split())
 _LAYOUT_TAGS = set("article center div form main section td".split()) | _FURNITURE_TAGS
 _CONTAINERS = set("dl figure ol table ul".split()) | _LAYOUT_TAGS
@@ -119,6 +119,7 @@ class _Builder:
         self.page = Page([Element(0, "", LAYOUT)], [])
         self.stack = [_Open("", 0, False, False)]
         self.n_open = Counter()
+        self.shared: dict[tuple[int, str], int] = {}
         self.pieces: list[str] = []
 
     def text(self, raw: str) -> None:
@@ -148,10 +149,12 @@ class _Builder:
             return
         name, role, is_hidden = _describe(tag, attributes, self.n_open["article"] > 0)
         _, place, is_muted, in_link = self.stack[-1]
-        is_muted = is_muted or is_hidden or tag in _UNSEEN or (role >= SUSPECT and not is_block)
-        if is_block and not is_muted and (name or tag in _CONTAINERS):
-            self.page.elements.append(Element(place, f"{tag}.{name}", role))
-            place = len(self.page.elements) - 1
+        # Within a listing, names such as "comment" only give colours.
+        is_aside = role >= SUSPECT and not (is_block or self.n_open["pre"] or self.n_open["code"])
+        is_muted = is_muted or is_hidden or is_aside or tag in _UNSEEN
+        is_title = tag == "h1" and role == PROSE
+        if is_block and (name or tag in _CONTAINERS) and not (is_muted or is_title):
+            place = self._element(place, f"{tag}.{name}", role, role == PROSE and name != "")
         if tag == "h1":
             self.page.elements[place].has_title = True
         is_link = tag == "a" and "href" in attributes.lower() and not self.n_open["h1"]
@@ -174,6 +177,14 @@ class _Builder:
             if closed == tag:
                 return
 
+    def _element(self, parent: int, kind: str, role: int, is_shared: bool) -> int:
+        """The place of a new element, or of the one that sibling paragraphs of a name share."""
+        place = len(self.page.elements)
+        if is_shared and (known := self.shared.setdefault((parent, kind), place)) != place:
+            return known
+        self.page.elements.append(Element(parent, kind, role))
+        return place
+
     def _end_implied(self, tag: str) -> None:
         if self.n_open["p"]:
             self.end("p")

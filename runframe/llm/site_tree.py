@@ -16,12 +16,13 @@ The tree is a table built by aggregation, and a host's pages never meet. It is p
 *layout*, the part of the tree that some page uses, which is no larger than that page.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
@@ -155,10 +156,14 @@ def _style_tree(visits: DataFrame) -> DataFrame:
     """Per node: its mean amounts of text, and two entropies to the base of its number of pages.
 
     `presentation` is that of its styles. `content` is 1 less the mean entropy with which its blocks
-    spread over its pages: 0 if all pages have the same blocks, and 1 if no two share any.
+    spread over its pages: 0 if all pages have the same blocks, and 1 if no two share any. A block
+    weighs as the root of its pages there, so that neither copies nor one-off texts decide alone.
     """
     n, amounts = F.col("n"), ("n_blocks", "chars", "link_chars")
-    mean_log = F.sum(n * F.log(n)) / F.sum(n)
+
+    def mean_log(weight: Column) -> Column:
+        return F.sum(weight * F.log(n)) / F.sum(weight)
+
     styles = visits.groupBy("node", "style").agg(
         F.count("*").alias("n"),
         F.max("has_title").alias("has_title"),
@@ -166,19 +171,19 @@ def _style_tree(visits: DataFrame) -> DataFrame:
     )
     nodes = styles.groupBy("node").agg(
         F.sum(n).alias("n_pages"),
-        mean_log.alias("presentation"),
+        mean_log(n).alias("presentation"),
         F.count("*").alias("n_styles"),
         F.max("has_title").alias("has_title"),
         *((F.sum(name) / F.sum(n)).alias(name) for name in amounts),
     )
     texts = visits.select("node", F.explode("texts").alias("text"))
     spread = texts.groupBy("node", "text").agg(F.count("*").alias("n"))
-    merged = nodes.join(spread.groupBy("node").agg(mean_log.alias("content")), "node", "left")
+    contents = spread.groupBy("node").agg(mean_log(F.sqrt(n)).alias("content"))
     entropies = {
         name: F.round(1 - F.coalesce(F.try_divide(name, F.log("n_pages")), F.lit(0.0)), 9)
         for name in ("presentation", "content")
     }
-    return merged.withColumns(entropies)
+    return nodes.join(contents, "node", "left").withColumns(entropies)
 
 
 @dataclass
@@ -231,9 +236,7 @@ def _kept(nodes: list[_Node], threshold: float) -> list[bool]:
     for node in nodes[1:]:
         nodes[node.parent].children.append(node)
     _apply_markup(nodes)
-    main_content = _main_node(nodes).content
-    for node in nodes:
-        node.content = min(1.0, node.content / main_content)
+    _relate_content(nodes, _main_node(nodes))
     own = [node.own_importance for node in nodes]
     for node in reversed(nodes):
         _compose(node, own[node.place], threshold)
@@ -274,6 +277,20 @@ def _main_node(nodes: list[_Node]) -> _Node:
     return max(candidates, key=lambda node: node.prior * node.own_mass)
 
 
+def _relate_content(nodes: list[_Node], main: _Node) -> None:
+    """Measure each node's content against the pages and the content of the main text.
+
+    A list that only two copies of one article have is alike on all of its pages, yet no template.
+    """
+    n_pages = nodes[main.parent].n_pages
+    for node in nodes:
+        if node.n_pages < n_pages:
+            node.content = 1 - (1 - node.content) * math.log(node.n_pages, n_pages)
+    main_content = main.content
+    for node in nodes:
+        node.content = min(1.0, node.content / main_content)
+
+
 def _compose(node: _Node, own: float, threshold: float) -> None:
     """Sum up a branch, and mix the importance of its presentation with that of what it holds."""
     children = [child for child in node.children if child.prior == node.prior]

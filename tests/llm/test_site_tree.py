@@ -89,6 +89,14 @@ def test_single_pages_and_sites_of_copies_are_judged_by_their_markup(spark):
     assert_articles(spark, alone + copies + mostly)
 
 
+def test_a_part_that_only_the_copies_of_one_article_have_is_no_template(spark):
+    layout = """<div>{notice}</div><div><h1 class="t">{title}</h1>{first}<p class="n">{motto}</p>
+        {rest}LIST</div>"""
+    plain = [page("site", layout.replace("LIST", ""), n) for n in range(20)]
+    listed = [page("site", layout.replace("LIST", "<ul><li>item</ul>"), n, 99) for n in (20, 21)]
+    assert_articles(spark, plain + [(row, f"{article}\nitem") for row, article in listed])
+
+
 def test_one_hosts_template_may_be_another_hosts_article(spark):
     rows = [page("bare", UNNAMED["bare"], n)[0] for n in range(5)]
     quoting = (9, "https://other.test/", f"<div>{prose('motto', 12)}</div>" + "<div></div>" * 3)
@@ -119,6 +127,7 @@ def test_odd_rows(spark):
         ("<p>un<b>bro</b>ken<br>next<P>last", ["unbroken", "next", "last"]),
         ('<script>if (a<b) x="</p>"</script ><!-- <p>no -->yes<style>p{}', ["yes"]),
         ('<a title="a > b" href=x>link</a> 1 < 2 <3', ["link 1 < 2 <3"]),
+        ('<pre>a <i class="comment">b</i></pre>c <i class="ad">d</i>', ["a b", "c"]),
         ("</div></p>a<b><div>b</b>c</div>d<img src=x", ["a", "bc", "d"]),
         ("a<select><option>b</select><svg><text>c</text></svg><p hidden>d</p>e", ["a", "e"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><pre> d\n  e</pre>", ["a", "b", "c", "d e"]),
