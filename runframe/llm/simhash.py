@@ -30,6 +30,7 @@ HASH_SEED = 42
 MAX_CELL_VARIANTS = 2**20
 
 _SPLIT_BITS = 8
+_ROWS_PER_TASK = 2**22
 _SHINGLES_AT_ONCE = 2**16
 
 
@@ -103,26 +104,23 @@ def spanning_links(
     links in proportion to its size.
     """
     radius = math.ceil(max_distance / 2)
-    n_variants = fingerprints.count() * _ball_size(BITS, radius)
-    step = min(BITS, max(_SPLIT_BITS, (2 * n_variants // max_cell_variants).bit_length()))
+    n_rows, cores = fingerprints.count(), fingerprints.sparkSession.sparkContext.defaultParallelism
+    n_cells = 2 * n_rows * _ball_size(BITS, radius) // max_cell_variants
+    bits = range(max(0, BITS - max(_SPLIT_BITS, n_cells.bit_length())), BITS)
     # A row stands for the variants that start with its `cell` and flip up to `flips` later bits.
-    pending = on_all_cores(fingerprints).select(
-        "fingerprint", F.lit(0).cast("bigint").alias("cell"), F.lit(radius).alias("flips")
-    )
-    free_bits, pairs = BITS, []
+    rows = fingerprints.select("fingerprint", _long(0).alias("cell"), F.lit(radius).alias("flips"))
+    pairs = []
     while True:
-        pending, free_bits = _fix_bits(pending, free_bits, step, radius), free_bits - step
-        load = F.lit([_ball_size(free_bits, flips) for flips in range(radius + 1)])[F.col("flips")]
-        loads = pending.groupBy("cell").agg(F.sum(load).alias("load"))
-        too_full = (F.col("load") > max_cell_variants) & F.lit(free_bits > 0)
-        crowded = stored(loads.where(too_full), "crowded-cells")
-        marked = join_details(pending, crowded, ["cell"], "left")
-        roomy = marked.where(F.col("load").isNull()).drop("load")
-        pairs.append(_collide(roomy, free_bits, radius, max_distance))
+        crowded = stored(_crowded_cells(rows, bits, radius, max_cell_variants), "crowded-cells")
+        n_tasks = max(cores, n_rows * _ball_size(len(bits), radius) // _ROWS_PER_TASK)
+        split = _fix_bits(rows.repartition(n_tasks, "fingerprint"), bits, radius)
+        marked, is_crowded = join_details(split, crowded, ["cell"], "left"), F.isnotnull("load")
+        links = _collide(marked.where(~is_crowded).drop("load"), bits.start, radius, max_distance)
+        pairs.append(stored(links, "colliding-pairs"))
         if crowded.isEmpty():
-            return reduce(lambda some, more: some.union(more), pairs).distinct()
-        pending = stored(marked.where(F.col("load").isNotNull()).drop("load"), "crowded-variants")
-        step = min(_SPLIT_BITS, free_bits)
+            return reduce(DataFrame.union, pairs).distinct()
+        rows = stored(marked.where(is_crowded).drop("load"), "crowded-variants")
+        n_rows, bits = rows.count(), range(max(0, bits.start - _SPLIT_BITS), bits.start)
 
 
 def _ball_size(n_bits: int, radius: int) -> int:
@@ -135,22 +133,30 @@ def _ball(bits: range, radius: int) -> np.ndarray:
     return np.array([sum(1 << bit for bit in some) for some in chosen], np.uint64).view(np.int64)
 
 
-def _fix_bits(rows: DataFrame, free_bits: int, n_bits: int, radius: int) -> DataFrame:
-    """Split each row by what its variants have in the highest `n_bits` of their free bits."""
-    bits = range(free_bits - n_bits, free_bits)
-    own = F.col("fingerprint").bitwiseAND(_long(np.bitwise_or.reduce(_ball(bits, 1))))
-    return (
-        rows.withColumn("mask", F.explode(F.lit(_ball(bits, radius))))
-        .where(F.bit_count("mask") <= F.col("flips"))
-        .select(
-            "fingerprint",
-            F.col("cell").bitwiseOR(own.bitwiseXOR(F.col("mask"))).alias("cell"),
-            (F.col("flips") - F.bit_count("mask")).alias("flips"),
-        )
-    )
+def _fix_bits(rows: DataFrame, bits: range, radius: int) -> DataFrame:
+    """Split each row by what its variants have in some bits, the highest that were still free."""
+    fixed = {
+        "cell": F.col("cell").bitwiseOR(_own_bits(bits).bitwiseXOR(F.col("mask"))),
+        "flips": F.col("flips") - F.bit_count("mask"),
+    }
+    masked = rows.withColumn("mask", F.explode(F.lit(_ball(bits, radius))))
+    return masked.withColumns(fixed).where(F.col("flips") >= 0).drop("mask")
+
+
+def _crowded_cells(rows: DataFrame, bits: range, radius: int, limit: int) -> DataFrame:
+    """The cells that fixing these bits would leave too full, unless no bit is left to split by."""
+    alike = rows.groupBy(_own_bits(bits).alias("fingerprint"), "cell", "flips").count()
+    variants = F.lit([_ball_size(bits.start, flips) for flips in range(radius + 1)])[F.col("flips")]
+    cells = _fix_bits(alike, bits, radius).groupBy("cell")
+    loads = cells.agg(F.sum(variants * F.col("count")).alias("load"))
+    return loads.where((F.col("load") > limit) & F.lit(bits.start > 0))
+
+
+def _own_bits(bits: range) -> Column:
+    return F.col("fingerprint").bitwiseAND(_long(np.bitwise_or.reduce(_ball(bits, 1))))
 
 
-def _long(value: np.int64) -> Column:
+def _long(value: int | np.int64) -> Column:
     return F.lit(int(value)).cast("bigint")
 
 
