@@ -71,16 +71,23 @@ RUN_LINES = lines_of(*RUN)
 
 
 @dataclass(frozen=True)
-class _RangedSeries(Series):
+class RangedSeries(Series):
     cut_by: tuple[str, ...] = ()
 
     def cut(self, rows: DataFrame) -> DataFrame:
         if self.cuts.keys() <= set(rows.columns):
             return rows
-        return materialise(super().cut(rows.repartitionByRange(*self.cut_by)), "ranges")
+        return materialise(self.numbered(rows), "ranges")
 
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The rows with the number of their range, which holds only once they are stored."""
+        numbers = {name: F.expr(sql) for name, sql in self.cuts.items()}
+        return rows.repartitionByRange(*self.cut_by).withColumns(numbers)
 
-def in_ranges(keys: Sequence[str], order: Sequence[str], within: Sequence[str] = ()) -> Series:
+
+def in_ranges(
+    keys: Sequence[str], order: Sequence[str], within: Sequence[str] = ()
+) -> RangedSeries:
     """Groups along an order that offers no cuts of bounded size, such as time or a measured value.
 
     Spark samples the rows for blocks of even size, however the values crowd. The blocks are stored,
@@ -88,7 +95,7 @@ def in_ranges(keys: Sequence[str], order: Sequence[str], within: Sequence[str] =
     that are few and must stay in one block.
     """
     cuts = {"_".join(("_range", *keys, *order)): "spark_partition_id()"}
-    return _RangedSeries(tuple(keys), (*order, *within), cuts, cut_by=(*keys, *order))
+    return RangedSeries(tuple(keys), (*order, *within), cuts, cut_by=(*keys, *order))
 
 
 TRIAL_RUNS = in_ranges(["trial_id"], ["run_start"])

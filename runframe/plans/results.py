@@ -10,7 +10,7 @@ from runframe.fitting.rod import fit_rod
 from runframe.operators import checks
 from runframe.operators.joins import join_details
 from runframe.plans.properties import conductivity_of_run, with_conductivity
-from runframe.plans.validation import assess_runs, reading_checks, repair_staged
+from runframe.plans.validation import WHOLE_TABLE, assess_runs, reading_checks, repair_staged
 from runframe.schemas import HARDWARE, READINGS, RECORD, RESULT, ROD_SENSORS, RUN, RUN_KEY
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise, output_folder
@@ -40,8 +40,21 @@ class ResultTables:
         )
 
 
-def staged_tails_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/staged_tails", RECORD, sort_by=RUN, keys=RUN)
+class StagedTails(KeyedTable):
+    """Tails written in numbered ranges of runs, so that the repair need not cut them again."""
+
+    def read_in_ranges(self) -> DataFrame:
+        """The records, with their range unless merges have mixed the ranges of several writes."""
+        snapshot, *merges = self._published_folders()
+        ranges = dict.fromkeys(WHOLE_TABLE.cuts, "int")
+        return self.read() if merges else self._read(snapshot, **ranges)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        super()._write(WHOLE_TABLE.numbered(rows), folder)
+
+
+def staged_tails_table(spark: SparkSession, folder: str) -> StagedTails:
+    return StagedTails(spark, f"{folder}/staged_tails", RECORD, sort_by=RUN, keys=RUN)
 
 
 def average_runs(staged: DataFrame, apparatus: Apparatus, settings: Settings) -> DataFrame:
@@ -86,7 +99,9 @@ def publish_results(
     staged: Table, apparatus: Apparatus, output: ResultTables, settings: Settings = DEFAULT
 ) -> None:
     """Replace results and quarantine. If a check fails, both stay as they were."""
-    averaged = average_runs(check_staged(staged), apparatus, settings)
+    checked = check_staged(staged)
+    records = staged.read_in_ranges() if isinstance(staged, StagedTails) else checked
+    averaged = average_runs(records, apparatus, settings)
     # Without points, a rejected run passes through the fit untouched.
     counts = {f"n_{sensor}": F.expr(f"if({ACCEPTED}, n_{sensor}, 0)") for sensor in ROD_SENSORS}
     runs = materialise(fit_rod(averaged.withColumns(counts), settings), "fitted-runs")
