@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runframe.fitting.fin import fit_fin
+from runframe.fitting.fin import PARAMETERS, fit_fin
 from runframe.fitting.general import Model, fit_model, model_curve
 from runframe.functions.physics import CM2_PER_M2
 from runframe.settings import DEFAULT, ROD_PARAMETERS, Free, Rod, Settings
@@ -56,7 +56,7 @@ def fit_rod_iteratively(
     is_sound = F.col("h_a") < (side_loss.high if isinstance(side_loss, Free) else math.inf)
     columns = {"chi_squared": F.when(is_sound, F.col("chi_squared"))}
     for name, choice in parameters.items():
-        if isinstance(choice, Free):
+        if isinstance(choice, Free) or name in PARAMETERS:
             columns |= {own: F.when(is_sound, F.col(own)) for own in (name, f"{name}_err")}
         else:
             value = F.col("k_first") if choice == "k_mean" else F.lit(float(choice))
