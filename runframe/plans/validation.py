@@ -31,7 +31,8 @@ def reading_checks(settings: Settings = DEFAULT) -> list[checks.Check]:
 
 def repair_staged(staged: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Carry good water and pressure values forward through all runs and trials in turn."""
-    return fill_forward(staged.select(*RECORD), WHOLE_TABLE, settings.allowed_ranges)
+    ranges = [name for name in WHOLE_TABLE.cuts if name in staged.columns]
+    return fill_forward(staged.select(*RECORD, *ranges), WHOLE_TABLE, settings.allowed_ranges)
 
 
 def assess_runs(

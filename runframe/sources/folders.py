@@ -6,14 +6,13 @@ own name.
 """
 
 import io
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runframe.operators.sizing import on_all_cores
@@ -31,36 +30,43 @@ class Tree:
     """The `entries` below a folder: `file_path`, `file_size` and `modified_ns`.
 
     A path is relative and separated by "/". That of a subfolder ends in "/" and has no size.
+    `read_cost` and `largest`, in bytes, are those of the whole tree.
     """
 
     uri: str
     entries: DataFrame
+    read_cost: int
+    largest: int
 
     @classmethod
-    def list(cls, spark: SparkSession, folder: str) -> "Tree":
-        """The first two levels are dealt out subfolder by subfolder, and walked from there."""
+    def list(cls, spark: SparkSession, folder: str, levels: int = 1) -> "Tree":
+        """So many levels of subfolders are dealt out over the tasks, and walked from there."""
         if not filesystem.exists(spark, folder):
             raise FileNotFoundError(f"there is no folder {folder}")
         uri, n_tasks = arrow_uri(spark, folder), spark.sparkContext.defaultParallelism
         root = spark.range(1, numPartitions=1).selectExpr("'' file_path", "id size", "id modified")
-        entries = _opened(root, uri, depth=0, recursive=False)
-        for depth in (1, 2):
-            entries = _opened(entries.repartition(n_tasks, "file_path"), uri, depth, depth == 2)
-        return cls(uri, materialise(entries.where("file_path != ''"), "listing"))
+        entries = _opened(root, uri, depth=0, recursive=levels == 0)
+        for depth in range(1, levels + 1):
+            dealt = entries.repartition(n_tasks, "file_path")
+            entries = _opened(dealt, uri, depth, recursive=levels == depth)
+        size, totals = F.col("file_size"), Observation()
+        figures = F.sum(size + _OPEN_COST_BYTES).alias("read_cost"), F.max(size).alias("largest")
+        entries = materialise(entries.where("file_path != ''").observe(totals, *figures), "listing")
+        return cls(uri, entries, **{name: value or 0 for name, value in totals.get.items()})
 
     def where(self, condition: Column | str) -> "Tree":
         return replace(self, entries=self.entries.where(condition))
 
     def read(self) -> DataFrame:
         """One row per file, with its whole content."""
-        return self._pieces(2**62)[0].select("file_path", "file_content")
+        return self._pieces(2**62).select("file_path", "file_content")
 
     def read_pieces(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         """For each `offset` in a file, in even steps, the lines that start before the next.
 
         The rows depend on nothing but the files' paths and bytes.
         """
-        return self._pieces(piece_bytes)[0].drop("header")
+        return self._pieces(piece_bytes).drop("header")
 
     def read_headed(self, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         """Files that start with a header line, as `file_path` and `file_content`.
@@ -69,11 +75,10 @@ class Tree:
         each with the header and a stretch of lines. If there is such a file, the further column
         `lines_before` tells where each stretch lies.
         """
-        pieces, largest = self._pieces(piece_bytes)
-        if largest <= piece_bytes:
-            return pieces.select("file_path", "file_content")
+        if self.largest <= piece_bytes:
+            return self.read()
         is_large = F.col("file_size") > piece_bytes
-        pieces = materialise(self.where(is_large)._pieces(piece_bytes)[0], "file-pieces")
+        pieces = materialise(self.where(is_large)._pieces(piece_bytes), "file-pieces")
         n_lines = F.regexp_count("file_content", F.lit("\n"))
         in_file = Window.partitionBy("file_path").orderBy("offset")
         before = F.greatest(F.sum("n_lines").over(in_file) - F.col("n_lines") - 1, F.lit(0))
@@ -85,8 +90,8 @@ class Tree:
         )
         return self.where(~is_large).read().selectExpr("*", "0L as lines_before").union(headed)
 
-    def _pieces(self, piece_bytes: int) -> tuple[DataFrame, int]:
-        """The pieces, later ones with their file's `header` line, and the largest file's size."""
+    def _pieces(self, piece_bytes: int) -> DataFrame:
+        """The pieces, later ones with their file's `header` line."""
         uri, files = self.uri, self.entries.where("file_size is not null")
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,17 +107,15 @@ class Tree:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows)
 
-        size = F.col("file_size")
-        work, largest = files.agg(F.sum(size + _OPEN_COST_BYTES), F.max(size)).first()
         cores = files.sparkSession.sparkContext.defaultParallelism
         offsets = f"explode(sequence(0L, greatest(file_size - 1, 0), {piece_bytes}L)) as offset"
         pieces = (
             files.selectExpr("file_path", offsets)
-            .repartition(max(cores, math.ceil((work or 0) / _TASK_BYTES)), "file_path", "offset")
+            .repartition(max(cores, self.read_cost // _TASK_BYTES), "file_path", "offset")
             .mapInArrow(read, "file_path string, offset bigint, header binary, file_content binary")
         )
         texts = {name: F.col(name).cast("string") for name in ("header", "file_content")}
-        return pieces.withColumns(texts), largest or 0
+        return pieces.withColumns(texts)
 
 
 def arrow_uri(spark: SparkSession, folder: str) -> str:
