@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -14,10 +14,8 @@ from runframe.sinks.scratch import materialise
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
 
-_SPARING = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -47,20 +45,26 @@ def in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(fold)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows into shared storage in small batches, and free the shuffle files it took.
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand Python 4 MB of rows at a time, unless the user has chosen a size.
 
-    Both options hold only meanwhile, and only where the user has not set them.
+    Spark's default suits narrow rows; with texts, each task would hold tens of megabytes thrice.
     """
-    conf = rows.sparkSession.conf
-    unset = [option for option in _SPARING if conf.get(option, None) is None]
-    for option in unset:
-        conf.set(option, _SPARING[option])
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows into shared storage in small batches, and free the shuffle files it took."""
+    spark = rows.sparkSession
+    use_small_batches(spark)
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        return materialise(rows, purpose)
+    spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         return materialise(rows, purpose)
     finally:
-        for option in unset:
-            conf.unset(option)
+        spark.conf.unset(_FREE_SHUFFLES)
 
 
 def values(column: pa.Array | pa.ChunkedArray) -> Iterator:

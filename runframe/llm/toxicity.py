@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runframe.llm.corpus import row_key, stored, values, whole_text
+from runframe.llm.corpus import row_key, stored, use_small_batches, values, whole_text
 from runframe.operators.sizing import on_all_cores
 
 _SENTENCE = re.compile(r"\w[^.!?\n]*[.!?]*")
@@ -125,12 +125,14 @@ def train_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: `doc_id` and its `score` between 0 and 1, which depends on the text alone."""
+    use_small_batches(docs.sparkSession)
     texts = on_all_cores(docs.select("doc_id", "text"))
     return texts.select("doc_id", model.score(whole_text()).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The documents that score below the threshold, with all their columns."""
+    use_small_batches(docs.sparkSession)
     return docs.where(model.score(whole_text()) < threshold)
 
 
