@@ -83,7 +83,8 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
         "n_repeat_words": _n_repeat_words(all_words),
     }
     named = (count.cast("bigint").alias(name) for name, count in counts.items())
-    return split.select("doc_id", "stratum", *named)
+    # Stored, because a filter pushed into these counts would split the text anew for every word.
+    return stored(split.select("doc_id", "stratum", *named), "measures")
 
 
 def calibrate(
@@ -137,7 +138,7 @@ def judge_quality(
     A measure that equals its cutoff passes. A null stratum is one like any other, and a stratum
     without proven cutoffs is held to the base rules alone.
     """
-    measures = stored(measure_texts(docs, stratum), "measures")
+    measures = measure_texts(docs, stratum)
     key = group_key("stratum").alias("key")
     scales = stored(calibrate(measures, labels, policy).select(key, "scale"), "cutoffs")
     over = (F.when(load > F.col("scale"), rule) for rule, load in _loads(policy).items())
