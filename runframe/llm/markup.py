@@ -13,6 +13,11 @@ from typing import NamedTuple
 # What an element's markup says about it. FURNITURE is certain, SUSPECT may also be a wrapper.
 LAYOUT, PROSE, MAIN, ARTICLE, SUSPECT, FURNITURE = range(6)
 
+# The forms of a block. A label is a few words that are no sentence, outside lists and tables.
+PARAGRAPH, HEADING, LABEL = range(3)
+_LABEL_CHARS = 60
+_LABEL_HOLDERS = ("article.", "div.", "footer.", "header.", "li.", "p.", "section.")
+
 # HTML elements by how they behave.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("iframe noembed noframes noscript script style textarea title".split())
@@ -64,7 +69,10 @@ _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in
 
 @dataclass(slots=True)
 class Element:
-    """`parent` is a place in the page's elements; `kind` is the tag with its first name."""
+    """`parent` is a place in the page's elements; `kind` is the tag with its first name.
+
+    `asides.mark_asides` tells whether it `is_signed`, and the most signed children of one kind.
+    """
 
     parent: int
     kind: str
@@ -72,6 +80,8 @@ class Element:
     has_title: bool = False
     link_chars: int = 0
     texts: list[str] = field(default_factory=list)
+    is_signed: bool = False
+    n_signed: int = 0
 
 
 class Page(NamedTuple):
@@ -79,6 +89,7 @@ class Page(NamedTuple):
 
     elements: list[Element]
     blocks: list[tuple[int, str]]
+    forms: list[int]
 
 
 def parse_page(markup: str) -> Page:
@@ -112,30 +123,34 @@ class _Open(NamedTuple):
     place: int
     is_muted: bool
     in_link: bool
+    in_heading: bool
 
 
 class _Builder:
     def __init__(self):
-        self.page = Page([Element(0, "", LAYOUT)], [])
-        self.stack = [_Open("", 0, False, False)]
+        self.page = Page([Element(0, "", LAYOUT)], [], [])
+        self.stack = [_Open("", 0, False, False, False)]
         self.n_open = Counter()
         self.shared: dict[tuple[int, str], int] = {}
         self.pieces: list[str] = []
+        self.link_chars = 0
 
     def text(self, raw: str) -> None:
         inner = self.stack[-1]
         if not inner.is_muted:
             self.pieces.append(piece := html.unescape(raw))
             if inner.in_link:
-                self.page.elements[inner.place].link_chars += len(piece.strip())
+                self.link_chars += len(piece.strip())
 
     def end_block(self) -> None:
         if self.pieces:
             if block := " ".join("".join(self.pieces).lstrip("\ufeff").split()):
                 place = self.stack[-1].place
                 self.page.elements[place].texts.append(block)
+                self.page.elements[place].link_chars += self.link_chars
                 self.page.blocks.append((place, block))
-            self.pieces = []
+                self.page.forms.append(self._form(block))
+            self.pieces, self.link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("html", "head", "body"):
@@ -147,8 +162,9 @@ class _Builder:
                 self._end_implied(tag)
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             return
-        name, role, is_hidden = _describe(tag, attributes, self.n_open["article"] > 0)
-        _, place, is_muted, in_link = self.stack[-1]
+        in_article = self.n_open["article"] + self.n_open["main"] > 0
+        name, role, is_hidden = _describe(tag, attributes, in_article)
+        _, place, is_muted, in_link, in_heading = self.stack[-1]
         # Within a listing, names such as "comment" only give colours.
         is_aside = role >= SUSPECT and not (is_block or self.n_open["pre"] or self.n_open["code"])
         is_muted = is_muted or is_hidden or is_aside or tag in _UNSEEN
@@ -158,7 +174,8 @@ class _Builder:
         if tag == "h1":
             self.page.elements[place].has_title = True
         is_link = tag == "a" and "href" in attributes.lower() and not self.n_open["h1"]
-        self.stack.append(_Open(tag, place, is_muted, in_link or is_link))
+        in_heading = tag in _HEADINGS or (in_heading and not is_block)
+        self.stack.append(_Open(tag, place, is_muted, in_link or is_link, in_heading))
         self.n_open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -177,6 +194,19 @@ class _Builder:
             if closed == tag:
                 return
 
+    def _form(self, block: str) -> int:
+        inner = self.stack[-1]
+        if inner.in_heading:
+            return HEADING
+        is_name = block.count(" ") < 2 and not self.n_open["p"]
+        is_label = (
+            len(block) <= _LABEL_CHARS
+            and (block[-1] not in ".!?。" or is_name or 2 * self.link_chars > len(block))
+            and self.page.elements[inner.place].kind.startswith(_LABEL_HOLDERS)
+            and not self.n_open["pre"]
+        )
+        return LABEL if is_label else PARAGRAPH
+
     def _element(self, parent: int, kind: str, role: int, is_shared: bool) -> int:
         """The place of a new element, or of the one that sibling paragraphs of a name share."""
         place = len(self.page.elements)
@@ -210,10 +240,10 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, int, bo
             own = {word.lower() for word in _NAME_WORD.findall(_GENERATED.sub("", name))}
             if own.isdisjoint(_STATE_WORDS):
                 words |= own
-    is_header = "header" in words and words.isdisjoint(("article", "entry", "post", "story"))
+    in_article = in_article or not words.isdisjoint(("article", "entry", "post", "story"))
     if (tag in _FURNITURE_TAGS and not (tag == "header" and in_article)) or words & _COMMENT_WORDS:
         role = FURNITURE
-    elif tag == "form" or words & _SUSPECT_WORDS or (is_header and not in_article):
+    elif tag == "form" or words & _SUSPECT_WORDS or ("header" in words and not in_article):
         role = SUSPECT
     elif tag == "article" or "articleBody" in names:
         role = ARTICLE

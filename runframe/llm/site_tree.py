@@ -6,8 +6,9 @@ important as far as the entropy of its presentation (its sequence of children) a
 (its blocks of text) is high. Branches of low importance are then removed from each page.
 
 Entropy cannot judge a host that has one page, nor rotating adverts and reader comments, which vary
-like articles do. So importance is weighed by what links and markup say, and by whether a branch
-lies beside the one that carries most of the important text.
+like articles do. So importance is weighed by what links, markup and captions say, by whether a node
+is one of a thread of signed entries after the article, and by whether a branch lies beside the one
+that carries most of the important text.
 
 Paths are made of tags and names. Where names change from page to page, so that such a path has
 hardly any pages, the path of tags alone stands in for it.
@@ -29,6 +30,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from runframe.llm import markup
+from runframe.llm.asides import mark_asides
 from runframe.llm.corpus import stored, values, whole_text
 from runframe.llm.markup import Page, parse_page
 from runframe.llm.url_rules import url_host
@@ -44,12 +46,15 @@ _LANDMARK_PRIOR, _TITLED_ARTICLE_PRIOR = 4.0, 100.0
 _TRUNK_SHARE = 0.55
 # A title with this many blocks around it is an article, and not just the head of one.
 _ARTICLE_BLOCKS = 4
+# No head has this much text of its own.
+_ARTICLE_CHARS = 600
 _ENOUGH_PAGES = 3
 _PAGES_AT_ONCE = 500
 
 _VISITS = """array<struct<
     paths: array<bigint>, parent: int, kind: string, role: int, has_title: boolean, style: bigint,
-    n_blocks: int, chars: bigint, link_chars: bigint, texts: array<bigint>>>"""
+    n_blocks: int, chars: bigint, link_chars: bigint, signed: int, n_signed: int,
+    texts: array<bigint>>>"""
 _BLOCKS = "array<struct<place: int, text: string>>"
 
 
@@ -104,7 +109,7 @@ def _parsed(
             for start in range(0, len(batch), _PAGES_AT_ONCE):
                 some, layouts, made = batch.slice(start, _PAGES_AT_ONCE), [], []
                 for site, html in zip(values(some["site"]), values(some["html"]), strict=True):
-                    page = parse_page(html)
+                    page = mark_asides(parse_page(html))
                     nodes = _node_ids(site, page, [element.kind for element in page.elements])
                     layouts.append(_hash(repr(nodes)))
                     made.append(parts(site, page, nodes))
@@ -146,6 +151,8 @@ def _visits(site: str, page: Page, nodes: list[int]) -> list[tuple]:
             len(element.texts),
             sum(map(len, element.texts)),
             element.link_chars,
+            int(element.is_signed),
+            element.n_signed,
             list(map(_hash, set(element.texts))),
         )
         for paths, element, kinds in zip(both_paths, page.elements, children, strict=True)
@@ -159,7 +166,7 @@ def _style_tree(visits: DataFrame) -> DataFrame:
     spread over its pages: 0 if all pages have the same blocks, and 1 if no two share any. A block
     weighs as the root of its pages there, so that neither copies nor one-off texts decide alone.
     """
-    n, amounts = F.col("n"), ("n_blocks", "chars", "link_chars")
+    n, amounts = F.col("n"), ("n_blocks", "chars", "link_chars", "signed", "n_signed")
 
     def mean_log(weight: Column) -> Column:
         return F.sum(weight * F.log(n)) / F.sum(weight)
@@ -202,6 +209,8 @@ class _Node:
     n_blocks: float
     chars: float
     link_chars: float
+    signed: float
+    n_signed: float
     children: list["_Node"] = field(default_factory=list)
     prior: float = 1.0
     mass: float = 0.0
@@ -236,6 +245,7 @@ def _kept(nodes: list[_Node], threshold: float) -> list[bool]:
     for node in nodes[1:]:
         nodes[node.parent].children.append(node)
     _apply_markup(nodes)
+    _apply_threads(nodes)
     _relate_content(nodes, _main_node(nodes))
     own = [node.own_importance for node in nodes]
     for node in reversed(nodes):
@@ -266,6 +276,41 @@ def _apply_markup(nodes: list[_Node]) -> None:
         node.prior = _FURNITURE_PRIOR if is_furniture else nodes[node.parent].prior
 
 
+def _apply_threads(nodes: list[_Node]) -> None:
+    """Lower the prior of threads that follow an article's worth of text. Others are the article."""
+    threads = {place for node in nodes if node.n_signed for place in _thread(node)}
+    for node in nodes[1:]:
+        if node.parent in threads:
+            threads.add(node.place)
+    others = (node.own_importance for node in nodes if node.place not in threads)
+    enough, n_before = (_ARTICLE_BLOCKS - 1) * max(_LEAST_IMPORTANCE, *others), 0.0
+    for node in nodes:
+        if node.place not in threads:
+            n_before += node.n_blocks * node.own_importance
+        elif n_before >= enough:
+            node.prior = _FURNITURE_PRIOR
+
+
+def _thread(node: _Node) -> list[int]:
+    """The places of the children that form a thread, and the node's own if it only heads them.
+
+    A thread is several signed children of one kind, or a single one where other pages have more.
+    """
+    children = [child for child in node.children if child.role < markup.SUSPECT or child.signed]
+    signed = [child for child in children if child.signed > 0.5]
+    n_alike, n_signed = (Counter(child.kind for child in some) for some in (children, signed))
+    only_heads = len(signed) == len(children) and node.n_blocks <= 1 and not node.has_title
+    fewest = 1 if node.n_signed > 1 else 2
+    entries = [
+        child.place
+        for child in signed
+        if n_signed[child.kind] >= max(fewest, n_alike[child.kind] / 3)
+        and (n_alike[child.kind] > 1 or len(signed) == len(children) == 1)
+    ]
+    is_whole = only_heads and node.place > 0 and 0 < len(entries) == len(children)
+    return [*entries, node.place] if is_whole else entries
+
+
 def _main_node(nodes: list[_Node]) -> _Node:
     """The node with the most important text, within an article that has a title if there is one."""
     article = {0: None}
@@ -309,7 +354,7 @@ def _compose(node: _Node, own: float, threshold: float) -> None:
     elif node.role in (markup.MAIN, markup.ARTICLE) and not node.holds_landmark:
         node.mass, node.holds_landmark = node.mass * _LANDMARK_PRIOR, True
     elif node.has_title and node.holds_title and node.branch_blocks >= _ARTICLE_BLOCKS:
-        node.mass *= _LANDMARK_PRIOR
+        node.mass *= _LANDMARK_PRIOR if node.mass < _ARTICLE_CHARS else _LANDMARK_PRIOR**2
 
 
 def _trunk(node: _Node) -> tuple[set[int], set[int], set[int]]:

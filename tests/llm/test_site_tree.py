@@ -29,6 +29,18 @@ NAMED = {
         <div role="contentinfo">{notice}</div></div></form>""",
     "landmark": """<div>{notice}</div>{motto}<article><h1>{title}</h1><div>{first}</div>
         <div>{rest}</div></article><div>{comments}</div>""",
+    "main-header": """<header>{motto}</header><main><header><h1>{title}</h1></header>
+        <div>{first}{rest}</div></main><footer>{notice}</footer>""",
+    "entry-header": """<header><h1>The site</h1></header><div class="post">
+        <header class="entry-header"><h1>{title}</h1></header><div>{first}{rest}</div></div>""",
+    "captions": """<article><h1>{title}</h1>{first}<div><small>Advertisement</small><p>{teaser}</p>
+        </div><p>Sponsored</p>{rest}<section><h2>{n} comments</h2>{comments}</section>
+        <div><div><h4>Read more</h4></div><p>{teaser}</p></div></article>""",
+    "thread-inside": """<div class="k1"><h1>{title}</h1>{first}{rest}
+        <div class="k2"><h3>{advert}</h3>{thread}</div></div>""",
+    "thread-beside": """<div><div><h2>{title}</h2>{first}{rest}</div>
+        <div>{thread}{thread}{thread}{thread}</div></div>""",
+    "thread-flat": "<div>{links}</div><h1>{title}</h1>{first}{rest}<h3>Comments</h3>{thread}",
 }
 # Layouts that only the comparison of several pages can explain.
 UNNAMED = {
@@ -44,6 +56,10 @@ UNNAMED = {
 }
 
 
+def entry(label: str, text: str) -> str:
+    return f"<div><b>{label}</b>:<p>{text}</p></div>"
+
+
 def page(name: str, layout: str, n: int, story: int | None = None) -> tuple[tuple, str]:
     """A page and its article, in which one line is the same on all pages of the site."""
     story = n if story is None else story
@@ -60,6 +76,7 @@ def page(name: str, layout: str, n: int, story: int | None = None) -> tuple[tupl
         advert=prose(("advert", n % 3), 10),
         teaser=prose(("teaser", n), 25),
         comments="".join(f"<p>{prose(('comment', n, at), 60)}</p>" for at in range(3)),
+        thread="".join(entry(prose((n, at), 1), prose((at, n), 50)) for at in range(1 + n % 4)),
     )
     markup = f"<html><head><title>{title}</title></head><body>{body}</body></html>"
     return (n, f"https://{name}.test/{n}", markup), "\n".join([title, first, *rest])
@@ -97,6 +114,20 @@ def test_a_part_that_only_the_copies_of_one_article_have_is_no_template(spark):
     assert_articles(spark, plain + [(row, f"{article}\nitem") for row, article in listed])
 
 
+def test_labelled_parts_stay_if_they_are_the_article_or_lie_within_its_text(spark):
+    def steps(name: str, n: int, n_before: int, n_after: int) -> tuple[tuple, str]:
+        title, *texts = (prose((name, n, at), 30) for at in range(4 + n_before + n_after))
+        inner, before, after = texts[:3], texts[3 : 3 + n_before], texts[3 + n_before :]
+        parts = [entry(f"Step {at}", text) for at, text in enumerate(inner)]
+        body = [*(f"<p>{own}</p>" for own in before), *parts, *(f"<p>{own}</p>" for own in after)]
+        labelled = (f"Step {at}:\n{text}" for at, text in enumerate(inner))
+        row = (n, f"https://{name}.test/{n}", f"<div><h1>{title}</h1>{''.join(body)}</div>")
+        return row, "\n".join([title, *before, *labelled, *after])
+
+    shapes = {"alone": (0, 0), "led": (1, 0), "within": (4, 1)}
+    assert_articles(spark, [steps(name, n, *own) for name, own in shapes.items() for n in range(4)])
+
+
 def test_one_hosts_template_may_be_another_hosts_article(spark):
     rows = [page("bare", UNNAMED["bare"], n)[0] for n in range(5)]
     quoting = (9, "https://other.test/", f"<div>{prose('motto', 12)}</div>" + "<div></div>" * 3)
