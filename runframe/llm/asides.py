@@ -1,8 +1,8 @@
 """Comments, teasers and adverts that no class name gives away, known by their wording or shape.
 
-Some are announced by a *caption*, such as "3 comments". Others are *signed*: they open with a label,
-such as a name or a link, where a part of an article opens with a heading or a sentence. One signed
-element means little, so the site's tree decides which of them form a thread.
+Some are announced by a *caption*, such as "3 comments". Others are *signed*: they open with a
+label, such as a name or a link, where a part of an article opens with a heading or a sentence. One
+signed element means little, so the site's tree decides which of them form a thread.
 """
 
 import re

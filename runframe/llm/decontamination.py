@@ -5,6 +5,10 @@ window of its words equals a window of a benchmark item but for a few substituti
 hash of the words that a mask selects, so it survives substitutions at the positions that the mask
 ignores. Equal seeds are joined, and the words around each hit are then compared one by one.
 
+A seed that many items share, as from "which of the following", would pair them all with every
+document that has the phrase. It is *narrowed* by one more word nearby. An item offers the rarest
+words of each window, one more than may be substituted, so that still no overlap is missed.
+
 An item that is too short for a window counts where it occurs whole, and one that is shorter than
 every mask, null ones included, is too short to tell from chance and matches nothing. Items that
 share an id count as one.
@@ -26,14 +30,21 @@ _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # The benchmark's seeds set bits in a map of 2^26, which is at most 2^20 rows to broadcast.
 _SIEVE_BITS = 26
 
+# Documents and items are padded differently, so that nothing agrees beyond the end of either.
+_DOCUMENT_PADDING, _ITEM_PADDING = 0, 1
+
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """Masks, of which one is sure to hit any `window` words with `substitutions` or fewer."""
+    """Masks, of which one is sure to hit any `window` words with `substitutions` or fewer.
+
+    A seed with more than `max_places` in the benchmark is narrowed, which changes no result.
+    """
 
     masks: tuple[str, ...] = ("101111", "1110011", "110100011")
     window: int = 13
     substitutions: int = 3
+    max_places: int = 16
 
     def __post_init__(self):
         if not 0 <= self.substitutions < self.window <= 32:
@@ -67,7 +78,25 @@ def benchmark_overlaps(
     `first_word` and `last_word` count the document's words from 0. `n_matched` of them agree with
     the item, which has `item_words`. `key` identifies the document even if its `doc_id` does not.
     """
-    items = _seeded(benchmark.select("item_id", "text").distinct(), seeds, padding=1)
+    hits = seed_hits(docs, benchmark, seeds)
+    alignment = ["key", "doc_id", "item_id", "item_words", F.col("at") - F.col("item_at")]
+    matched = _verified(hits, seeds).groupBy(*alignment).agg(F.collect_set("word").alias("words"))
+    return matched.select(
+        "key",
+        "doc_id",
+        "item_id",
+        F.array_min("words").cast("bigint").alias("first_word"),
+        F.array_max("words").cast("bigint").alias("last_word"),
+        F.size("words").cast("bigint").alias("n_matched"),
+        F.col("item_words").cast("bigint").alias("item_words"),
+    )
+
+
+def seed_hits(
+    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+) -> DataFrame:
+    """The candidates: places `at` and `item_at` with equal seeds, and the words around both."""
+    items = _seeded(benchmark.select("item_id", "text").distinct(), seeds, _ITEM_PADDING)
     item_seeds = stored(
         items.select(
             "item_id",
@@ -79,22 +108,15 @@ def benchmark_overlaps(
         "benchmark-seeds",
     )
     texts = on_all_cores(docs.select("doc_id", "text")).withColumn("key", row_key())
-    hits = (
-        _sieved(_seeded(texts, seeds, padding=0), item_seeds)
-        .select("key", "doc_id", "seed", "at", _surroundings(seeds).alias("around"))
-        .join(item_seeds, "seed")
-    )
-    alignment = ["key", "doc_id", "item_id", "item_words", F.col("at") - F.col("item_at")]
-    matched = _verified(hits, seeds).groupBy(*alignment).agg(F.collect_set("word").alias("words"))
-    return matched.select(
-        "key",
-        "doc_id",
-        "item_id",
-        F.array_min("words").cast("bigint").alias("first_word"),
-        F.array_max("words").cast("bigint").alias("last_word"),
-        F.size("words").cast("bigint").alias("n_matched"),
-        F.col("item_words").cast("bigint").alias("item_words"),
+    doc_seeds = _sieved(_seeded(texts, seeds, _DOCUMENT_PADDING), item_seeds).select(
+        "key", "doc_id", "seed", "at", _surroundings(seeds).alias("around")
     )
+    common = item_seeds.groupBy("seed").count().where(F.col("count") > seeds.max_places)
+    if not common.isEmpty():
+        common = stored(common, "common-seeds")
+        doc_seeds = _narrowed_by_all_words(doc_seeds, common)
+        item_seeds = stored(_narrowed_by_rare_words(item_seeds, common, seeds), "narrowed-seeds")
+    return doc_seeds.join(item_seeds, "seed")
 
 
 def flag_contaminated(
@@ -131,10 +153,7 @@ def _with_findings(
 
 
 def _seeded(texts: DataFrame, seeds: SpacedSeeds, padding: int) -> DataFrame:
-    """A row per word position `at` and mask, beside the text's `hashes` between two margins.
-
-    Documents and items are padded differently, so that nothing agrees beyond the end of either.
-    """
+    """A row per word position `at` and mask, beside the text's `hashes` between two margins."""
     tokens = F.regexp_extract_all(F.lower(whole_text()), F.lit(_TOKEN), 0)
     margin = F.array_repeat(F.lit(padding).cast("bigint"), seeds.margin)
     padded = F.concat(margin, F.transform(tokens, lambda token: F.xxhash64(token)), margin)
@@ -166,12 +185,52 @@ def _sieved(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
     return beside.where(F.col("bits").bitwiseAND(bit) != 0)
 
 
+def _narrowed_by_all_words(doc_seeds: DataFrame, common: DataFrame) -> DataFrame:
+    narrowed = F.transform("around", lambda word, offset: F.xxhash64("seed", offset, word))
+    own = F.when(F.isnull("count"), F.array("seed")).otherwise(narrowed)
+    marked = join_details(doc_seeds, common, ["seed"], "left")
+    return marked.withColumn("seed", F.explode(own)).drop("count")
+
+
+def _narrowed_by_rare_words(
+    item_seeds: DataFrame, common: DataFrame, seeds: SpacedSeeds
+) -> DataFrame:
+    """Rarity is counted among the places of the same seed. Padding never agrees, so it is free."""
+    marked = join_details(item_seeds, common, ["seed"], "left")
+    nearby = (
+        marked.where(F.isnotnull("count"))
+        .select("*", F.posexplode("item_around").alias("offset", "word"))
+        .withColumn("narrowed", F.xxhash64("seed", "offset", "word"))
+    )
+    uses = nearby.groupBy("narrowed").agg(F.count_if(F.col("word") != _ITEM_PADDING).alias("uses"))
+    by_rarity = F.sort_array(F.collect_set(F.struct("uses", "offset", "narrowed")))
+
+    def rarest(start: Column) -> Column:
+        window = F.filter("nearby", lambda own: own["offset"].between(start, start + seeds.margin))
+        return F.slice(window["narrowed"], 1, seeds.window - _n_needed(seeds) + 1)
+
+    offered = F.array_distinct(F.flatten(F.transform(F.lit(list(range(seeds.window))), rarest)))
+    return (
+        join_details(nearby, uses, ["narrowed"])
+        .groupBy(*item_seeds.columns)
+        .agg(by_rarity.alias("nearby"))
+        .withColumn("seed", F.explode(offered))
+        .drop("nearby")
+        .unionByName(marked.where(F.isnull("count")).drop("count"))
+    )
+
+
+def _n_needed(seeds: SpacedSeeds) -> Column:
+    """How many words of a window have to agree."""
+    return F.least(F.lit(seeds.window - seeds.substitutions), "item_words")
+
+
 def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """A row for each `word` that agrees within a window around a hit that has enough agreement."""
     width = 2 * seeds.margin + 1
     equal = F.zip_with("around", "item_around", lambda ours, theirs: (ours == theirs).cast("int"))
     as_bits = F.aggregate(F.reverse(equal), F.lit(0).cast("bigint"), lambda bits, b: bits * 2 + b)
-    needed = F.least(F.lit(seeds.window - seeds.substitutions), "item_words")
+    needed = _n_needed(seeds)
     windows = (
         F.col("agreeing").bitwiseAND(F.lit((2**seeds.window - 1) << start))
         for start in range(seeds.window)

@@ -8,10 +8,13 @@ from runframe.llm.decontamination import (
     benchmark_overlaps,
     drop_contaminated,
     flag_contaminated,
+    seed_hits,
 )
 from tests.llm.corpora import ODD_DOCUMENTS, bag, documents, prose, table, with_clashes
 from tests.support import NO_BROADCASTS, configured
 
+NARROWED_OR_NOT = pytest.mark.parametrize("seeds", [SpacedSeeds(), SpacedSeeds(max_places=0)])
+
 
 def benchmark(spark, items):
     return with_clashes(table(spark, items, item_id="bigint", text="string"))
@@ -28,7 +31,8 @@ def quotes(text: str, item: str) -> bool:
     return False
 
 
-def test_seeds_find_exactly_what_comparing_every_alignment_finds(spark):
+@NARROWED_OR_NOT
+def test_seeds_find_exactly_what_comparing_every_alignment_finds(spark, seeds):
     rng, items, docs = random.Random(6), [prose(f"item {n}", 13 + n) for n in range(5)], []
     for doc_id in range(150):
         quoted = [word if rng.random() > 0.3 else "other" for word in rng.choice(items).split()]
@@ -37,7 +41,8 @@ def test_seeds_find_exactly_what_comparing_every_alignment_finds(spark):
     expected = {(at, any(quotes(text, item) for item in items)): 1 for at, text in docs}
     assert 30 < sum(found for _, found in expected) < 120
     with configured(spark, NO_BROADCASTS):
-        flags = flag_contaminated(documents(spark, docs), benchmark(spark, list(enumerate(items))))
+        numbered = benchmark(spark, list(enumerate(items)))
+        flags = flag_contaminated(documents(spark, docs), numbered, seeds)
         assert bag(flags, "doc_id", "contaminated") == expected
 
 
@@ -49,10 +54,22 @@ def test_an_overlap_is_located_despite_case_punctuation_and_substitutions(spark)
     assert bag(overlaps) == {(1, 7, 2, 22, 16, 21): 1}
 
 
-def test_short_items_count_only_whole_and_very_short_ones_never(spark):
+def test_a_phrase_of_all_items_and_all_documents_does_not_pair_them_all(spark):
+    def question(name: str) -> str:
+        return "which of the following is true of " + " ".join(f"{name}x{n}" for n in range(12))
+
+    items = benchmark(spark, [(n, question(f"item{n}")) for n in range(200)])
+    docs = documents(spark, [(n, question(f"doc{n}" if n else "item7")) for n in range(200)])
+    assert seed_hits(docs, items, SpacedSeeds(max_places=200)).count() > 200 * 200
+    assert seed_hits(docs, items).count() < 200
+    assert bag(benchmark_overlaps(docs, items).drop("key")) == {(0, 7, 0, 18, 19, 19): 1}
+
+
+@NARROWED_OR_NOT
+def test_short_items_count_only_whole_and_very_short_ones_never(spark, seeds):
     items = benchmark(spark, [(1, "a b c d e f"), (2, "p q r")])
     docs = documents(spark, [(1, "A b c d e f"), (2, "a b c x e f"), (3, "p q r")])
-    assert bag(flag_contaminated(docs, items).where("contaminated"), "doc_id") == {(1,): 1}
+    assert bag(flag_contaminated(docs, items, seeds).where("contaminated"), "doc_id") == {(1,): 1}
 
 
 def test_odd_rows(spark):
