@@ -45,8 +45,16 @@ def summarise(
     return rows.groupBy(*keys).agg(*(aggregate(how[name], name, order).alias(name) for name in how))
 
 
-def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per group and `quantity`: count, mean, spread, extremes and exact quartiles."""
+def describe(
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    quantiles: Callable[..., DataFrame] = exact_quantiles,
+) -> DataFrame:
+    """One row per group and `quantity`: count, mean, spread, extremes and exact quartiles.
+
+    A caller who knows how large the groups are can name the way to their `quantiles`.
+    """
     moments = (
         F.expr(
             f"struct(count({name}) as n, avg({name}) as mean, stddev_samp({name}) as sd,"
@@ -55,7 +63,7 @@ def describe(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Da
         for name in columns
     )
     quartiles = {f"{name}_quartiles": name for name in columns}
-    return exact_quantiles(rows, keys, quartiles, (0.25, 0.5, 0.75), *moments).select(
+    return quantiles(rows, keys, quartiles, (0.25, 0.5, 0.75), *moments).select(
         *keys,
         one_row_each(
             columns,

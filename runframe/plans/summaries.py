@@ -1,17 +1,25 @@
 """Summaries of the raw readings per run, per trial and per rod."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runframe.operators.aggregates import aggregate, describe, nth_row, summarise
 from runframe.operators.joins import attach
+from runframe.operators.quantiles import (
+    SMALL_GROUP_ROWS,
+    quantiles_by_counting,
+    quantiles_by_sorting,
+    split_by_size,
+)
 from runframe.operators.reshape import look_up, one_row_each
 from runframe.operators.series import RUN_LINES, group_size, position, scan
-from runframe.schemas import READINGS, ROD_SENSORS, RUN
+from runframe.schemas import LINE, READINGS, ROD_SENSORS, RUN
 from runframe.settings import DEFAULT, Settings
 from runframe.sinks.scratch import materialise
 from runframe.sources.catalogue import Catalogue, read_catalogue
-from runframe.sources.records import read_uploads, records, tails_of
+from runframe.sources.records import read_uploads, record_lines, records, tails_of
 from runframe.sources.tables import read_table
 from runframe.sources.trials import valid_trials
 
@@ -44,6 +52,28 @@ def summarise_by_catalogue(uploads: DataFrame, catalogue: Catalogue) -> DataFram
     return amounts.select(*RUN, "quantity", look_up("quantity", how).alias("agg"), "amount")
 
 
+def describe_trials(uploads: DataFrame, small_trial_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+    """Per trial and reading, its description and its value in the trial's tenth record.
+
+    Trials are told apart by their uploaded rows, and only the records of large ones are stored.
+    """
+
+    def described(rows: DataFrame, quantiles: Callable[..., DataFrame]) -> DataFrame:
+        tenth = nth_row(rows, ["trial_id"], ["run_start", "line_no"], 10).select(
+            "trial_id", one_row_each(READINGS, "quantity", tenth_value="{0}")
+        )
+        readings = describe(rows, ["trial_id"], READINGS, quantiles)
+        return readings.join(tenth, ["trial_id", "quantity"], "left")
+
+    few, many = split_by_size(uploads, ["trial_id"], small_trial_rows)
+    together = record_lines(few).select(*LINE, *READINGS).repartition("trial_id")
+    small = described(together.distinct(), quantiles_by_sorting)
+    if many is None:
+        return small
+    large = materialise(records(many, READINGS), "large-trials")
+    return small.unionByName(described(large, quantiles_by_counting))
+
+
 def thin_trace(uploads: DataFrame, reading: str = "t_5", slices: int = 16) -> DataFrame:
     """Cut each run's values of a reading into equal slices and keep the extremes of each."""
     rows = records(uploads.where(f"not isnan({reading}) and {reading} is not null"), [reading])
@@ -90,11 +120,7 @@ def channel_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per trial and reading, unrepaired, so impossible values show up in the extremes.
     """
-    rows = materialise(records(read_uploads(spark, data_dir), READINGS), "records")
-    tenth = nth_row(rows, ["trial_id"], ["run_start", "line_no"], 10).select(
-        "trial_id", one_row_each(READINGS, "quantity", tenth_value="{0}")
-    )
-    return describe(rows, ["trial_id"], READINGS).join(tenth, ["trial_id", "quantity"], "left")
+    return describe_trials(read_uploads(spark, data_dir))
 
 
 def plot_downsample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from runframe.operators.aggregates import AGGREGATES, aggregate, nth_row, summarise
 from runframe.operators.quantiles import exact_quantiles
-from tests.support import frame, tuples
+from runframe.plans.summaries import describe_trials
+from tests.support import frame, tuples, upload
 
 ROW = {"key": "bigint", "line_no": "bigint", "value": "double"}
 GROUPS = {1: [None, 4.0, 1.0, 7.0, None], 2: [3.0], 3: [None, None]}
@@ -44,6 +45,19 @@ def test_nth_row_passes_over_short_groups(spark):
     ]
 
 
+def test_large_and_small_trials_are_described_alike_and_copies_count_once(spark):
+    def lines(trial_id: int, count: int) -> list[dict]:
+        return [upload(line, trial_id, t_1=float(line)) for line in range(1, count + 1)]
+
+    uploads = frame(spark, [*lines(1, 41), *lines(2, 5) * 9, *lines(3, 11) * 2], "run_records")
+    found = describe_trials(uploads, small_trial_rows=30).where("quantity = 't_1'")
+    assert tuples(found, "trial_id", "n_values", "q25", "q50", "q75", "tenth_value") == [
+        (1, 41, 11.0, 21.0, 31.0, 10.0),
+        (2, 5, 2.0, 3.0, 4.0, None),
+        (3, 11, 3.5, 6.0, 8.5, 10.0),
+    ]
+
+
 @pytest.mark.parametrize("small_group_rows", [1000, 100_000])
 def test_quantiles_are_exact_whether_groups_are_sorted_or_bracketed(spark, small_group_rows):
     random = np.random.default_rng(1)
