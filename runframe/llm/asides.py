@@ -1,7 +1,7 @@
 """Comments, teasers and adverts that no class name gives away, known by their wording or shape.
 
-Some are announced by a *caption*, such as "3 comments". Others are *signed*: they open with a
-label, such as a name or a link, where a part of an article opens with a heading or a sentence. One
+Some are announced by a *caption*, such as "3 comments". Others are *signed*: they open or close
+with a label, such as a name or a link, where a part of an article has a heading or a sentence. One
 signed element means little, so the site's tree decides which of them form a thread.
 """
 
@@ -35,6 +35,7 @@ class _Branch:
     last: int = -1
     last_own_paragraph: int = -1
     has_heading: bool = False
+    has_title: bool = False
 
     @property
     def n_blocks(self) -> int:
@@ -69,7 +70,7 @@ def mark_asides(page: Page) -> Page:
 
 
 def _branches(page: Page) -> list[_Branch]:
-    branches = [_Branch(len(page.blocks)) for _ in page.elements]
+    branches = [_Branch(len(page.blocks), has_title=element.has_title) for element in page.elements]
     for at, ((place, _), form) in enumerate(zip(page.blocks, page.forms, strict=True)):
         branch = branches[place]
         branch.first, branch.last = min(branch.first, at), at
@@ -80,6 +81,7 @@ def _branches(page: Page) -> list[_Branch]:
         outer = branches[element.parent]
         outer.first, outer.last = min(outer.first, branch.first), max(outer.last, branch.last)
         outer.has_heading |= branch.has_heading
+        outer.has_title |= branch.has_title
     return branches
 
 
@@ -89,8 +91,11 @@ def _flag_signed(page: Page, branches: list[_Branch]) -> None:
     for element, branch in zip(page.elements, branches, strict=True):
         element.is_signed = (
             branch.n_blocks > 1
-            and page.forms[branch.first] == LABEL
-            and not branch.has_heading
+            and (
+                page.forms[branch.last] == LABEL
+                or (page.forms[branch.first] == LABEL and not branch.has_heading)
+            )
+            and not branch.has_title
             and element.role != MAIN
             and element.kind.startswith(_ENTRY_KINDS)
             and branches[element.parent].last_own_paragraph < branch.first

@@ -13,7 +13,8 @@ from typing import NamedTuple
 # What an element's markup says about it. FURNITURE is certain, SUSPECT may also be a wrapper.
 LAYOUT, PROSE, MAIN, ARTICLE, SUSPECT, FURNITURE = range(6)
 
-# The forms of a block. A label is a few words that are no sentence, outside lists and tables.
+# The forms of a block. A label is a few words that are no sentence, outside lists and tables, or a
+# minor heading that leads to another page.
 PARAGRAPH, HEADING, LABEL = range(3)
 _LABEL_CHARS = 60
 _LABEL_HOLDERS = ("article.", "div.", "footer.", "header.", "li.", "p.", "section.")
@@ -61,6 +62,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TO_SAME_PAGE = re.compile(r"""href\s*=\s*["']?#""", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Digits between letters mark a generated name, which spells words only by chance.
 _GENERATED = re.compile(r"(?<![^\W_])[^\W_]*\d[a-zA-Z][^\W_]*")
@@ -174,6 +176,7 @@ class _Builder:
         if tag == "h1":
             self.page.elements[place].has_title = True
         is_link = tag == "a" and "href" in attributes.lower() and not self.n_open["h1"]
+        is_link = is_link and not (in_heading and _TO_SAME_PAGE.search(attributes))
         in_heading = tag in _HEADINGS or (in_heading and not is_block)
         self.stack.append(_Open(tag, place, is_muted, in_link or is_link, in_heading))
         self.n_open[tag] += 1
@@ -195,13 +198,13 @@ class _Builder:
                 return
 
     def _form(self, block: str) -> int:
-        inner = self.stack[-1]
+        inner, is_link = self.stack[-1], 2 * self.link_chars > len(block)
         if inner.in_heading:
-            return HEADING
+            return LABEL if is_link and not self.n_open["h2"] else HEADING
         is_name = block.count(" ") < 2 and not self.n_open["p"]
         is_label = (
             len(block) <= _LABEL_CHARS
-            and (block[-1] not in ".!?。" or is_name or 2 * self.link_chars > len(block))
+            and (block[-1] not in ".!?。" or is_name or is_link)
             and self.page.elements[inner.place].kind.startswith(_LABEL_HOLDERS)
             and not self.n_open["pre"]
         )

@@ -48,6 +48,7 @@ _TRUNK_SHARE = 0.55
 _ARTICLE_BLOCKS = 4
 # No head has this much text of its own.
 _ARTICLE_CHARS = 600
+_ENTRY_TO_ARTICLE = 4
 _ENOUGH_PAGES = 3
 _PAGES_AT_ONCE = 500
 
@@ -277,18 +278,32 @@ def _apply_markup(nodes: list[_Node]) -> None:
 
 
 def _apply_threads(nodes: list[_Node]) -> None:
-    """Lower the prior of threads that follow an article's worth of text. Others are the article."""
+    """Lower the prior of threads that follow an article. Others are the article, or its parts.
+
+    What comes before must be more than a title, or than a title and a lead if the thread is inside
+    the same element, and must not be dwarfed by a single entry.
+    """
     threads = {place for node in nodes if node.n_signed for place in _thread(node)}
-    for node in nodes[1:]:
-        if node.parent in threads:
-            threads.add(node.place)
-    others = (node.own_importance for node in nodes if node.place not in threads)
-    enough, n_before = (_ARTICLE_BLOCKS - 1) * max(_LEAST_IMPORTANCE, *others), 0.0
+    mass = [node.prior * node.own_mass for node in nodes]
+    for node in reversed(nodes[1:]):
+        mass[node.parent] += mass[node.place]
+    blocks_before, chars_before, articles = 0.0, 0.0, set()
     for node in nodes:
-        if node.place not in threads:
-            n_before += node.n_blocks * node.own_importance
-        elif n_before >= enough:
-            node.prior = _FURNITURE_PRIOR
+        outer = nodes[node.parent]
+        node.prior = min(node.prior, outer.prior)
+        n_entries = sum(child.place in threads for child in node.children)
+        if node.place in threads and (n_entries or node.parent not in articles):
+            follows = round(blocks_before) > (2 if outer.n_blocks >= 1 else 1)
+            if not follows:
+                articles.add(node.parent)
+            elif mass[node.place] <= max(1, n_entries) * _ENTRY_TO_ARTICLE * chars_before:
+                node.prior = _FURNITURE_PRIOR
+        weight = node.own_importance
+        # On a site of copies the article is constant, and only its comments vary.
+        if node.n_blocks >= _ARTICLE_BLOCKS and (node.has_title or node.chars >= _ARTICLE_CHARS):
+            weight /= node.content
+        blocks_before += weight * node.n_blocks
+        chars_before += weight * node.chars
 
 
 def _thread(node: _Node) -> list[int]:
@@ -373,8 +388,10 @@ def _trunk(node: _Node) -> tuple[set[int], set[int], set[int]]:
         has_title = node.has_title and node.holds_title and not heaviest.holds_title
         within_article |= has_title and not heaviest.holds_landmark
         if not within_article and (heaviest.holds_landmark or heaviest.branch_blocks >= 2):
+            is_complete = heaviest.holds_title and heaviest.branch_blocks >= _ARTICLE_BLOCKS
+            is_complete |= heaviest.holds_landmark
             for child in node.children:
-                is_layout = child.role != markup.PROSE or heaviest.holds_landmark
+                is_layout = child.role != markup.PROSE or is_complete
                 continues = child.kind == heaviest.kind and not heaviest.holds_title
                 if is_layout and not continues:
                     beside.add(child.place)

@@ -40,6 +40,11 @@ NAMED = {
         <div class="k2"><h3>{advert}</h3>{thread}</div></div>""",
     "thread-beside": """<div><div><h2>{title}</h2>{first}{rest}</div>
         <div>{thread}{thread}{thread}{thread}</div></div>""",
+    "thread-closed": """<div><h1>{title}</h1>{first}{rest}<div><div><h4>Ann</h4><p>{teaser}</p>
+        <a href="#r">Reply</a></div><div><p>{teaser}</p>Bo</div></div></div>""",
+    "teasers": """<div><h1>{title}</h1>{first}{rest}<div>
+        <div><h4><a href="/a">{advert}</a></h4><p>{teaser}</p></div>
+        <div><h4><a href="/b">{motto}</a></h4><p>{teaser}</p></div></div></div>""",
     "thread-flat": "<div>{links}</div><h1>{title}</h1>{first}{rest}<h3>Comments</h3>{thread}",
 }
 # Layouts that only the comparison of several pages can explain.
@@ -51,6 +56,10 @@ UNNAMED = {
     "opaque": """<div class="x1">{notice}</div><div class="x2"><h1>{title}</h1></div>
         <div class="x3"><div class="x4ad9">{first}</div><div class="x5">{motto}</div>
         <div class="x4ad9">{rest}</div></div><div class="x6"><p>{teaser}<p>{advert}</div>""",
+    "headless": """<div>{motto}</div><div><p>{notice}<p>{motto}</div><div>
+        <div><b>{title}</b>{first}{rest}</div><div><b>About</b><p>{notice}</p></div></div>""",
+    "thread-list": """<div><h1>{title}</h1>{first}{rest}</div>
+        <ul><li><b>Ann</b> {teaser}<li><b>Bo</b> {advert}</ul>""",
     "shifting": """<div class="a{n}">{notice}</div><div class="b{n}"><h1>{title}</h1>{first}
         <div class="c{n}">{motto}</div>{rest}</div><div class="d{n}">{comments}</div>""",
 }
