@@ -1,17 +1,19 @@
 """The first-order response value = final + (initial - final) * exp(-seconds / tau).
 
-At a given tau this is a straight line in 1 - exp(-seconds / tau), which Spark's regression
-aggregates fit over any number of points. One pass scans the whole range of tau, and a second one
-samples the neighbourhood of the best value densely enough to interpolate the optimum.
+At a given tau this is a straight line in the *progress* 1 - exp(-seconds / tau), which a few sums
+determine. Each batch of points is reduced to those sums for all values of tau at once, and Spark
+adds them up, so a group may have any number of points. One pass scans the whole range of tau, and
+a second one samples the neighbourhood of the best value densely enough to interpolate the optimum.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from runframe.fitting.profiles import to_numpy, to_struct
 from runframe.fitting.search import Interval
@@ -21,33 +23,31 @@ from runframe.operators.reshape import with_fields
 _SCAN_STEPS = 64
 _NEIGHBOURHOOD = Interval(-1.0, 1.0, n_nodes=12)
 
+# Progress x and value y are summed as distances from a middle (x0, y0), so that no digits cancel.
+_PLACE = ("step", "x0", "y0")
+_SUMS = ("n", "x", "y", "xx", "xy")
+
 
 def fit_response(
     points: DataFrame, keys: Sequence[str], shortest: float = 1.0, longest: float = 100_000.0
 ) -> DataFrame:
     """Per group of (`seconds`, `value`) points, the best `initial`, `final` and `tau`.
 
-    All three are null if the best tau is at either end of its range.
+    Each point also has its group's `last_second` and `mean_value`, and no key is null. All three
+    results are null if the best tau is at either end of its range.
     """
-    tau_at = f"{shortest}d * exp(({{}}) * {math.log(longest / shortest) / _SCAN_STEPS}d)".format
-
-    def lines(rows: DataFrame, steps: str, *group: str) -> DataFrame:
-        tried = rows.selectExpr("*", f"explode({steps}) as step")
-        progress = tried.withColumn("progress", F.expr(f"-expm1(-seconds / ({tau_at('step')}))"))
-        return progress.groupBy(*group, "step").agg(
-            F.expr("-pow(corr(value, progress), 2) as cost"),
-            F.expr("regr_intercept(value, progress) as initial"),
-            F.expr("regr_slope(value, progress) as change"),
-        )
+    growth = math.log(longest / shortest) / _SCAN_STEPS
+
+    def tau_at(steps: np.ndarray) -> np.ndarray:
+        return shortest * np.exp(steps * growth)
 
     centres = (
-        lines(points, f"sequence(0, {_SCAN_STEPS})", *keys)
+        _lines(points.withColumn("centre", F.lit(0)), keys, np.arange(_SCAN_STEPS + 1), tau_at)
         .groupBy(*keys)
         .agg(F.expr(f"least(greatest({_best_step()}, 1), {_SCAN_STEPS - 1}) as centre"))
     )
-    nodes = ", ".join(f"centre + {node}d" for node in _NEIGHBOURHOOD.nodes)
     sampled = (
-        lines(join_details(points, centres, keys), f"array({nodes})", *keys, "centre")
+        _lines(join_details(points, centres, keys), keys, _NEIGHBOURHOOD.nodes, tau_at)
         .groupBy(*keys, "centre")
         .agg(F.expr("sort_array(collect_list(struct(step, cost, initial, change))) as lines"))
     )
@@ -58,10 +58,61 @@ def fit_response(
         *keys,
         f"if({inside}, initial, null) as initial",
         f"if({inside}, final, null) as final",
-        f"if({inside}, {tau_at('centre + offset')}, null) as tau",
+        f"if({inside}, {shortest}d * exp((centre + offset) * {growth}d), null) as tau",
     )
 
 
+def _lines(
+    points: DataFrame,
+    keys: Sequence[str],
+    offsets: np.ndarray,
+    tau_at: Callable[[np.ndarray], np.ndarray],
+) -> DataFrame:
+    """Per group and `step` around its `centre`, the best line's `initial`, `change` and `cost`."""
+    group, inputs = [*keys, "centre"], ("seconds", "value", "last_second", "mean_value", "centre")
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch, starts = _in_groups(batch, keys)
+            seconds, value, last, mean, centre = (to_numpy(batch[name])[:, None] for name in inputs)
+            n, step = np.diff(starts, append=len(batch)), centre[starts] + offsets
+            tau = tau_at(step)
+            x0 = -np.expm1(-last[starts] / 2 / tau)
+            x, y = -np.expm1(-seconds / tau.repeat(n, 0)) - x0.repeat(n, 0), value - mean
+            sums = (np.add.reduceat(terms, starts) for terms in (x, y, x * x, x * y))
+            columns = np.broadcast_arrays(step, x0, mean[starts], n[:, None], *sums)
+            labels = batch.select(group).take(starts.repeat(len(offsets))).columns
+            amounts = (column.astype(float).ravel() for column in columns)
+            yield pa.record_batch([*labels, *amounts], [*group, *_PLACE, *_SUMS])
+
+    fields = [points.schema[name] for name in group]
+    fields += [StructField(name, DoubleType()) for name in (*_PLACE, *_SUMS)]
+    totals = (
+        points.select(*keys, *inputs)
+        .mapInArrow(partial_sums, StructType(fields))
+        .groupBy(*group, "step")
+        .agg(
+            *(F.min(name).alias(name) for name in ("x0", "y0")),
+            *(F.sum(name).alias(name) for name in _SUMS),
+        )
+    )
+    slope = F.expr("try_divide(xy - x * y / n, xx - x * x / n)")
+    return totals.withColumn("change", slope).selectExpr(
+        *group,
+        "step",
+        "change",
+        "-change * (xy - x * y / n) as cost",
+        "y0 + y / n - change * (x0 + x / n) as initial",
+    )
+
+
+def _in_groups(batch: pa.RecordBatch, keys: Sequence[str]) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The batch in the order of its keys, and the row at which each group starts."""
+    batch = batch.sort_by([(key, "ascending") for key in keys])
+    codes = [batch[key].dictionary_encode().indices for key in keys]
+    return batch, np.flatnonzero(np.diff(np.stack(codes), prepend=-1).any(axis=0))
+
+
 def _best_step() -> str:
     # Far below the sampling interval every tau fits a jump equally well, up to rounding noise.
     ties_with_shortest = "min(if(step = 0, cost, null)) <= min(cost) * (1 - 1e-13)"

@@ -3,6 +3,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from runframe.fitting.response import fit_response
 from runframe.plans.heatup import benchmark_records, heatup_time_constants, rise_rows
 from tests.support import START, frame, tuples
 
@@ -73,3 +74,18 @@ def test_time_constants_agree_with_a_grid_search(spark, data_folder):
         name: pytest.approx(best_response(seconds, values), rel=1e-6)
         for name, values in responses.items()
     }
+
+
+def test_long_series_are_fitted_across_tasks_and_batches_without_losing_digits(spark):
+    points = spark.range(90_000, numPartitions=3).selectExpr(
+        "if(id % 2 = 0, 'jump', 'rise') as name",
+        "id div 2 * 50d as seconds",
+        "1e6 + if(name = 'jump', sign(seconds), -40 * exp(-seconds / 7000)) as value",
+        "44999 * 50d as last_second",
+        "1e6 + if(name = 'jump', 1, 0) as mean_value",
+    )
+    found = {name: tuple(fit) for name, *fit in fit_response(points, ["name"]).collect()}
+    assert found == {
+        "jump": (None, None, None),
+        "rise": pytest.approx((1e6 - 40, 1e6, 7000), abs=1e-4),
+    }
