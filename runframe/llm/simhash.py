@@ -71,11 +71,17 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """The first document of each group with all its columns, once even if its row is repeated."""
+    """The first document of each group with all its columns, once even if its row is repeated.
+
+    Of rows equal in id and text, the one whose other columns sort first as JSON stays, so neither
+    the order of the input nor a retried task changes the result.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    rows = docs.select(F.struct("*").alias("row"), row_key().alias("key")).dropDuplicates(["key"])
+    rows = docs.select(F.struct("*").alias("row"), row_key().alias("key"))
+    others = F.to_json(F.col("row").dropFields("text"))
+    single = rows.groupBy("key").agg(F.min_by("row", others).alias("row"))
     firsts = groups.where("is_first").select("key").distinct()
-    return rows.join(firsts, "key", "left_semi").select("row.*")
+    return single.join(firsts, "key", "left_semi").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

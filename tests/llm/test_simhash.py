@@ -79,3 +79,10 @@ def test_groups_and_survivors_match_brute_force_on_odd_rows_and_near_copies(spar
 
 def test_an_empty_table_has_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("sources", ["abc", "cba"])
+def test_which_of_equal_documents_stays_does_not_depend_on_their_order(spark, sources):
+    docs = documents(spark, [(1, prose("same", 30), "en", source) for source in sources])
+    unorderable = docs.selectExpr("*", "map('crawl', source) as notes").coalesce(1)
+    assert bag(drop_near_duplicates(unorderable), "doc_id", "source") == {(1, "a"): 1}
